@@ -1,0 +1,69 @@
+"""Folders on any file system that Spark can reach.
+
+Stored output is never overwritten or deleted. A rewrite goes to the next numbered ``edition=N``
+folder, and counts from the moment Spark marks that folder finished.
+"""
+
+from __future__ import annotations
+
+from urllib.parse import unquote
+
+from pyspark.sql import SparkSession
+
+_EDITION = "edition="
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with the scheme of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def from_uri(uri: str) -> str:
+    """A file as ``DataFrame.inputFiles`` names it, in the form that readers take."""
+    return unquote(uri)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def make_temporary(spark: SparkSession, parent: str, unique_name: str) -> str:
+    """Make a new folder in ``parent`` that is removed again when the application ends."""
+    file_system, location = _locate(spark, f"{parent}/{unique_name}")
+    if file_system.exists(location) or not file_system.mkdirs(location):
+        raise OSError(f"cannot make the new folder {location}")
+    file_system.deleteOnExit(location)
+    return file_system.makeQualified(location).toString()
+
+
+def suffixes(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """What follows ``prefix`` in the names of a folder's entries; empty if there is no such folder."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    names = [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
+
+def edition_path(root: str, edition: int) -> str:
+    """The folder of one edition."""
+    return f"{root}/{_EDITION}{edition}"
+
+
+def next_edition(spark: SparkSession, root: str) -> int:
+    """A number above that of every edition in ``root``, finished or abandoned."""
+    return 1 + max(map(int, suffixes(spark, root, _EDITION)), default=0)
+
+
+def finished_editions(spark: SparkSession, root: str, after: int = 0) -> list[int]:
+    """The editions beyond ``after`` that were written to the end, oldest first."""
+    begun = sorted(map(int, suffixes(spark, root, _EDITION)))
+    return [number for number in begun if number > after and exists(spark, f"{edition_path(root, number)}/_SUCCESS")]

@@ -1,0 +1,54 @@
+"""Working space for intermediate results, kept where it outlives any executor."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger.sources import folders
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named
+    if spark.sparkContext.master.startswith("local"):
+        return Path(tempfile.gettempdir()).as_uri()
+    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+
+
+@cache
+def _own_folder(spark: SparkSession, shared_folder: str) -> str:
+    return folders.make_temporary(spark, shared_folder, f"skyledger-{uuid4().hex}")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused path under ``spark.checkpoint.dir``. What is written there lasts as long as the application."""
+    return f"{_own_folder(spark, _shared_folder(spark))}/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and read them from there.
+
+    This cuts the lineage, and the planner then knows their true size when it picks a join.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for several actions. Lost blocks are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
