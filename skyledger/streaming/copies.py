@@ -1,0 +1,26 @@
+"""Dropping the rows of a stream that have been seen before."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from skyledger.session import runs_on_executors
+
+
+@runs_on_executors
+def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+
+def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of a stream for each key, however late its copies come.
+
+    Streaming deduplication does not combine before its shuffle, so a flood of copies would all go to
+    one task. Thinning equal rows within each Arrow batch first prevents that.
+    """
+    return rows.mapInArrow(_distinct_within_batches, rows.schema).dropDuplicates(list(key))
