@@ -3,28 +3,26 @@
 Means of one-decimal readings often fall exactly between two rounded values, where the last bit of a
 floating-point sum would decide. Decimal sums settle that but are several times slower. So a reading
 is split into its whole thousandths and the rest of its first 18 decimals. Both parts are whole
-numbers, which doubles add without error, and the rest is nearly always zero. Decimal arithmetic is
-then needed only once for each group.
+numbers, which doubles add without error, and the rest is nearly always zero. At most two places can
+be asked for.
 """
 
 from __future__ import annotations
 
-_DECIMALS = 18
 _LARGEST_EXACT_SUM = 2**53
 
 
 def _rounded_quotient(reading: str, divisor: str, places: int) -> str:
     thousandths = f"rint({reading} * 1000)"
-    digits, leading = (f"try_cast({x} AS decimal(34, {_DECIMALS}))" for x in (reading, f"{thousandths} / 1000"))
-    rest = f"IF({thousandths} / 1000 = {reading}, 0D, rint(double({digits} - {leading}) * 1e{_DECIMALS}))"
-    total = (
-        f"(CAST(bigint(sum({thousandths})) AS decimal(16)) * {10 ** (_DECIMALS - 3)}BD"
-        f" + CAST(coalesce(sum({rest}), 0) AS decimal(32)))"
-    )
-    step = f"(CAST({divisor} AS decimal(16)) * {10 ** (_DECIMALS - places)}BD)"
-    steps = f"bigint(signum({total})) * ((2 * abs({total}) + {step}) div (2 * {step}))"
+    digits, leading = (f"try_cast({value} AS decimal(34, 18))" for value in (reading, f"{thousandths} / 1000"))
+    rest = f"IF({thousandths} / 1000 = {reading}, 0D, rint(double({digits} - {leading}) * 1e18))"
+    whole, fraction = f"bigint(sum({thousandths}))", f"coalesce(sum({rest}), 0) / 1e15"
+    # Every halfway point is a whole number of thousandths, so cutting the total toward zero loses nothing.
+    step = f"({divisor} * {10 ** (3 - places)})"
+    upward, downward = f"{whole} + floor({fraction})", f"{whole} + ceil({fraction})"
+    steps = f"IF({upward} >= 0, {upward} + {step} div 2, {downward} - {step} div 2) div {step}"
     return (
-        f"CASE WHEN abs(sum({thousandths})) < {_LARGEST_EXACT_SUM} THEN {steps} / {10**places}D"
+        f"CASE WHEN abs(sum({thousandths})) < {_LARGEST_EXACT_SUM} THEN ({steps}) / {10**places}D"
         f" ELSE round(try_divide(sum({reading}), {divisor}), {places}) END"
     )
 

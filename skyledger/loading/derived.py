@@ -33,7 +33,7 @@ def publish_reports(warehouse: Warehouse, snapshot: DataFrame, as_of: date | Non
     Pass a ``Table.snapshot()`` or a read of plain files. Both fix their list of files, so the reports
     agree with each other even while a load is running.
     """
-    return {name: warehouse.publish(name, report) for name, report in standard_reports(snapshot, as_of).items()}
+    return {name: warehouse.publish(name, report(snapshot)) for name, report in standard_reports(as_of).items()}
 
 
 def _rollup_rows(observations: DataFrame, refreshed: bool) -> DataFrame:

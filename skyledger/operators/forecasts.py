@@ -8,41 +8,43 @@ from skyledger.functions.clock import minus_seconds, seconds_between
 from skyledger.functions.json_text import json_integer, json_number, json_object
 from skyledger.functions.parsing import finite_decimal, local_time
 from skyledger.functions.sql import exprs
-from skyledger.operators.ingest import raw_records
 from skyledger.operators.responses import flatten_hours, with_parsed
 from skyledger.schemas import REQUEST_KEY, SITE_KEY
 
 
+def _temperatures(weather_payloads: DataFrame) -> DataFrame:
+    """Replace each ``body`` by its hours with a readable ``local_time``, each with ``temperature_c``."""
+    hours = flatten_hours(weather_payloads, ["temperature_2m"], verbatim=False)
+    typed = with_parsed(hours, local_time=local_time("timestamp"), temperature_c=finite_decimal("temperature_2m"))
+    return typed.where("local_time IS NOT NULL")
+
+
 def utc_aligned_readings(answered: DataFrame) -> DataFrame:
     """Each fetched temperature with its UTC time, and whether that still lay ahead when it was received."""
-    with_offset = with_parsed(answered, utc_offset_seconds=json_integer(json_object("body"), "$.utc_offset_seconds"))
+    documents = with_parsed(answered.where("body IS NOT NULL"), document=json_object("body"))
+    offset = json_integer("document", "$.utc_offset_seconds")
     utc_time = minus_seconds("local_time", "utc_offset_seconds")
-    return (
-        raw_records(with_offset, "utc_offset_seconds", "received_at")
-        .selectExpr("*", f"{local_time('timestamp')} AS local_time")
-        .where("local_time IS NOT NULL")
-        .selectExpr(
-            *REQUEST_KEY,
-            "hour_index",
-            "city",
-            "local_time",
-            "utc_offset_seconds",
-            f"{utc_time} AS utc_time",
-            f"{utc_time} > received_at AS is_forecast",
-            f"{finite_decimal('temperature_2m')} AS temperature_c",
-        )
+    return _temperatures(documents.selectExpr("*", f"{offset} AS utc_offset_seconds")).selectExpr(
+        *REQUEST_KEY,
+        "hour_index",
+        "city",
+        "local_time",
+        "utc_offset_seconds",
+        f"{utc_time} AS utc_time",
+        f"{utc_time} > received_at AS is_forecast",
+        "temperature_c",
     )
 
 
 def _readings_with_lead(answers: DataFrame) -> DataFrame:
+    """Every temperature sent for a grid point, with the whole hours by which it lay ahead; 0 if it did not."""
     header = [f"{json_number('document', f'$.{name}')} AS {name}" for name in (*SITE_KEY, "utc_offset_seconds")]
     located = with_parsed(answers, document=json_object("body")).selectExpr("received_at", "body", *header).dropna()
     lead = f"ceil(({seconds_between('received_at', 'local_time')} - utc_offset_seconds) / 3600)"
-    readings = with_parsed(
-        flatten_hours(located), local_time=local_time("timestamp"), reading=finite_decimal("temperature_2m")
-    )
-    return readings.where("local_time IS NOT NULL AND reading IS NOT NULL").selectExpr(
-        *SITE_KEY, "local_time", "received_at", "reading", f"greatest({lead}, 0) AS lead_hours"
+    return (
+        _temperatures(located)
+        .where("temperature_c IS NOT NULL")
+        .selectExpr("*", "temperature_c AS reading", f"greatest({lead}, 0) AS lead_hours")
     )
 
 
@@ -52,7 +54,8 @@ def forecast_error_by_lead(answers: DataFrame) -> DataFrame:
     Equal readings are counted together first. A grid point's hour then has at most one row per lead
     and temperature, however many responses repeat it, so a window can find its actual value.
     """
-    actual = "max(IF(lead_hours = 0, struct(received_at, reading), NULL)) OVER (PARTITION BY latitude, longitude, local_time)"
+    same_hour = "OVER (PARTITION BY latitude, longitude, local_time)"
+    actual = f"max(IF(lead_hours = 0, struct(received_at, reading), NULL)) {same_hour}"
     return (
         _readings_with_lead(answers)
         .groupBy(*SITE_KEY, "local_time", "lead_hours", "reading")

@@ -16,10 +16,11 @@ def attach_answers(requests: DataFrame, places: DataFrame, weather_payloads: Dat
     """Give every request its place and weather ``body``, each null where that step failed.
 
     The joins run on whole bodies, before they are flattened, and by list position rather than name,
-    so a popular city is no hot key and a name listed twice is not multiplied.
+    so a popular city is no hot key and a name listed twice is not multiplied. Choosing the payloads
+    has already partitioned and sorted them by request, so a merge join moves no body again.
     """
-    answers = places.join(weather_payloads, REQUEST_KEY, "left")
-    return requests.join(answers, REQUEST_KEY, "left")
+    answers = places.join(weather_payloads.hint("merge"), REQUEST_KEY, "left")
+    return requests.join(answers.hint("merge"), REQUEST_KEY, "left")
 
 
 def raw_records(answered: DataFrame, *request_columns: str) -> DataFrame:

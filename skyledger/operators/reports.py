@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -101,14 +103,14 @@ def duplicate_keys(observations: DataFrame) -> DataFrame:
     )
 
 
-def standard_reports(observations: DataFrame, as_of: date | None = None) -> dict[str, DataFrame]:
-    """All seven reports by name."""
+def standard_reports(as_of: date | None = None) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """All seven reports by name, each a function of the observations."""
     return {
-        "daily_summary": daily_summary(observations, as_of),
-        "hottest_hours": hottest_hours(observations),
-        "heat_distribution": heat_distribution(observations),
-        "hourly_profile": hourly_profile(observations),
-        "rainfall_ranking": rainfall_ranking(observations),
-        "condition_frequency": condition_frequency(observations),
-        "duplicate_keys": duplicate_keys(observations),
+        "daily_summary": partial(daily_summary, as_of=as_of),
+        "hottest_hours": hottest_hours,
+        "heat_distribution": heat_distribution,
+        "hourly_profile": hourly_profile,
+        "rainfall_ranking": rainfall_ranking,
+        "condition_frequency": condition_frequency,
+        "duplicate_keys": duplicate_keys,
     }

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from skyledger.functions import json_text
 from skyledger.functions.labels import UNKNOWN
 from skyledger.functions.parsing import local_time
-from skyledger.functions.sql import literal
 from skyledger.schemas import MEASURES, REQUEST_KEY
 
 
@@ -20,14 +21,13 @@ def with_parsed(rows: DataFrame, **parsed: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(struct({fields})))")
 
 
-def hourly_arrays(valid_body: str, *measures: str) -> str:
-    """A struct of ``time`` and ``measures`` from a valid weather body, each an array of text as written.
+def _hourly_arrays(valid_body: str, measures: Sequence[str] = ()) -> str:
+    """A struct of ``time`` and ``measures`` from a valid weather body.
 
     Declaring the elements as text keeps one bad element from spoiling its whole array.
     """
-    schema = ", ".join(f"{name}: array<string>" for name in ("time", *measures))
-    text = json_text.with_quoted_numbers(valid_body) if measures else valid_body
-    return f"from_json({text}, {literal(f'hourly struct<{schema}>')}).hourly"
+    arrays = ", ".join(f"{name}: array<string>" for name in ("time", *measures))
+    return f"from_json({valid_body}, 'hourly struct<{arrays}>').hourly"
 
 
 def resolve_places(geocode_payloads: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def judge_payloads(weather_payloads: DataFrame) -> DataFrame:
              WHEN schema_of_variant(variant_get(document, '$.hourly')) LIKE 'OBJECT%' THEN 'no_time'
              ELSE 'no_hourly' END"""
     documents = with_parsed(weather_payloads, document=json_text.json_object("body"))
-    return with_parsed(documents, times=f"IF(document IS NULL, NULL, {hourly_arrays('body')}.time)").selectExpr(
+    return with_parsed(documents, times=f"IF(document IS NULL, NULL, {_hourly_arrays('body')}.time)").selectExpr(
         *weather_payloads.columns,
         f"{verdict} AS verdict",
         "bigint(coalesce(array_size(times), 0)) AS hours",
@@ -63,14 +63,21 @@ def judge_payloads(weather_payloads: DataFrame) -> DataFrame:
     )
 
 
-def flatten_hours(weather_payloads: DataFrame) -> DataFrame:
-    """Replace each ``body`` by one row per hour, with ``hour_index``, ``timestamp`` and the measures as text.
+def flatten_hours(weather_payloads: DataFrame, measures: Sequence[str] = MEASURES, verbatim: bool = True) -> DataFrame:
+    """Replace each ``body`` by one row per hour, with ``hour_index``, ``timestamp`` and ``measures`` as text.
 
     The list of times decides the rows: a short or absent measure is padded with nulls, and surplus
-    values are ignored. Other columns are copied to every hour.
+    values are ignored. Other columns are copied to every hour. Without ``verbatim`` a number keeps its
+    value but maybe not its spelling, which is quicker when few measures are wanted.
     """
     carried = [name for name in weather_payloads.columns if name != "body"]
-    arrays = f"IF({json_text.json_object('body')} IS NULL, NULL, {hourly_arrays('body', *MEASURES)})"
-    values = ", ".join(f"get(hourly.{measure}, position) AS {measure}" for measure in MEASURES)
-    hours = f"transform(hourly.time, (text, position) -> struct(position AS hour_index, text AS timestamp, {values}))"
-    return with_parsed(weather_payloads, hourly=arrays).selectExpr(*carried, f"inline({hours})")
+    text = json_text.with_quoted_numbers("body") if verbatim else "body"
+    arrays = f"IF({json_text.json_object('body')} IS NULL, NULL, {_hourly_arrays(text, measures)})"
+    padded = ", ".join(f"coalesce(hourly.{measure}, array())" for measure in measures)
+    hours = f"slice(arrays_zip(hourly.time, {padded}), 1, array_size(hourly.time))"
+    return (
+        with_parsed(weather_payloads, hourly=arrays)
+        .selectExpr(*carried, f"posexplode({hours}) AS (hour_index, hour)")
+        .select(*carried, "hour_index", "hour.*")
+        .toDF(*carried, "hour_index", "timestamp", *measures)
+    )

@@ -8,8 +8,25 @@ to do the same to lasting tables, call its ``loading`` or ``streaming`` function
 
 from __future__ import annotations
 
+import pkgutil
 import re
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
+from inspect import isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every plan by name: the public functions of this package's modules."""
+    modules = (import_module(entry.name) for entry in pkgutil.iter_modules(__path__, f"{__name__}."))
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def result_sql(name: str) -> str:

@@ -25,6 +25,11 @@ _ROW_COUNTS = {
 }
 
 
+def scan_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table as the reports see it: its 19 columns in order, duplicates included."""
+    return read_observations(spark, data_dir)
+
+
 def recent_days(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE) -> DataFrame:
     """The stored rows from a week before ``as_of`` onward."""
     return reports.recent_days(read_observations(spark, data_dir), as_of)

@@ -93,10 +93,16 @@ def configured_urls(spark: SparkSession) -> dict[str, str] | None:
     return urls if all(urls.values()) else None
 
 
+def _query_pair(name: str, kind: str) -> str:
+    # A plain cast would write a coordinate near zero with an exponent.
+    text = f"format_number({name}, '0.##########')" if kind == "double" else f"string({name})"
+    return f"concat('{name}=', url_encode({text}))"
+
+
 def _with_url(parameters: DataFrame, base_url: str) -> DataFrame:
-    pairs = [f"concat('{name}=', url_encode(string(`{name}`)))" for name in parameters.columns if name not in REQUEST_KEY]
+    pairs = ", ".join(_query_pair(name, kind) for name, kind in parameters.dtypes if name not in REQUEST_KEY)
     opening = literal(base_url + ("&" if "?" in base_url else "?"))
-    return parameters.selectExpr(*REQUEST_KEY, f"concat({opening}, concat_ws('&', {', '.join(pairs)})) AS url")
+    return parameters.selectExpr(*REQUEST_KEY, f"concat({opening}, concat_ws('&', {pairs})) AS url")
 
 
 def answer_runs(runs: DataFrame, services: Services) -> DataFrame:

@@ -16,9 +16,9 @@ from skyledger.sources.tables import Warehouse
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a zone far from UTC that has daylight saving, so that no result can lean on the zone."""
     session = build_session(
-        "local[*]",
+        "local[4]",
         {
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",

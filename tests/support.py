@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-import math
+import io
 import os
-import pkgutil
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
-from importlib import import_module
-from inspect import getmembers, isfunction
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skyledger import plans, schemas
-from skyledger.sources.datasets import DATASETS, read_observations
+from skyledger import schemas
+from skyledger.sources.datasets import DATASETS
+from skyledger.sources.tables import Warehouse
 
 START = datetime(2024, 1, 1)
 
@@ -27,29 +28,25 @@ def data_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    found = {"scan_observations": read_observations}
-    for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        members = getmembers(import_module(entry.name), isfunction)
-        found |= {name: plan for name, plan in members if plan.__module__ == entry.name and not name.startswith("_")}
-    return found
-
-
-def query(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
+def query(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the datasets of a folder."""
     connection = duckdb.connect()
     for name in DATASETS:
         path = Path(folder, f"{name}.parquet")
         if path.exists():
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-    return connection.sql(sql)
+    return connection.sql(sql).to_arrow_table()
+
+
+def _table(schema: StructType, rows: Iterable[Mapping | Sequence]) -> pa.Table:
+    named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, to_arrow_schema(schema.toNullable()))
 
 
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Mapping | Sequence]) -> DataFrame:
     """A DataFrame from mappings, in which absent columns are null, or from tuples."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(_table(schema, rows), schema)
 
 
 def at(hours: float) -> datetime:
@@ -104,21 +101,42 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def _sort_key(row: Sequence) -> tuple:
-    # Doubles come last, so that their last digits decide the order as rarely as possible.
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [round(value, 6) for value in row if isinstance(value, float)], [value is None for value in row]
+def _in_order(table: pa.Table) -> pa.Table:
+    # Doubles come last and are rounded, so that floating-point noise does not decide the order.
+    doubles = [field.name for field in table.schema if pa.types.is_floating(field.type)]
+    keys = {name: table[name] for name in table.column_names if name not in doubles}
+    keys |= {name: pa.array(np.round(table[name].to_numpy().clip(-1e100, 1e100), 7)) for name in doubles}
+    return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
+
+
+def assert_tables(actual: pa.Table, expected: pa.Table) -> None:
+    """The same columns and rows, in any order of rows, with doubles equal but for floating-point noise."""
+    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    assert actual.num_rows == expected.num_rows, f"got {actual.num_rows} rows, wanted {expected.num_rows}"
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name, got, wanted in zip(actual.column_names, actual.columns, expected.columns):
+        same = pc.fill_null(pc.equal(got, wanted), False).to_numpy()
+        same = same | pc.and_(pc.is_null(got), pc.is_null(wanted)).to_numpy()
+        if pa.types.is_floating(got.type):
+            same = same | np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-12, atol=1e-9)
+        wrong = np.flatnonzero(~same)[:2]
+        assert not wrong.size, f"{name}: got {actual.take(wrong).to_pylist()}, wanted {expected.take(wrong).to_pylist()}"
+
+
+def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[Mapping | Sequence]) -> None:
+    """``actual`` has just the rows of another DataFrame, or those given as for ``frame``."""
+    wanted = expected.toArrow() if isinstance(expected, DataFrame) else _table(actual.schema, expected)
+    assert_tables(actual.toArrow(), wanted)
 
 
-def _close(left, right) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-12, abs_tol=1e-9)
-    return type(left) is type(right) and left == right
+def stored_files(warehouse: Warehouse) -> set[Path]:
+    """Every data file in a warehouse, current or retired."""
+    return set(Path(warehouse.location).rglob("*.parquet"))
 
 
-def assert_rows(actual: DataFrame | Sequence[tuple], expected: DataFrame | Sequence[tuple]) -> None:
-    """The same rows as often each, in any order, with doubles equal but for floating-point noise."""
-    left, right = (sorted(tuples(x) if isinstance(x, DataFrame) else x, key=_sort_key) for x in (actual, expected))
-    for got, wanted in zip(left, right):
-        assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"got {got}, wanted {wanted}"
-    assert len(left) == len(right), f"got {len(left)} rows, wanted {len(right)}"
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan that adaptive execution ended up running."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
