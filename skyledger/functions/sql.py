@@ -40,5 +40,6 @@ def one_of(expression: str, values: Iterable[str | int | date]) -> str:
 
 def single_row(spark: SparkSession, schema: StructType, *values: str | int | date | datetime | None) -> DataFrame:
     """One row of literals, built without starting a Python worker."""
-    typed = (f"CAST({literal(v)} AS {f.dataType.simpleString()}) AS {f.name}" for v, f in zip(values, schema, strict=True))
+    pairs = zip(values, schema, strict=True)
+    typed = (f"CAST({literal(value)} AS {field.dataType.simpleString()}) AS {field.name}" for value, field in pairs)
     return spark.sql(f"SELECT {', '.join(typed)}")

@@ -14,7 +14,7 @@ from skyledger.operators.cleaning import conform, to_observations
 from skyledger.operators.planning import city_watermarks
 from skyledger.operators.quality import with_broken_rules
 from skyledger.schemas import HOUR_KEY, OBSERVATION_COLUMNS, schema_of
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 from skyledger.sources.tables import Table, Warehouse
 from skyledger.sources.text_lines import parse_preview_lines
 
@@ -109,6 +109,25 @@ def _decide_hours(batch: DataFrame, watermarks: DataFrame) -> DataFrame:
     )
 
 
+def _account_per_city(hours: DataFrame, stored: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    counts = hours.groupBy("city").agg(*exprs("count_if(appended) AS appended", "sum(copies) AS offered"))
+    lost = hours.where("NOT appended").join(stored.select(*HOUR_KEY).distinct(), HOUR_KEY, "left_anti")
+    return (
+        new.toDF("city", "new_watermark")
+        .join(old.toDF("city", "old_watermark"), "city", "left")
+        .join(counts, "city", "left")
+        .join(lost.groupBy("city").agg(*exprs("count(*) AS lost")), "city", "left")
+        .selectExpr(
+            "city",
+            "old_watermark",
+            "new_watermark",
+            "coalesce(appended, 0) AS appended_rows",
+            "coalesce(offered - appended, 0) AS skipped_rows",
+            "coalesce(lost, 0) AS lost_hours",
+        )
+    )
+
+
 def append_beyond_watermarks(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Append only the hours beyond each city's latest stored hour, load by load, then advance the watermarks.
 
@@ -119,28 +138,13 @@ def append_beyond_watermarks(warehouse: Warehouse, batch: DataFrame) -> DataFram
     watermarks = warehouse.table(WATERMARKS, schema_of(city="string", watermark="timestamp_ntz"))
     (first_date,) = batch.selectExpr("min(date)").first()
     in_reach = f"date >= {literal(first_date)}"
+
     # Saved watermarks trail the table after a stop, so they are checked against the dates that matter.
     saved = watermarks.read()
-    old = materialize(_highest(saved, city_watermarks(table.read() if saved.isEmpty() else table.read().where(in_reach))))
+    to_check = table.read() if saved.isEmpty() else table.read().where(in_reach)
+    old = materialize(_highest(saved, city_watermarks(to_check)))
 
     hours = materialize(_decide_hours(batch, old))
     table.append(hours.where("appended"))
     watermarks.replace(_highest(old, city_watermarks(hours.where("appended"))))
-
-    counts = hours.groupBy("city").agg(*exprs("count_if(appended) AS appended", "sum(copies) AS offered"))
-    lost = hours.where("NOT appended").join(table.snapshot().where(in_reach).select(*HOUR_KEY).distinct(), HOUR_KEY, "left_anti")
-    return (
-        watermarks.snapshot()
-        .toDF("city", "new_watermark")
-        .join(old.toDF("city", "old_watermark"), "city", "left")
-        .join(counts, "city", "left")
-        .join(lost.groupBy("city").agg(*exprs("count(*) AS lost")), "city", "left")
-        .selectExpr(
-            "city",
-            "old_watermark",
-            "new_watermark",
-            "coalesce(appended, 0) AS appended_rows",
-            "coalesce(offered - appended, 0) AS skipped_rows",
-            "coalesce(lost, 0) AS lost_hours",
-        )
-    )
+    return _account_per_city(hours, table.snapshot().where(in_reach), old, watermarks.snapshot())

@@ -6,18 +6,21 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.sql import exprs, literal, one_of, single_row
+from skyledger.functions.sql import exprs, literal, one_of
+from skyledger.operators.audits import location_history
 from skyledger.operators.reports import standard_reports
 from skyledger.operators.sketches import daily_city_sketches
+from skyledger.operators.skew import salted_join
 from skyledger.operators.summaries import daily_figures
 from skyledger.operators.versions import newest_versions, newest_versions_with_copies
 from skyledger.schemas import DAY_KEY, schema_of
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 from skyledger.sources.tables import Table, Warehouse
 
 LATEST_VIEW = "latest_observations"
 DAILY_ROLLUP = "daily_rollup"
 DAILY_ROLLUP_PROGRESS = "daily_rollup_progress"
+CITY_LOCATIONS = "city_locations"
 DAILY_CITY_SKETCHES = "daily_city_sketches"
 
 
@@ -37,32 +40,42 @@ def publish_reports(warehouse: Warehouse, snapshot: DataFrame, as_of: date | Non
 
 
 def _rollup_rows(observations: DataFrame, refreshed: bool) -> DataFrame:
-    hours = newest_versions(observations, "date", "temperature_c", "precipitation")
+    hours = newest_versions(observations, "date", "temperature_c", "precipitation", "is_rainy_hour")
     return daily_figures(hours).selectExpr("*", f"{refreshed} AS refreshed")
 
 
-def refresh_daily_rollup(warehouse: Warehouse, observations: DataFrame, since: datetime | None = None) -> Table:
+def refresh_daily_rollup(warehouse: Warehouse, snapshot: DataFrame, since: datetime | None = None) -> Table:
     """Build the table of daily city figures, or recompute the city-days that newer loads have touched.
 
     Newer means ingested after the newest load applied so far. For a load that was stored late, with
     an older clock than that, pass a ``since`` before it. Recomputed rows are marked ``refreshed``.
     """
-    rollup = warehouse.table(DAILY_ROLLUP, _rollup_rows(observations, False).schema, "date")
+    from_scratch = _rollup_rows(snapshot, refreshed=False)
+    rollup = warehouse.table(DAILY_ROLLUP, from_scratch.schema, "date")
     progress = warehouse.table(DAILY_ROLLUP_PROGRESS, schema_of(applied_through="timestamp_ntz"))
+    newest_load = "max(ingested_at) AS applied_through"
+
     last_run = progress.read().first()
-    since = since or (last_run.applied_through if last_run else None)
-    arrived = observations.where(f"ingested_at > {literal(since)}") if last_run and since else observations
+    if last_run is None:
+        rollup.replace(from_scratch)
+        progress.replace(snapshot.selectExpr(newest_load))
+        return rollup
 
-    touched = materialize(arrived.groupBy(*DAY_KEY).agg(*exprs("max(ingested_at) AS newest")))
+    arrived = snapshot.where(f"ingested_at > {literal(since or last_run.applied_through or datetime.min)}")
+    touched = materialize(arrived.groupBy(*DAY_KEY).agg(*exprs("max(ingested_at) AS ingested_at")))
     if dates := rollup.partitions_of(touched):
-        figures = _rollup_rows(observations.where(one_of("date", dates)), refreshed=last_run is not None)
-        rollup.upsert(figures.join(touched, DAY_KEY, "left_semi"), DAY_KEY)
-    if dates or not last_run:
-        (newest,) = touched.selectExpr("max(newest)").first()
-        progress.replace(single_row(warehouse.spark, progress.schema, newest))
+        versions = salted_join(snapshot.where(one_of("date", dates)), touched, DAY_KEY, "ingested_at", "left_semi")
+        untouched = rollup.read_partitions(dates).join(touched, DAY_KEY, "left_anti")
+        rollup.replace(untouched.unionByName(_rollup_rows(versions, refreshed=True)))
+        progress.replace(touched.selectExpr(newest_load))
     return rollup
 
 
+def store_city_locations(warehouse: Warehouse, observations: DataFrame) -> Table:
+    """Store the history of each city's location as a dimension table, in place of its earlier edition."""
+    return warehouse.publish(CITY_LOCATIONS, location_history(observations))
+
+
 def store_city_sketches(warehouse: Warehouse, observations: DataFrame) -> Table:
     """Store the city sketches of the dates in ``observations``, keeping those of other dates."""
     sketches = daily_city_sketches(observations)

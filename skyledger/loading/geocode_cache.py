@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from skyledger.operators.planning import cache_entries, city_requests, geocode_parameters
 from skyledger.operators.responses import resolve_places
 from skyledger.operators.retries import payloads
+from skyledger.operators.rows import first_rows
 from skyledger.operators.skew import salted_join
-from skyledger.operators.versions import top_rows
 from skyledger.schemas import KNOWN_CITY, REQUEST_KEY
 from skyledger.sources.services import Services
 from skyledger.sources.tables import Table, Warehouse
@@ -29,7 +29,7 @@ def import_known_cities(cache: Table, known_cities: DataFrame) -> None:
 def refresh_cache(cache: Table, runs: DataFrame, services: Services) -> None:
     """Geocode the names of ``runs`` that the cache lacks, and keep each one's earliest answer."""
     requests = city_requests(runs, "started_at AS cached_at")
-    misses = salted_join(requests, cache.read().select("city_query"), ["city_query"], "run_id, list_position", "left_anti")
-    attempts = services.attempts("geocode", geocode_parameters(misses)).join(misses, REQUEST_KEY, "left_semi")
-    found = misses.join(resolve_places(payloads(attempts)), REQUEST_KEY)
-    cache.append(top_rows(found, ["city_query"], "cached_at, run_id, list_position", 1, "place"))
+    misses = salted_join(requests, cache.read(), ["city_query"], "run_id, list_position", "left_anti")
+    answers = payloads(services.attempts("geocode", geocode_parameters(misses)))
+    found = resolve_places(misses.join(answers, REQUEST_KEY), "city_query", "cached_at")
+    cache.append(first_rows(found, ["city_query"], "cached_at, run_id, list_position"))

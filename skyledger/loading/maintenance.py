@@ -12,7 +12,7 @@ from skyledger.functions.sql import literal
 from skyledger.operators.planning import DEFAULT_DAYS_BACK
 from skyledger.operators.versions import newest_versions
 from skyledger.schemas import HOUR_KEY
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 from skyledger.sources.tables import Table
 
 _LABELLED_READINGS = {"heat_index_category": "apparent_temperature_c", "wind_category": "windspeed_kmh"}
@@ -46,8 +46,9 @@ def relabel_missing_readings(table: Table) -> DataFrame:
     Returns the rows that changed, with their labels before and after.
     """
     labels = [name for label in _LABELLED_READINGS for name in (f"old_{label}", label)]
-    mislabelled = " OR ".join(f"{value} IS NULL AND {label} != '{UNKNOWN}'" for label, value in _LABELLED_READINGS.items())
-    changes = materialize(_relabelled(table.read().where(mislabelled)).select("date", *HOUR_KEY, "ingested_at", *labels))
+    wrong = (f"{reading} IS NULL AND {label} != '{UNKNOWN}'" for label, reading in _LABELLED_READINGS.items())
+    mislabelled = table.read().where(" OR ".join(wrong))
+    changes = materialize(_relabelled(mislabelled).select("date", *HOUR_KEY, "ingested_at", *labels))
     if dates := table.partitions_of(changes):
         table.replace(_relabelled(table.read_partitions(dates)))
     return changes.drop("date")

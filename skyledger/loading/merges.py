@@ -8,7 +8,7 @@ from skyledger.functions.sql import exprs
 from skyledger.operators.skew import salted_join
 from skyledger.operators.versions import newest_versions
 from skyledger.schemas import DAY_KEY, HOUR_KEY
-from skyledger.sources.scratch import cached, materialize
+from skyledger.scratch import cached, materialize
 from skyledger.sources.tables import Table
 
 

@@ -13,8 +13,8 @@ from skyledger.functions.sql import single_row
 from skyledger.operators.cleaning import to_observations
 from skyledger.operators.ingest import raw_records, stage_counts
 from skyledger.schemas import RUN
+from skyledger.scratch import cached, materialize
 from skyledger.sources.previews import write_previews
-from skyledger.sources.scratch import cached, materialize
 from skyledger.sources.services import Services, answer_runs
 from skyledger.sources.tables import Warehouse
 

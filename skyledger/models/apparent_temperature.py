@@ -25,10 +25,15 @@ def usable_hours(hours: DataFrame) -> DataFrame:
 
     That is ``missing`` without an apparent temperature, ``test`` on every fifth day of the month, else ``train``.
     """
-    role = "CASE WHEN apparent_temperature_c IS NULL THEN 'missing' WHEN day(timestamp) % 5 = 0 THEN 'test' ELSE 'train' END"
-    return hours.where(
-        f"{is_possible_temperature('temperature_c')} AND relative_humidity_pct IS NOT NULL AND windspeed_kmh IS NOT NULL"
-    ).selectExpr("*", f"{role} AS row_role")
+    role = """
+        CASE WHEN apparent_temperature_c IS NULL THEN 'missing'
+             WHEN day(timestamp) % 5 = 0 THEN 'test'
+             ELSE 'train' END"""
+    return (
+        hours.where(is_possible_temperature("temperature_c"))
+        .where("relative_humidity_pct IS NOT NULL AND windspeed_kmh IS NOT NULL")
+        .selectExpr("*", f"{role} AS row_role")
+    )
 
 
 def _with_features(usable: DataFrame) -> DataFrame:

@@ -9,75 +9,82 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from skyledger.functions.sql import exprs
 from skyledger.operators.skew import with_preceding
-from skyledger.sources.scratch import cached, materialize
+from skyledger.scratch import materialize
 
 _FEATURES = {
     "avg_temp_c": "avg(temperature_c)",
     "avg_humidity_pct": "avg(relative_humidity_pct)",
     "avg_windspeed_kmh": "avg(windspeed_kmh)",
-    "rainy_share": "count_if(precipitation > 0) / count(*)",
+    "rainy_share": "count_if(is_rainy_hour) / count(*)",
 }
 _SCALED = [f"scaled_{name}" for name in _FEATURES]
 _MOST_STEPS = 100
 
 # The search ends once no more than this share of the cities would still change cluster.
-_SETTLED_SHARE = 0.02
+_UNSETTLED_SHARE = 0.02
 
 Centre = Sequence[float]
 
 
+def _standardised(name: str, mean: float | None, deviation: float | None) -> str:
+    """A feature in standard deviations from its mean; 0 if it is the same everywhere."""
+    varies = deviation and deviation > 1e-12 * abs(mean)
+    return f"({name} - ({mean!r}D)) / {deviation!r}D" if varies else "0D"
+
+
 def _nearest(centres: Sequence[Centre]) -> str:
     """A struct of the squared ``distance`` to the nearest centre and that centre's ``id``."""
-    distances = (" + ".join(f"pow({name} - ({at!r}D), 2)" for name, at in zip(_SCALED, centre)) for centre in centres)
-    return f"array_min(array({', '.join(f'struct({d} AS distance, {i} AS id)' for i, d in enumerate(distances))}))"
+    candidates = []
+    for number, centre in enumerate(centres):
+        distance = " + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(_SCALED, centre))
+        candidates.append(f"struct({distance} AS distance, {number} AS id)")
+    return f"array_min(array({', '.join(candidates)}))"
 
 
-def _standardised(name: str, spread: Row) -> str:
-    mean, deviation = spread[name]
-    varies = deviation and deviation > 1e-12 * abs(mean)
-    return f"({name} - ({mean!r}D)) / {deviation!r}D AS scaled_{name}" if varies else f"0D AS scaled_{name}"
+def _describe(cities: DataFrame, assignment: str, earlier: str) -> tuple[list[Centre], int]:
+    """The means of the clusters that an expression assigns, and how many cities it moves from ``earlier``."""
+    figures = exprs(*(f"avg({name}) AS {name}" for name in _SCALED), f"count_if(id != {earlier}) AS moved")
+    clusters = sorted(cities.selectExpr("*", f"{assignment} AS id").groupBy("id").agg(*figures).collect())
+    return [[row[name] for name in _SCALED] for row in clusters], sum(row.moved for row in clusters)
 
 
-def _centres(cities: DataFrame, assignment: str, clusters: int) -> list[Centre]:
-    """The means of the clusters, and for each empty cluster the city farthest from any centre."""
-    means = cities.groupBy(*exprs(f"{assignment} AS id")).avg(*_SCALED).orderBy("id").collect()
-    centres = [tuple(row)[1:] for row in means]
-    while centres and len(centres) < clusters:
+def _filled_up(cities: DataFrame, centres: list[Centre], clusters: int) -> list[Centre]:
+    """Give each empty cluster the city that is farthest from any centre, as long as one differs from them all."""
+    while len(centres) < clusters:
         remotest = f"max(struct({_nearest(centres)}.distance, {', '.join(_SCALED)}))"
         distance, *position = cities.selectExpr(remotest).first()[0]
         if distance < 1e-18:
             break
-        centres.append(position)
+        centres = [*centres, position]
     return centres
 
 
-def _improve(cities: DataFrame, assignment: str, clusters: int) -> str:
-    """Improve an expression that gives each city's cluster by Lloyd's steps."""
-    for _ in range(_MOST_STEPS):
-        centres = _centres(cities, assignment, clusters)
-        if not centres:
-            break
+def _improve(cities: DataFrame, assignment: str, clusters: int, unsettled: float) -> str:
+    """Take Lloyd's steps from an assignment until at most ``unsettled`` cities are nearer to another cluster."""
+    means, _ = _describe(cities, assignment, assignment)
+    for _ in range(_MOST_STEPS if means else 0):
+        centres = _filled_up(cities, means, clusters)
         better = f"{_nearest(centres)}.id"
-        moving, in_use = cities.selectExpr(f"avg(int({assignment} != {better}))", f"size(collect_set({assignment}))").first()
-        if moving <= _SETTLED_SHARE and in_use == len(centres):
+        better_means, moved = _describe(cities, better, assignment)
+        if moved <= unsettled and len(means) == len(centres):
             break
-        assignment = better
+        assignment, means = better, better_means
     return assignment
 
 
 def climate_clusters(hours: DataFrame, clusters: int = 5) -> DataFrame:
     """Each city that has all four climate features, with them and its ``cluster_id``."""
     features = hours.groupBy("city").agg(*exprs(*(f"{value} AS {name}" for name, value in _FEATURES.items()))).dropna()
-    ordered = materialize(
-        with_preceding(features, "colder", "sum", "1", key=[], order="avg_temp_c, city", slice_by="floor(avg_temp_c * 100)")
-    )
-    spread = ordered.selectExpr(
-        "count(*) AS cities", *(f"struct(avg({name}), stddev_pop({name})) AS {name}" for name in _FEATURES)
-    ).first()
-    with cached(ordered.selectExpr("*", *(_standardised(name, spread) for name in _FEATURES))) as cities:
-        assignment = _improve(cities, f"int(colder * {clusters} div {max(spread.cities, 1)})", clusters)
-    return cities.selectExpr("city", *_FEATURES, f"{assignment} AS cluster_id")
+    by_temperature = {"order": "avg_temp_c, city", "slice_by": "floor(avg_temp_c * 100)"}
+    cities = materialize(with_preceding(features, "colder_cities", "sum", "1", key=[], **by_temperature))
+
+    moments = (f"struct(avg({name}), stddev_pop({name})) AS {name}" for name in _FEATURES)
+    spread = cities.selectExpr("count(*) AS cities", *moments).first()
+    scaled = cities.selectExpr("*", *(f"{_standardised(name, *spread[name])} AS scaled_{name}" for name in _FEATURES))
+    temperature_band = f"int(colder_cities * {clusters} div {max(spread.cities, 1)})"
+    assignment = _improve(scaled, temperature_band, clusters, _UNSETTLED_SHARE * spread.cities)
+    return scaled.selectExpr("city", *_FEATURES, f"{assignment} AS cluster_id")

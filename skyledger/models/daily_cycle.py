@@ -8,7 +8,7 @@ from skyledger.functions.labels import is_possible_temperature
 from skyledger.functions.sql import exprs
 from skyledger.operators.skew import with_rank
 from skyledger.schemas import DAY_KEY
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 
 _FEWEST_HOURS = 12
 
@@ -87,13 +87,16 @@ def unusual_weather_days(hours: DataFrame) -> DataFrame:
         f"coalesce(({value} - avg({value}) {usual}) / greatest(stddev_pop({value}) {usual}, {spread}D), 0) AS {name}"
         for name, (value, spread) in _ASPECTS.items()
     )
-    overall = " + ".join(f"pow({name}_score, 2)" for name in _ASPECTS)
+    scores = (f"round(sqrt(sum(pow({name}, 2)) / 24), 3) AS {name}_score" for name in _ASPECTS)
+    squares = " + ".join(f"pow({name}_score, 2)" for name in _ASPECTS)
     causes = ", ".join(f"struct({name}_score AS score, '{name}' AS name)" for name in _ASPECTS)
     days = materialize(
-        hours.selectExpr("city", "CAST(timestamp AS date) AS date", *deviations)
+        hours.repartition("city")
+        .selectExpr("city", "CAST(timestamp AS date) AS date", *deviations)
         .groupBy(*DAY_KEY)
-        .agg(*exprs("count(*) AS hours", *(f"round(sqrt(sum(pow({name}, 2)) / 24), 3) AS {name}_score" for name in _ASPECTS)))
-        .selectExpr("*", f"round(sqrt(({overall}) / {len(_ASPECTS)}), 3) AS score", f"greatest({causes}).name AS main_cause")
+        .agg(*exprs("count(*) AS hours", *scores))
+        .selectExpr("*", f"round(sqrt(({squares}) / {len(_ASPECTS)}), 3) AS score")
+        .selectExpr("*", f"greatest({causes}).name AS main_cause")
     )
     ranked = with_rank(days, "overall_rank", "score", spread_by="city, date")
     return ranked.selectExpr("*", "bigint(rank() OVER (PARTITION BY city ORDER BY score DESC)) AS city_rank")

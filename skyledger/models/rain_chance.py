@@ -30,12 +30,12 @@ def rain_cases(hours: DataFrame) -> DataFrame:
         f"coalesce({' + '.join(f'int({reading} >= {bound}D)' for bound in bounds)}, 0) AS {reading}_band"
         for reading, bounds in _BANDS.items()
     )
-    before = f"lag(struct(hour AS earlier, precipitation > 0 AS was_rainy, {bands})) OVER (PARTITION BY city ORDER BY hour)"
+    before = f"lag(struct(hour AS earlier, is_rainy_hour AS was_rainy, {bands})) OVER (PARTITION BY city ORDER BY hour)"
     return (
         with_hour_number(hours)
         .selectExpr("*", f"{before} AS before")
         .where("before.earlier = hour - 1")
-        .selectExpr("city", "timestamp", "precipitation > 0 AS is_rainy_hour", "before.*")
+        .select("city", "timestamp", "is_rainy_hour", "before.*")
         .drop("earlier")
     )
 

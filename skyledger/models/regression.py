@@ -13,7 +13,9 @@ def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
-def fit_correction(cases: DataFrame, features: Sequence[str], target: str, prior_weight: float) -> LinearRegressionModel:
+def fit_correction(
+    cases: DataFrame, features: Sequence[str], target: str, prior_weight: float
+) -> LinearRegressionModel:
     """Fit the expression ``target`` as a weighted sum of ``features``.
 
     Each coefficient is pulled toward zero as if by ``prior_weight`` cases in which its feature made no

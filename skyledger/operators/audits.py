@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from skyledger.functions.clock import minute_number
-from skyledger.functions.sql import exprs
+from skyledger.functions.clock import minute_number, plus_hours, utc_today
+from skyledger.functions.sql import exprs, literal
+from skyledger.operators.planning import DEFAULT_DAYS_BACK
+from skyledger.operators.rows import greatest_rows
 from skyledger.operators.skew import with_preceding, with_previous
-from skyledger.operators.versions import greatest_rows, tie_breakers
+from skyledger.operators.versions import tie_breakers
 from skyledger.schemas import HOUR_KEY
 
 REVISABLE_MEASURES = (
@@ -92,6 +96,40 @@ def location_history(observations: DataFrame) -> DataFrame:
             )
         )
         .select(
-            "city", "version", "location.country", "location.latitude", "location.longitude", "valid_from", "valid_to", "loads"
+            "city",
+            "version",
+            "location.country",
+            "location.latitude",
+            "location.longitude",
+            "valid_from",
+            "valid_to",
+            "loads",
+        )
+    )
+
+
+def stale_cities(observations: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Cities whose series stops short of the day ``as_of``, with the look-back that a run needs to continue it."""
+    next_date = f"CAST({plus_hours('last_timestamp', 1)} AS date)"
+    return (
+        observations.groupBy("city")
+        .agg(*exprs("max(timestamp) AS last_timestamp", "max(ingested_at) AS last_ingested_at"))
+        .selectExpr("*", f"datediff({literal(as_of or utc_today())}, {next_date}) AS days_behind")
+        .where("days_behind > 0")
+        .selectExpr("*", f"days_behind > {DEFAULT_DAYS_BACK} AS needs_backfill")
+    )
+
+
+def name_variants(observations: DataFrame) -> DataFrame:
+    """Each name that is also stored in another case or Unicode form, beside the spelling with the most rows."""
+    alike = "PARTITION BY city COLLATE UNICODE_CI"
+    return (
+        observations.groupBy("city")
+        .agg(*exprs("count(*) AS row_count"))
+        .selectExpr(
+            "*",
+            f"first(city) OVER ({alike} ORDER BY row_count DESC, city) AS commonest_spelling",
+            f"count(*) OVER ({alike}) AS spellings",
         )
+        .where("spellings > 1")
     )

@@ -104,6 +104,12 @@ def rename_measures(readings: DataFrame) -> DataFrame:
     return readings.withColumnsRenamed(STORED_NAMES)
 
 
+def project_columns(readings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Put the stored columns that are present in table order, after those in ``keep``, and drop the others."""
+    present = readings.columns
+    return readings.select(*keep, *(name for name in OBSERVATION_COLUMNS if name in present))
+
+
 def clean(records: DataFrame) -> DataFrame:
     """Raw records with a readable time, their measures as numbers and still under the service's names."""
     require_columns(records, RAW_RECORD.names)
@@ -136,7 +142,7 @@ def to_observations(
         .transform(add_time_parts)
         .transform(stamp_ingested_at, clock)
         .transform(rename_measures)
-        .select(*keep, *OBSERVATION_COLUMNS)
+        .transform(project_columns, keep)
     )
 
 

@@ -8,7 +8,8 @@ from skyledger.functions.clock import minus_seconds, seconds_between
 from skyledger.functions.json_text import json_integer, json_number, json_object
 from skyledger.functions.parsing import finite_decimal, local_time
 from skyledger.functions.sql import exprs
-from skyledger.operators.responses import flatten_hours, with_parsed
+from skyledger.operators.responses import flatten_hours
+from skyledger.operators.rows import with_parsed
 from skyledger.schemas import REQUEST_KEY, SITE_KEY
 
 

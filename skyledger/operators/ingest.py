@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from skyledger.functions.clock import minute_number
@@ -9,7 +11,7 @@ from skyledger.functions.sql import exprs
 from skyledger.operators.responses import flatten_hours, judge_payloads
 from skyledger.operators.skew import salted_join, with_preceding
 from skyledger.schemas import RAW_RECORD, REQUEST_KEY
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 
 
 def attach_answers(requests: DataFrame, places: DataFrame, weather_payloads: DataFrame) -> DataFrame:
@@ -29,6 +31,11 @@ def raw_records(answered: DataFrame, *request_columns: str) -> DataFrame:
     return hours.select(*REQUEST_KEY, "hour_index", *RAW_RECORD.names, *request_columns)
 
 
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """The raw records of several batches together, matched by column name. Duplicates stay."""
+    return reduce(DataFrame.union, (batch.select(*RAW_RECORD.names) for batch in batches))
+
+
 def stage_counts(answered: DataFrame) -> DataFrame:
     """Per run, the cities and rows that passed each stage and how the run ended.
 
@@ -60,8 +67,10 @@ def stage_counts(answered: DataFrame) -> DataFrame:
 
 def with_table_rows(counts: DataFrame) -> DataFrame:
     """Add the size of an initially empty table after each run, the runs loading in the order they started."""
+    # Ranges rather than minutes make the slices, because a timetable starts many runs at the same moment.
+    in_ranges = counts.repartitionByRange("started_at", "run_id")
     earlier = with_preceding(
-        counts, "earlier", "sum", "loaded_rows", key=[], order="started_at, run_id", slice_by=minute_number("started_at")
+        in_ranges, "earlier", "sum", "loaded_rows", key=[], order="started_at, run_id", slice_by="spark_partition_id()"
     )
     return earlier.selectExpr(*counts.columns, "earlier + loaded_rows AS table_rows")
 
@@ -73,7 +82,8 @@ def skipped_cities(answered: DataFrame) -> DataFrame:
     with successes.
     """
     stage = "CASE WHEN city IS NULL THEN 'geocode' WHEN hours = 0 THEN 'weather' END AS failed_stage"
-    results = materialize(judge_payloads(answered).selectExpr(*REQUEST_KEY, "city_query", "started_at", "dry_run", stage))
+    judged = judge_payloads(answered)
+    results = materialize(judged.selectExpr(*REQUEST_KEY, "city_query", "started_at", "dry_run", stage))
     moments = results.groupBy("city_query", "started_at").agg(
         *exprs("max(IF(failed_stage IS NULL AND NOT dry_run, started_at, NULL)) AS loaded_at")
     )

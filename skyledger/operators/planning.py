@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import plus_hours, utc_today
 from skyledger.functions.sql import exprs, literal
+from skyledger.operators.rows import greatest_rows
 from skyledger.operators.skew import salted_join
-from skyledger.operators.versions import greatest_rows
 from skyledger.schemas import MEASURES, PLACE_COLUMNS, REQUEST_KEY, SITE_KEY
 
 # What a run asks for when it names no cities or no look-back.

@@ -9,7 +9,7 @@ from skyledger.functions.labels import is_possible_temperature, weather_label
 from skyledger.functions.parsing import finite_decimal, local_time
 from skyledger.functions.sql import exprs, literal, one_of
 from skyledger.operators.cleaning import clean, normalize_weather_code, parse_timestamps
-from skyledger.operators.responses import with_parsed
+from skyledger.operators.rows import with_parsed
 from skyledger.schemas import MEASURES
 
 # When a raw record breaks each rule. A missing measure breaks none.
@@ -30,7 +30,9 @@ def with_broken_rules(records: DataFrame) -> DataFrame:
 
 def invalid_timestamp_count(records: DataFrame) -> DataFrame:
     """Per batch, the rows that cleaning keeps and those it drops for an unreadable time."""
-    counts = exprs("count(*) AS raw_rows", "count(timestamp) AS kept_rows", "count(*) - count(timestamp) AS invalid_rows")
+    counts = exprs(
+        "count(*) AS raw_rows", "count(timestamp) AS kept_rows", "count(*) - count(timestamp) AS invalid_rows"
+    )
     return parse_timestamps(records).groupBy("batch_id").agg(*counts)
 
 

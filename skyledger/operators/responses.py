@@ -9,18 +9,10 @@ from pyspark.sql import DataFrame
 from skyledger.functions import json_text
 from skyledger.functions.labels import UNKNOWN
 from skyledger.functions.parsing import local_time
+from skyledger.operators.rows import with_parsed
 from skyledger.schemas import MEASURES, REQUEST_KEY
 
 
-def with_parsed(rows: DataFrame, **parsed: str) -> DataFrame:
-    """Add costly columns that are computed once per row.
-
-    They pass through a one-row generator, or the optimizer would copy the parsing into later filters.
-    """
-    fields = ", ".join(f"{expression} AS {name}" for name, expression in parsed.items())
-    return rows.selectExpr("*", f"inline(array(struct({fields})))")
-
-
 def _hourly_arrays(valid_body: str, measures: Sequence[str] = ()) -> str:
     """A struct of ``time`` and ``measures`` from a valid weather body.
 
@@ -30,8 +22,8 @@ def _hourly_arrays(valid_body: str, measures: Sequence[str] = ()) -> str:
     return f"from_json({valid_body}, 'hourly struct<{arrays}>').hourly"
 
 
-def resolve_places(geocode_payloads: DataFrame) -> DataFrame:
-    """The geocoder's first match for each request. Without a name and coordinates there is no row."""
+def resolve_places(geocode_payloads: DataFrame, *request_columns: str) -> DataFrame:
+    """Each request's first match, followed by ``request_columns``. Without name and coordinates there is no row."""
     country = f"IF(variant_get(match, '$.country') IS NULL, '{UNKNOWN}', variant_get(match, '$.country', 'string'))"
     return (
         with_parsed(geocode_payloads, match=f"variant_get({json_text.json_object('body')}, '$.results[0]')")
@@ -41,6 +33,7 @@ def resolve_places(geocode_payloads: DataFrame) -> DataFrame:
             f"{country} AS country",
             f"{json_text.json_number('match', '$.latitude')} AS latitude",
             f"{json_text.json_number('match', '$.longitude')} AS longitude",
+            *request_columns,
         )
         .where("city IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL")
     )

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.versions import top_rows
-from skyledger.schemas import REQUEST_KEY
+from skyledger.operators.rows import first_rows
+from skyledger.schemas import ATTEMPT_KEY, REQUEST_KEY
 
 MAX_ATTEMPTS = 3
 BACKOFF_SECONDS = 5
@@ -60,5 +60,5 @@ def payloads(attempts: DataFrame) -> DataFrame:
 
 def distinct_answers(attempts: DataFrame) -> DataFrame:
     """Every attempt that was answered with status 200, once, whether or not the policy would have made it."""
-    answered = attempts.where("http_status = 200").select(*REQUEST_KEY, "attempt", "received_at", "body")
-    return top_rows(answered, [*REQUEST_KEY, "attempt"], "received_at", 1, "copy").drop("copy")
+    answered = attempts.where("http_status = 200").select(*ATTEMPT_KEY, "received_at", "body")
+    return first_rows(answered, ATTEMPT_KEY, "received_at")

@@ -98,6 +98,22 @@ def stuck_temperature_runs(hours: DataFrame, shortest: int = 6) -> DataFrame:
     )
 
 
+def temperature_spikes(hours: DataFrame, jump_c: float = 10) -> DataFrame:
+    """Hours more than ``jump_c`` above, or below, both the hour before and the hour after."""
+    before, after = (
+        f"IF(abs({side}(hour) OVER ({_IN_TIME}) - hour) = 1, {side}(temperature_c) OVER ({_IN_TIME}), NULL)"
+        for side in ("lag", "lead")
+    )
+    nearest_between = "least(greatest(temperature_c, least(before_c, after_c)), greatest(before_c, after_c))"
+    return (
+        with_hour_number(hours)
+        .selectExpr("city", "timestamp", "temperature_c", f"{before} AS before_c", f"{after} AS after_c")
+        .dropna()
+        .selectExpr("*", f"rint((temperature_c - {nearest_between}) * 1e6) / 1e6 AS spike_c")
+        .where(f"abs(spike_c) > {jump_c}")
+    )
+
+
 def heat_spells(hours: DataFrame) -> DataFrame:
     """Unbroken spells of dangerous heat, each with its peak and the first hour that reached it."""
     dangerous = with_hour_number(hours.where(f"apparent_temperature_c >= {DANGEROUS_HEAT_C}"))

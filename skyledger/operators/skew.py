@@ -18,7 +18,9 @@ _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _COMBINERS = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "min": "least({}, {})"}
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """Join ``rows`` to a smaller ``lookup``, sharing each key's rows among tasks by the columns ``spread_by``.
 
     The salt is a hash, so a retried task deals its rows out the same way. It also gives both sides a

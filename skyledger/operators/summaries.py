@@ -8,10 +8,11 @@ from skyledger.functions.clock import start_of_week
 from skyledger.functions.exact import rounded_sum
 from skyledger.functions.labels import HEAT_BANDS, MISSING_CODE, UNKNOWN, WIND_BANDS
 from skyledger.functions.sql import exprs
+from skyledger.operators.rows import top_rows
 from skyledger.operators.skew import with_rank
-from skyledger.operators.versions import newest_versions, top_rows
+from skyledger.operators.versions import newest_versions
 from skyledger.schemas import DAY_KEY
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 
 # The column that counts the hours of each wind band.
 _WIND_COLUMNS = {
@@ -34,7 +35,7 @@ def daily_figures(hours: DataFrame) -> DataFrame:
             "min(temperature_c) AS min_temp_c",
             "max(temperature_c) AS max_temp_c",
             "sum(precipitation) AS total_precipitation_mm",
-            "count_if(precipitation > 0) AS rainy_hours",
+            "count_if(is_rainy_hour) AS rainy_hours",
         )
     )
 
@@ -43,9 +44,9 @@ def deduplicated_rainfall_ranking(observations: DataFrame) -> DataFrame:
     """Cities ranked by rainfall with each hour counted once, beside the figures that duplicate loads give."""
     rain = rounded_sum("precipitation", 2)
     kept = (
-        newest_versions(observations, "precipitation")
+        newest_versions(observations, "precipitation", "is_rainy_hour")
         .groupBy("city")
-        .agg(*exprs("count(*) AS total_hours", "count_if(precipitation > 0) AS rainy_hours", f"{rain} AS total_rain_mm"))
+        .agg(*exprs("count(*) AS total_hours", "count_if(is_rainy_hour) AS rainy_hours", f"{rain} AS total_rain_mm"))
     )
     stored = observations.groupBy("city").agg(*exprs("count(*) AS stored_hours", f"{rain} AS stored_rain_mm"))
     cities = materialize(kept.join(stored, "city"))
@@ -73,7 +74,7 @@ def hottest_hours_per_city(hours: DataFrame, limit: int = 20) -> DataFrame:
 
 def most_comfortable_hours(hours: DataFrame, limit: int = 3) -> DataFrame:
     """The hours of the day that were most often comfortable and dry in each city."""
-    pleasant = f"count_if({HEAT_BANDS.label('apparent_temperature_c')} = 'comfortable' AND precipitation <= 0)"
+    pleasant = f"count_if({HEAT_BANDS.label('apparent_temperature_c')} = 'comfortable' AND NOT is_rainy_hour)"
     shares = (
         hours.where("apparent_temperature_c IS NOT NULL")
         .groupBy("city", "hour_of_day")
@@ -122,11 +123,14 @@ def country_month_rollup(hours: DataFrame) -> DataFrame:
             "sum(temperature_c) AS degrees",
             "count(temperature_c) AS readings",
             "max(apparent_temperature_c) AS max_apparent_c",
-            "count_if(precipitation > 0) AS rainy_hours",
+            "count_if(is_rainy_hour) AS rainy_hours",
         )
     )
+    # A row without hours gives even an empty table its grand total.
+    no_hours = hours.sparkSession.sql("SELECT 0L AS hours, 0L AS rainy_hours")
     return (
-        city_months.cube("country", "month_start")
+        city_months.unionByName(no_hours, allowMissingColumns=True)
+        .cube("country", "month_start")
         .agg(
             *exprs(
                 "array('country_month', 'country', 'month', 'total')[int(grouping_id())] AS grouping_level",
@@ -137,6 +141,7 @@ def country_month_rollup(hours: DataFrame) -> DataFrame:
                 "sum(rainy_hours) AS rainy_hours",
             )
         )
+        .where("hours > 0 OR grouping_level = 'total'")
         .selectExpr("grouping_level", "* EXCEPT (grouping_level)")
     )
 

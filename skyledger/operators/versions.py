@@ -11,34 +11,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from skyledger.functions.sql import exprs
+from skyledger.operators.rows import greatest_rows
 from skyledger.schemas import HOUR_KEY, OBSERVATION_COLUMNS, SITE_KEY
 
 _TIME_PARTS = ["date", "hour_of_day"]
 _TIE_BREAKERS = [name for name in OBSERVATION_COLUMNS if name not in (*HOUR_KEY, *_TIME_PARTS, "ingested_at")]
 
 
-def top_rows(rows: DataFrame, key: Sequence[str], order: str, limit: int, rank: str) -> DataFrame:
-    """The first ``limit`` rows of each key in ``order``, numbered from 1 in a new column ``rank``.
-
-    Spark applies such a limit within each input partition before it shuffles, so a hot key sends only
-    ``limit`` rows from each.
-    """
-    number = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order}) AS {rank}"
-    return rows.selectExpr("*", number).where(f"{rank} <= {limit}")
-
-
-def greatest_rows(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """For each key, the row that is greatest in the columns ``by``, taken in turn with null lowest."""
-    return top_rows(rows, key, ", ".join(f"{name} DESC" for name in by), 1, "_place").drop("_place")
-
-
 def tie_breakers(columns: Sequence[str]) -> list[str]:
     """The columns that must be compared to settle the values of ``columns``.
 
     Columns after the last wanted one only decide between rows that agree on all wanted ones, so they
     need not be read or shuffled.
     """
-    depth = max((place for place, name in enumerate(_TIE_BREAKERS, 1) if name in columns), default=0)
+    # The rain flag follows from the precipitation, which comes well before it.
+    deciding = {"precipitation" if name == "is_rainy_hour" else name for name in columns}
+    depth = max((place for place, name in enumerate(_TIE_BREAKERS, 1) if name in deciding), default=0)
     return _TIE_BREAKERS[:depth]
 
 

@@ -23,6 +23,11 @@ def stuck_temperature_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.stuck_temperature_runs(read_hours(spark, data_dir, "temperature_c"))
 
 
+def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single hours whose temperature leaps more than 10 degrees and comes straight back, a sign of a bad reading."""
+    return series.temperature_spikes(read_hours(spark, data_dir, "temperature_c"))
+
+
 def heat_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's unbroken spells of dangerous heat."""
     return series.heat_spells(read_hours(spark, data_dir, "apparent_temperature_c"))
@@ -61,7 +66,7 @@ def hottest_hours_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_comfortable_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's three best hours of the day for scheduling: those most often comfortable and dry."""
-    hours = read_hours(spark, data_dir, "hour_of_day", "apparent_temperature_c", "precipitation")
+    hours = read_hours(spark, data_dir, "hour_of_day", "apparent_temperature_c", "is_rainy_hour")
     return summaries.most_comfortable_hours(hours)
 
 
@@ -73,7 +78,7 @@ def dominant_daily_condition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather by country and month, with subtotals and a grand total."""
-    hours = read_hours(spark, data_dir, "date", "country", "temperature_c", "apparent_temperature_c", "precipitation")
+    hours = read_hours(spark, data_dir, "date", "country", "temperature_c", "apparent_temperature_c", "is_rainy_hour")
     return summaries.country_month_rollup(hours)
 
 

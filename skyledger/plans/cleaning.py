@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import cleaning
 from skyledger.schemas import HOUR_KEY, MEASURES
-from skyledger.sources.datasets import read_raw_records
+from skyledger.sources.datasets import read_dataset, read_observations, read_raw_records
+from skyledger.sources.text_lines import parse_preview_lines
 
 _RECORD = ["batch_id", *HOUR_KEY]
 
@@ -54,7 +55,8 @@ def feels_like_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heat_index_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The apparent temperature and its comfort band."""
-    return cleaning.add_bands(_readings(spark, data_dir)).select(*_RECORD, "apparent_temperature", "heat_index_category")
+    readings = cleaning.add_bands(_readings(spark, data_dir))
+    return readings.select(*_RECORD, "apparent_temperature", "heat_index_category")
 
 
 def wind_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +83,29 @@ def weather_description(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept record's local date and hour of the day."""
     return cleaning.add_time_parts(_readings(spark, data_dir).select(*_RECORD))
+
+
+def stamp_ingested_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kept record with the clock that it is stored under, one for its whole batch."""
+    return cleaning.stamp_ingested_at(_readings(spark, data_dir), "fetched_at").select(*_RECORD, "ingested_at")
+
+
+def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned records, batch details included, with their measures under the stored names."""
+    return cleaning.rename_measures(cleaning.normalize_weather_code(_readings(spark, data_dir)))
+
+
+def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Just the stored columns that come from the services, in table order and with nothing derived."""
+    return cleaning.project_columns(rename_columns(spark, data_dir))
+
+
+def prepare_for_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times and flags of CSV previews as a load would store them, without loading anything."""
+    accepted = parse_preview_lines(read_dataset(spark, data_dir, "preview_lines")).accepted
+    return accepted.select("line_id", "timestamp", "date", "is_rainy_hour", "ingested_at")
+
+
+def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's observations under the declared types and column descriptions, whatever wrote them."""
+    return cleaning.conform(read_observations(spark, data_dir))

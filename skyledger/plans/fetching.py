@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.sql import exprs
-from skyledger.loading import geocode_cache
+from skyledger.loading import geocode_cache, intake
 from skyledger.operators import forecasts, ingest, planning, responses, retries
 from skyledger.plans.reports import REPORT_DATE
 from skyledger.schemas import PLACE_COLUMNS, REQUEST_KEY
-from skyledger.sources.datasets import read_dataset, read_observations
+from skyledger.sources.datasets import read_dataset, read_observations, read_raw_records
 from skyledger.sources.services import ENDPOINTS, RecordedServices, answer_runs
 from skyledger.sources.tables import Warehouse
 from skyledger.sources.text_lines import parse_record_lines
@@ -43,20 +43,13 @@ def request_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each recorded request ends under the retry policy, landed in a table for later stages to read."""
     services = RecordedServices(spark, data_dir)
-    geocode, weather = (
-        retries.request_outcomes(services.log(endpoint)).selectExpr(f"'{endpoint}' AS endpoint", "* EXCEPT (received_at)")
-        for endpoint in ENDPOINTS
-    )
-    return Warehouse.trial(spark).record("payloads", geocode.union(weather)).read()
+    logs = {endpoint: services.log(endpoint) for endpoint in ENDPOINTS}
+    return intake.land_payloads(Warehouse.trial(spark), **logs).read().drop("received_at")
 
 
 def parse_hourly_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on each weather response and its number of hours. Rejected ones go to a quarantine."""
-    judged = responses.judge_payloads(_weather_payloads(spark, data_dir))
-    warehouse = Warehouse.trial(spark)
-    verdicts = warehouse.record("payload_verdicts", judged.selectExpr("* EXCEPT (body)", "IF(verdict = 'ok', NULL, body) AS body"))
-    warehouse.record("quarantined_payloads", verdicts.read().where("verdict != 'ok'").select(*REQUEST_KEY, "verdict", "body"))
-    return verdicts.read().select(*REQUEST_KEY, "verdict", "hours", "valid_hours")
+    return intake.screen_payloads(Warehouse.trial(spark), _weather_payloads(spark, data_dir))
 
 
 def flatten_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +75,13 @@ def skipped_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed JSON Lines in the raw record schema. Broken lines go to a quarantine."""
-    accepted, rejected = parse_record_lines(read_dataset(spark, data_dir, "record_lines"))
-    Warehouse.trial(spark).record("quarantined_record_lines", rejected)
-    return accepted
+    return intake.screen_record_lines(Warehouse.trial(spark), read_dataset(spark, data_dir, "record_lines"))
+
+
+def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw records that wait, from Parquet batches and JSON Lines alike, as one input for cleaning."""
+    from_lines = parse_record_lines(read_dataset(spark, data_dir, "record_lines")).accepted
+    return ingest.union_batches(read_raw_records(spark, data_dir), from_lines)
 
 
 def utc_aligned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +91,8 @@ def utc_aligned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the service's forecast hours were from what it reported later, by how far ahead they lay."""
-    return forecasts.forecast_error_by_lead(retries.distinct_answers(read_dataset(spark, data_dir, "weather_responses")))
+    answers = retries.distinct_answers(read_dataset(spark, data_dir, "weather_responses"))
+    return forecasts.forecast_error_by_lead(answers)
 
 
 def incremental_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,11 @@ def replace_reloaded_days(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(observations.groupBy(*DAY_KEY).count(), DAY_KEY, "left")
         .join(reloaded.selectExpr("*", "true AS written"), DAY_KEY, "left")
         .selectExpr(
-            *DAY_KEY, "written IS NOT NULL AS reloaded", "coalesce(count, 0) AS rows_before", "rows_after", "last_ingested_at"
+            *DAY_KEY,
+            "written IS NOT NULL AS reloaded",
+            "coalesce(count, 0) AS rows_before",
+            "rows_after",
+            "last_ingested_at",
         )
     )
 
@@ -110,9 +114,12 @@ def compact_observations(spark: SparkSession, data_dir: str, as_of: date | None
     observations = read_observations(spark, data_dir)
     table = _table_of(Warehouse.trial(spark), observations)
     maintenance.compact_settled_dates(table, as_of)
-    before = observations.groupBy("date").agg(*exprs(f"{maintenance.is_settled(as_of)} AS settled", "count(*) AS rows_before"))
+    settled = f"{maintenance.is_settled(as_of)} AS settled"
+    before = observations.groupBy("date").agg(*exprs(settled, "count(*) AS rows_before"))
     left = exprs(
-        "count(*) AS rows_after", "min(ingested_at) AS oldest_ingested_at", "sum(precipitation) AS total_precipitation_mm"
+        "count(*) AS rows_after",
+        "min(ingested_at) AS oldest_ingested_at",
+        "sum(precipitation) AS total_precipitation_mm",
     )
     return before.join(table.read().groupBy("date").agg(*left), "date")
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.sql import literal
 from skyledger.models import apparent_temperature, climate, daily_cycle, next_day, outlook, rain_chance
+from skyledger.scratch import materialize, scratch_folder
 from skyledger.sources.datasets import read_hours
-from skyledger.sources.scratch import materialize, scratch_folder
 
 FIRST_TEST_DATE = date(2024, 1, 24)
 
-_WEATHER = ("temperature_c", "relative_humidity_pct", "windspeed_kmh", "precipitation")
+_WEATHER = ("temperature_c", "relative_humidity_pct", "windspeed_kmh", "precipitation", "is_rainy_hour")
 
 
 def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,9 @@ def condition_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_apparent_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated feels-like temperatures for the hours that lack one, and for held-out hours as a check."""
-    hours = read_hours(spark, data_dir, "temperature_c", "apparent_temperature_c", "relative_humidity_pct", "windspeed_kmh")
+    hours = read_hours(
+        spark, data_dir, "temperature_c", "apparent_temperature_c", "relative_humidity_pct", "windspeed_kmh"
+    )
     usable = materialize(apparent_temperature.usable_hours(hours))
     model_path = scratch_folder(spark, "apparent-temperature-model")
     apparent_temperature.train(usable, model_path)
@@ -48,7 +50,7 @@ def impute_apparent_temperature(spark: SparkSession, data_dir: str) -> DataFrame
 
 def rain_next_hour(spark: SparkSession, data_dir: str, test_from: date = FIRST_TEST_DATE) -> DataFrame:
     """The chance of rain in each hour from ``test_from`` on, as a model of the earlier hours saw it an hour before."""
-    hours = read_hours(spark, data_dir, "precipitation", "wmo_weather_code", "relative_humidity_pct")
+    hours = read_hours(spark, data_dir, "precipitation", "is_rainy_hour", "wmo_weather_code", "relative_humidity_pct")
     cases = materialize(rain_chance.rain_cases(hours))
     model_path = scratch_folder(spark, "rain-chance-model")
     held_out = f"CAST(timestamp AS date) >= {literal(test_from)}"

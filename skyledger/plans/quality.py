@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.loading.derived import expose_latest
+from skyledger.loading import derived
 from skyledger.operators import audits, quality
 from skyledger.operators.retries import distinct_answers
+from skyledger.plans.reports import REPORT_DATE
 from skyledger.sources.datasets import read_dataset, read_observations, read_raw_records
 from skyledger.sources.tables import Warehouse
 
@@ -33,7 +36,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every city-hour and its number of copies, also registered as a view of this name."""
-    return expose_latest(read_observations(spark, data_dir))
+    return derived.expose_latest(read_observations(spark, data_dir))
 
 
 def load_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,5 +51,14 @@ def reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored city dimension that shows when the geocoder changed a name's country or coordinates."""
-    history = audits.location_history(read_observations(spark, data_dir))
-    return Warehouse.trial(spark).publish("city_locations", history).read()
+    return derived.store_city_locations(Warehouse.trial(spark), read_observations(spark, data_dir)).read()
+
+
+def stale_cities(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE) -> DataFrame:
+    """The cities that runs have stopped loading, and whether the default look-back can still close the hole."""
+    return audits.stale_cities(read_observations(spark, data_dir), as_of)
+
+
+def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored names that differ only in case or Unicode form, which the reports count as different cities."""
+    return audits.name_variants(read_observations(spark, data_dir))

@@ -81,6 +81,7 @@ def publish_reports(spark: SparkSession, data_dir: str, as_of: date | None = REP
 
     def describe(name: str) -> DataFrame:
         covered = f"coalesce(sum({_ROW_COUNTS[name]}), 0)" if name in _ROW_COUNTS else "bigint(NULL)"
-        return published[name].read().selectExpr(f"'{name}' AS report", "count(*) AS row_count", f"{covered} AS rows_covered")
+        written = published[name].read()
+        return written.selectExpr(f"'{name}' AS report", "count(*) AS row_count", f"{covered} AS rows_covered")
 
     return reduce(DataFrame.union, map(describe, published))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.loading import intake
 from skyledger.loading.runs import load_runs, preview_runs
-from skyledger.operators import ingest, planning, retries
-from skyledger.operators.responses import resolve_places
-from skyledger.schemas import REQUEST_KEY
+from skyledger.operators import ingest
+from skyledger.plans.cleaning import transform_observations
+from skyledger.scratch import scratch_folder
 from skyledger.sources.datasets import read_dataset
-from skyledger.sources.previews import read_previews
-from skyledger.sources.scratch import materialize, scratch_folder
+from skyledger.sources.previews import read_previews, write_previews
 from skyledger.sources.services import LiveServices, RecordedServices, answer_runs, configured_urls
 from skyledger.sources.tables import Warehouse
 
@@ -43,12 +43,19 @@ def fetch_live_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     urls = configured_urls(spark)
     services = LiveServices(urls, scratch_folder(spark, "landing")) if urls else RecordedServices(spark, data_dir)
+    landed = intake.fetch_and_land(Warehouse.trial(spark), read_dataset(spark, data_dir, "fetch_runs"), services)
+    return landed.read().selectExpr(f"'{'live' if urls else 'recorded'}' AS source", "*")
 
-    def fetch(endpoint: str, parameters: DataFrame) -> DataFrame:
-        outcomes = retries.request_outcomes(services.attempts(endpoint, parameters))
-        return materialize(outcomes.join(parameters, REQUEST_KEY, "left_semi").selectExpr(f"'{endpoint}' AS endpoint", "*"))
 
-    requests = planning.city_requests(read_dataset(spark, data_dir, "fetch_runs"))
-    geocoded = fetch("geocode", planning.geocode_parameters(requests))
-    weather = fetch("weather", planning.weather_parameters(requests, resolve_places(geocoded)))
-    return geocoded.union(weather).selectExpr(f"'{'live' if urls else 'recorded'}' AS source", "*")
+def empty_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that write nothing, because they fetched no hours or none with a readable time."""
+    answered = answer_runs(read_dataset(spark, data_dir, "fetch_runs"), RecordedServices(spark, data_dir))
+    idle = ingest.stage_counts(answered).where("transformed_rows = 0")
+    return idle.select("run_id", "cities_requested", "fetched_rows", "outcome", "exit_code")
+
+
+def csv_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all waiting raw records, cleaned, as one CSV preview, and return it as read back."""
+    folder = scratch_folder(spark, "previews")
+    write_previews(transform_observations(spark, data_dir).selectExpr("0L AS run_id", "*"), folder)
+    return read_previews(spark, folder).drop("run_id")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.skew import salted_join
 from skyledger.plans.fetching import geocode_cities
+from skyledger.scratch import materialize
 from skyledger.sources.datasets import read_dataset, read_raw_records
-from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import Warehouse
 from skyledger.streaming import records, responses
 from skyledger.streaming.runner import replay
@@ -29,8 +29,9 @@ def _replay_attempts(spark: SparkSession, data_dir: str, job: Callable[..., Stre
 def stream_load_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations that are loaded as the weather answers of real runs land."""
     real_runs = read_dataset(spark, data_dir, "fetch_runs").where("NOT dry_run").select("run_id")
-    places = materialize(salted_join(geocode_cities(spark, data_dir), real_runs, ["run_id"], "list_position", "left_semi"))
-    return _replay_attempts(spark, data_dir, partial(responses.landed_observations, places=places), "weather")
+    places = salted_join(geocode_cities(spark, data_dir), real_runs, ["run_id"], "list_position", "left_semi")
+    job = partial(responses.landed_observations, places=materialize(places))
+    return _replay_attempts(spark, data_dir, job, "weather")
 
 
 def stream_match_responses(spark: SparkSession, data_dir: str) -> DataFrame:

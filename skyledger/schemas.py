@@ -35,6 +35,7 @@ MEASURES = (
 )
 
 REQUEST_KEY = ["run_id", "list_position"]
+ATTEMPT_KEY = [*REQUEST_KEY, "attempt"]
 HOUR_KEY = ["city", "timestamp"]
 DAY_KEY = ["city", "date"]
 SITE_KEY = ["latitude", "longitude"]
@@ -55,7 +56,13 @@ _RAW_HOUR = {**_PLACE, "timestamp": "string", **dict.fromkeys(MEASURES, "string"
 
 RUN = schema_of(run_id="bigint", started_at="timestamp_ntz", cities="string", days_back="int", dry_run="boolean")
 ATTEMPT = schema_of(
-    run_id="bigint", list_position="int", attempt="int", received_at="timestamp_ntz", http_status="int", error_kind="string", body="string"
+    run_id="bigint",
+    list_position="int",
+    attempt="int",
+    received_at="timestamp_ntz",
+    http_status="int",
+    error_kind="string",
+    body="string",
 )
 KNOWN_CITY = schema_of(city_query="string", **_PLACE, cached_at="timestamp_ntz")
 RAW_RECORD = schema_of(**_RAW_HOUR)

@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.sources import folders
+from skyledger import folders
 
 
 def _shared_folder(spark: SparkSession) -> str:

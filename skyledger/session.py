@@ -39,7 +39,8 @@ LOCAL_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by ``settings``."""
     local = LOCAL_SETTINGS if master and master.startswith("local") else {}
-    builder = SparkSession.builder.appName("skyledger").config(map={**RECOMMENDED_SETTINGS, **local, **(settings or {})})
+    chosen = {**RECOMMENDED_SETTINGS, **local, **(settings or {})}
+    builder = SparkSession.builder.appName("skyledger").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyledger import folders
 from skyledger.schemas import OBSERVATION, OBSERVATION_COLUMNS
-from skyledger.sources import folders
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _FOLDER_COLUMNS = [T.StructField("edition", T.IntegerType()), T.StructField("run_id", T.LongType())]

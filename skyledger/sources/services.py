@@ -10,14 +10,15 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger import folders
 from skyledger.functions.sql import literal
 from skyledger.operators import planning, retries
 from skyledger.operators.ingest import attach_answers
 from skyledger.operators.responses import resolve_places
 from skyledger.schemas import ATTEMPT, REQUEST_KEY
-from skyledger.sources import folders, http_client
+from skyledger.scratch import materialize
+from skyledger.sources import http_client
 from skyledger.sources.datasets import dataset_path, read_dataset
-from skyledger.sources.scratch import materialize
 
 ENDPOINTS = ("geocode", "weather")
 

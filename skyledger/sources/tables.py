@@ -10,19 +10,21 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from skyledger import folders
 from skyledger.functions.sql import literal, one_of
 from skyledger.schemas import OBSERVATION, require_columns
-from skyledger.sources import folders
-from skyledger.sources.scratch import materialize, scratch_folder
+from skyledger.scratch import materialize, scratch_folder
 
-DEFAULT_NAMESPACE = "weather_pipeline"
+DEFAULT_NAMESPACE = "weather"
 OBSERVATIONS_TABLE = "hourly_observations"
 
+_ROOT_DIGEST = "skyledger.root.digest"
 _APPLIED_EDITION = "skyledger.edition"
 
 
@@ -51,6 +53,8 @@ class Table:
         applied = 0
         if self.spark.catalog.tableExists(self.name):
             properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+            if properties.get(_ROOT_DIGEST) != self._root_digest:
+                raise ValueError(f"{self.name} already exists, but is not the table in {self.root}")
             applied = int(properties.get(_APPLIED_EDITION, 0))
         else:
             self._create()
@@ -115,13 +119,18 @@ class Table:
         current = set(dict(history).values())
         return [folder for _, folder in history if folder not in current and folders.exists(self.spark, folder)]
 
+    @property
+    def _root_digest(self) -> str:
+        """Stands for the folder in the table's properties, where Spark might mask the path itself."""
+        return sha256(self.root.encode()).hexdigest()
+
     def _create(self) -> None:
         had_files = folders.exists(self.spark, self.base_folder)
         columns = ", ".join(map(_column_definition, self.schema))
         partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {partitioning}"
-            f" LOCATION {literal(self.base_folder)}"
+            f" LOCATION {literal(self.base_folder)} TBLPROPERTIES ('{_ROOT_DIGEST}' = '{self._root_digest}')"
         )
         if had_files and self.partition_by:
             self._alter("RECOVER PARTITIONS")

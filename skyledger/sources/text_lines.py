@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, StructField
 from skyledger.functions import json_text
 from skyledger.functions.parsing import matches
 from skyledger.operators.cleaning import conform
-from skyledger.operators.responses import with_parsed
+from skyledger.operators.rows import with_parsed
 from skyledger.schemas import OBSERVATION_COLUMNS, RAW_RECORD
 
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'

@@ -9,7 +9,7 @@ from skyledger.operators.series import with_hour_number
 from skyledger.operators.skew import salted_join
 from skyledger.operators.versions import newest_site_readings
 from skyledger.schemas import SITE_KEY
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 from skyledger.spatial.components import connected_components
 from skyledger.spatial.extremes import touching
 from skyledger.spatial.grid import Grid

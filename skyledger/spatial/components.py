@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skyledger.operators.skew import salted_join
+from skyledger.scratch import materialize
 from skyledger.session import runs_on_executors
-from skyledger.sources.scratch import materialize
 
 # Arrow batches of 10,000 edges that a task contracts at once; about 200 MB of working memory.
 _BATCHES_PER_CHUNK = 200

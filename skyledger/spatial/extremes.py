@@ -18,7 +18,7 @@ from skyledger.functions.geo import EARTH_RADIUS_KM, great_circle_km
 from skyledger.functions.sql import exprs
 from skyledger.operators.skew import salted_join
 from skyledger.schemas import SITE_KEY
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 
 _SMALL_PATCH = 32
 _CUTS = 3
@@ -44,7 +44,10 @@ def bounding_circles(sites: DataFrame, *key: str) -> DataFrame:
         sites.groupBy(*key)
         .agg(*extent)
         .selectExpr(
-            "*", "(south + north) / 2 AS mid_latitude", "(west + east) / 2 AS mid_longitude", f"{diagonal} / 2 AS radius"
+            "*",
+            "(south + north) / 2 AS mid_latitude",
+            "(west + east) / 2 AS mid_longitude",
+            f"{diagonal} / 2 AS radius",
         )
     )
 

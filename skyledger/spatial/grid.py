@@ -48,5 +48,8 @@ class Grid:
         steps = range(-_REACH, _REACH + 1)
         offsets = ", ".join(f"{(x * self._side + y) * self._side + z}L" for x, y, z in product(steps, repeat=3))
         occupied = placed.select("cell").distinct()
-        around = occupied.selectExpr("cell", f"explode(array({offsets})) AS step").selectExpr("cell", "cell + step AS near")
-        return around.join(occupied.toDF("near"), "near", "left_semi")
+        return (
+            occupied.selectExpr("cell", f"explode(array({offsets})) AS step")
+            .selectExpr("cell", "cell + step AS near")
+            .join(occupied.toDF("near"), "near", "left_semi")
+        )

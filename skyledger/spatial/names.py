@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.sql import exprs
 from skyledger.schemas import DAY_KEY, SITE_KEY
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 from skyledger.spatial.extremes import diameters
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.geo import cartesian_km, great_circle_km
 from skyledger.functions.sql import exprs
-from skyledger.operators.versions import top_rows
+from skyledger.operators.rows import top_rows
 from skyledger.schemas import SITE_KEY
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 from skyledger.spatial.grid import EDGES_PER_DIAGONAL
 
 # One cube of level 0 holds the Earth. Each level halves the edge, down to about a metre.
@@ -16,6 +16,7 @@ _FINEST_LEVEL = 24
 _EDGE_KM = "(16384D / shiftleft(1, level))"
 
 _AXES = ("x", "y", "z")
+_POSITION = [*SITE_KEY, *_AXES]
 _CUBE = ["level", "cube_x", "cube_y", "cube_z"]
 
 
@@ -27,17 +28,18 @@ def _in_cubes(sites: DataFrame, levels: str) -> DataFrame:
 
 def _with_reach(sites: DataFrame, count: int) -> DataFrame:
     """Each site with a straight-line ``reach`` within which it has ``count`` others, and the level to search."""
-    members = top_rows(_in_cubes(sites, f"sequence(1, {_FINEST_LEVEL})"), _CUBE, "latitude, longitude", count + 1, "place")
-    lonely = members.selectExpr("*", f"count(*) OVER (PARTITION BY {', '.join(_CUBE)}) AS members").where(
-        f"members <= {count}"
+    everywhere = _in_cubes(sites, f"sequence(1, {_FINEST_LEVEL})")
+    with_too_few_others = (
+        top_rows(everywhere, _CUBE, "latitude, longitude", count + 1, "place")
+        .selectExpr("*", f"count(*) OVER (PARTITION BY {', '.join(_CUBE)}) AS members")
+        .where(f"members <= {count}")
+        .select(*_POSITION, "level")
     )
-    beyond_finest = sites.selectExpr(*SITE_KEY, *_AXES, f"{_FINEST_LEVEL + 1} AS level")
     return (
-        lonely.select(*beyond_finest.columns)
-        .union(beyond_finest)
-        .groupBy(*SITE_KEY, *_AXES)
+        with_too_few_others.union(sites.selectExpr(*_POSITION, f"{_FINEST_LEVEL + 1} AS level"))
+        .groupBy(*_POSITION)
         .agg(*exprs("min(level) - 1 AS level"))
-        .selectExpr(*SITE_KEY, *_AXES, f"{EDGES_PER_DIAGONAL}D * {_EDGE_KM} AS reach", "greatest(level - 1, 0) AS level")
+        .selectExpr(*_POSITION, f"{EDGES_PER_DIAGONAL}D * {_EDGE_KM} AS reach", "greatest(level - 1, 0) AS level")
     )
 
 

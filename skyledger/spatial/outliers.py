@@ -8,30 +8,50 @@ from skyledger.functions.geo import great_circle_km
 from skyledger.functions.sql import exprs
 from skyledger.operators.versions import newest_site_readings
 from skyledger.schemas import SITE_KEY
-from skyledger.sources.scratch import materialize
+from skyledger.scratch import materialize
 from skyledger.spatial.extremes import bounding_circles
 from skyledger.spatial.grid import Grid
 
 _FEWEST_NEIGHBOURS = 2
 _READING = [*SITE_KEY, "timestamp", "temperature_c"]
-_CELL_VALUE = ["cell", "timestamp", "temperature_c"]
+_CELL_HOUR = ["cell", "timestamp"]
+_CELL_VALUE = [*_CELL_HOUR, "temperature_c"]
+
+
+def _uneven_hours(tally: DataFrame, near_cells: DataFrame, tolerance_c: float) -> DataFrame:
+    """The cells and hours whose own temperatures are more than the tolerance from any of those around."""
+    spans = tally.groupBy(*_CELL_HOUR).agg(*exprs("min(temperature_c) AS low", "max(temperature_c) AS high"))
+    above, below = "max(IF(near = cell, high, NULL)) - min(low)", "max(high) - min(IF(near = cell, low, NULL))"
+    return (
+        spans.withColumnRenamed("cell", "near")
+        .join(near_cells, "near")
+        .groupBy(*_CELL_HOUR)
+        .agg(*exprs(f"greatest({above}, {below}) AS widest"))
+        .where(f"widest > {tolerance_c}")
+    )
 
 
 def _suspect_values(tally: DataFrame, near_cells: DataFrame, tolerance_c: float) -> DataFrame:
     """The temperatures of each cell and hour that could be too far from their neighbours' median.
 
     For that, half of a reading's neighbours must lie beyond the tolerance on one side. It has at
-    least the other readings of its own cell as neighbours, and at most those of the near cells.
+    least the other readings of its own cell as neighbours, and at most those of the near cells. So
+    one wild reading in a crowd does not put the whole crowd under suspicion.
     """
-    around = "PARTITION BY cell, timestamp ORDER BY temperature_c RANGE BETWEEN UNBOUNDED PRECEDING AND"
-    colder = f"sum(readings) OVER ({around} {tolerance_c}D PRECEDING)"
-    warmer = f"sum(readings) OVER ({around} UNBOUNDED FOLLOWING) - sum(readings) OVER ({around} {tolerance_c}D FOLLOWING)"
-    certain = f"sum(IF(own, readings, 0)) OVER ({around} UNBOUNDED FOLLOWING) - 1"
+
+    def count_up_to(limit: str, readings: str = "readings") -> str:
+        frame = f"ORDER BY temperature_c RANGE BETWEEN UNBOUNDED PRECEDING AND {limit}"
+        return f"sum({readings}) OVER (PARTITION BY cell, timestamp {frame})"
+
+    colder = count_up_to(f"{tolerance_c}D PRECEDING")
+    warmer = f"{count_up_to('UNBOUNDED FOLLOWING')} - {count_up_to(f'{tolerance_c}D FOLLOWING')}"
+    certain = f"greatest({count_up_to('UNBOUNDED FOLLOWING', 'IF(own, readings, 0)')} - 1, {_FEWEST_NEIGHBOURS})"
     return (
-        tally.withColumnRenamed("cell", "near")
-        .join(near_cells, "near")
+        _uneven_hours(tally, near_cells, tolerance_c)
+        .join(near_cells, "cell")
+        .join(tally.withColumnRenamed("cell", "near"), ["near", "timestamp"])
         .selectExpr(*_CELL_VALUE, "readings", "near = cell AS own")
-        .selectExpr("*", f"2 * greatest({colder}, {warmer}) >= greatest({certain}, {_FEWEST_NEIGHBOURS}) AS suspect")
+        .selectExpr("*", f"2 * greatest({colder}, {warmer}) >= {certain} AS suspect")
         .where("own AND suspect")
         .select(*_CELL_VALUE)
     )
@@ -73,9 +93,8 @@ def neighbour_temperature_check(observations: DataFrame, radius_km: float = 50,
     grid = Grid(radius_km)
     readings = materialize(grid.with_cell(newest_site_readings(observations, "temperature_c")))
     circles = bounding_circles(readings.select("cell", *SITE_KEY).distinct(), "cell")
-    near_cells = materialize(
-        grid.near_cells(circles).join(circles.selectExpr("cell AS near", "mid_latitude", "mid_longitude", "radius"), "near")
-    )
+    near_circles = circles.selectExpr("cell AS near", "mid_latitude", "mid_longitude", "radius")
+    near_cells = materialize(grid.near_cells(circles).join(near_circles, "near"))
     tally = readings.groupBy(*_CELL_VALUE).agg(*exprs("count(*) AS readings"))
     suspects = readings.join(_suspect_values(tally, near_cells, tolerance_c), _CELL_VALUE, "left_semi")
     return (

@@ -146,7 +146,8 @@ def heat_alerts(warehouse: Warehouse, records: DataFrame) -> StreamJob:
         _observations(records)
         .where(f"apparent_temperature_c >= {DANGEROUS_HEAT_C}")
         .groupBy(*HOUR_KEY)
-        .agg(*exprs("max(apparent_temperature_c) AS peak_apparent_c", "min(fetched_at) AS first_fetched_at", _CITY_BUCKET))
+        .agg(*exprs("max(apparent_temperature_c) AS peak_apparent_c", "min(fetched_at) AS first_fetched_at"))
+        .selectExpr("*", _CITY_BUCKET)
     )
     schema = StructType.fromDDL(
         "city string, start_time timestamp_ntz, end_time timestamp_ntz, dangerous_hours bigint, peak_apparent_c double,"

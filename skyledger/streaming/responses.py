@@ -9,13 +9,11 @@ from skyledger.functions.json_text import json_object
 from skyledger.functions.sql import exprs
 from skyledger.operators.cleaning import to_observations
 from skyledger.operators.responses import flatten_hours
-from skyledger.schemas import REQUEST_KEY
+from skyledger.schemas import ATTEMPT_KEY, REQUEST_KEY
 from skyledger.sources.tables import Warehouse
 from skyledger.streaming.copies import first_arrivals
 from skyledger.streaming.sinks import StreamJob, append_to, upsert_into
 
-_ATTEMPT_KEY = [*REQUEST_KEY, "attempt"]
-
 
 def landed_observations(warehouse: Warehouse, weather: DataFrame, places: DataFrame) -> StreamJob:
     """Append the hours of each weather answer as it lands.
@@ -23,8 +21,8 @@ def landed_observations(warehouse: Warehouse, weather: DataFrame, places: DataFr
     ``places`` is a static table of the requests to load with their geocoded place. It is read for
     every batch and should be cheap to read. A broken body gives no rows and does not stop the stream.
     """
-    answers = weather.where("http_status = 200").select(*_ATTEMPT_KEY, "received_at", "body")
-    records = flatten_hours(first_arrivals(answers, _ATTEMPT_KEY).join(places, REQUEST_KEY))
+    answers = weather.where("http_status = 200").select(*ATTEMPT_KEY, "received_at", "body")
+    records = flatten_hours(first_arrivals(answers, ATTEMPT_KEY).join(places, REQUEST_KEY))
     return append_to(warehouse.observations("landed_observations"), to_observations(records, "received_at"))
 
 
@@ -45,20 +43,20 @@ def matched_responses(warehouse: Warehouse, geocode: DataFrame, weather: DataFra
         .groupBy(*REQUEST_KEY)
         .agg(*exprs("collect_set(geocoding) AS geocodings", "collect_set(answer) AS answers"))
         .selectExpr(*REQUEST_KEY, "inline(geocodings)", "answers")
-        .selectExpr(*_ATTEMPT_KEY, "geocoded_at", f"array_min(filter(answers, {in_time})) AS answered_at")
+        .selectExpr(*ATTEMPT_KEY, "geocoded_at", f"array_min(filter(answers, {in_time})) AS answered_at")
         .selectExpr(
             "*",
             f"{seconds_between('geocoded_at', 'answered_at')} AS latency_seconds",
             f"{start_of_week('geocoded_at')} AS week",
         )
     )
-    return upsert_into(warehouse.table("matched_responses", pairs.schema, "week"), pairs, _ATTEMPT_KEY)
+    return upsert_into(warehouse.table("matched_responses", pairs.schema, "week"), pairs, ATTEMPT_KEY)
 
 
 def fetch_health(warehouse: Warehouse, geocode: DataFrame, weather: DataFrame) -> StreamJob:
     """Count each service's attempts, retries and kinds of failure hour by hour, every attempt once."""
     geocode, weather = (
-        attempts.selectExpr(f"'{endpoint}' AS endpoint", *_ATTEMPT_KEY, "received_at", "http_status")
+        attempts.selectExpr(f"'{endpoint}' AS endpoint", *ATTEMPT_KEY, "received_at", "http_status")
         for endpoint, attempts in (("geocode", geocode), ("weather", weather))
     )
     counts = exprs(
@@ -69,7 +67,7 @@ def fetch_health(warehouse: Warehouse, geocode: DataFrame, weather: DataFrame) -
         "count_if(http_status BETWEEN 500 AND 599) AS server_errors",
     )
     health = (
-        first_arrivals(geocode.union(weather), ["endpoint", *_ATTEMPT_KEY])
+        first_arrivals(geocode.union(weather), ["endpoint", *ATTEMPT_KEY])
         .groupBy(*exprs("endpoint", f"{start_of_hour('received_at')} AS hour_start"))
         .agg(*counts)
         .selectExpr(

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from skyledger.scratch import scratch_folder
 from skyledger.session import temporary_settings
-from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.tables import Table, Warehouse
 from skyledger.streaming.sinks import StreamJob
 

@@ -119,8 +119,8 @@ def assert_tables(actual: pa.Table, expected: pa.Table) -> None:
         same = same | pc.and_(pc.is_null(got), pc.is_null(wanted)).to_numpy()
         if pa.types.is_floating(got.type):
             same = same | np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-12, atol=1e-9)
-        wrong = np.flatnonzero(~same)[:2]
-        assert not wrong.size, f"{name}: got {actual.take(wrong).to_pylist()}, wanted {expected.take(wrong).to_pylist()}"
+        off = np.flatnonzero(~same)[:2]
+        assert not off.size, f"{name}: got {actual.take(off).to_pylist()}, wanted {expected.take(off).to_pylist()}"
 
 
 def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[Mapping | Sequence]) -> None:

@@ -14,13 +14,14 @@ def folder(request, spark, tmp_path_factory):
     if request.param == "stored":
         return data_dir("sf0.01")
     made = tmp_path_factory.mktemp("cities")
-    spark.range(600_000).selectExpr(
+    rows = spark.range(600_000).selectExpr(
         "CASE WHEN id % 3 = 0 THEN '' WHEN id % 200 IN (1, 2, 5) THEN 'Oak' ELSE string(id % 150001) END AS city",
         "date_add(DATE'2024-01-01', int(id div 60000) * 2) AS date",
         "TIMESTAMP_NTZ'2024-01-01' + INTERVAL '1' HOUR * (id % 24) AS timestamp",
         "IF(id % 3 = 0, hash(id) / 1e8, NULL) AS apparent_temperature_c",
         "id > 200000 AND id % 7 = 0 AS is_rainy_hour",
-    ).unionByName(observations(spark, []), allowMissingColumns=True).write.parquet(f"{made}/hourly_observations.parquet")
+    ).unionByName(observations(spark, []), allowMissingColumns=True)
+    rows.write.parquet(f"{made}/hourly_observations.parquet")
     return str(made)
 
 

@@ -9,14 +9,21 @@ from tests.support import assert_rows, at, attempt, frame, observation, observat
 
 
 def bodies(spark, *texts):
-    return retries.payloads(frame(spark, ATTEMPT, (attempt(position, body=text) for position, text in enumerate(texts))))
+    return retries.payloads(
+        frame(spark, ATTEMPT, (attempt(position, body=text) for position, text in enumerate(texts)))
+    )
 
 
 def test_city_lists_are_split_and_stripped(spark):
     started = datetime(2024, 1, 30, 23, 59)
     lists = ["A,\tb  c ,,A,", None, "", "  "]
-    requests = planning.city_requests(frame(spark, RUN, [(n, started, text, None, False) for n, text in enumerate(lists)]))
-    names = [[name for _, _, name in sorted(tuples(requests.where(f"run_id = {n}"), *requests.columns[:3]))] for n in range(4)]
+    requests = planning.city_requests(
+        frame(spark, RUN, [(n, started, text, None, False) for n, text in enumerate(lists)])
+    )
+    names = [
+        [name for _, _, name in sorted(tuples(requests.where(f"run_id = {n}"), *requests.columns[:3]))]
+        for n in range(4)
+    ]
     defaults = ["Chennai", "Mumbai", "Delhi", "Bengaluru", "Hyderabad"]
     assert names == [["A", "b  c", "", "A", ""], defaults, defaults, [""]]
     assert set(tuples(requests, "start_date", "end_date")) == {(date(2024, 1, 23), date(2024, 1, 30))}
@@ -67,7 +74,9 @@ def test_only_a_complete_first_match_resolves(spark):
     ]
     texts = [json.dumps({"results": found}) for found in results]
     resolved = responses.resolve_places(bodies(spark, *texts, texts[0] + "x", texts[0][:-1], None))
-    assert_rows(resolved, [(1, n, place["name"], country, 1.0, 2.5) for n, country in enumerate(["X", "unknown", None])])
+    assert_rows(
+        resolved, [(1, n, place["name"], country, 1.0, 2.5) for n, country in enumerate(["X", "unknown", None])]
+    )
 
 
 def test_verdicts(spark):
@@ -90,10 +99,13 @@ def test_verdicts(spark):
 
 def test_ragged_arrays_follow_the_times_and_keep_their_spelling(spark):
     body = """{"hourly": {"weathercode": {"a": [1]}, "time": ["t0", 1706572800], "temperature_2m": [1.50, "n/a"],
-        "relative_humidity_2m": [7e1], "precipitation": null, "windspeed_10m": [null, -0, 99], "cloud_cover": [1, 2]}}"""
+        "relative_humidity_2m": [7e1], "precipitation": null, "windspeed_10m": [null, -0, 99],
+        "cloud_cover": [1, 2]}}"""
     hours = responses.flatten_hours(bodies(spark, body, body[:-1], "{}", None).select("body"))
     assert_rows(
-        hours, [(0, "t0", "1.50", "7e1", None, None, None, None), (1, "1706572800", "n/a", None, None, "-0", None, None)]
+        hours, [
+            (0, "t0", "1.50", "7e1", None, None, None, None), (1, "1706572800", "n/a", None, None, "-0", None, None)
+        ]
     )
 
 
@@ -127,7 +139,9 @@ def test_forecasts_are_judged_by_the_newest_report_after_the_hour(spark):
 def test_requests_start_after_the_watermark(spark):
     requests = planning.city_requests(frame(spark, RUN, [(1, at(24 * 9), "done,half,new,Done,ahead", 7, False)]))
     cache = frame(spark, "city_query string, city string", [(name, name) for name in ("done", "half", "new", "ahead")])
-    marks = frame(spark, "city string, watermark timestamp_ntz", [("done", at(119)), ("half", at(118)), ("ahead", at(999))])
+    marks = frame(
+        spark, "city string, watermark timestamp_ntz", [("done", at(119)), ("half", at(118)), ("ahead", at(999))]
+    )
     plan = planning.narrow_requests(requests, cache, marks)
     assert sorted(tuples(plan, "list_position", "city", "dates_to_fetch", "dates_saved")) == [
         (0, "done", 5, 3),

@@ -44,7 +44,11 @@ def test_the_daily_wave_is_the_least_squares_fit(spark):
 
 
 def test_a_flat_day_peaks_at_midnight_and_a_short_one_is_not_fitted(spark):
-    rows = [observation(hour, city, temperature_c=7.3) for city, hours in (("Flat", 13), ("Few", 11)) for hour in range(hours)]
+    rows = [
+        observation(hour, city, temperature_c=7.3)
+        for city, hours in (("Flat", 13), ("Few", 11))
+        for hour in range(hours)
+    ]
     fits = daily_cycle.diurnal_cycle_fit(observations(spark, [*rows, observation(0, "One", temperature_c=1.0)]))
     assert_rows(fits, [("Flat", 13, 7.3, 0.0, 0.0, 0.0, 0, 0.0)])
 
@@ -65,13 +69,17 @@ def test_the_outlook_is_a_power_of_the_transition_matrix(spark):
 
 def test_a_state_that_nothing_followed_stays(spark):
     hours = observations(spark, [observation(0), observation(1), observation(5, weather_description="Fog")])
-    assert_rows(outlook.condition_outlook(hours, [6]), [("Ash", 6, "Fog", "Fog", 1.0), ("Ash", 6, "Clear sky", "Fog", 0.0)])
+    assert_rows(
+        outlook.condition_outlook(hours, [6]), [("Ash", 6, "Fog", "Fog", 1.0), ("Ash", 6, "Clear sky", "Fog", 0.0)]
+    )
 
 
 @SCALES
 def test_climate_types_are_settled_and_beat_temperature_bands(spark, scale):
     cities = result(spark, models.climate_clusters, scale).sort_values("avg_temp_c")
-    means = stored_hours(scale).groupby("city")[["temperature_c", "relative_humidity_pct", "windspeed_kmh", "is_rainy_hour"]]
+    means = stored_hours(scale).groupby("city")[
+        ["temperature_c", "relative_humidity_pct", "windspeed_kmh", "is_rainy_hour"]
+    ]
     features = cities.iloc[:, 1:5].to_numpy()
     np.testing.assert_allclose(features, means.mean().dropna().sort_values("temperature_c"))
 
@@ -87,7 +95,9 @@ def test_climate_types_are_settled_and_beat_temperature_bands(spark, scale):
 def test_every_cluster_is_used_when_most_cities_are_alike(spark, kinds):
     winds = [0.0] * 30 * bool(kinds) + [float(kind) for kind in range(1, kinds)]
     alike = {"temperature_c": 0.1, "relative_humidity_pct": 50.0}
-    hours = observations(spark, (observation(0, f"City {n}", windspeed_kmh=wind, **alike) for n, wind in enumerate(winds)))
+    hours = observations(
+        spark, (observation(0, f"City {n}", windspeed_kmh=wind, **alike) for n, wind in enumerate(winds))
+    )
     found = set(tuples(climate.climate_clusters(hours), "avg_windspeed_kmh", "cluster_id"))
     assert len(found) == len({cluster for _, cluster in found}) == kinds
 
@@ -107,12 +117,16 @@ def test_a_stormy_day_is_the_most_unusual(spark):
 @SCALES
 def test_imputing_beats_taking_the_temperature(spark, scale):
     scored = result(spark, models.impute_apparent_temperature, scale)
-    usable = stored_hours(scale).query("-90 <= temperature_c <= 60").dropna(subset=["relative_humidity_pct", "windspeed_kmh"])
+    usable = stored_hours(scale).query("-90 <= temperature_c <= 60").dropna(
+        subset=["relative_humidity_pct", "windspeed_kmh"]
+    )
     assert same_cases(scored, usable[usable.apparent_temperature_c.isna() | (usable.timestamp.dt.day % 5 == 0)], {})
     assert np.isfinite(scored.predicted_c).all()
 
     test = scored.query("row_role == 'test'").merge(usable[["city", "timestamp", "temperature_c"]])
-    error, plain_error = ((test[guess] - test.apparent_temperature_c).abs().mean() for guess in ("predicted_c", "temperature_c"))
+    error, plain_error = (
+        (test[guess] - test.apparent_temperature_c).abs().mean() for guess in ("predicted_c", "temperature_c")
+    )
     assert error <= 0.3 * plain_error
 
 
@@ -134,7 +148,9 @@ def test_forecasts_beat_repeating_the_day_before(spark, scale):
     scored = result(spark, models.next_day_temperature, scale)
     cases = with_earlier(stored_hours(scale).query("-90 <= temperature_c <= 60"), 24).query("timestamp >= '2024-01-24'")
     assert same_cases(scored, cases, {"temperature_c": "temperature_c", "previous_day_c": "temperature_c_before"})
-    error, plain_error = ((scored[guess] - scored.temperature_c).abs().mean() for guess in ("predicted_c", "previous_day_c"))
+    error, plain_error = (
+        (scored[guess] - scored.temperature_c).abs().mean() for guess in ("predicted_c", "previous_day_c")
+    )
     assert np.isfinite(scored.predicted_c).all() and error < 0.9 * plain_error
 
 
@@ -157,7 +173,9 @@ def test_estimates_do_not_depend_on_what_they_must_not_see(spark, tmp_path, plan
     halved = f"IF({hidden} AND abs({column}) < 99, {column} / 2, {column}) AS {column}"
     altered = read_observations(spark, original).selectExpr(f"* EXCEPT ({column})", halved)
     altered.write.parquet(str(tmp_path / "hourly_observations.parquet"))
-    before, after = (plan(spark, f).where(unaffected).select("city", "timestamp", estimate) for f in (original, str(tmp_path)))
+    before, after = (
+        plan(spark, f).where(unaffected).select("city", "timestamp", estimate) for f in (original, str(tmp_path))
+    )
     assert not before.isEmpty()
     assert_rows(after, before)
 

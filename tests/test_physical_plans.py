@@ -45,7 +45,9 @@ def test_the_hottest_hours_need_no_full_sort(spark):
 def test_versions_are_thinned_before_the_shuffle_and_read_few_columns(spark):
     plan = plan_of(spark, "stuck_temperature_runs")
     assert re.search(r"WindowGroupLimit .* Partial", plan)
-    assert columns_read(plan) == {"city", "timestamp", "ingested_at", "country", "latitude", "longitude", "temperature_c"}
+    assert columns_read(plan) == {
+        "city", "timestamp", "ingested_at", "country", "latitude", "longitude", "temperature_c"
+    }
 
 
 @pytest.mark.parametrize("view", [lambda rows: rows, newest_versions, newest_versions_with_copies])

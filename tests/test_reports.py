@@ -58,7 +58,9 @@ def test_the_newest_version_wins_whole_and_ties_go_by_value(spark):
 @pytest.mark.parametrize("column", ["country", "temperature_c", "precipitation", "windspeed_kmh"])
 def test_asking_for_few_columns_picks_the_same_version(spark, column):
     draw = random.Random(2)
-    choices = {"country": [None, "A"], "temperature_c": [None, 1.0], "precipitation": [0.0, 1.0], "windspeed_kmh": [1.0, 2.0]}
+    choices = {
+        "country": [None, "A"], "temperature_c": [None, 1.0], "precipitation": [0.0, 1.0], "windspeed_kmh": [1.0, 2.0]
+    }
     rows = [observation(n // 4, **{name: draw.choice(values) for name, values in choices.items()}) for n in range(200)]
     stored = observations(spark, rows)
     assert_rows(newest_versions(stored, column), newest_versions_with_copies(stored).select(*HOUR_KEY, column))
@@ -80,3 +82,17 @@ def test_revisions_compare_with_the_load_before(spark):
         audits.reading_revisions(stored).drop(*HOUR_KEY),
         [(at(0.002), "temperature_c", at(0.001), 1.0, None), (at(9), "temperature_c", at(5), None, 3.0)],
     )
+
+
+def test_a_city_is_stale_once_yesterday_is_unfinished(spark):
+    last_hours = {"Fresh": 9 * 24 - 1, "Behind": 9 * 24 - 2, "Dropped": 23}
+    stored = observations(spark, (observation(hour, city) for city, hour in last_hours.items()))
+    stale = audits.stale_cities(stored, date(2024, 1, 10)).select("city", "days_behind", "needs_backfill")
+    assert_rows(stale, [("Behind", 1, False), ("Dropped", 8, True)])
+
+
+def test_case_and_unicode_form_make_variants_but_accents_do_not(spark):
+    composed, decomposed = "Caf\u00e9", "Cafe\u0301"
+    names = [composed, composed, decomposed, composed.upper(), "Cafe"]
+    variants = audits.name_variants(observations(spark, (observation(0, name) for name in names)))
+    assert_rows(variants, [(name, names.count(name), composed, 3) for name in names[1:4]])

@@ -29,14 +29,20 @@ def test_six_missing_hours_are_bridged_and_seven_are_not(spark):
 
 def test_a_stuck_run_crosses_midnight_but_no_hole(spark):
     values = {**dict.fromkeys(range(21, 27), 5.0), **dict.fromkeys(range(28, 39), 5.0), 33: None}
-    assert_rows(series.stuck_temperature_runs(hours_with(spark, "temperature_c", values)), [("Ash", at(21), at(26), 6, 5.0)])
+    assert_rows(
+        series.stuck_temperature_runs(hours_with(spark, "temperature_c", values)), [("Ash", at(21), at(26), 6, 5.0)]
+    )
 
 
 def test_heat_spells(spark):
     values = {22: 41.0, 23: 54.0, 24: 54.0, 25: 40.9, 26: 45.0, 28: 42.0}
     assert_rows(
         series.heat_spells(hours_with(spark, "apparent_temperature_c", values)).drop("city"),
-        [(at(22), at(24), 3, 2, 54.0, at(23)), (at(26), at(26), 1, 0, 45.0, at(26)), (at(28), at(28), 1, 0, 42.0, at(28))],
+        [
+            (at(22), at(24), 3, 2, 54.0, at(23)),
+            (at(26), at(26), 1, 0, 45.0, at(26)),
+            (at(28), at(28), 1, 0, 42.0, at(28)),
+        ],
     )
 
 
@@ -62,7 +68,9 @@ def test_a_missing_day_shortens_the_baseline(spark):
 
 def test_unknown_weather_does_not_compete(spark):
     kinds = {0: (45, "Fog"), 1: (0, "Clear sky"), 2: (98, "unknown"), 3: (98, "unknown"), 24: (-1, "unknown")}
-    rows = (observation(hour, wmo_weather_code=code, weather_description=words) for hour, (code, words) in kinds.items())
+    rows = (
+        observation(hour, wmo_weather_code=code, weather_description=words) for hour, (code, words) in kinds.items()
+    )
     days = summaries.dominant_daily_condition(observations(spark, rows)).drop("city", "date")
     assert_rows(days, [(4, "Fog", 1, 45, "Fog"), (1, "unknown", 0, -1, "unknown")])
 
@@ -75,3 +83,13 @@ def test_a_skipped_week_has_no_previous_rank(spark):
 def test_a_city_without_wind_readings(spark):
     winds = summaries.wind_distribution(observations(spark, [observation(0, wind_category="storm")]))
     assert_rows(winds, [("Ash", 0, 0, 0, 0, 0, 0, 1, None, None)])
+
+
+def test_an_empty_table_still_has_a_grand_total(spark):
+    assert_rows(summaries.country_month_rollup(observations(spark, [])), [("total", None, None, 0, 0, None, None, 0)])
+
+
+def test_a_spike_needs_both_adjacent_hours_and_a_step_is_none(spark):
+    values = {0: 5.1, 1: 15.2, 2: 4.0, 3: 14.0, 4: 0.0, 5: 20.0, 6: 20.0, 8: 99.9, 9: 20.0, 10: 99.9, 11: None}
+    spikes = series.temperature_spikes(hours_with(spark, "temperature_c", values))
+    assert_rows(spikes.select("timestamp", "spike_c"), [(at(1), 10.1), (at(4), -14.0)])

@@ -53,5 +53,7 @@ def test_copies_that_share_a_salt_are_still_split(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with temporary_settings(spark, tiny_tasks):
-        joined = salted_join(copies.selectExpr("*", "rand(1) AS payload"), copies.groupBy("key").count(), ["key"], "key")
+        joined = salted_join(
+            copies.selectExpr("*", "rand(1) AS payload"), copies.groupBy("key").count(), ["key"], "key"
+        )
         assert "skew=true" in executed_plan(joined.selectExpr("sum(payload * count)"))

@@ -37,7 +37,9 @@ def awkward_sites():
         return draw.uniform(-spread, spread, (size, 2)) + (latitude, longitude)
 
     crowds = [crowd(0, 10 + offset, 0.02, 120) for offset in (0, 0.215, 0.437, 0.74)]
-    crowds += [crowd(40, 40, 1e-6, 40), crowd(-30, 180, 0.6, 60), crowd(89.7, 0, 0.3, 30) * (1, 600), crowd(0, 0, 89, 40)]
+    crowds += [
+        crowd(40, 40, 1e-6, 40), crowd(-30, 180, 0.6, 60), crowd(89.7, 0, 0.3, 30) * (1, 600), crowd(0, 0, 89, 40)
+    ]
     chain = [(-50 + 0.17 * step, -70) for step in range(40)]
     sites = np.vstack([*crowds, chain, [(90, 0), (90, 120), (-90, 0), (5, 180), (0, 12)]])
     sites[:, 1] = np.where(sites[:, 1] > 180, sites[:, 1] - 360, sites[:, 1])
@@ -65,7 +67,9 @@ def awkward_folder(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", ["nearest_sites", "metro_areas", "ambiguous_city_names", "neighbour_temperature_check"])
+@pytest.mark.parametrize(
+    "name", ["nearest_sites", "metro_areas", "ambiguous_city_names", "neighbour_temperature_check"]
+)
 def test_awkward_sites_match_all_pairs(spark, awkward_folder, name):
     expected = query(awkward_folder, result_sql(name))
     assert expected.num_rows
@@ -82,7 +86,8 @@ def test_nearest_sites_when_there_are_hardly_any(spark, tmp_path, size):
 
 def flooded_rain_systems(folder):
     cells = """
-        SELECT timestamp, latitude, longitude, first(precipitation ORDER BY ingested_at DESC, precipitation DESC) AS rain,
+        SELECT timestamp, latitude, longitude,
+            first(precipitation ORDER BY ingested_at DESC, precipitation DESC) AS rain,
             row_number() OVER (ORDER BY timestamp, latitude, longitude) AS id
         FROM hourly_observations GROUP BY timestamp, latitude, longitude HAVING rain > 0"""
     links = f"""

@@ -25,7 +25,9 @@ def feeder(spark, warehouse, tmp_path):
         def feed(*pieces):
             for inbox, schema, rows in zip(inboxes, schemas, pieces):
                 frame(spark, schema, rows).write.parquet(str(inbox), mode="append")
-            job = define_job(warehouse, *(read_inbox(spark, str(inbox), schema) for inbox, schema in zip(inboxes, schemas)))
+            job = define_job(
+                warehouse, *(read_inbox(spark, str(inbox), schema) for inbox, schema in zip(inboxes, schemas))
+            )
             start(job, str(tmp_path / "checkpoint")).awaitTermination()
             spark.catalog.refreshTable(job.table.name)
             return job.table.read()
@@ -85,7 +87,9 @@ def test_a_late_hour_joins_two_alerts(feeder):
     assert feed([record(hour, apparent_temperature="41") for hour in (0, 24, 100)]).count() == 3
     alerts = feed([record(23, fetched=7, apparent_temperature="50"), record(0, apparent_temperature="42"), record(100)])
     assert_rows(
-        alerts.drop("city", "timestamps", "bucket"), [(at(0), at(24), 3, 50.0, at(7)), (at(100), at(100), 1, 41.0, at(1000))]
+        alerts.drop("city", "timestamps", "bucket"), [
+            (at(0), at(24), 3, 50.0, at(7)), (at(100), at(100), 1, 41.0, at(1000))
+        ]
     )
 
 

@@ -9,9 +9,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from skyledger import folders, scratch
 from skyledger.loading.appends import append_observations
 from skyledger.schemas import OBSERVATION, MissingColumnError
-from skyledger.sources import folders, scratch
 from skyledger.sources.tables import Table
 from tests.support import assert_rows, observation, observations, stored_files, tuples
 
@@ -86,6 +86,11 @@ def test_a_new_catalog_finds_the_table_in_its_files(spark, warehouse, table):
     assert temperatures(replace(warehouse, namespace=f"{warehouse.namespace}_anew").observations()) == [1, 2, 7, 1, 8]
 
 
+def test_a_table_of_the_same_name_elsewhere_is_refused(warehouse, table, tmp_path):
+    with pytest.raises(ValueError, match="already exists"):
+        replace(warehouse, location=str(tmp_path / "elsewhere")).observations()
+
+
 def test_a_snapshot_ignores_later_changes(spark, table):
     table.replace(warmer(table.read_partitions([date(2024, 1, 1)])))
     snapshot, rows = table.snapshot(), tuples(table.read())

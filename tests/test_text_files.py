@@ -60,7 +60,9 @@ def test_previews_change_no_value(spark, tmp_path):
 
 def test_a_preview_replaces_only_its_own_run_and_only_once_finished(spark, tmp_path):
     def write(run_id, city):
-        return write_previews(observations(spark, [observation(0, city)]).selectExpr(f"{run_id}L AS run_id", "*"), folder)
+        return write_previews(
+            observations(spark, [observation(0, city)]).selectExpr(f"{run_id}L AS run_id", "*"), folder
+        )
 
     folder = str(tmp_path / "previews")
     assert read_previews(spark, folder).isEmpty()
