@@ -92,4 +92,4 @@ def test_an_empty_table_still_has_a_grand_total(spark):
 def test_a_spike_needs_both_adjacent_hours_and_a_step_is_none(spark):
     values = {0: 5.1, 1: 15.2, 2: 4.0, 3: 14.0, 4: 0.0, 5: 20.0, 6: 20.0, 8: 99.9, 9: 20.0, 10: 99.9, 11: None}
     spikes = series.temperature_spikes(hours_with(spark, "temperature_c", values))
-    assert_rows(spikes.select("timestamp", "spike_c"), [(at(1), 10.1), (at(4), -14.0)])
+    assert_rows(spikes.select("timestamp", "spike_c"), [(at(1), 10.1), (at(4), -14.0), (at(9), -79.9)])
