@@ -77,8 +77,7 @@ def _compact(options: Options) -> None:
 
 def _plans(options: Options) -> None:
     """List the plans that can be run over a data folder."""
-    for name, plan in sorted(all_plans().items()):
-        print(f"{name:32}{plan.__doc__.splitlines()[0]}")
+    print("\n".join(f"{name:32}{plan.__doc__.splitlines()[0]}" for name, plan in sorted(all_plans().items())))
 
 
 def _plan(options: Options) -> None:

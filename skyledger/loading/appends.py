@@ -22,8 +22,6 @@ log = logging.getLogger(__name__)
 
 FINISHED_LOADS = "finished_loads"
 WATERMARKS = "city_watermarks"
-QUARANTINED_RECORDS = "quarantined_records"
-QUARANTINED_PREVIEW_LINES = "quarantined_preview_lines"
 
 
 def append_observations(table: Table, batch: DataFrame) -> int:
@@ -40,7 +38,7 @@ def append_observations(table: Table, batch: DataFrame) -> int:
 def load_checked_records(warehouse: Warehouse, records: DataFrame) -> Table:
     """Append the raw records that pass validation, and return the quarantine that takes the others whole."""
     checked = with_broken_rules(records)
-    quarantine = warehouse.record(QUARANTINED_RECORDS, checked.where("reasons != ''"))
+    quarantine = warehouse.quarantine("records", checked.where("reasons != ''"))
     warehouse.observations().append(to_observations(checked.where("reasons = ''"), "fetched_at"))
     return quarantine
 
@@ -48,7 +46,7 @@ def load_checked_records(warehouse: Warehouse, records: DataFrame) -> Table:
 def load_preview_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Append the sound lines of reviewed CSV previews and quarantine the others. Returns what was appended."""
     accepted, rejected = parse_preview_lines(lines)
-    warehouse.record(QUARANTINED_PREVIEW_LINES, rejected)
+    warehouse.quarantine("preview_lines", rejected)
     warehouse.observations().append(accepted)
     return accepted
 
@@ -147,4 +145,4 @@ def append_beyond_watermarks(warehouse: Warehouse, batch: DataFrame) -> DataFram
     hours = materialize(_decide_hours(batch, old))
     table.append(hours.where("appended"))
     watermarks.replace(_highest(old, city_watermarks(hours.where("appended"))))
-    return _account_per_city(hours, table.snapshot().where(in_reach), old, watermarks.snapshot())
+    return _account_per_city(hours, table.snapshot(in_reach), old, watermarks.snapshot())

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from skyledger.functions.sql import exprs, literal, one_of
@@ -36,7 +38,17 @@ def publish_reports(warehouse: Warehouse, snapshot: DataFrame, as_of: date | Non
     Pass a ``Table.snapshot()`` or a read of plain files. Both fix their list of files, so the reports
     agree with each other even while a load is running.
     """
-    return {name: warehouse.publish(name, report(snapshot)) for name, report in standard_reports(as_of).items()}
+    reports = {name: report(snapshot) for name, report in standard_reports(as_of).items()}
+    tables = {name: warehouse.table(name, rows.schema) for name, rows in reports.items()}
+    # Side by side, one report's scan fills the cores that another's final sort leaves idle.
+    with ThreadPoolExecutor(len(reports)) as pool:
+        writes = [
+            pool.submit(inheritable_thread_target(warehouse.spark)(tables[name].replace), rows)
+            for name, rows in reports.items()
+        ]
+    for write in writes:
+        write.result()
+    return tables
 
 
 def _rollup_rows(observations: DataFrame, refreshed: bool) -> DataFrame:
@@ -64,8 +76,9 @@ def refresh_daily_rollup(warehouse: Warehouse, snapshot: DataFrame, since: datet
     arrived = snapshot.where(f"ingested_at > {literal(since or last_run.applied_through or datetime.min)}")
     touched = materialize(arrived.groupBy(*DAY_KEY).agg(*exprs("max(ingested_at) AS ingested_at")))
     if dates := rollup.partitions_of(touched):
-        versions = salted_join(snapshot.where(one_of("date", dates)), touched, DAY_KEY, "ingested_at", "left_semi")
-        untouched = rollup.read_partitions(dates).join(touched, DAY_KEY, "left_anti")
+        days = touched.select(*DAY_KEY)
+        versions = salted_join(snapshot.where(one_of("date", dates)), days, DAY_KEY, "ingested_at", "left_semi")
+        untouched = rollup.read_partitions(dates).join(days, DAY_KEY, "left_anti")
         rollup.replace(untouched.unionByName(_rollup_rows(versions, refreshed=True)))
         progress.replace(touched.selectExpr(newest_load))
     return rollup

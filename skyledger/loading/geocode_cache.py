@@ -29,7 +29,8 @@ def import_known_cities(cache: Table, known_cities: DataFrame) -> None:
 def refresh_cache(cache: Table, runs: DataFrame, services: Services) -> None:
     """Geocode the names of ``runs`` that the cache lacks, and keep each one's earliest answer."""
     requests = city_requests(runs, "started_at AS cached_at")
-    misses = salted_join(requests, cache.read(), ["city_query"], "run_id, list_position", "left_anti")
+    known = cache.read().select("city_query")
+    misses = salted_join(requests, known, ["city_query"], "run_id, list_position", "left_anti")
     answers = payloads(services.attempts("geocode", geocode_parameters(misses)))
-    found = resolve_places(misses.join(answers, REQUEST_KEY), "city_query", "cached_at")
+    found = resolve_places(misses.join(answers.hint("merge"), REQUEST_KEY), "city_query", "cached_at")
     cache.append(first_rows(found, ["city_query"], "cached_at, run_id, list_position"))

@@ -16,8 +16,6 @@ from skyledger.sources.tables import Table, Warehouse
 from skyledger.sources.text_lines import parse_record_lines
 
 PAYLOADS = "payloads"
-QUARANTINED_PAYLOADS = "quarantined_payloads"
-QUARANTINED_RECORD_LINES = "quarantined_record_lines"
 
 
 def land_payloads(warehouse: Warehouse, **logs: DataFrame) -> Table:
@@ -44,12 +42,12 @@ def screen_payloads(warehouse: Warehouse, weather_payloads: DataFrame) -> DataFr
     judged = materialize(
         judge_payloads(weather_payloads).selectExpr(*REQUEST_KEY, "verdict", "hours", "valid_hours", rejected_body)
     )
-    warehouse.record(QUARANTINED_PAYLOADS, judged.where("verdict != 'ok'").select(*REQUEST_KEY, "verdict", "body"))
+    warehouse.quarantine("payloads", judged.where("verdict != 'ok'").select(*REQUEST_KEY, "verdict", "body"))
     return judged.drop("body")
 
 
 def screen_record_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Quarantine the JSON lines that are not one object, and return the raw records of the others."""
     accepted, rejected = parse_record_lines(lines)
-    warehouse.record(QUARANTINED_RECORD_LINES, rejected)
+    warehouse.quarantine("record_lines", rejected)
     return accepted

@@ -5,27 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from skyledger.functions.clock import minus_seconds, seconds_between
-from skyledger.functions.json_text import json_integer, json_number, json_object
-from skyledger.functions.parsing import finite_decimal, local_time
+from skyledger.functions.json_text import json_integer, json_number
 from skyledger.functions.sql import exprs
-from skyledger.operators.responses import flatten_hours
-from skyledger.operators.rows import with_parsed
+from skyledger.operators.responses import flatten_temperatures, with_header
 from skyledger.schemas import REQUEST_KEY, SITE_KEY
 
 
-def _temperatures(weather_payloads: DataFrame) -> DataFrame:
-    """Replace each ``body`` by its hours with a readable ``local_time``, each with ``temperature_c``."""
-    hours = flatten_hours(weather_payloads, ["temperature_2m"], verbatim=False)
-    typed = with_parsed(hours, local_time=local_time("timestamp"), temperature_c=finite_decimal("temperature_2m"))
-    return typed.where("local_time IS NOT NULL")
-
-
 def utc_aligned_readings(answered: DataFrame) -> DataFrame:
     """Each fetched temperature with its UTC time, and whether that still lay ahead when it was received."""
-    documents = with_parsed(answered.where("body IS NOT NULL"), document=json_object("body"))
-    offset = json_integer("document", "$.utc_offset_seconds")
+    hours = flatten_temperatures(with_header(answered.where("body IS NOT NULL"), utc_offset_seconds=json_integer))
     utc_time = minus_seconds("local_time", "utc_offset_seconds")
-    return _temperatures(documents.selectExpr("*", f"{offset} AS utc_offset_seconds")).selectExpr(
+    return hours.selectExpr(
         *REQUEST_KEY,
         "hour_index",
         "city",
@@ -39,11 +29,10 @@ def utc_aligned_readings(answered: DataFrame) -> DataFrame:
 
 def _readings_with_lead(answers: DataFrame) -> DataFrame:
     """Every temperature sent for a grid point, with the whole hours by which it lay ahead; 0 if it did not."""
-    header = [f"{json_number('document', f'$.{name}')} AS {name}" for name in (*SITE_KEY, "utc_offset_seconds")]
-    located = with_parsed(answers, document=json_object("body")).selectExpr("received_at", "body", *header).dropna()
+    located = with_header(answers, latitude=json_number, longitude=json_number, utc_offset_seconds=json_number).dropna()
     lead = f"ceil(({seconds_between('received_at', 'local_time')} - utc_offset_seconds) / 3600)"
     return (
-        _temperatures(located)
+        flatten_temperatures(located)
         .where("temperature_c IS NOT NULL")
         .selectExpr("*", "temperature_c AS reading", f"greatest({lead}, 0) AS lead_hours")
     )

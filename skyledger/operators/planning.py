@@ -43,7 +43,7 @@ def geocode_parameters(requests: DataFrame) -> DataFrame:
 
 def weather_parameters(requests: DataFrame, places: DataFrame) -> DataFrame:
     """The weather service's parameters for each resolved request, one per column, asking for local times."""
-    return requests.join(places, REQUEST_KEY).selectExpr(
+    return requests.join(places.hint("merge"), REQUEST_KEY).selectExpr(
         *REQUEST_KEY,
         *SITE_KEY,
         f"{literal(','.join(MEASURES))} AS hourly",

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from skyledger.functions import json_text
 from skyledger.functions.labels import UNKNOWN
-from skyledger.functions.parsing import local_time
+from skyledger.functions.parsing import finite_decimal, local_time
 from skyledger.operators.rows import with_parsed
 from skyledger.schemas import MEASURES, REQUEST_KEY
 
@@ -56,21 +56,39 @@ def judge_payloads(weather_payloads: DataFrame) -> DataFrame:
     )
 
 
-def flatten_hours(weather_payloads: DataFrame, measures: Sequence[str] = MEASURES, verbatim: bool = True) -> DataFrame:
-    """Replace each ``body`` by one row per hour, with ``hour_index``, ``timestamp`` and ``measures`` as text.
-
-    The list of times decides the rows: a short or absent measure is padded with nulls, and surplus
-    values are ignored. Other columns are copied to every hour. Without ``verbatim`` a number keeps its
-    value but maybe not its spelling, which is quicker when few measures are wanted.
-    """
-    carried = [name for name in weather_payloads.columns if name != "body"]
-    text = json_text.with_quoted_numbers("body") if verbatim else "body"
-    arrays = f"IF({json_text.json_object('body')} IS NULL, NULL, {_hourly_arrays(text, measures)})"
+def _zip_hours(rows: DataFrame, carried: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """One row per element of ``hourly.time``, with the measures at the same position."""
     padded = ", ".join(f"coalesce(hourly.{measure}, array())" for measure in measures)
     hours = f"slice(arrays_zip(hourly.time, {padded}), 1, array_size(hourly.time))"
     return (
-        with_parsed(weather_payloads, hourly=arrays)
-        .selectExpr(*carried, f"posexplode({hours}) AS (hour_index, hour)")
+        rows.selectExpr(*carried, f"posexplode({hours}) AS (hour_index, hour)")
         .select(*carried, "hour_index", "hour.*")
         .toDF(*carried, "hour_index", "timestamp", *measures)
     )
+
+
+def flatten_hours(weather_payloads: DataFrame) -> DataFrame:
+    """Replace each ``body`` by one row per hour, with ``hour_index``, ``timestamp`` and the measures as written.
+
+    The list of times decides the rows: a short or absent measure is padded with nulls, and surplus
+    values are ignored. Other columns are copied to every hour.
+    """
+    arrays = _hourly_arrays(json_text.with_quoted_numbers("body"), MEASURES)
+    parsed = with_parsed(weather_payloads, hourly=f"IF({json_text.json_object('body')} IS NULL, NULL, {arrays})")
+    return _zip_hours(parsed, weather_payloads.drop("body").columns, MEASURES)
+
+
+def with_header(weather_payloads: DataFrame, **readers: Callable[[str, str], str]) -> DataFrame:
+    """The payloads that are valid JSON, with top-level values read by functions of ``json_text``."""
+    documents = with_parsed(weather_payloads, document=json_text.json_object("body")).where("document IS NOT NULL")
+    values = (f"{read('document', f'$.{key}')} AS {key}" for key, read in readers.items())
+    return documents.selectExpr(*weather_payloads.columns, *values)
+
+
+def flatten_temperatures(valid_payloads: DataFrame) -> DataFrame:
+    """Replace each ``body`` by its hours with a readable ``local_time``, each with ``temperature_c``."""
+    measures = ["temperature_2m"]
+    parsed = with_parsed(valid_payloads, hourly=_hourly_arrays("body", measures))
+    hours = _zip_hours(parsed, valid_payloads.drop("body").columns, measures)
+    typed = with_parsed(hours, local_time=local_time("timestamp"), temperature_c=finite_decimal("temperature_2m"))
+    return typed.where("local_time IS NOT NULL").drop("timestamp", *measures)

@@ -18,14 +18,23 @@ _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _COMBINERS = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "min": "least({}, {})"}
 
 
+def _fits_a_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner puts ``rows`` within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a smaller ``lookup``, sharing each key's rows among tasks by the columns ``spread_by``.
 
-    The salt is a hash, so a retried task deals its rows out the same way. It also gives both sides a
-    shuffle of their own, without which adaptive execution could not split what is still too large.
+    A lookup that is small enough for Spark to broadcast needs no salt. The salt is a hash, so a retried
+    task deals its rows out the same way. It also gives both sides a shuffle of their own, without
+    which adaptive execution could not split what is still too large.
     """
+    if _fits_a_broadcast(lookup):
+        return rows.join(lookup, list(key), how)
     salted = rows.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {_SALTS})) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")

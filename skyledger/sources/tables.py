@@ -70,14 +70,14 @@ class Table:
         """The table's rows, with the columns in declared order."""
         return self.spark.table(self.name).select(*self.schema.names)
 
-    def snapshot(self) -> DataFrame:
-        """The table as it is now, however it is changed later."""
-        current = self.read()
+    def snapshot(self, condition: str = "true") -> DataFrame:
+        """The rows that meet ``condition`` now, however the table is changed later."""
+        current = self.read().where(condition)
         files = current.inputFiles()
         if not files:
             return current.where("false")
         reader = self.spark.read.schema(self.schema).option("basePath", self.root)
-        return reader.parquet(*map(folders.from_uri, files)).select(*self.schema.names)
+        return reader.parquet(*map(folders.from_uri, files)).select(*self.schema.names).where(condition)
 
     def partitions_of(self, rows: DataFrame) -> list[date | int]:
         """The partitions that ``rows`` fall in. The calendar, or the bucket count, bounds the list."""
@@ -206,7 +206,11 @@ class Warehouse:
         return table
 
     def record(self, name: str, rows: DataFrame) -> Table:
-        """Add ``rows`` to a log-like table, such as a quarantine."""
+        """Add ``rows`` to a log-like table that has their schema."""
         table = self.table(name, rows.schema)
         table.append(rows)
         return table
+
+    def quarantine(self, name: str, rejected: DataFrame) -> Table:
+        """Add rows to the table ``quarantined_<name>``, gathering the few from each task into full files."""
+        return self.record(f"quarantined_{name}", rejected.hint("rebalance"))

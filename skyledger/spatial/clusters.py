@@ -27,7 +27,7 @@ def with_cluster(points: DataFrame, radius_km: float) -> DataFrame:
     candidates = (
         placed.select("grp", "cell")
         .distinct()
-        .join(grid.near_cells(placed), "cell")
+        .join(materialize(grid.near_cells(placed)), "cell")
         .selectExpr("grp AS grp_a", "grp - cell + near AS same_hour")
         .selectExpr("grp_a", f"explode(array(same_hour, same_hour + {grid.cells})) AS grp_b")
         .where("grp_a < grp_b")

@@ -5,30 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from skyledger.functions.sql import exprs
-from skyledger.schemas import DAY_KEY, SITE_KEY
+from skyledger.schemas import DAY_KEY, PLACE_COLUMNS, SITE_KEY
 from skyledger.scratch import materialize
 from skyledger.spatial.extremes import diameters
 
 
-def ambiguous_city_names(observations: DataFrame) -> DataFrame:
-    """Names stored for several sites: how far apart those lie, and in how many hours their readings mix.
-
-    The table is read once, into a 24-bit mask of stored hours for each name, site and day.
-    """
-    days = materialize(
-        observations.groupBy(*DAY_KEY, *SITE_KEY, "country").agg(
-            *exprs("bit_or(shiftleft(1, hour(timestamp))) AS present", "count(*) AS row_count")
-        )
-    )
-    names = days.groupBy("city").agg(
-        *exprs(
-            "count(DISTINCT latitude, longitude) AS sites",
-            "count(DISTINCT country) AS countries",
-            "sum(row_count) AS row_count",
-        )
-    )
+def _clashing_hours(days: DataFrame) -> DataFrame:
+    """Per name, the hours whose bit is set for more than one site."""
     shared_hours = " + ".join(f"int(sum(getbit(present, {hour})) > 1)" for hour in range(24))
-    clashes = (
+    return (
         days.groupBy(*DAY_KEY, *SITE_KEY)
         .agg(*exprs("bit_or(present) AS present"))
         .groupBy(*DAY_KEY)
@@ -36,10 +21,27 @@ def ambiguous_city_names(observations: DataFrame) -> DataFrame:
         .groupBy("city")
         .agg(*exprs("sum(shared) AS clashing_hours"))
     )
-    spans = diameters(days.selectExpr("city AS grp", *SITE_KEY).distinct()).toDF("city", "max_distance_km")
+
+
+def ambiguous_city_names(observations: DataFrame) -> DataFrame:
+    """Names stored for several sites: how far apart those lie, and in how many hours their readings mix.
+
+    The table is read once, into a 24-bit mask of stored hours for each name, site and day.
+    """
+    per_day = exprs("bit_or(shiftleft(1, hour(timestamp))) AS present", "count(*) AS row_count")
+    days = materialize(observations.groupBy(*PLACE_COLUMNS, "date").agg(*per_day))
+    places = materialize(days.groupBy(*PLACE_COLUMNS).agg(*exprs("sum(row_count) AS row_count")))
+    per_name = exprs(
+        "count(DISTINCT latitude, longitude) AS sites",
+        "count(DISTINCT country) AS countries",
+        "sum(row_count) AS row_count",
+    )
+    spans = diameters(places.selectExpr("city AS grp", *SITE_KEY).distinct()).toDF("city", "max_distance_km")
     return (
-        names.where("sites > 1")
+        places.groupBy("city")
+        .agg(*per_name)
+        .where("sites > 1")
         .join(spans, "city")
-        .join(clashes, "city")
+        .join(_clashing_hours(days), "city")
         .select("city", "sites", "countries", "max_distance_km", "row_count", "clashing_hours")
     )

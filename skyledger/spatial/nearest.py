@@ -64,8 +64,9 @@ def nearest_sites(observations: DataFrame, count: int = 3) -> DataFrame:
     )
     apart = " + ".join(f"pow({axis} - neighbour_{axis}, 2)" for axis in _AXES)
     distance = great_circle_km(*SITE_KEY, "neighbour_latitude", "neighbour_longitude")
+    # The planner does not see that both sides were multiplied, and might broadcast one as small.
     candidates = (
-        others.join(searches, _CUBE)
+        others.join(searches.hint("merge"), _CUBE)
         .where(f"(latitude != neighbour_latitude OR longitude != neighbour_longitude) AND {apart} <= reach * reach")
         .selectExpr("*", f"{distance} AS distance_km")
     )

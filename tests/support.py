@@ -38,7 +38,7 @@ def query(folder: str, sql: str) -> pa.Table:
     return connection.sql(sql).to_arrow_table()
 
 
-def _table(schema: StructType, rows: Iterable[Mapping | Sequence]) -> pa.Table:
+def arrow_table(schema: StructType, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(named, to_arrow_schema(schema.toNullable()))
 
@@ -46,7 +46,7 @@ def _table(schema: StructType, rows: Iterable[Mapping | Sequence]) -> pa.Table:
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Mapping | Sequence]) -> DataFrame:
     """A DataFrame from mappings, in which absent columns are null, or from tuples."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(_table(schema, rows), schema)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def at(hours: float) -> datetime:
@@ -125,7 +125,7 @@ def assert_tables(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[Mapping | Sequence]) -> None:
     """``actual`` has just the rows of another DataFrame, or those given as for ``frame``."""
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else _table(actual.schema, expected)
+    wanted = expected.toArrow() if isinstance(expected, DataFrame) else arrow_table(actual.schema, expected)
     assert_tables(actual.toArrow(), wanted)
 
 

@@ -41,7 +41,11 @@ def test_ranks_share_places_and_leave_gaps(rows):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, rows, how):
     lookup = spark.range(20).selectExpr("id AS key", "-id AS found")
-    assert_rows(salted_join(rows, lookup, ["key"], "id", how), rows.join(lookup, "key", how))
+    assert "_salt" not in executed_plan(salted_join(rows, lookup, ["key"], "id", how))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        salted = salted_join(rows, lookup, ["key"], "id", how)
+        assert "_salt" in executed_plan(salted)
+        assert_rows(salted, rows.join(lookup, "key", how))
 
 
 def test_copies_that_share_a_salt_are_still_split(spark):

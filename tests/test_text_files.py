@@ -2,7 +2,7 @@
 
 from pathlib import Path
 
-from skyledger.loading.appends import QUARANTINED_PREVIEW_LINES, load_preview_lines
+from skyledger.loading.appends import load_preview_lines
 from skyledger.schemas import OBSERVATION_COLUMNS, PREVIEW_LINE, RECORD_LINE
 from skyledger.sources.previews import read_previews, write_previews
 from skyledger.sources.text_lines import parse_preview_lines, parse_record_lines, read_lines
@@ -45,7 +45,7 @@ def test_preview_lines_are_loaded_or_quarantined(spark, warehouse):
 
     assert sorted(tuples(accepted, "line_id")) == [(2,), (3,)]
     assert_rows(warehouse.observations().read(), [observation(5, ' A, "B"', load=0, country=None)] * 2)
-    quarantine = spark.table(f"{warehouse.namespace}.{QUARANTINED_PREVIEW_LINES}")
+    quarantine = spark.table(f"{warehouse.namespace}.quarantined_preview_lines")
     assert_rows(quarantine, [(number, "file", text) for number, text in enumerate(broken, 4)])
 
 
