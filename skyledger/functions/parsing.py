@@ -11,9 +11,11 @@ from skyledger.functions.sql import literal
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _DATE_TIME = _DATE + r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _UTC_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
-_DECIMAL = r" *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+"
 _INTEGER = r" *+[+-]?+\d++ *+"
 
+# Of texts made of these characters, a cast reads just the well-formed decimals.
+_DECIMAL = r"[ 0123456789.eE+-]++"
+
 
 def matches(text: str, pattern: str) -> str:
     """Whether the whole of ``text`` matches a regular expression."""

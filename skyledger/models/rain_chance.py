@@ -51,8 +51,8 @@ def train(cases: DataFrame, model_path: str) -> None:
     for broader in (f"{_SITUATION[0]} > 0", *(", ".join(_SITUATION[: depth + 1]) for depth in range(len(_SITUATION)))):
         rainy, total = (f"coalesce(sum({name}) OVER (PARTITION BY {broader}), 0)" for name in ("rainy", "cases"))
         chance = f"({rainy} + {_PRIOR_CASES} * {chance}) / ({total} + {_PRIOR_CASES})"
-    every_situation = situations.join(seen, _SITUATION, "left").repartition(1)
-    every_situation.selectExpr(*_SITUATION, f"{chance} AS rain_probability").write.parquet(model_path)
+    model = situations.join(seen, _SITUATION, "left").selectExpr(*_SITUATION, f"{chance} AS rain_probability")
+    model.write.parquet(model_path)
 
 
 def predict(cases: DataFrame, model_path: str) -> DataFrame:

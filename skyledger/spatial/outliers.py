@@ -18,9 +18,16 @@ _CELL_HOUR = ["cell", "timestamp"]
 _CELL_VALUE = [*_CELL_HOUR, "temperature_c"]
 
 
-def _uneven_hours(tally: DataFrame, near_cells: DataFrame, tolerance_c: float) -> DataFrame:
-    """The cells and hours whose own temperatures are more than the tolerance from any of those around."""
-    spans = tally.groupBy(*_CELL_HOUR).agg(*exprs("min(temperature_c) AS low", "max(temperature_c) AS high"))
+def _near_cells(grid: Grid, readings: DataFrame) -> DataFrame:
+    """Each ``cell`` with the cells ``near`` it, and a circle around the sites of each of those."""
+    circles = materialize(bounding_circles(readings, "cell"))
+    near_circles = circles.selectExpr("cell AS near", "mid_latitude", "mid_longitude", "radius")
+    return grid.near_cells(circles).join(near_circles, "near")
+
+
+def _uneven_surroundings(readings: DataFrame, near_cells: DataFrame, tolerance_c: float) -> DataFrame:
+    """Each cell and hour with a temperature beyond the tolerance from one around it, with its ``near`` cells."""
+    spans = readings.groupBy(*_CELL_HOUR).agg(*exprs("min(temperature_c) AS low", "max(temperature_c) AS high"))
     above, below = "max(IF(near = cell, high, NULL)) - min(low)", "max(high) - min(IF(near = cell, low, NULL))"
     return (
         spans.withColumnRenamed("cell", "near")
@@ -28,10 +35,12 @@ def _uneven_hours(tally: DataFrame, near_cells: DataFrame, tolerance_c: float) -
         .groupBy(*_CELL_HOUR)
         .agg(*exprs(f"greatest({above}, {below}) AS widest"))
         .where(f"widest > {tolerance_c}")
+        .join(near_cells, "cell")
+        .select(*_CELL_HOUR, "near")
     )
 
 
-def _suspect_values(tally: DataFrame, near_cells: DataFrame, tolerance_c: float) -> DataFrame:
+def _suspect_values(tally: DataFrame, surroundings: DataFrame, tolerance_c: float) -> DataFrame:
     """The temperatures of each cell and hour that could be too far from their neighbours' median.
 
     For that, half of a reading's neighbours must lie beyond the tolerance on one side. It has at
@@ -47,9 +56,7 @@ def _suspect_values(tally: DataFrame, near_cells: DataFrame, tolerance_c: float)
     warmer = f"{count_up_to('UNBOUNDED FOLLOWING')} - {count_up_to(f'{tolerance_c}D FOLLOWING')}"
     certain = f"greatest({count_up_to('UNBOUNDED FOLLOWING', 'IF(own, readings, 0)')} - 1, {_FEWEST_NEIGHBOURS})"
     return (
-        _uneven_hours(tally, near_cells, tolerance_c)
-        .join(near_cells, "cell")
-        .join(tally.withColumnRenamed("cell", "near"), ["near", "timestamp"])
+        surroundings.join(tally.withColumnRenamed("cell", "near"), ["near", "timestamp"])
         .selectExpr(*_CELL_VALUE, "readings", "near = cell AS own")
         .selectExpr("*", f"2 * greatest({colder}, {warmer}) >= {certain} AS suspect")
         .where("own AND suspect")
@@ -88,15 +95,18 @@ def _neighbour_values(
 def neighbour_temperature_check(observations: DataFrame, radius_km: float = 50, tolerance_c: float = 8) -> DataFrame:
     """Readings more than ``tolerance_c`` from the exact median of the other sites within ``radius_km``.
 
-    Counts per grid cell clear nearly all readings, and only the rest are compared with their neighbours.
+    The range of temperatures around each grid cell clears nearly all readings, counts clear most of the
+    rest, and only what is left is compared with its neighbours.
     """
     grid = Grid(radius_km)
-    readings = materialize(grid.with_cell(newest_site_readings(observations, "temperature_c")))
-    circles = bounding_circles(readings.select("cell", *SITE_KEY).distinct(), "cell")
-    near_circles = circles.selectExpr("cell AS near", "mid_latitude", "mid_longitude", "radius")
-    near_cells = materialize(grid.near_cells(circles).join(near_circles, "near"))
+    everywhere = materialize(grid.with_cell(newest_site_readings(observations, "temperature_c")))
+    near_cells = materialize(_near_cells(grid, everywhere))
+    surroundings = materialize(_uneven_surroundings(everywhere, near_cells, tolerance_c))
+    involved = surroundings.selectExpr("near AS cell", "timestamp")
+    readings = materialize(everywhere.join(involved, _CELL_HOUR, "left_semi"))
+
     tally = readings.groupBy(*_CELL_VALUE).agg(*exprs("count(*) AS readings"))
-    suspects = readings.join(_suspect_values(tally, near_cells, tolerance_c), _CELL_VALUE, "left_semi")
+    suspects = readings.join(_suspect_values(tally, surroundings, tolerance_c), _CELL_VALUE, "left_semi")
     return (
         _neighbour_values(suspects, readings, tally, near_cells, radius_km)
         .groupBy(*_READING)

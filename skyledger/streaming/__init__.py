@@ -1,6 +1,7 @@
-"""Structured Streaming jobs.
+"""Structured Streaming jobs. Each returns a ``StreamJob`` for ``runner.start`` to run.
 
-Every run sends days of old hours again and answers can land days late, so no job here drops input
-behind an event-time watermark: the result is the same in whatever order and pieces the input comes.
-State is kept in RocksDB. Each job returns a ``StreamJob`` for ``runner.start`` to run.
+Every run sends days of old hours again and answers can land days late, so by default no job drops
+late input: the result is the same in whatever order and pieces the input comes, and the state, which
+is kept in RocksDB, grows with the keys seen. Where lateness has a known limit, pass that as a job's
+``horizon`` to bound its state (see ``state.with_event_time``).
 """

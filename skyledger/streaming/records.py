@@ -13,8 +13,8 @@ from skyledger.operators.cleaning import drop_invalid_timestamps, parse_timestam
 from skyledger.operators.series import DANGEROUS_HEAT_C
 from skyledger.schemas import DAY_KEY, HOUR_KEY, MEASURES
 from skyledger.sources.tables import Warehouse
-from skyledger.streaming.copies import first_arrivals
 from skyledger.streaming.sinks import StreamJob, append_to, revise_with, upsert_into
+from skyledger.streaming.state import first_arrivals, with_event_time
 
 _CITY_BUCKETS = 8
 _CITY_BUCKET = f"int(pmod(xxhash64(city), {_CITY_BUCKETS})) AS bucket"
@@ -27,11 +27,12 @@ def _observations(records: DataFrame) -> DataFrame:
     return to_observations(records, "fetched_at", keep=("fetched_at",))
 
 
-def new_or_revised_records(warehouse: Warehouse, records: DataFrame) -> StreamJob:
+def new_or_revised_records(warehouse: Warehouse, records: DataFrame, horizon: str | None = None) -> StreamJob:
     """Pass on each version of a city-hour when it is first seen, and suppress unchanged repeats."""
     content = [*HOUR_KEY, *MEASURES]
     timed = drop_invalid_timestamps(parse_timestamps(records)).select(*content)
-    versions = first_arrivals(timed, content).selectExpr("*", f"{start_of_week('timestamp')} AS week")
+    firsts = first_arrivals(timed, content, "timestamp", horizon)
+    versions = firsts.selectExpr(*content, f"{start_of_week('timestamp')} AS week")
     return append_to(warehouse.table("record_versions", versions.schema, "week"), versions)
 
 
@@ -55,7 +56,7 @@ def current_conditions(warehouse: Warehouse, records: DataFrame) -> StreamJob:
     return upsert_into(warehouse.table("current_conditions", board.schema, "bucket"), board, ["city"])
 
 
-def daily_digest(warehouse: Warehouse, records: DataFrame) -> StreamJob:
+def daily_digest(warehouse: Warehouse, records: DataFrame, horizon: str | None = None) -> StreamJob:
     """Keep unrounded daily figures per city, in which every record counts, repeats too."""
     figures = exprs(
         "count(*) AS row_count",
@@ -69,7 +70,9 @@ def daily_digest(warehouse: Warehouse, records: DataFrame) -> StreamJob:
         "avg(windspeed_kmh) AS avg_windspeed_kmh",
         f"{start_of_week('date')} AS week",
     )
-    digest = _observations(records).groupBy(*DAY_KEY).agg(*figures)
+    end_of_day = "CAST(date_add(date, 1) AS timestamp_ntz)"
+    days = with_event_time(_observations(records), end_of_day, horizon).groupBy(*DAY_KEY, "event_time")
+    digest = days.agg(*figures).drop("event_time")
     return upsert_into(warehouse.table("daily_digest", digest.schema, "week"), digest, DAY_KEY)
 
 
@@ -90,15 +93,15 @@ def _overlay_hours(stored: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def sliding_rainfall(warehouse: Warehouse, records: DataFrame) -> StreamJob:
+def sliding_rainfall(warehouse: Warehouse, records: DataFrame, horizon: str | None = None) -> StreamJob:
     """Keep each city's rain over 24-hour windows that start every six hours, counting each hour once.
 
     The stream's state settles which version of an hour counts. A window's row carries its hours, so a
     revised hour corrects the four windows it is in.
     """
     changes = (
-        _observations(records)
-        .groupBy(*HOUR_KEY)
+        with_event_time(_observations(records), "timestamp", horizon)
+        .groupBy(*HOUR_KEY, "event_time")
         .agg(*exprs("max(struct(fetched_at, precipitation)).precipitation AS rain"))
         .select("*", F.window("timestamp", "24 hours", "6 hours"))
         .selectExpr(
@@ -137,17 +140,17 @@ def _merge_alerts(stored: DataFrame, hours: DataFrame) -> DataFrame:
     return stored.join(hours, "city", "left_anti").unionByName(merged.drop("session_window"))
 
 
-def heat_alerts(warehouse: Warehouse, records: DataFrame) -> StreamJob:
+def heat_alerts(warehouse: Warehouse, records: DataFrame, horizon: str | None = None) -> StreamJob:
     """Keep one alert per city and heat wave: dangerous hours less than a day apart.
 
     An alert's row carries its hours, so a late hour can extend it or join it to the next.
     """
+    dangerous = _observations(records).where(f"apparent_temperature_c >= {DANGEROUS_HEAT_C}")
     hours = (
-        _observations(records)
-        .where(f"apparent_temperature_c >= {DANGEROUS_HEAT_C}")
-        .groupBy(*HOUR_KEY)
+        with_event_time(dangerous, "timestamp", horizon)
+        .groupBy(*HOUR_KEY, "event_time")
         .agg(*exprs("max(apparent_temperature_c) AS peak_apparent_c", "min(fetched_at) AS first_fetched_at"))
-        .selectExpr("*", _CITY_BUCKET)
+        .selectExpr("* EXCEPT (event_time)", _CITY_BUCKET)
     )
     schema = StructType.fromDDL(
         "city string, start_time timestamp_ntz, end_time timestamp_ntz, dangerous_hours bigint, peak_apparent_c double,"

@@ -11,18 +11,20 @@ from skyledger.operators.cleaning import to_observations
 from skyledger.operators.responses import flatten_hours
 from skyledger.schemas import ATTEMPT_KEY, REQUEST_KEY
 from skyledger.sources.tables import Warehouse
-from skyledger.streaming.copies import first_arrivals
 from skyledger.streaming.sinks import StreamJob, append_to, upsert_into
+from skyledger.streaming.state import first_arrivals
 
 
-def landed_observations(warehouse: Warehouse, weather: DataFrame, places: DataFrame) -> StreamJob:
+def landed_observations(
+    warehouse: Warehouse, weather: DataFrame, places: DataFrame, horizon: str | None = None
+) -> StreamJob:
     """Append the hours of each weather answer as it lands.
 
     ``places`` is a static table of the requests to load with their geocoded place. It is read for
     every batch and should be cheap to read. A broken body gives no rows and does not stop the stream.
     """
     answers = weather.where("http_status = 200").select(*ATTEMPT_KEY, "received_at", "body")
-    records = flatten_hours(first_arrivals(answers, ATTEMPT_KEY).join(places, REQUEST_KEY))
+    records = flatten_hours(first_arrivals(answers, ATTEMPT_KEY, "received_at", horizon).join(places, REQUEST_KEY))
     return append_to(warehouse.observations("landed_observations"), to_observations(records, "received_at"))
 
 
@@ -53,7 +55,7 @@ def matched_responses(warehouse: Warehouse, geocode: DataFrame, weather: DataFra
     return upsert_into(warehouse.table("matched_responses", pairs.schema, "week"), pairs, ATTEMPT_KEY)
 
 
-def fetch_health(warehouse: Warehouse, geocode: DataFrame, weather: DataFrame) -> StreamJob:
+def fetch_health(warehouse: Warehouse, geocode: DataFrame, weather: DataFrame, horizon: str | None = None) -> StreamJob:
     """Count each service's attempts, retries and kinds of failure hour by hour, every attempt once."""
     geocode, weather = (
         attempts.selectExpr(f"'{endpoint}' AS endpoint", *ATTEMPT_KEY, "received_at", "http_status")
@@ -67,11 +69,11 @@ def fetch_health(warehouse: Warehouse, geocode: DataFrame, weather: DataFrame) -
         "count_if(http_status BETWEEN 500 AND 599) AS server_errors",
     )
     health = (
-        first_arrivals(geocode.union(weather), ["endpoint", *ATTEMPT_KEY])
-        .groupBy(*exprs("endpoint", f"{start_of_hour('received_at')} AS hour_start"))
+        first_arrivals(geocode.union(weather), ["endpoint", *ATTEMPT_KEY], "received_at", horizon)
+        .groupBy(*exprs("endpoint", f"{start_of_hour('received_at')} AS hour_start", "event_time"))
         .agg(*counts)
         .selectExpr(
-            "*",
+            "* EXCEPT (event_time)",
             "attempts - successes - client_errors - server_errors AS other_failures",
             "(attempts - successes) / attempts AS failure_share",
             f"{start_of_week('hour_start')} AS week",

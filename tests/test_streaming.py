@@ -10,7 +10,7 @@ from skyledger.schemas import ATTEMPT, BATCHED_RECORD
 from skyledger.sources.tables import Table
 from skyledger.streaming import records, responses
 from skyledger.streaming.runner import read_inbox, start
-from tests.support import assert_rows, at, attempt, frame, record, tuples
+from tests.support import assert_rows, at, attempt, frame, record, stored_files, tuples
 
 
 @pytest.fixture
@@ -123,3 +123,36 @@ def test_an_answer_is_loaded_once_and_a_broken_one_stops_nothing(spark, feeder):
 
     assert feed([attempt(0, body=body), attempt(1, body=body[:-1]), attempt(2, body=body)]).count() == 1
     assert_rows(feed([attempt(0, body=body), attempt(0, 4, body=body)]).select("ingested_at"), [[at(1)], [at(4)]])
+
+
+def test_files_of_a_batch_that_was_never_committed_stay_unseen(spark, warehouse, feeder):
+    feed = feeder(records.new_or_revised_records, BATCHED_RECORD)
+    feed([record()])
+    (stored,) = stored_files(warehouse)
+    stored.with_name("part-orphan.parquet").write_bytes(stored.read_bytes())
+    assert feed().count() == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "rows_per_hour"),
+    [
+        (records.new_or_revised_records, 1),
+        (records.daily_digest, 1),
+        (records.sliding_rainfall, 4),
+        (records.heat_alerts, 1),
+    ],
+)
+def test_a_horizon_ignores_only_records_beyond_it(feeder, job, rows_per_hour):
+    def on_days(*days):
+        return [record(24 * day, apparent_temperature="45") for day in days]
+
+    feed = feeder(partial(job, horizon="10 days"), BATCHED_RECORD)
+    feed(on_days(0, 30))
+    assert feed(on_days(0, 5, 25)).count() == 3 * rows_per_hour
+
+
+def test_a_horizon_ignores_only_attempts_beyond_it(feeder):
+    feed = feeder(partial(responses.fetch_health, horizon="2 days"), ATTEMPT, ATTEMPT)
+    feed([attempt(0, received_at=at(0)), attempt(1, received_at=at(100))])
+    health = feed([attempt(2, received_at=at(0)), attempt(3, received_at=at(60))])
+    assert_rows(health.select("hour_start", "attempts"), [(at(0), 1), (at(60), 1), (at(100), 1)])
