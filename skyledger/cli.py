@@ -56,7 +56,7 @@ def _run(options: Options) -> None:
 
 def _report(options: Options) -> None:
     """Show or save one of the standard reports."""
-    stored = _warehouse(options).observations().read()
+    stored = _warehouse(options).observations(for_writing=False).read()
     report = standard_reports(options.as_of)[options.name]
     _deliver(report(newest_versions(stored) if options.latest else stored), options)
 
@@ -64,7 +64,7 @@ def _report(options: Options) -> None:
 def _publish(options: Options) -> None:
     """Store all standard reports as tables, and refresh the daily rollup."""
     warehouse = _warehouse(options)
-    snapshot = warehouse.observations().snapshot()
+    snapshot = warehouse.observations(for_writing=False).snapshot()
     log.info("published %s", ", ".join(derived.publish_reports(warehouse, snapshot, options.as_of)))
     log.info("refreshed %s", derived.refresh_daily_rollup(warehouse, snapshot).name)
 

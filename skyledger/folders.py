@@ -7,9 +7,13 @@ folder, and counts from the moment Spark marks that folder finished.
 from __future__ import annotations
 
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Writer options for an edition, in case the cluster has turned the marker off.
+MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _EDITION = "edition="
 
 
@@ -35,13 +39,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def make_temporary(spark: SparkSession, parent: str, unique_name: str) -> str:
-    """Make a new folder in ``parent`` that is removed again when the application ends."""
-    file_system, location = _locate(spark, f"{parent}/{unique_name}")
-    if file_system.exists(location) or not file_system.mkdirs(location):
-        raise OSError(f"cannot make the new folder {location}")
-    file_system.deleteOnExit(location)
-    return file_system.makeQualified(location).toString()
+class TemporaryFolder:
+    """A new folder with a unique name. It goes when it is discarded, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self._file_system, self._location = _locate(spark, f"{parent}/{label}-{uuid4().hex}")
+        if self._file_system.exists(self._location) or not self._file_system.mkdirs(self._location):
+            raise OSError(f"cannot make the new folder {self._location}")
+        self._file_system.deleteOnExit(self._location)
+        self.path = self._file_system.makeQualified(self._location).toString()
+
+    def discard(self) -> None:
+        """Remove the folder that this object made."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def suffixes(spark: SparkSession, folder: str, prefix: str) -> list[str]:

@@ -24,13 +24,18 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _own_folder(spark: SparkSession, shared_folder: str) -> str:
-    return folders.make_temporary(spark, shared_folder, f"skyledger-{uuid4().hex}")
+def _own_folder(spark: SparkSession) -> str:
+    return folders.TemporaryFolder(spark, _shared_folder(spark), "skyledger").path
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir``. What is written there lasts as long as the application."""
-    return f"{_own_folder(spark, _shared_folder(spark))}/{label}-{uuid4().hex}"
+    return f"{_own_folder(spark)}/{label}-{uuid4().hex}"
+
+
+def _through(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,10 +43,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and the planner then knows their true size when it picks a join.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _through(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for a ``with`` block, so that a long-running stream leaves nothing behind."""
+    folder = folders.TemporaryFolder(rows.sparkSession, _shared_folder(rows.sparkSession), "skyledger-staged")
+    try:
+        yield _through(rows, f"{folder.path}/rows")
+    finally:
+        folder.discard()
 
 
 @contextmanager

@@ -14,18 +14,19 @@ from skyledger import folders
 from skyledger.schemas import OBSERVATION, OBSERVATION_COLUMNS
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_LOSSLESS = {
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _FOLDER_COLUMNS = [T.StructField("edition", T.IntegerType()), T.StructField("run_id", T.LongType())]
 
 
 def write_previews(observations: DataFrame, folder: str) -> str:
     """Write observations that carry a ``run_id`` as one preview per run, and return the new edition's folder."""
     edition = folders.edition_path(folder, folders.next_edition(observations.sparkSession, folder))
-    observations.select("run_id", *OBSERVATION_COLUMNS).hint("rebalance", "run_id").write.partitionBy("run_id").options(
-        **_DIALECT,
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    ).csv(edition)
+    per_run = observations.select("run_id", *OBSERVATION_COLUMNS).hint("rebalance", "run_id")
+    per_run.write.partitionBy("run_id").options(**_DIALECT, **_LOSSLESS, **folders.MARK_FINISHED).csv(edition)
     return edition
 
 

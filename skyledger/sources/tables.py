@@ -19,12 +19,12 @@ from pyspark.sql.types import StructField, StructType
 from skyledger import folders
 from skyledger.functions.sql import literal, one_of
 from skyledger.schemas import OBSERVATION, require_columns
-from skyledger.scratch import materialize, scratch_folder
+from skyledger.scratch import scratch_folder, staged
 
 DEFAULT_NAMESPACE = "weather"
 OBSERVATIONS_TABLE = "hourly_observations"
 
-_ROOT_DIGEST = "skyledger.root.digest"
+_IDENTITY = "skyledger.identity"
 _APPLIED_EDITION = "skyledger.edition"
 
 
@@ -44,21 +44,19 @@ class Table:
     schema: StructType
     partition_by: str | None = None
 
-    def open(self) -> Table:
-        """Create the table if it is absent, and bring the catalog in line with the files.
+    def open(self, for_writing: bool = True) -> Table:
+        """Create the table if the catalog lacks it, taking up whatever files it already has.
 
-        That completes a rewrite that was stopped while the catalog was being changed. It also
-        restores a table in a session whose catalog is not persistent.
+        A writer also completes a rewrite that was stopped while the catalog was being changed. A reader
+        must not, because that rewrite may still be under way.
         """
-        applied = 0
-        if self.spark.catalog.tableExists(self.name):
-            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-            if properties.get(_ROOT_DIGEST) != self._root_digest:
-                raise ValueError(f"{self.name} already exists, but is not the table in {self.root}")
-            applied = int(properties.get(_APPLIED_EDITION, 0))
-        else:
+        if not self.spark.catalog.tableExists(self.name):
             self._create()
-        self._switch_to(folders.finished_editions(self.spark, self.root, after=applied))
+            self._catch_up()
+        elif self._properties().get(_IDENTITY) != self._identity:
+            raise ValueError(f"{self.name} already exists, with another folder or schema")
+        elif for_writing:
+            self._catch_up()
         return self
 
     @property
@@ -89,6 +87,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored files. A failed write raises."""
+        self._catch_up()
         self._arranged(rows).select(*self.spark.table(self.name).columns).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
@@ -97,17 +96,19 @@ class Table:
 
         They may be computed from the table itself.
         """
+        self._catch_up()
         edition = folders.next_edition(self.spark, self.root)
-        self._arranged(rows).write.parquet(folders.edition_path(self.root, edition), partitionBy=self.partition_by)
+        writer = self._arranged(rows).write.options(**folders.MARK_FINISHED)
+        writer.parquet(folders.edition_path(self.root, edition), partitionBy=self.partition_by)
         self._switch_to([edition])
 
     def revise(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` fall in as ``combine(stored rows, changes)``."""
-        changes = materialize(changes)
-        if not self.partition_by:
-            self.replace(combine(self.read(), changes))
-        elif touched := self.partitions_of(changes):
-            self.replace(combine(self.read_partitions(touched), changes))
+        with staged(changes) as new:
+            if not self.partition_by:
+                self.replace(combine(self.read(), new))
+            elif touched := self.partitions_of(new):
+                self.replace(combine(self.read_partitions(touched), new))
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Store ``changes`` in place of the rows with the same key. The key must determine the partition."""
@@ -120,9 +121,17 @@ class Table:
         return [folder for _, folder in history if folder not in current and folders.exists(self.spark, folder)]
 
     @property
-    def _root_digest(self) -> str:
-        """Stands for the folder in the table's properties, where Spark might mask the path itself."""
-        return sha256(self.root.encode()).hexdigest()
+    def _identity(self) -> str:
+        return sha256(f"{self.root} {self.schema.simpleString()} {self.partition_by}".encode()).hexdigest()
+
+    def _properties(self) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+
+    def _catch_up(self) -> None:
+        """Point the catalog at the finished editions that it does not know yet."""
+        if folders.next_edition(self.spark, self.root) > 1:
+            applied = int(self._properties().get(_APPLIED_EDITION, 0))
+            self._switch_to(folders.finished_editions(self.spark, self.root, after=applied))
 
     def _create(self) -> None:
         had_files = folders.exists(self.spark, self.base_folder)
@@ -130,7 +139,7 @@ class Table:
         partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {partitioning}"
-            f" LOCATION {literal(self.base_folder)} TBLPROPERTIES ('{_ROOT_DIGEST}' = '{self._root_digest}')"
+            f" LOCATION {literal(self.base_folder)} TBLPROPERTIES ('{_IDENTITY}' = '{self._identity}')"
         )
         if had_files and self.partition_by:
             self._alter("RECOVER PARTITIONS")
@@ -189,15 +198,16 @@ class Warehouse:
         """An empty warehouse in scratch space, for running a job without touching real tables."""
         return cls(spark, scratch_folder(spark, "warehouse"), f"skyledger_trial_{uuid4().hex}")
 
-    def table(self, name: str, schema: StructType, partition_by: str | None = None) -> Table:
+    def table(self, name: str, schema: StructType, partition_by: str | None = None, for_writing: bool = True) -> Table:
         """Open a table, creating it and the namespace if they are absent. Safe to repeat."""
         location = folders.absolute(self.spark, self.location)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION {literal(location)}")
-        return Table(self.spark, f"`{self.namespace}`.`{name}`", f"{location}/{name}", schema, partition_by).open()
+        table = Table(self.spark, f"`{self.namespace}`.`{name}`", f"{location}/{name}", schema, partition_by)
+        return table.open(for_writing)
 
-    def observations(self, name: str = OBSERVATIONS_TABLE) -> Table:
+    def observations(self, name: str = OBSERVATIONS_TABLE, for_writing: bool = True) -> Table:
         """Open a table of hourly observations, partitioned by date."""
-        return self.table(name, OBSERVATION, "date")
+        return self.table(name, OBSERVATION, "date", for_writing)
 
     def publish(self, name: str, rows: DataFrame) -> Table:
         """Store ``rows`` as the whole content of a table, in place of what it held."""

@@ -3,7 +3,7 @@
 import tempfile
 from dataclasses import replace
 from datetime import date
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -63,7 +63,8 @@ def test_a_failed_write_raises_and_changes_nothing(warehouse, table, write):
     assert temperatures(table) == [2, 2, 2]
 
 
-def test_a_rewrite_stopped_half_way_loses_nothing_and_is_completed(warehouse, table, monkeypatch):
+@pytest.fixture
+def half_rewritten(table, monkeypatch):
     alter = Table._alter
 
     def stop_at_the_second_day(self, change):
@@ -74,11 +75,19 @@ def test_a_rewrite_stopped_half_way_loses_nothing_and_is_completed(warehouse, ta
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Table, "_alter", stop_at_the_second_day)
         table.replace(warmer(table.read()))
+    return table
 
-    assert temperatures(table)[:2] == [2, 1]
+
+def test_a_stopped_rewrite_loses_nothing_and_the_next_writer_completes_it(warehouse, half_rewritten):
+    assert temperatures(warehouse.observations(for_writing=False)) == [2, 1, 1]
     assert temperatures(warehouse.observations()) == [2, 2, 2]
 
 
+def test_rows_appended_after_a_stopped_rewrite_are_kept(spark, warehouse, half_rewritten):
+    half_rewritten.append(observations(spark, [observation(49, temperature_c=7.0)]))
+    assert temperatures(warehouse.observations()) == [2, 2, 2, 7]
+
+
 def test_a_new_catalog_finds_the_table_in_its_files(spark, warehouse, table):
     table.replace(warmer(table.read_partitions([date(2024, 1, 2)])))
     table.append(observations(spark, [observation(25, temperature_c=7.0), observation(72, temperature_c=8.0)]))
@@ -116,7 +125,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch.scratch_folder(spark, "rows").startswith(folders.absolute(spark, shared))
 
 
+def test_staged_rows_are_gone_afterwards(spark):
+    with scratch.staged(spark.range(1)) as rows:
+        file = folders.from_uri(rows.inputFiles()[0])
+        assert folders.exists(spark, file)
+    assert not folders.exists(spark, file)
+
+
 def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = Mock(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
+        scratch.scratch_folder(Mock(conf={}, sparkContext=context), "rows")
