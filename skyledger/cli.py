@@ -10,19 +10,30 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.loading import derived, maintenance
-from skyledger.loading.runs import NothingFetchedError, run_once
+from skyledger.loading.runs import NothingFetchedError, load_new_hours, new_run, run_once
 from skyledger.operators.planning import DEFAULT_CITIES, DEFAULT_DAYS_BACK
 from skyledger.operators.reports import standard_reports
 from skyledger.operators.versions import newest_versions
 from skyledger.plans import all_plans
+from skyledger.schemas import BATCHED_RECORD
 from skyledger.session import build_session
 from skyledger.sources.services import LiveServices
 from skyledger.sources.tables import DEFAULT_NAMESPACE, Warehouse
+from skyledger.streaming import records, runner
 
 log = logging.getLogger(__name__)
 
 Options = argparse.Namespace
 
+_RECORD_STREAMS = {
+    "record_versions": records.new_or_revised_records,
+    "keyed_observations": records.keyed_observations,
+    "current_conditions": records.current_conditions,
+    "daily_digest": records.daily_digest,
+    "sliding_rainfall": records.sliding_rainfall,
+    "heat_alerts": records.heat_alerts,
+}
+
 
 def _session(options: Options) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(options.master)
@@ -39,11 +50,14 @@ def _deliver(rows: DataFrame, options: Options) -> None:
         rows.show(options.rows, truncate=40)
 
 
+def _services(options: Options) -> LiveServices:
+    return LiveServices({"geocode": options.geocode_url, "weather": options.weather_url}, options.landing)
+
+
 def _run(options: Options) -> None:
     """Fetch the cities' hours from the live services, then load or preview them."""
-    services = LiveServices({"geocode": options.geocode_url, "weather": options.weather_url}, options.landing)
     report = run_once(
-        services,
+        _services(options),
         _warehouse(options),
         options.cities,
         options.days,
@@ -54,6 +68,21 @@ def _run(options: Options) -> None:
     report.runs.show(truncate=False)
 
 
+def _update(options: Options) -> None:
+    """Like run, but geocode only unknown names and fetch only the hours that are not stored yet."""
+    warehouse = _warehouse(options)
+    run = new_run(warehouse.spark, options.cities, options.days, run_id=options.run_id)
+    load_new_hours(run, _services(options), warehouse).where("appended_rows > 0").show(truncate=40)
+
+
+def _stream(options: Options) -> None:
+    """Keep a table current from the raw records that land in a folder."""
+    warehouse = _warehouse(options)
+    job = _RECORD_STREAMS[options.name](warehouse, runner.read_inbox(warehouse.spark, options.inbox, BATCHED_RECORD))
+    log.info("keeping %s current", job.table.name)
+    runner.start(job, options.checkpoint, options.every).awaitTermination()
+
+
 def _report(options: Options) -> None:
     """Show or save one of the standard reports."""
     stored = _warehouse(options).observations(for_writing=False).read()
@@ -86,9 +115,15 @@ def _plan(options: Options) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, dated, shown = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    stored, fetched, dated, shown = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--warehouse", required=True, help="folder that holds the tables")
     stored.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="their namespace (default: %(default)s)")
+    fetched.add_argument("--cities", help=f"names separated by commas (default: {','.join(DEFAULT_CITIES)})")
+    fetched.add_argument("--days", type=int, default=DEFAULT_DAYS_BACK, help="days to look back (default: %(default)s)")
+    fetched.add_argument("--geocode-url", required=True, help="address of the geocoder's search")
+    fetched.add_argument("--weather-url", required=True, help="address of the hourly weather service")
+    fetched.add_argument("--landing", required=True, help="folder in which every HTTP attempt is logged")
+    fetched.add_argument("--run-id", type=int, help="id of an earlier run, to reuse the answers that it landed")
     dated.add_argument("--as-of", type=date.fromisoformat, help="the day to take for today (default: today in UTC)")
     shown.add_argument("--rows", type=int, default=20, help="rows to print (default: %(default)s)")
     shown.add_argument("--output", help="a new folder to write all rows to as Parquet, instead of printing")
@@ -102,15 +137,15 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
-    run = command(_run, stored)
-    run.add_argument("--cities", help=f"names separated by commas (default: {','.join(DEFAULT_CITIES)})")
-    run.add_argument("--days", type=int, default=DEFAULT_DAYS_BACK, help="days to look back (default: %(default)s)")
+    run = command(_run, stored, fetched)
     run.add_argument("--dry-run", action="store_true", help="write a CSV preview and load nothing")
-    run.add_argument("--geocode-url", required=True, help="address of the geocoder's search")
-    run.add_argument("--weather-url", required=True, help="address of the hourly weather service")
-    run.add_argument("--landing", required=True, help="folder in which every HTTP attempt is logged")
     run.add_argument("--previews", default="previews", help="folder for previews (default: %(default)s)")
-    run.add_argument("--run-id", type=int, help="id of an earlier run, to reuse the answers that it landed")
+    command(_update, stored, fetched)
+    stream = command(_stream, stored)
+    stream.add_argument("name", choices=_RECORD_STREAMS, help="the table to keep")
+    stream.add_argument("--inbox", required=True, help="folder in which Parquet files of raw records land")
+    stream.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its progress")
+    stream.add_argument("--every", help="interval such as '5 minutes' (default: stop once caught up)")
     report = command(_report, stored, dated, shown)
     report.add_argument("name", choices=standard_reports())
     report.add_argument("--latest", action="store_true", help="count each city-hour once, in its newest version")

@@ -36,7 +36,7 @@ def plus_hours(time: str, hours: str | int) -> str:
     return f"({time} + INTERVAL '1' HOUR * ({hours}))"
 
 
-def minus_seconds(time: str, seconds: str) -> str:
+def minus_seconds(time: str, seconds: str | int) -> str:
     """``time`` moved back by a number of seconds."""
     return f"({time} - INTERVAL '1' SECOND * ({seconds}))"
 

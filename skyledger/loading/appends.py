@@ -86,6 +86,11 @@ def load_backlog(
     return pending
 
 
+def open_watermarks(warehouse: Warehouse) -> Table:
+    """The table of each city's latest stored hour."""
+    return warehouse.table(WATERMARKS, schema_of(city="string", watermark="timestamp_ntz"))
+
+
 def _highest(watermarks: DataFrame, others: DataFrame) -> DataFrame:
     return watermarks.union(others).groupBy("city").agg(*exprs("max(watermark) AS watermark"))
 
@@ -133,7 +138,7 @@ def append_beyond_watermarks(warehouse: Warehouse, batch: DataFrame) -> DataFram
     skipped hours that the table does not have, and that this kind of load will never add.
     """
     table = warehouse.observations()
-    watermarks = warehouse.table(WATERMARKS, schema_of(city="string", watermark="timestamp_ntz"))
+    watermarks = open_watermarks(warehouse)
     (first_date,) = batch.selectExpr("min(date)").first()
     in_reach = f"date >= {literal(first_date)}"
 

@@ -6,13 +6,18 @@ import logging
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.clock import utc_now
 from skyledger.functions.sql import single_row
+from skyledger.loading.appends import append_beyond_watermarks, open_watermarks
+from skyledger.loading.geocode_cache import open_cache, refresh_cache
+from skyledger.operators import planning
 from skyledger.operators.cleaning import to_observations
-from skyledger.operators.ingest import raw_records, stage_counts
-from skyledger.schemas import RUN
+from skyledger.operators.ingest import attach_answers, raw_records, stage_counts
+from skyledger.operators.retries import payloads
+from skyledger.operators.skew import salted_join
+from skyledger.schemas import PLACE_COLUMNS, REQUEST_KEY, RUN
 from skyledger.scratch import cached, materialize
 from skyledger.sources.previews import write_previews
 from skyledger.sources.services import Services, answer_runs
@@ -76,6 +81,44 @@ def preview_runs(runs: DataFrame, services: Services, preview_folder: str) -> Ru
     return report
 
 
+def load_new_hours(runs: DataFrame, services: Services, warehouse: Warehouse) -> DataFrame:
+    """The thrifty form of ``load_runs``: geocode only unknown names, and fetch and append only hours not yet stored.
+
+    An hour that was stored while still a forecast is not revised this way. Returns what each city
+    gained, as ``append_beyond_watermarks`` tells it.
+    """
+    runs = runs.where("NOT dry_run")
+    cache = open_cache(warehouse)
+    refresh_cache(cache, runs, services)
+
+    requests = planning.city_requests(runs, "started_at")
+    known = salted_join(requests, cache.read(), ["city_query"], "run_id, list_position")
+    places = known.select(*REQUEST_KEY, *PLACE_COLUMNS)
+    needed = planning.narrow_requests(requests, cache.read(), open_watermarks(warehouse).read())
+    attempts = services.attempts("weather", planning.weather_parameters(needed.where("dates_to_fetch > 0"), places))
+    fetched = _observations(attach_answers(requests, places, payloads(attempts)))
+    return append_beyond_watermarks(warehouse, materialize(fetched))
+
+
+def new_run(
+    spark: SparkSession,
+    cities: str | None = None,
+    days_back: int | None = None,
+    dry_run: bool = False,
+    started_at: datetime | None = None,
+    run_id: int | None = None,
+) -> DataFrame:
+    """One run for a comma-separated list of ``cities``.
+
+    ``started_at`` is its UTC clock and defaults to the present. ``run_id`` defaults to that time in
+    microseconds; passing an earlier run's id reuses the answers that it landed.
+    """
+    started_at = started_at or utc_now()
+    if run_id is None:
+        run_id = (started_at - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+    return single_row(spark, RUN, run_id, started_at, cities, days_back, dry_run)
+
+
 def run_once(
     services: Services,
     warehouse: Warehouse,
@@ -87,16 +130,9 @@ def run_once(
     started_at: datetime | None = None,
     run_id: int | None = None,
 ) -> RunReport:
-    """Run the job for a comma-separated list of ``cities``, and raise if none of them gave any hours.
-
-    ``started_at`` is the run's UTC clock and defaults to the present. ``run_id`` defaults to that
-    time in microseconds; passing an earlier run's id reuses the answers that it landed.
-    """
-    started_at = started_at or utc_now()
-    if run_id is None:
-        run_id = (started_at - datetime(1970, 1, 1)) // timedelta(microseconds=1)
-    run = single_row(warehouse.spark, RUN, run_id, started_at, cities, days_back, dry_run)
+    """Load or preview one ``new_run``, and raise if none of its cities gave any hours."""
+    run = new_run(warehouse.spark, cities, days_back, dry_run, started_at, run_id)
     report = preview_runs(run, services, preview_folder) if dry_run else load_runs(run, services, warehouse)
     if report.failed_runs:
-        raise NothingFetchedError(f"run {run_id} fetched no hours for any city")
+        raise NothingFetchedError("the run fetched no hours for any of its cities")
     return report

@@ -14,11 +14,11 @@ from skyledger.operators.skew import salted_join
 from skyledger.scratch import materialize
 from skyledger.session import runs_on_executors
 
-# Arrow batches of 10,000 edges that a task contracts at once; about 200 MB of working memory.
+# Arrow batches of 10,000 edges that a task collapses at once; about 200 MB of working memory.
 _BATCHES_PER_CHUNK = 200
 
 
-def _contract(ends: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _collapse(ends: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of some edges, given as a 2-by-n array, and for each the leader of its component among them.
 
     The leader is the node with the least hash, which every task computes alike.
@@ -39,26 +39,26 @@ def _contract(ends: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @runs_on_executors
-def _contract_chunks(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+def _collapse_chunks(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
         ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
-        yield pa.record_batch(list(_contract(ends, seed)), names=["node", "leader"])
+        yield pa.record_batch(list(_collapse(ends, seed)), names=["node", "leader"])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of ``edges``, two bigint columns, with one member of its ``component``.
 
-    Each task contracts its own bounded chunk of edges. A node that several chunks share links their
+    Each task collapses its own bounded chunk of edges. A node that several chunks share links their
     leaders, and those links are the far smaller graph of the next pass. Leaders are drawn by a fresh
     hash in each pass, so even one long chain shrinks geometrically, and a hub yields only one row per chunk.
     """
     edges = materialize(edges.toDF("a", "b"))
     passes: list[DataFrame] = []
     while not edges.isEmpty():
-        contract = partial(_contract_chunks, seed=len(passes))
+        collapse = partial(_collapse_chunks, seed=len(passes))
         led = materialize(
             edges.repartitionByRange("a", "b")
-            .mapInArrow(contract, "node bigint, leader bigint")
+            .mapInArrow(collapse, "node bigint, leader bigint")
             .selectExpr("*", "min(leader) OVER (PARTITION BY node) AS component")
         )
         passes.append(led.select("node", "component").distinct())

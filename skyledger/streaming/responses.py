@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.clock import seconds_between, start_of_hour, start_of_week
+from skyledger.functions.clock import (
+    EPOCH,
+    hour_number,
+    minus_seconds,
+    plus_hours,
+    seconds_between,
+    start_of_hour,
+    start_of_week,
+)
 from skyledger.functions.json_text import json_object
 from skyledger.functions.sql import exprs
 from skyledger.operators.cleaning import to_observations
@@ -12,7 +20,7 @@ from skyledger.operators.responses import flatten_hours
 from skyledger.schemas import ATTEMPT_KEY, REQUEST_KEY
 from skyledger.sources.tables import Warehouse
 from skyledger.streaming.sinks import StreamJob, append_to, upsert_into
-from skyledger.streaming.state import first_arrivals
+from skyledger.streaming.state import first_arrivals, with_event_time
 
 
 def landed_observations(
@@ -28,21 +36,27 @@ def landed_observations(
     return append_to(warehouse.observations("landed_observations"), to_observations(records, "received_at"))
 
 
-def matched_responses(warehouse: Warehouse, geocode: DataFrame, weather: DataFrame, minutes: int = 10) -> StreamJob:
+def matched_responses(
+    warehouse: Warehouse, geocode: DataFrame, weather: DataFrame, minutes: int = 10, horizon: str | None = None
+) -> StreamJob:
     """Pair each successful geocoding with its request's first weather answer within ``minutes`` after it.
 
     A stream-to-stream outer join needs a watermark, so it would lose late answers and never report the
-    last unanswered requests. Instead each request keeps the few distinct times of its attempts as state.
+    last unanswered requests. Instead the state holds, per request and hour, the few distinct times of
+    its geocodings and of the answers that could belong to them.
     """
     has_match = f"variant_get({json_object('body')}, '$.results[0]') IS NOT NULL"
+    hour, earliest_hour = hour_number("received_at"), hour_number(minus_seconds("received_at", 60 * minutes))
     geocodings = geocode.where(f"http_status = 200 AND {has_match}").selectExpr(
-        *REQUEST_KEY, "struct(attempt, received_at AS geocoded_at) AS geocoding"
+        *REQUEST_KEY, f"{hour} AS hour", "struct(attempt, received_at AS geocoded_at) AS geocoding"
+    )
+    answers = weather.where("http_status = 200").selectExpr(
+        *REQUEST_KEY, f"explode(sequence({earliest_hour}, {hour})) AS hour", "received_at AS answer"
     )
-    answers = weather.where("http_status = 200").selectExpr(*REQUEST_KEY, "received_at AS answer")
     in_time = f"answer -> answer BETWEEN geocoded_at AND geocoded_at + INTERVAL '{minutes}' MINUTE"
     pairs = (
-        geocodings.unionByName(answers, allowMissingColumns=True)
-        .groupBy(*REQUEST_KEY)
+        with_event_time(geocodings.unionByName(answers, allowMissingColumns=True), plus_hours(EPOCH, "hour"), horizon)
+        .groupBy(*REQUEST_KEY, "event_time")
         .agg(*exprs("collect_set(geocoding) AS geocodings", "collect_set(answer) AS answers"))
         .selectExpr(*REQUEST_KEY, "inline(geocodings)", "answers")
         .selectExpr(*ATTEMPT_KEY, "geocoded_at", f"array_min(filter(answers, {in_time})) AS answered_at")

@@ -2,6 +2,7 @@
 
 import io
 import json
+import re
 from functools import partial
 from pathlib import Path
 from urllib.error import HTTPError, URLError
@@ -11,7 +12,7 @@ import pytest
 
 from skyledger import cli
 from skyledger.loading import geocode_cache
-from skyledger.loading.runs import NothingFetchedError, run_once
+from skyledger.loading.runs import NothingFetchedError, load_new_hours, new_run, run_once
 from skyledger.plans import runs as run_plans
 from skyledger.schemas import KNOWN_CITY, RUN
 from skyledger.session import temporary_settings
@@ -115,6 +116,20 @@ def test_the_cache_asks_only_for_names_it_lacks(spark, services, warehouse, call
     assert [calls.read_text().count(f"name={name}") for name in ("Ash", "ash", "Refused")] == [0, 1, 2]
 
 
+def test_an_update_asks_only_for_what_is_new(spark, services, warehouse, calls):
+    def update(hour):
+        return load_new_hours(new_run(spark, "Ash,Ash", 5, started_at=at(hour)), services, warehouse)
+
+    assert tuples(update(5 * 24), "city", "appended_rows", "skipped_rows") == [("ASH", 2, 2)]
+    made = calls.read_text()
+    assert tuples(update(5 * 24 + 1), "appended_rows") == [(0,)]
+    assert calls.read_text() == made
+
+    assert tuples(update(7 * 24), "appended_rows", "new_watermark") == [(2, at(7 * 24 + 23))]
+    later_calls = calls.read_text().removeprefix(made).splitlines()
+    assert later_calls and all("start_date=2024-01-07&end_date=2024-01-08" in call for call in later_calls)
+
+
 def test_configured_addresses_make_the_plan_fetch_live(spark, offline, tmp_path, monkeypatch):
     monkeypatch.setattr(run_plans, "LiveServices", offline)
     frame(spark, RUN, [(1, at(0), "Ash,Down", 0, False)]).write.parquet(str(tmp_path / "fetch_runs.parquet"))
@@ -139,6 +154,8 @@ def test_the_command_line_from_run_to_report(spark, offline, warehouse, tmp_path
     capsys.readouterr()
     assert cli.main(["report", "hottest_hours", *stored, "--latest"]) == 0
     assert capsys.readouterr().out.count("ASH") == 2
+    assert cli.main(["update", *run[1:], "--cities", "Ash,Oak"]) == 0
+    assert re.findall("ASH|OAK", capsys.readouterr().out) == ["OAK"]
 
 
 @pytest.mark.parametrize(

@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from skyledger import cli
 from skyledger.schemas import ATTEMPT, BATCHED_RECORD
 from skyledger.sources.tables import Table
 from skyledger.streaming import records, responses
@@ -156,3 +157,11 @@ def test_a_horizon_ignores_only_attempts_beyond_it(feeder):
     feed([attempt(0, received_at=at(0)), attempt(1, received_at=at(100))])
     health = feed([attempt(2, received_at=at(0)), attempt(3, received_at=at(60))])
     assert_rows(health.select("hour_start", "attempts"), [(at(0), 1), (at(60), 1), (at(100), 1)])
+
+
+def test_a_stream_from_the_command_line(spark, warehouse, tmp_path):
+    frame(spark, BATCHED_RECORD, [record(), record()]).write.parquet(str(tmp_path / "inbox"))
+    folders = ["--inbox", str(tmp_path / "inbox"), "--checkpoint", str(tmp_path / "checkpoint")]
+    stored = ["--warehouse", warehouse.location, "--namespace", warehouse.namespace]
+    assert cli.main(["stream", "daily_digest", *folders, *stored]) == 0
+    assert tuples(spark.table(f"{warehouse.namespace}.daily_digest"), "row_count") == [(2,)]
