@@ -39,6 +39,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make(spark: SparkSession, path: str) -> None:
+    """Make a folder, and those above it, unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 class TemporaryFolder:
     """A new folder with a unique name. It goes when it is discarded, or else when the application ends."""
 

@@ -135,6 +135,7 @@ class Table:
 
     def _create(self) -> None:
         had_files = folders.exists(self.spark, self.base_folder)
+        folders.make(self.spark, self.base_folder)
         columns = ", ".join(map(_column_definition, self.schema))
         partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
         self.spark.sql(
