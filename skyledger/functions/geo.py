@@ -6,13 +6,14 @@ EARTH_RADIUS_KM = 6371
 
 
 def great_circle_km(latitude_a: str, longitude_a: str, latitude_b: str, longitude_b: str) -> str:
-    """The haversine distance between two positions given in degrees."""
+    """The haversine distance between two positions given in degrees; null if either is."""
     haversine = (
         f"pow(sin(radians({latitude_b} - {latitude_a}) / 2), 2)"
         f" + cos(radians({latitude_a})) * cos(radians({latitude_b}))"
         f" * pow(sin(radians({longitude_b} - {longitude_a}) / 2), 2)"
     )
-    return f"({2 * EARTH_RADIUS_KM} * asin(sqrt(least({haversine}, 1D))))"
+    # Between opposite points rounding can push the haversine just past 1, where asin gives NaN.
+    return f"({2 * EARTH_RADIUS_KM} * nanvl(asin(sqrt({haversine})), pi() / 2))"
 
 
 def cartesian_km(latitude: str, longitude: str) -> tuple[str, str, str]:

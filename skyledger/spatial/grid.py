@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from skyledger.functions.geo import EARTH_RADIUS_KM, cartesian_km
 
 # A cube's diagonal is 1.732 edges; the rest is room for the Earth's curve and for rounding.
-EDGES_PER_DIAGONAL = 1.75
+_EDGES_PER_DIAGONAL = 1.75
 
 _REACH = 2
 
@@ -27,7 +27,7 @@ class Grid:
 
     @property
     def _edge_km(self) -> float:
-        return self.radius_km / EDGES_PER_DIAGONAL
+        return self.radius_km / _EDGES_PER_DIAGONAL
 
     @property
     def _side(self) -> int:

@@ -2,75 +2,79 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
-from skyledger.functions.geo import cartesian_km, great_circle_km
+from skyledger.functions.geo import EARTH_RADIUS_KM, cartesian_km, great_circle_km
 from skyledger.functions.sql import exprs
 from skyledger.operators.rows import top_rows
 from skyledger.schemas import SITE_KEY
 from skyledger.scratch import materialize
-from skyledger.spatial.grid import EDGES_PER_DIAGONAL
 
-# One cube of level 0 holds the Earth. Each level halves the edge, down to about a metre.
-_FINEST_LEVEL = 24
-_EDGE_KM = "(16384D / shiftleft(1, level))"
+_POSITION = dict(zip("xyz", cartesian_km(*SITE_KEY)))
+_CUBE = ["edge_km", *(f"cube_{axis}" for axis in _POSITION)]
+_NEIGHBOUR = ["neighbour_latitude", "neighbour_longitude"]
+
+# Steps of this size number each axis in 21 bits, so that three axes fit a bigint.
+_CURVE_STEP_KM = 0.007
 
-_AXES = ("x", "y", "z")
-_POSITION = [*SITE_KEY, *_AXES]
-_CUBE = ["level", "cube_x", "cube_y", "cube_z"]
+# Distances tie when they round to the same millimetre, so a search goes a little further than that.
+_MARGIN_KM = 1e-5
 
 
-def _in_cubes(sites: DataFrame, levels: str) -> DataFrame:
-    """Each site once for each of an array of levels, with the cube that holds it there."""
-    cubes = (f"floor({axis} / {_EDGE_KM}) AS cube_{axis}" for axis in _AXES)
-    return sites.selectExpr("*", f"explode({levels}) AS level").selectExpr("*", *cubes)
+def _z_order() -> str:
+    """A site's place on a curve through space that finishes each cube before it enters the next."""
+    # Reading binary digits as octal ones spreads them out to every third bit.
+    x, y, z = (f"bigint(conv(bin(floor({value} / {_CURVE_STEP_KM}D)), 8, 10))" for value in _POSITION.values())
+    return f"4 * {x} + 2 * {y} + {z}"
 
 
 def _with_reach(sites: DataFrame, count: int) -> DataFrame:
-    """Each site with a straight-line ``reach`` within which it has ``count`` others, and the level to search."""
-    everywhere = _in_cubes(sites, f"sequence(1, {_FINEST_LEVEL})")
-    with_too_few_others = (
-        top_rows(everywhere, _CUBE, "latitude, longitude", count + 1, "place")
-        .selectExpr("*", f"count(*) OVER (PARTITION BY {', '.join(_CUBE)}) AS members")
-        .where(f"members <= {count}")
-        .select(*_POSITION, "level")
+    """Each site with a ``reach_km`` within which it has ``count`` others, and the cube size to search with."""
+    along = "OVER (PARTITION BY stretch ORDER BY place, latitude, longitude)"
+    to_curve_neighbours = ", ".join(
+        great_circle_km(*SITE_KEY, *(f"{side}({axis}, {steps}) {along}" for axis in SITE_KEY))
+        for side in ("lag", "lead")
+        for steps in range(1, count + 1)
     )
+    reach = f"coalesce(array_sort(array({to_curve_neighbours}))[{count - 1}], {math.pi * EARTH_RADIUS_KM}D)"
     return (
-        with_too_few_others.union(sites.selectExpr(*_POSITION, f"{_FINEST_LEVEL + 1} AS level"))
-        .groupBy(*_POSITION)
-        .agg(*exprs("min(level) - 1 AS level"))
-        .selectExpr(*_POSITION, f"{EDGES_PER_DIAGONAL}D * {_EDGE_KM} AS reach", "greatest(level - 1, 0) AS level")
+        sites.selectExpr(*SITE_KEY, f"{_z_order()} AS place")
+        .repartitionByRange("place", *SITE_KEY)
+        .selectExpr("*", "spark_partition_id() AS stretch")
+        .selectExpr(*SITE_KEY, f"{reach} + {_MARGIN_KM} AS reach_km")
+        .selectExpr("*", "pow(4, ceil(log(4, reach_km))) AS edge_km")
     )
 
 
 def nearest_sites(observations: DataFrame, count: int = 3) -> DataFrame:
     """Each site's ``count`` nearest other sites, as stand-ins for when its own fetch fails.
 
-    The smallest cube that holds a site and ``count`` others bounds how far away its neighbours are,
-    and the site searches only the cubes around it at that scale. Sites in a crowd search tiny cubes,
-    and only a bounded number of sites can search any one cube, so the work grows linearly.
+    A site's neighbours along a Z-order curve bound how far away its true neighbours can be. It then
+    searches the few cubes of about that size around it. Sites in a crowd search tiny cubes, and only a
+    bounded number of sites can search any one cube, so the work grows linearly.
     """
-    position = (f"{value} AS {axis}" for axis, value in zip(_AXES, cartesian_km(*SITE_KEY)))
     names = observations.select(*SITE_KEY, "city").distinct()
-    sites = materialize(names.groupBy(*SITE_KEY).agg(*exprs("min(city) AS city", *position)))
+    sites = materialize(names.groupBy(*SITE_KEY).agg(*exprs("min(city) AS city")))
     searches = materialize(_with_reach(sites, count))
-    levels = [str(level) for (level,) in searches.select("level").distinct().collect()]
+    edges = [f"{edge}D" for (edge,) in searches.select("edge_km").distinct().collect()] or ["1D"]
 
-    for axis in _AXES:
-        first, last = (f"floor(({axis} {sign} reach) / {_EDGE_KM})" for sign in "-+")
+    for axis, value in _POSITION.items():
+        first, last = (f"floor(({value} {sign} reach_km) / edge_km)" for sign in "-+")
         searches = searches.selectExpr("*", f"explode(sequence({first}, {last})) AS cube_{axis}")
-    others = _in_cubes(sites, f"array({', '.join(levels) or 0})").withColumnsRenamed(
-        {name: f"neighbour_{name}" for name in sites.columns}
+    others = (
+        sites.selectExpr("*", f"explode(array({', '.join(edges)})) AS edge_km")
+        .selectExpr("*", *(f"floor({value} / edge_km) AS cube_{axis}" for axis, value in _POSITION.items()))
+        .withColumnsRenamed({name: f"neighbour_{name}" for name in sites.columns})
     )
-    apart = " + ".join(f"pow({axis} - neighbour_{axis}, 2)" for axis in _AXES)
-    distance = great_circle_km(*SITE_KEY, "neighbour_latitude", "neighbour_longitude")
     # The planner does not see that both sides were multiplied, and might broadcast one as small.
     candidates = (
         others.join(searches.hint("merge"), _CUBE)
-        .where(f"(latitude != neighbour_latitude OR longitude != neighbour_longitude) AND {apart} <= reach * reach")
-        .selectExpr("*", f"{distance} AS distance_km")
-    )
-    closest_first = "round(distance_km, 6), neighbour_latitude, neighbour_longitude"
-    return top_rows(candidates, SITE_KEY, closest_first, count, "neighbour_rank").select(
-        *SITE_KEY, "neighbour_rank", "neighbour_latitude", "neighbour_longitude", "neighbour_city", "distance_km"
+        .where("latitude != neighbour_latitude OR longitude != neighbour_longitude")
+        .selectExpr("*", f"{great_circle_km(*SITE_KEY, *_NEIGHBOUR)} AS distance_km")
+        .where("distance_km <= reach_km")
     )
+    closest_first = f"round(distance_km, 6), {', '.join(_NEIGHBOUR)}"
+    nearest = top_rows(candidates, SITE_KEY, closest_first, count, "neighbour_rank")
+    return nearest.select(*SITE_KEY, "neighbour_rank", *_NEIGHBOUR, "neighbour_city", "distance_km")

@@ -76,6 +76,13 @@ def test_awkward_sites_match_all_pairs(spark, awkward_folder, name):
     assert_tables(getattr(places, name)(spark, awkward_folder).toArrow(), expected)
 
 
+def test_nearest_sites_do_not_depend_on_where_the_curve_is_cut(spark, awkward_folder):
+    tiny_stretches = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, tiny_stretches):
+        found = places.nearest_sites(spark, awkward_folder)
+    assert_tables(found.toArrow(), query(awkward_folder, result_sql("nearest_sites")))
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 4])
 def test_nearest_sites_when_there_are_hardly_any(spark, tmp_path, size):
     corners = [(0.0, 0.0), (0.0, 180.0), (90.0, 0.0), (-45.0, -90.0)][:size]
