@@ -73,7 +73,8 @@ def refresh_daily_rollup(warehouse: Warehouse, snapshot: DataFrame, since: datet
         progress.replace(snapshot.selectExpr(newest_load))
         return rollup
 
-    arrived = snapshot.where(f"ingested_at > {literal(since or last_run.applied_through or datetime.min)}")
+    applied = last_run.applied_through or datetime.min
+    arrived = snapshot.where(f"ingested_at > {literal(min(applied, since or applied))}")
     touched = materialize(arrived.groupBy(*DAY_KEY).agg(*exprs("max(ingested_at) AS ingested_at")))
     if dates := rollup.partitions_of(touched):
         days = touched.select(*DAY_KEY)

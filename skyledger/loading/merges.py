@@ -25,7 +25,9 @@ def upsert_newer(table: Table, batch: DataFrame) -> DataFrame:
             .where("stored_at IS NULL OR ingested_at > stored_at")
             .selectExpr("* EXCEPT (stored_at)", "IF(stored_at IS NULL, 'inserted', 'updated') AS merge_action")
         )
-    table.upsert(changes.drop("merge_action"), HOUR_KEY)
+    if dates := table.partitions_of(changes):
+        kept = table.read_partitions(dates).join(changes, HOUR_KEY, "left_anti")
+        table.replace(kept.unionByName(changes.drop("merge_action")))
     return changes.select(*HOUR_KEY, "merge_action")
 
 

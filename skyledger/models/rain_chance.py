@@ -7,55 +7,69 @@ them, so every chance lies strictly between 0 and 1, also for a situation that w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.sql import exprs
 from skyledger.operators.series import with_hour_number
+from skyledger.operators.skew import salted_join
 
 # Each reading of the hour before, and the values at which it enters its next band.
 _BANDS = {
-    "precipitation": (0.001, 0.15, 0.35, 0.75, 1.5, 3),
+    "precipitation": (0.15, 0.35, 0.75, 1.5, 3),
     "wmo_weather_code": (0, 1, 2, 3, 4, 50, 70, 80),
     "relative_humidity_pct": (0, 50, 70, 85),
 }
-_SITUATION = [f"{reading}_band" for reading in _BANDS]
+
+# The columns that tell situations apart, the most telling first, and how many values each can have.
+_SITUATION = {"wet": 2, **{f"{reading}_band": len(bounds) + 1 for reading, bounds in _BANDS.items()}}
 
 # How many cases a situation needs to count as much as the broader one around it.
 _PRIOR_CASES = 20
 
 
+def _band(reading: str) -> str:
+    """The number of bounds that a reading has reached; 0 if it is missing."""
+    reached = " + ".join(f"int({reading} >= {bound}D)" for bound in _BANDS[reading])
+    return f"coalesce({reached}, 0) AS {reading}_band"
+
+
 def rain_cases(hours: DataFrame) -> DataFrame:
-    """Each hour that directly follows another of its city, with that hour's ``was_rainy`` and bands."""
-    bands = ", ".join(
-        f"coalesce({' + '.join(f'int({reading} >= {bound}D)' for bound in bounds)}, 0) AS {reading}_band"
-        for reading, bounds in _BANDS.items()
-    )
-    before = f"lag(struct(hour AS earlier, is_rainy_hour AS was_rainy, {bands})) OVER (PARTITION BY city ORDER BY hour)"
+    """Each hour that directly follows another of its city, with that hour's ``was_rainy`` and situation."""
+    situation = ", ".join(["int(is_rainy_hour) AS wet", *map(_band, _BANDS)])
+    earlier_hour = f"struct(hour AS earlier, is_rainy_hour AS was_rainy, {situation})"
     return (
         with_hour_number(hours)
-        .selectExpr("*", f"{before} AS before")
+        .selectExpr("*", f"lag({earlier_hour}) OVER (PARTITION BY city ORDER BY hour) AS before")
         .where("before.earlier = hour - 1")
         .select("city", "timestamp", "is_rainy_hour", "before.*")
         .drop("earlier")
     )
 
 
+def _every_situation(spark: SparkSession) -> DataFrame:
+    situations = spark.range(1, numPartitions=1)
+    for column, values in _SITUATION.items():
+        situations = situations.selectExpr("*", f"explode(sequence(0, {values - 1})) AS {column}")
+    return situations
+
+
 def train(cases: DataFrame, model_path: str) -> None:
     """Count what followed each situation in ``cases``, and save the chances at a new path."""
-    situations = cases.sparkSession.range(1, numPartitions=1)
-    for band, bounds in zip(_SITUATION, _BANDS.values()):
-        situations = situations.selectExpr("*", f"explode(sequence(0, {len(bounds)})) AS {band}")
-    seen = cases.groupBy(*_SITUATION).agg(*exprs("count(*) AS cases", "count_if(is_rainy_hour) AS rainy"))
+    columns = list(_SITUATION)
+    seen = cases.groupBy(*columns).agg(*exprs("count(*) AS cases", "count_if(is_rainy_hour) AS rainy"))
 
+    # Start from even odds and refine them by one more column at a time.
     chance = "0.5D"
-    for broader in (f"{_SITUATION[0]} > 0", *(", ".join(_SITUATION[: depth + 1]) for depth in range(len(_SITUATION)))):
-        rainy, total = (f"coalesce(sum({name}) OVER (PARTITION BY {broader}), 0)" for name in ("rainy", "cases"))
+    for depth in range(1, len(columns) + 1):
+        alike = f"OVER (PARTITION BY {', '.join(columns[:depth])})"
+        rainy, total = f"coalesce(sum(rainy) {alike}, 0)", f"coalesce(sum(cases) {alike}, 0)"
         chance = f"({rainy} + {_PRIOR_CASES} * {chance}) / ({total} + {_PRIOR_CASES})"
-    model = situations.join(seen, _SITUATION, "left").selectExpr(*_SITUATION, f"{chance} AS rain_probability")
-    model.write.parquet(model_path)
+
+    counted = _every_situation(cases.sparkSession).join(seen, columns, "left")
+    counted.selectExpr(*columns, f"{chance} AS rain_probability").write.parquet(model_path)
 
 
 def predict(cases: DataFrame, model_path: str) -> DataFrame:
-    """Each case with the saved model's ``rain_probability``. The bands fix the model's size, so it is broadcast."""
+    """Each case with the saved model's ``rain_probability`` in place of its situation."""
     model = cases.sparkSession.read.parquet(model_path)
-    return cases.join(model.hint("broadcast"), _SITUATION).drop(*_SITUATION)
+    return salted_join(cases, model, list(_SITUATION), "city, timestamp").drop(*_SITUATION)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.loading import intake
 from skyledger.loading.runs import load_runs, preview_runs
 from skyledger.operators import ingest
-from skyledger.plans.cleaning import transform_observations
+from skyledger.operators.cleaning import to_observations
 from skyledger.scratch import scratch_folder
-from skyledger.sources.datasets import read_dataset
+from skyledger.sources.datasets import read_dataset, read_raw_records
 from skyledger.sources.previews import read_previews, write_previews
 from skyledger.sources.services import LiveServices, RecordedServices, answer_runs, configured_urls
 from skyledger.sources.tables import Warehouse
@@ -55,7 +55,8 @@ def empty_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all waiting raw records, cleaned, as one CSV preview, and return it as read back."""
+    """Write each waiting batch of raw records, cleaned, as a CSV preview, and return the previews as read back."""
     folder = scratch_folder(spark, "previews")
-    write_previews(transform_observations(spark, data_dir).selectExpr("0L AS run_id", "*"), folder)
-    return read_previews(spark, folder).drop("run_id")
+    batches = to_observations(read_raw_records(spark, data_dir), "fetched_at", keep=("batch_id",))
+    write_previews(batches, folder, per="batch_id")
+    return read_previews(spark, folder, per="batch_id").drop("batch_id")

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
 from skyledger import folders
-from skyledger.schemas import OBSERVATION, OBSERVATION_COLUMNS
+from skyledger.schemas import OBSERVATION, OBSERVATION_COLUMNS, schema_of
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _LOSSLESS = {
@@ -19,28 +19,28 @@ _LOSSLESS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_FOLDER_COLUMNS = [T.StructField("edition", T.IntegerType()), T.StructField("run_id", T.LongType())]
 
 
-def write_previews(observations: DataFrame, folder: str) -> str:
-    """Write observations that carry a ``run_id`` as one preview per run, and return the new edition's folder."""
+def write_previews(observations: DataFrame, folder: str, per: str = "run_id") -> str:
+    """Write one preview for each value of the id column ``per``, and return the new edition's folder."""
     edition = folders.edition_path(folder, folders.next_edition(observations.sparkSession, folder))
-    per_run = observations.select("run_id", *OBSERVATION_COLUMNS).hint("rebalance", "run_id")
-    per_run.write.partitionBy("run_id").options(**_DIALECT, **_LOSSLESS, **folders.MARK_FINISHED).csv(edition)
+    gathered = observations.select(per, *OBSERVATION_COLUMNS).hint("rebalance", per)
+    gathered.write.partitionBy(per).options(**_DIALECT, **_LOSSLESS, **folders.MARK_FINISHED).csv(edition)
     return edition
 
 
-def read_previews(spark: SparkSession, folder: str) -> DataFrame:
-    """Every run's current preview, each row after its ``run_id``."""
+def read_previews(spark: SparkSession, folder: str, per: str = "run_id") -> DataFrame:
+    """Every current preview, each row after the id ``per`` that it was written under."""
     editions = [folders.edition_path(folder, number) for number in folders.finished_editions(spark, folder)]
+    from_folder_names = schema_of(edition="int", **{per: "bigint"})
     # Naming another null marker keeps "" an empty text, while an empty field is still read as null.
     rows = (
-        spark.read.schema(T.StructType([*OBSERVATION, *_FOLDER_COLUMNS]))
+        spark.read.schema(StructType([*OBSERVATION, *from_folder_names]))
         .options(**_DIALECT, multiLine=True, nullValue="\0", **({"basePath": folder} if editions else {}))
         .csv(editions)
     )
     if len(editions) > 1:
         files = spark.read.load(editions, "binaryFile", basePath=folder)
-        newest = files.groupBy("run_id").agg(F.expr("max(edition) AS edition"))
-        rows = rows.join(newest, ["run_id", "edition"], "left_semi")
-    return rows.select("run_id", *OBSERVATION_COLUMNS)
+        newest = files.groupBy(per).agg(F.expr("max(edition) AS edition"))
+        rows = rows.join(newest, [per, "edition"], "left_semi")
+    return rows.select(per, *OBSERVATION_COLUMNS)
