@@ -11,7 +11,7 @@ from skyledger.functions.sql import literal
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)(-?\d[\d.eE+-]*+)'
-_DEEPEST_VERBATIM_NESTING = 8
+_DEEPEST_VERBATIM_NESTING = 32
 
 
 def _container(depth: int) -> str:

@@ -13,6 +13,7 @@ from skyledger.functions.sql import exprs, literal, single_row
 from skyledger.operators.cleaning import conform, to_observations
 from skyledger.operators.planning import city_watermarks
 from skyledger.operators.quality import with_broken_rules
+from skyledger.operators.skew import surplus_rows
 from skyledger.schemas import HOUR_KEY, OBSERVATION_COLUMNS, schema_of
 from skyledger.scratch import materialize
 from skyledger.sources.tables import Table, Warehouse
@@ -79,7 +80,7 @@ def load_backlog(
     for number, day in enumerate(pending, 1):
         in_load = f"ingested_at >= {_midnight(day)} AND ingested_at < {_midnight(day + timedelta(1))}"
         batch = observations.where(in_load)
-        table.append(batch.exceptAll(table.read().where(in_load)) if day in begun else batch)
+        table.append(surplus_rows(batch, table.read().where(in_load)) if day in begun else batch)
         if on_written:
             on_written(number, len(pending))
         finished.append(single_row(warehouse.spark, finished.schema, day, utc_now()))

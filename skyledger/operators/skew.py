@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SALTS = 16
+_COPIES_PER_LOT = 10_000
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _COMBINERS = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "min": "least({}, {})"}
 
@@ -40,6 +41,22 @@ def salted_join(
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
+def surplus_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """What ``rows.exceptAll(others)`` gives, but with the many copies of one row shared among tasks."""
+    last_in_lot = f"least(_lot + {_COPIES_PER_LOT}, _copies) - 1"
+    return (
+        rows.selectExpr("*", "1 AS _sign")
+        .unionByName(others.selectExpr("*", "-1 AS _sign"))
+        .groupBy(*rows.columns)
+        .agg(F.expr("sum(_sign) AS _copies"))
+        .where("_copies > 0")
+        .selectExpr("*", f"explode(sequence(0, _copies - 1, {_COPIES_PER_LOT})) AS _lot")
+        .repartition("_lot", *rows.columns)
+        .selectExpr("*", f"explode(sequence(_lot, {last_in_lot})) AS _copy")
+        .select(*rows.columns)
+    )
+
+
 def _over(key: Sequence[str], part: str, order: str | None = None, frame: str = "") -> str:
     ordering = f"ORDER BY {order} {frame}" if order else ""
     return f"OVER (PARTITION BY {', '.join([*key, part])} {ordering})"

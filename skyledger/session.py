@@ -5,7 +5,6 @@ Every job also runs in a plain session: the settings here change speed, never re
 
 from __future__ import annotations
 
-import os
 import sys
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -13,35 +12,51 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+_AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_AT_LOCAL_START = {
+    # Checksum files would double the cost of each small write.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+}
+
+_DEFAULTS = {
     # Split a hot join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Weather compresses to a few bytes a row, so a small file or shuffle is still worth several cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.files.maxPartitionBytes": "32m",
 }
+_LOCAL_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
 
-LOCAL_SETTINGS = {
-    "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
-    # On one machine, listing a folder is cheap and checksum files only double the cost of each small write.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
-}
+# Adaptive execution can merge shuffle partitions but not make more, so a cluster starts with plenty.
+_CLUSTER_PARTITIONS_PER_CORE = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with the recommended settings, overridden by ``settings``."""
-    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
-    chosen = {**RECOMMENDED_SETTINGS, **local, **(settings or {})}
-    builder = SparkSession.builder.appName("skyledger").config(map=chosen)
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session. SQL settings that ``settings`` or the cluster has made are left as they are."""
+    local_start = _AT_LOCAL_START if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("skyledger").config(map={**_AT_START, **local_start, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+
+    cores = spark.sparkContext.defaultParallelism
+    if spark.sparkContext.master.startswith("local"):
+        sizing = {**_LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": str(cores)}
+    else:
+        sizing = {"spark.sql.shuffle.partitions": str(max(200, _CLUSTER_PARTITIONS_PER_CORE * cores))}
+    for key, value in unless_set(spark, {**_DEFAULTS, **sizing}).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``defaults`` that nobody has set in the session."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
 @contextmanager

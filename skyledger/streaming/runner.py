@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from skyledger.scratch import scratch_folder
-from skyledger.session import temporary_settings
+from skyledger.session import temporary_settings, unless_set
 from skyledger.sources.tables import Table, Warehouse
 from skyledger.streaming.sinks import StreamJob
 
@@ -36,7 +36,7 @@ def start(job: StreamJob, checkpoint: str, every: str | None = None) -> Streamin
     spark = job.table.spark
     defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with temporary_settings(spark, {key: spark.conf.get(key, None) or value for key, value in defaults.items()}):
+    with temporary_settings(spark, unless_set(spark, defaults)):
         return job.writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from skyledger.operators.skew import salted_join, with_preceding, with_previous, with_rank
+from skyledger.operators.skew import salted_join, surplus_rows, with_preceding, with_previous, with_rank
 from skyledger.session import temporary_settings
 from tests.support import assert_rows, executed_plan
 
@@ -48,6 +48,13 @@ def test_salting_does_not_change_a_join(spark, rows, how):
         assert_rows(salted, rows.join(lookup, "key", how))
 
 
+def test_surplus_rows_are_a_difference_of_bags(spark, rows):
+    flood = spark.range(25_000).selectExpr("0L AS key", "int(NULL) AS value")
+    wanted, present = rows.drop("id").union(flood), rows.where("id % 3 = 0").drop("id")
+    assert_rows(surplus_rows(wanted, present), wanted.exceptAll(present))
+    assert surplus_rows(present, wanted).isEmpty()
+
+
 def test_copies_that_share_a_salt_are_still_split(spark):
     copies = spark.range(0, 300_000, numPartitions=8).selectExpr("IF(id % 10 = 0, id % 999, 0) AS key")
     tiny_tasks = {
