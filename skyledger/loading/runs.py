@@ -73,7 +73,10 @@ def load_runs(runs: DataFrame, services: Services, warehouse: Warehouse) -> RunR
 
 
 def preview_runs(runs: DataFrame, services: Services, preview_folder: str) -> RunReport:
-    """Fetch and clean the hours of all dry runs, and write them as CSV previews instead of loading them."""
+    """Fetch and clean the hours of all dry runs, and write them as CSV previews instead of loading them.
+
+    A run without rows writes no preview, so an earlier one of the same run stays.
+    """
     with cached(answer_runs(runs.where("dry_run"), services)) as answered:
         report = _account_for(answered)
         if report.transformed_rows:
