@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import language_id, line_dedup, quality
+from skyledger.llm import bpe, language_id, line_dedup, packing, quality
+from skyledger.llm.pretokens import vocabulary_file
 from skyledger.sources.datasets import dataset_path
 
 
@@ -22,6 +23,13 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = packing.pack_documents(_documents(spark, data_dir), vocabulary_file("byte_bpe_50k.json"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and verdict. ``base_failed`` marks those that are too short or mostly repetition."""
     basic = F.lit([quality.TOO_SHORT.name, quality.REPEATED_PHRASES.name])
@@ -31,6 +39,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))
 
 
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of BPE tokens, and digests of its ids and of the bytes that they decode to."""
+    ranks = bpe.read_ranks(vocabulary_file("byte_bpe_50k.tiktoken"))
+    return bpe.with_decoded(bpe.encode(_documents(spark, data_dir), ranks), ranks).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that ten or more sources share, and how many lines went."""
     cleaned = line_dedup.without_boilerplate(_documents(spark, data_dir))
