@@ -24,7 +24,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm import parcels
 from skyledger.llm.arrays import (
     SLICE_BYTES,
     binary_array,
@@ -37,7 +36,7 @@ from skyledger.llm.arrays import (
     spans,
 )
 from skyledger.llm.columns import shard_count, whole_text
-from skyledger.llm.parcels import Inbox, Parcel, pack
+from skyledger.llm.parcels import Inbox, Parcel, Pile, from_blocks, gather, pack, relay
 from skyledger.llm.pretokens import distinct_pretokens, spell_out
 
 Ranks = dict[bytes, int]
@@ -114,7 +113,7 @@ def _encode_words(shard: int, inbox: Inbox, ranks: Broadcast[Ranks]) -> Iterator
 
 def _reassemble(address: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
     doc_ids, unnamed, counts, codes, shard_of = inbox["layout"][0].arrays()
-    lengths, ids = parcels.Pile(inbox["ids"], np.int32, np.int32).arrays
+    lengths, ids = Pile(inbox["ids"], np.int32, np.int32).arrays
     as_sent = pa.ListArray.from_arrays(offsets_of(lengths), ids)
     ids_by_word = as_sent.take(np.argsort(np.argsort(shard_of, kind="stable")))
     offsets, doc_ids = offsets_of(counts), pa.array(doc_ids, mask=unnamed)
@@ -130,9 +129,9 @@ def encode(docs: DataFrame, ranks: Ranks, *, block_bytes: int = 32 << 20) -> Dat
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     shards = max(shard_count(docs, block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    words = parcels.from_blocks(docs, block_bytes, partial(_send_words, shards=shards))
-    ids = parcels.relay(partial(_encode_words, ranks=_broadcast(docs, ranks)), words)
-    return parcels.gather(_reassemble, "doc_id bigint, ids array<int>", ids)
+    words = from_blocks(docs, block_bytes, partial(_send_words, shards=shards))
+    ids = relay(partial(_encode_words, ranks=_broadcast(docs, ranks)), words)
+    return gather(_reassemble, "doc_id bigint, ids array<int>", ids)
 
 
 def with_decoded(encoded: DataFrame, ranks: Ranks) -> DataFrame:

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import blocks, run_starts
 from skyledger.llm.columns import numbered
+from skyledger.scratch import scratch_folder
+from skyledger.session import temporary_settings
 
 _SCHEMA = "kind string, sender bigint, recipient bigint, content binary"
 _TYPES = (pa.string(), pa.int64(), pa.int64(), pa.binary())
@@ -31,6 +33,14 @@ _HEADER_BYTES = struct.calcsize(_HEADER)
 _PARCELS_PER_BATCH = 1000
 # A plane of at least so many bytes is worth an entropy code of its own.
 _OWN_CODE_BYTES = 512
+# Parcels are compressed already, and one may be megabytes, so Parquet must check its page size at every row.
+_STORAGE = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
 
 
 def pack(*arrays: np.ndarray) -> bytes:
@@ -132,3 +142,17 @@ def relay(respond: Callable[[int, Inbox], Iterable[Parcel]], *parcels: DataFrame
 def of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:
     """Only the parcels of some kinds."""
     return parcels.where(F.col("kind").isin(*kinds))
+
+
+def returned(parcels: DataFrame) -> DataFrame:
+    """Parcels addressed back to their senders, which reminds a shard what each block once asked it."""
+    return parcels.withColumns({"sender": F.col("recipient"), "recipient": F.col("sender")})
+
+
+def store(parcels: DataFrame) -> DataFrame:
+    """Compute parcels once into the shared scratch folder, each kind apart, and release the shuffles behind them."""
+    spark = parcels.sparkSession
+    folder = scratch_folder(spark, "parcels")
+    with temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        parcels.write.options(**_STORAGE).partitionBy("kind").parquet(folder)
+    return spark.read.schema(_SCHEMA).parquet(folder)
