@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
@@ -12,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import folders
+from skyledger.session import temporary_settings
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -33,8 +34,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_own_folder(spark)}/{label}-{uuid4().hex}"
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have each query in a ``with`` block drop its shuffle files as it ends, not at some later garbage collection."""
+    return temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def _through(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
