@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import blocks, run_starts
 from skyledger.llm.columns import numbered
-from skyledger.scratch import scratch_folder
-from skyledger.session import temporary_settings
+from skyledger.scratch import releasing_shuffles, scratch_folder
 
 _SCHEMA = "kind string, sender bigint, recipient bigint, content binary"
 _TYPES = (pa.string(), pa.int64(), pa.int64(), pa.binary())
@@ -153,6 +152,6 @@ def store(parcels: DataFrame) -> DataFrame:
     """Compute parcels once into the shared scratch folder, each kind apart, and release the shuffles behind them."""
     spark = parcels.sparkSession
     folder = scratch_folder(spark, "parcels")
-    with temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with releasing_shuffles(spark):
         parcels.write.options(**_STORAGE).partitionBy("kind").parquet(folder)
     return spark.read.schema(_SCHEMA).parquet(folder)
