@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +43,12 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.withColumns({name: F.col(struct)[name] for name in rows.schema[struct].dataType.names}).drop(struct)
 
 
+def applied_aside(rows: DataFrame, needed: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let ``step`` drop rows and change the columns ``needed``. All others come back as they were, and no new ones."""
+    hidden = [name if name in needed else spare_name() for name in rows.columns]
+    return step(rows.toDF(*hidden)).select(*hidden).toDF(*rows.columns)
+
+
 def numbered(rows: DataFrame) -> DataFrame:
     """Add a unique ``row``, consecutive within a partition, that a retried task gives to the same contents."""
     return rows.sortWithinPartitions(*rows.columns).withColumn("row", F.monotonically_increasing_id())

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import bpe, language_id, line_dedup, packing, quality
+from skyledger.llm import bpe, jaccard, language_id, language_model, licenses, line_dedup, packing, quality
+from skyledger.llm.license_rules import APACHE_NOTICE, MIT_NOTICE, NON_COMMERCIAL_NAME, SIGNATURES
 from skyledger.llm.pretokens import vocabulary_file
 from skyledger.sources.datasets import dataset_path
 
@@ -39,6 +40,48 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))
 
 
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license labels.
+
+    Three plain phrases are the base that is always reported, even where a better rule suppresses them: ``n_base``
+    counts their places, and ``first_word`` and ``last_word`` are the first and the last of their starts.
+    """
+    plain = [SIGNATURES.index(signature) for signature in (MIT_NOTICE, APACHE_NOTICE, NON_COMMERCIAL_NAME)]
+    scanned = licenses.with_licenses(_documents(spark, data_dir))
+    base = F.filter("detections", lambda detection: detection["rule"].isin(plain))
+
+    def listed(*labels: Column | str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(F.concat(*labels))), ",")
+
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["first_word"]).cast("bigint").alias("first_word"),
+        F.array_max(base["first_word"]).cast("bigint").alias("last_word"),
+        listed(base["label"]).alias("base_labels"),
+        listed(base["label"], "labels").alias("labels"),
+        "score",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability and perplexity. A tenth are ``held_out`` from training.
+
+    ``base_score`` is that of a plain unigram model, which a good model beats on the held-out documents.
+    """
+    return language_model.score_documents(_documents(spark, data_dir), train=~_in_fold(0, 10)).selectExpr(
+        "doc_id",
+        "NOT trained AS held_out",
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "unigram_score AS base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, and digests of its ids and of the bytes that they decode to."""
     ranks = bpe.read_ranks(vocabulary_file("byte_bpe_50k.tiktoken"))
@@ -50,6 +93,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at a Jaccard similarity of 0.8 between five-word shingles."""
+    return jaccard.similar_documents(_documents(spark, data_dir))
+
+
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that ten or more sources share, and how many lines went."""
     cleaned = line_dedup.without_boilerplate(_documents(spark, data_dir))
