@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -62,6 +64,13 @@ def slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
         yield from (chunk[span] for span in spans(_weights(chunk), SLICE_BYTES))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Allocators hoard it, and a worker outlives its task beside idle others."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
     """Regroup a task's rows into blocks with about ``block_bytes`` of ``text``."""
     held, size = [], 0
@@ -73,8 +82,10 @@ def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.T
             if size >= block_bytes:
                 yield pa.Table.from_batches(held)
                 held, size = [], 0
+                release_memory()
     if held:
         yield pa.Table.from_batches(held)
+        release_memory()
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -6,9 +6,12 @@ Every group has about the lengths of the whole corpus, so grouping costs little
 
 from __future__ import annotations
 
+import codecs
+import json
+from array import array
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from skyledger.llm.arrays import SLICE_BYTES, binary_array, blocks, mix, offsets_of, ranges, slices, spans
@@ -27,30 +31,38 @@ from skyledger.llm.pretokens import distinct_pretokens, spell_out
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _BLOCK_BYTES = 32 << 20
-_WORDS_PER_CALL = 2000
 _MOST_TOKENIZER_BYTES = 64 << 20
 _STEPS_FOR_ANY_GROUP = 20_000
 
 
-def _read_tokenizer(path: str | Path) -> str:
+def _read_model(path: str | Path) -> dict:
+    """The arguments that rebuild a tokenizer file's BPE model, which must be all that decides its ids."""
     if Path(path).stat().st_size > _MOST_TOKENIZER_BYTES:
         raise ValueError(f"{path} is too large to broadcast")
-    definition = Path(path).read_text(encoding="utf-8")
-    tokenizer = Tokenizer.from_str(definition)
-    splitter = tokenizer.pre_tokenizer
+    tokenizer = Tokenizer.from_file(str(path))
+    splitter, model = tokenizer.pre_tokenizer, json.loads(tokenizer.to_str())["model"]
     plain_split = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
     only_special = all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    if not plain_split or not only_special or tokenizer.normalizer is not None:
-        raise ValueError(f"{path} is not a plain byte-level tokenizer")
-    return definition
+    if model.pop("type") != "BPE" or not plain_split or not only_special or tokenizer.normalizer is not None:
+        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+    return {name: value for name, value in model.items() if value} | {"merges": list(map(tuple, model["merges"]))}
 
 
-def _token_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    ids = [pa.array([], pa.list_(pa.uint32()))]
-    for some in batched((word for part in slices(words.cast(pa.string())) for word in part.tolist()), _WORDS_PER_CALL):
-        encodings = tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-        ids.append(pa.array([encoding.ids for encoding in encodings], ids[0].type))
-    return pa.concat_arrays(ids)
+def _byte_symbols() -> str:
+    """How byte-level vocabularies write each byte: a printable one as itself, the others from U+0100 on."""
+    alphabet = set(ByteLevel.alphabet())
+    stand_ins = iter(sorted(symbol for symbol in alphabet if ord(symbol) > 255))
+    return "".join(chr(byte) if chr(byte) in alphabet else next(stand_ins) for byte in range(256))
+
+
+def _token_ids(model: BPE, words: pa.Array) -> pa.ListArray:
+    """Each pre-token goes straight to the model, which needs neither threads nor a second splitting."""
+    symbols, ids, ends = _byte_symbols(), array("I"), array("i", [0])
+    for part in slices(words):
+        for word in part.to_numpy(zero_copy_only=False):
+            ids.extend([token.id for token in model.tokenize(codecs.charmap_decode(word, "strict", symbols)[0])])
+            ends.append(len(ids))
+    return pa.ListArray.from_arrays(np.frombuffer(ends, np.int32), np.frombuffer(ids, np.uint32))
 
 
 def _cut(doc_ids: pa.Array, ids: pa.ListArray, end_id: int, capacity: int) -> pa.RecordBatch:
@@ -72,16 +84,13 @@ def _cut(doc_ids: pa.Array, ids: pa.ListArray, end_id: int, capacity: int) -> pa
 
 
 def _pieces(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast[str], end_id: int, capacity: int, groups: int
+    batches: Iterator[pa.RecordBatch], definition: Broadcast[dict], end_id: int, capacity: int, groups: int
 ) -> Iterator[pa.RecordBatch]:
     """Tokenize, each distinct pre-token of a block once; cut; and deal the pieces to the groups in turn."""
-    tokenizer = Tokenizer.from_str(definition.value)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
+    model = BPE(**definition.value, cache_capacity=0)
     for block in blocks(batches, _BLOCK_BYTES):
         words, codes, counts = distinct_pretokens(block["text"])
-        ids_by_word, offsets = _token_ids(tokenizer, words), offsets_of(counts)
+        ids_by_word, offsets = _token_ids(model, words), offsets_of(counts)
         doc_ids, turn = block["doc_id"].combine_chunks(), int(mix(block["row"][:1].to_numpy())[0]) % groups
         for span in spans(counts + 1, SLICE_BYTES // 4):
             ids = spell_out(ids_by_word, codes, offsets[span.start : span.stop + 1])
@@ -128,7 +137,7 @@ def pack_documents(
     and then keeps the best packing so far, which is never worse than best fit. The ids are shuffled once.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    definition = docs.sparkSession.sparkContext.broadcast(_read_tokenizer(tokenizer_file))
+    definition = docs.sparkSession.sparkContext.broadcast(_read_model(tokenizer_file))
     documents, size = corpus_size(docs)
     groups = 1 + (documents + size // capacity) // group_pieces
 

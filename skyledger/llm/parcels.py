@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.arrays import blocks, run_starts
+from skyledger.llm.arrays import blocks, release_memory, run_starts
 from skyledger.llm.columns import numbered
 from skyledger.scratch import releasing_shuffles, scratch_folder
 
@@ -128,6 +128,7 @@ def gather(read: Callable[[int, Inbox], Iterable[pa.RecordBatch]], schema: str,
         for parcel in received:
             inbox[parcel.kind].append(parcel)
         yield from read(received[0].recipient, inbox)
+        release_memory()
 
     everything = reduce(DataFrame.unionByName, parcels).select(*Parcel._fields)
     return everything.groupBy("recipient").applyInArrow(each_recipient, schema)
