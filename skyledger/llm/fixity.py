@@ -49,7 +49,9 @@ def _parents(children: DataFrame, position: str, span: int, level: int) -> DataF
     )
 
 
-def build_trees(records: DataFrame, replicas: Sequence[str], *, range_bytes: int = 64 << 10, fanout: int = 32) -> Forest:
+def build_trees(
+    records: DataFrame, replicas: Sequence[str], *, range_bytes: int = 64 << 10, fanout: int = 32
+) -> Forest:
     """Hash ``records``, as ``warc.read_records`` lists them, into trees that are as tall as the largest file needs."""
     if range_bytes < 1 or fanout < 2:
         raise ValueError("a range needs a byte and a node two children")
@@ -68,7 +70,8 @@ def _in_doubt(replicas: int) -> Column:
 
 def _below(children: DataFrame, position: str, span: int, parents: DataFrame) -> DataFrame:
     suspects = parents.selectExpr("file", "node AS parent")
-    return children.withColumn("parent", F.expr(f"{position} div {span}")).join(suspects, ["file", "parent"], "left_semi")
+    placed = children.withColumn("parent", F.expr(f"{position} div {span}"))
+    return placed.join(suspects, ["file", "parent"], "left_semi")
 
 
 def suspect_ranges(forest: Forest) -> DataFrame:

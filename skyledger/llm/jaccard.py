@@ -110,7 +110,7 @@ def _connect(rows: DataFrame, threshold: Fraction, block_rows: int) -> DataFrame
 
 
 def _linked_sets(matrix: DataFrame, threshold: Fraction, block_rows: int, count_links: bool) -> DataFrame:
-    """Each set with copies or links: its ``digest``, least ``doc_id``, ``copies``, ``component`` and maybe ``links``."""
+    """Each set with copies or links: ``digest``, least ``doc_id``, ``copies``, ``component`` and maybe ``links``."""
     alike = (F.any_value(name).alias(name) for name in ("size", "columns", "weights", "prefix", "anchor"))
     sets = materialize(
         matrix.where("prefix > 0")

@@ -265,7 +265,8 @@ def score_documents(
     """
     if samples < 1 or not all(0 < level.discount < 1 and level.strength > 0 for level in (contexts, root)):
         raise ValueError("a sample is needed, discounts lie between 0 and 1, and strengths are positive")
-    docs = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), train.eqNullSafe(True).alias("trained"))
+    trained = train.eqNullSafe(True).alias("trained")
+    docs = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), trained)
     setup = _Setup(shard_count(docs, block_bytes), contexts, root, seed)
 
     blocks = store(from_blocks(docs, block_bytes, partial(_send_words, setup=setup)))

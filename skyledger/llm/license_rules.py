@@ -306,7 +306,10 @@ _BY_LABEL = {
         (WORDING, "waived", "has waived all copyright and related or neighbou?ring rights"),
         (NAME, "cc0 commons", "(cc0|creative commons (cc0|zero))( 1 0)?( universal)?( public domain dedication)?"),
     ],
-    "creative-commons": [(MENTION, "commons", "(creative commons (licen[cs]ed?|lizenz)|licenc(e|ia) creative commons)")],
+    "creative-commons": [
+        (MENTION, "commons", "creative commons (licen[cs]ed?|lizenz)"),
+        (MENTION, "commons", "licenc(e|ia) creative commons"),
+    ],
     "odbl": [
         (TAG, "opendatacommons", "opendatacommons org licenses odbl"),
         (NAME, "database odbl", "(open database licen[cs]e|odbl)"),
@@ -329,7 +332,10 @@ _BY_LABEL = {
         (NAME, "unlicense", "the unlicense"),
     ],
     "wtfpl": [(NAME, "wtfpl", "wtfpl")],
-    "beerware": [(NAME, "beer beerware", "beer ?ware licen[cs]e"), (WORDING, "beer", "you can buy me a beer in return")],
+    "beerware": [
+        (WORDING, "beer", "you can buy me a beer in return"),
+        (NAME, "beer beerware", "beer ?ware licen[cs]e"),
+    ],
     "public-domain": [
         (TAG, "creativecommons", "creativecommons org publicdomain mark"),
         (WORDING, "disclaims", "the author disclaims copyright to this source code"),
@@ -358,7 +364,7 @@ _BY_LABEL = {
     ],
     "proprietary": [
         (NOTICE, "proprietary", "(proprietary and confidential|confidential and proprietary)"),
-        (NOTICE, "prohibited", "unauthori[sz]ed (copying|reproduction|distribution) (_ ){0,8}is (strictly )?prohibited"),
+        (NOTICE, "prohibited", "unauthori[sz]ed (copying|reproduction|distribution) (_ ){0,10}prohibited"),
         (NOTICE, "reproduced", "no part of this _ may be reproduced"),
         (NOTICE, "permission", "may not be (copied|reproduced|redistributed) (_ ){0,8}without (_ ){0,4}permission"),
         (NAME, "agreement", "end user licen[cs]e agreement"),

@@ -100,7 +100,7 @@ def with_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
 
     def gated(present: Column) -> Column:
         worth_a_look = F.slice(all_rules, 1, F.when(F.size(present) > 0, len(signatures)).otherwise(0))
-        return F.filter(worth_a_look, lambda rule: F.exists(rule["keywords"], lambda word: F.array_contains(present, word)))
+        return F.filter(worth_a_look, lambda rule: F.arrays_overlap(rule["keywords"], present))
 
     def summary(words: Column, detections: Column) -> Column:
         standing = F.filter(detections, lambda one: ~one["suppressed"] & one["label"].isNotNull())

@@ -81,4 +81,5 @@ def without_boilerplate(
         )
 
     same_text = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(version))
-    return with_fields(docs.join(cuts, same_text, "left"), let(_split_lines(), rewritten)).drop(doc_id, version, numbers)
+    cleaned = with_fields(docs.join(cuts, same_text, "left"), let(_split_lines(), rewritten))
+    return cleaned.drop(doc_id, version, numbers)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from skyledger.llm.arrays import offsets_of, ranges, run_starts, spans
+from skyledger.llm.arrays import ranges, run_starts, spans
 
 # Temporary arrays have about this many elements.
 _CELLS = 1 << 20

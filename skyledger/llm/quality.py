@@ -64,14 +64,15 @@ _WINDOW = 3
 def _repeat_words(words: Column) -> Column:
     """How many words lie in a three-word window that occurs more than once. Windows compare by 64-bit hash."""
 
+    def beside_a_twin(in_order: Column) -> Column:
+        def key_at(place: Column) -> Column:
+            return F.get(in_order, place)["key"]
+
+        return F.filter(in_order, lambda one, i: (one["key"] == key_at(i - 1)) | (one["key"] == key_at(i + 1)))
+
     def covered(windows: Column) -> Column:
         in_order = F.sort_array(F.transform(windows, lambda key, at: F.struct(key.alias("key"), at.alias("at"))))
-        repeated = let(
-            in_order,
-            lambda all_: F.filter(
-                all_, lambda one, i: (one["key"] == F.get(all_, i - 1)["key"]) | (one["key"] == F.get(all_, i + 1)["key"])
-            ),
-        )
+        repeated = let(in_order, beside_a_twin)
         places = F.flatten(F.transform(repeated, lambda one: F.sequence(one["at"], one["at"] + _WINDOW - 1)))
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.size(F.array_distinct(places)))
 

@@ -101,7 +101,8 @@ def write_archive(
         raise FileExistsError(folder)
     folders.make(spark, folder)
     stamp = f"{(captured or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    rows = pages.select(F.col("page_id").cast("bigint"), whole_text("url").alias("url"), whole_text("html").alias("text"))
+    texts = whole_text("url").alias("url"), whole_text("html").alias("text")
+    rows = pages.select(F.col("page_id").cast("bigint"), *texts)
     write = partial(_write_files, folder=folder, captured=stamp, file_bytes=file_bytes)
     numbered(rows).mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
     return spark.read.parquet(f"{folder}/index")
@@ -233,7 +234,8 @@ def read_records(spark: SparkSession, replicas: dict[str, str]) -> DataFrame:
     def files(replica: str, folder: str) -> DataFrame:
         folder = folders.absolute(spark, folder)
         found = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-        return found.select(F.lit(replica).alias("replica"), F.substr("path", F.lit(len(folder) + 2)).alias("file"), "path")
+        within = F.substr("path", F.lit(len(folder) + 2))
+        return found.select(F.lit(replica).alias("replica"), within.alias("file"), "path")
 
     everything = reduce(DataFrame.union, (files(replica, folder) for replica, folder in replicas.items()))
     return everything.mapInArrow(_scan_files, from_arrow_schema(_RECORDS))

@@ -8,12 +8,11 @@ from collections.abc import Iterable
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from skyledger.schemas import schema_of
 from tests.support import arrow_table, data_dir, frame
 
-_KINDS = {"doc_id": T.LongType, "text": T.StringType, "lang": T.StringType, "source": T.StringType, "n_chars": T.LongType}
-DOCUMENT = T.StructType([T.StructField(name, kind()) for name, kind in _KINDS.items()])
+DOCUMENT = schema_of(doc_id="bigint", text="string", lang="string", source="string", n_chars="bigint")
 
 ODD_TEXTS = [
     None,
@@ -50,7 +49,8 @@ def rows_of(texts: Iterable[str | None]) -> list[dict]:
 def odd_rows() -> list[dict]:
     """Odd texts, a repeated row, a repeated id, a null id, and a row of nulls."""
     rows = rows_of([*ODD_TEXTS, prose(1), prose(2)])
-    return [*rows, rows[-1], {**rows[-1], "text": prose(3)}, {"doc_id": None, "text": prose(4)}, dict.fromkeys(_KINDS)]
+    nulls = dict.fromkeys(DOCUMENT.names)
+    return [*rows, rows[-1], {**rows[-1], "text": prose(3)}, {**nulls, "text": prose(4)}, nulls]
 
 
 def documents(spark: SparkSession, rows: Iterable[dict], clashing: bool = False) -> DataFrame:

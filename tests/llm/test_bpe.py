@@ -39,7 +39,8 @@ def test_pretokens_are_the_matches_of_the_pattern(texts):
 def test_many_small_blocks_give_the_library_s_ids_and_decode_again(spark, ranks, library):
     rows = [*odd_rows(), *given_rows()]
     encoded = bpe.encode(documents(spark, rows, clashing=True), ranks, block_bytes=50_000)
-    expected = [(row["doc_id"], library.encode_ordinary(row["text"] or ""), (row["text"] or "").encode()) for row in rows]
+    texts = ((row["doc_id"], row["text"] or "") for row in rows)
+    expected = [(doc_id, library.encode_ordinary(text), text.encode()) for doc_id, text in texts]
     assert sorted(tuples(bpe.with_decoded(encoded, ranks)), key=repr) == sorted(expected, key=repr)
 
 

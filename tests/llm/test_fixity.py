@@ -54,7 +54,8 @@ def test_written_pages_come_back_from_their_offsets(spark, tmp_path):
 
     pages = []
     for page_id, file, offset, length in tuples(index):
-        header, _, block = gzip.decompress((folder / file).read_bytes()[offset : offset + length]).partition(b"\r\n\r\n")
+        member = (folder / file).read_bytes()[offset : offset + length]
+        header, _, block = gzip.decompress(member).partition(b"\r\n\r\n")
         assert b"WARC-Date: 2024-01-02T00:00:00Z" in header and header.count(b"\r\n") == 7
         pages.append((page_id, block[:-4].decode()))
     assert sorted(pages, key=repr) == sorted(((row[0], row[2] or "") for row in rows), key=repr)
@@ -67,12 +68,13 @@ def test_written_pages_come_back_from_their_offsets(spark, tmp_path):
 
 def test_every_kind_of_damage_is_located(spark, tmp_path):
     good = [gzip.compress(record(number), mtime=0) for number in range(6)]
+    worn = [good[0], *map(flipped, good[1:3]), *good[3:5]]
     starts = [0, *accumulate(map(len, good))]
     one, other, third, rotten = (record(9, "one"), record(9, "two"), record(9, "six"), flipped(record(9), -9))
     folders = replicas_of(
         tmp_path,
         a={"x.warc.gz": good, "y.warc": [one, one, rotten], "z.warc": [one]},
-        b={"x.warc.gz": [good[0], *map(flipped, good[1:3]), *good[3:5]], "y.warc": [one, other, rotten], "z.warc": [one]},
+        b={"x.warc.gz": worn, "y.warc": [one, other, rotten], "z.warc": [one]},
         c={"x.warc.gz": [*good, good[0]], "y.warc": [other, third, rotten]},
     )
     assert_rows(
@@ -97,7 +99,8 @@ def test_the_descent_ends_at_the_one_damaged_range(spark, tmp_path):
     forest = fixity.build_trees(warc.read_records(spark, folders), list(folders), range_bytes=1000, fanout=8)
 
     assert len(forest.levels) >= 3
-    assert_rows(forest.roots.select("file", "digest").distinct().groupBy("file").count(), [("crawl/x.warc", 2), ("crawl/y.warc", 1)])
+    distinct_roots = forest.roots.select("file", "digest").distinct().groupBy("file").count()
+    assert_rows(distinct_roots, [("crawl/x.warc", 2), ("crawl/y.warc", 1)])
     assert_rows(fixity.suspect_ranges(forest), [("crawl/x.warc", sum(map(len, good[:70])) // 1000)])
 
 

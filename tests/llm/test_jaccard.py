@@ -9,12 +9,12 @@ import pytest
 from skyledger.llm import jaccard, plans
 from skyledger.session import temporary_settings
 from tests.llm.corpora import documents, given_rows, odd_rows, prose, rows_of, words_of
-from tests.support import assert_rows, data_dir, tuples
+from tests.support import assert_rows, data_dir
 
 
 def all_pairs(rows, width=5, threshold=Fraction(4, 5)):
     texts = [words_of(row["text"]) for row in rows]
-    sets = [{b" ".join(words[at : at + width]) for at in range(max(1, len(words) - width + 1))} - {b""} for words in texts]
+    sets = [{b" ".join(text[at : at + width]) for at in range(max(1, len(text) - width + 1))} - {b""} for text in texts]
     links, groups = [0] * len(rows), [{number} for number in range(len(rows))]
     for (a, one), (b, other) in combinations(enumerate(sets), 2):
         if (shared := len(one & other)) and shared >= threshold * (len(one) + len(other) - shared):

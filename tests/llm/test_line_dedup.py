@@ -29,7 +29,7 @@ def test_lines_at_the_threshold_are_decided_exactly_even_by_coarse_sketches(spar
         {
             "doc_id": site % 50 or None,
             "source": f"site {site}" if site else None,
-            "text": "\n".join(["short", *(f"{' ' * (site % 2)}on {n} of the sites\r" for n in spreads if site < n), ""]),
+            "text": "short\n" + "".join(f"{' ' * (site % 2)}on {n} of the sites\r\n" for n in spreads if site < n),
         }
         for site in range(3 * min_sites)
     ]
