@@ -1,30 +1,50 @@
 """Rounded sums, means and percentages that do not depend on the order of the rows.
 
 Means of one-decimal readings often fall exactly between two rounded values, where the last bit of a
-floating-point sum would decide. Decimal sums settle that but are several times slower. So a reading
-is split into its whole thousandths and the rest of its first 18 decimals. Both parts are whole
-numbers, which doubles add without error, and the rest is nearly always zero. At most two places can
-be asked for.
+floating-point sum would decide. Decimal sums settle that but are several times slower. So a reading's
+digits are cut into groups that are added as integers, and nearly every reading has only one such group:
+its thousandths.
+
+A result is exact or the query raises. It raises for a reading or a total of 10^18 or more, and if digits
+beyond the 18th decimal could tip the rounding either way. At most six places can be asked for.
 """
 
 from __future__ import annotations
 
-_LARGEST_EXACT_SUM = 2**53
+_CANNOT = "raise_error('these readings cannot be added exactly')"
+
+# Each group of a reading's digits, and the power of ten that it counts.
+_GROUPS = {"millions": 6, "thousandths": -3, "fine": -11, "finest": -18}
+_LIMIT = 18
+
+
+def _digit_sums(reading: str) -> str:
+    """Aggregate: a struct with the sum of each group of digits, and what lies beyond the last one."""
+    plain = f"abs({reading}) < 1e6 AND rint({reading} * 1000) / 1000 = {reading} OR {reading} IS NULL"
+    digits = f"coalesce(try_cast({reading} AS decimal({2 * _LIMIT}, {_LIMIT})), {_CANNOT})"
+    parts = {
+        name: f"({digits} % 1e{above}BD) div 1e{power}BD"
+        for (name, power), above in zip(_GROUPS.items(), [_LIMIT, *_GROUPS.values()])
+    }
+    parts["leaning"] = f"bigint(sign({reading} - double({digits})))"
+    parts["longer"] = f"abs({parts['leaning']})"
+    quick = dict.fromkeys(parts, "0L") | {"thousandths": f"coalesce(bigint(rint({reading} * 1000)), 0)"}
+    sums = (f"try_sum(IF({plain}, {quick[name]}, {part})) AS {name}" for name, part in parts.items())
+    return f"struct(count({reading}) AS readings, {', '.join(sums)})"
 
 
 def _rounded_quotient(reading: str, divisor: str, places: int) -> str:
-    thousandths = f"rint({reading} * 1000)"
-    digits, leading = (f"try_cast({value} AS decimal(34, 18))" for value in (reading, f"{thousandths} / 1000"))
-    rest = f"IF({thousandths} / 1000 = {reading}, 0D, rint(double({digits} - {leading}) * 1e18))"
-    whole, fraction = f"bigint(sum({thousandths}))", f"coalesce(sum({rest}), 0) / 1e15"
-    # Every halfway point is a whole number of thousandths, so cutting the total toward zero loses nothing.
-    step = f"({divisor} * {10 ** (3 - places)})"
-    upward, downward = f"{whole} + floor({fraction})", f"{whole} + ceil({fraction})"
-    steps = f"IF({upward} >= 0, {upward} + {step} div 2, {downward} - {step} div 2) div {step}"
-    return (
-        f"CASE WHEN abs(sum({thousandths})) < {_LARGEST_EXACT_SUM} THEN ({steps}) / {10**places}D"
-        f" ELSE round(try_divide(sum({reading}), {divisor}), {places}) END"
-    )
+    # The total is in quarters of the 18th decimal. A longer reading lies less than one such decimal from its
+    # digits, on the side that it leans to, so the true total rounds like something between the two ends.
+    groups = (f"sums.{name} * {4 * 10 ** (power + _LIMIT)}BD" for name, power in _GROUPS.items())
+    total, doubt = f"{' + '.join(groups)} + 2 * sums.leaning", "greatest(2 * sums.longer - 1, 0)"
+    step, half = (f"({divisor} * {quarters * 10 ** (_LIMIT - places)}BD)" for quarters in (4, 2))
+    away = f"(total + IF(total < 0, -{half}, {half}))"
+    rounded = f"double(({away} - {away} % {step}) / {step} / {10**places})"
+    checked = f"IF(abs(total) < {4 * 10 ** (2 * _LIMIT)}BD, {rounded}, {_CANNOT})"
+    ends = f"transform(array({total} - {doubt}, {total} + {doubt}), total -> {checked})"
+    agreed = f"transform(array({ends}), ends -> IF(ends[0] = ends[1], ends[0], {_CANNOT}))[0]"
+    return f"transform(array({_digit_sums(reading)}), sums -> IF(sums.readings > 0, {agreed}, NULL))[0]"
 
 
 def rounded_sum(reading: str, places: int) -> str:
@@ -34,7 +54,7 @@ def rounded_sum(reading: str, places: int) -> str:
 
 def rounded_mean(reading: str, places: int) -> str:
     """Aggregate: the exact mean of the readings' decimal values, rounded half away from zero."""
-    return _rounded_quotient(reading, f"count({reading})", places)
+    return _rounded_quotient(reading, "sums.readings", places)
 
 
 def percentage(part: str, whole: str) -> str:
