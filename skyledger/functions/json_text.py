@@ -10,17 +10,9 @@ from __future__ import annotations
 from skyledger.functions.sql import literal
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)(-?\d[\d.eE+-]*+)'
-_DEEPEST_VERBATIM_NESTING = 32
-
-
-def _container(depth: int) -> str:
-    """A pattern for a valid array or object that nests at most ``depth`` deep."""
-    inner = f"|{_container(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}{inner})*+[\]}}]'
-
-
-_NEXT_MEMBER = rf"\G[\s{{,]++({_STRING})\s*+:\s*+({_STRING}|[\w.+-]++|{_container(_DEEPEST_VERBATIM_NESTING)})"
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?!\s*+:)'
+_THROUGH_NEXT_BRACKET = rf'\G(?:[^"\[\]{{}}]++|{_STRING})*+[\[\]{{}}]'
 
 
 def json_object(text: str) -> str:
@@ -59,21 +51,38 @@ def json_length(value: str) -> str:
 
 
 def with_quoted_numbers(text: str) -> str:
-    """Valid JSON text with every number put in quotes, so that parsing keeps its spelling."""
+    """JSON text with every number put in quotes, so that parsing keeps its spelling. Invalid text stays invalid."""
     return f"""regexp_replace({text}, {literal(_NEXT_NUMBER)}, '$1"$2"')"""
 
 
-def member_texts(text: str) -> str:
-    """A map from the quoted top-level keys of a valid JSON object to the untouched text of their values."""
-    keys, values = (f"regexp_extract_all({text}, {literal(_NEXT_MEMBER)}, {group})" for group in (1, 2))
-    return f"map_from_arrays({keys}, {values})"
+def spelled_object(text: str) -> str:
+    """Like ``json_object``, but with each number as the string that it was written as."""
+    return f"transform(array({with_quoted_numbers(text)}), quoted -> {json_object('quoted')})[0]"
+
 
+def _nested_as_written(text: str, key: str) -> str:
+    """The untouched text of a top-level array or object, however deep it or any other member is.
 
-def member_as_written(document: str, texts: str, key: str) -> str:
+    The text is cut after each bracket. Counting the depth over those pieces gives a flat object in which each
+    nested value is replaced by the numbers of its first and last piece.
+    """
+    opens = "right(pieces[i], 1) IN ('[', '{')"
+    flat_piece = f"""CASE
+        WHEN so_far.depth = 1 AND {opens} THEN concat(left(pieces[i], length(pieces[i]) - 1), '[', i, ',')
+        WHEN so_far.depth <= 1 THEN pieces[i]
+        WHEN so_far.depth = 2 AND NOT {opens} THEN concat(i, ']') END"""
+    step = f"struct(so_far.depth + IF({opens}, 1, -1), coalesce(concat(so_far.flat, {flat_piece}), so_far.flat))"
+    flat = f"aggregate(sequence(0, size(pieces) - 1), struct(0 AS depth, '' AS flat), (so_far, i) -> {step}).flat"
+    span = f"variant_get(parse_json({flat}), '$.{key}', 'array<int>')"
+    written = "concat(right(pieces[span[0]], 1), array_join(slice(pieces, span[0] + 2, span[1] - span[0]), ''))"
+    pieces = f"regexp_extract_all({text}, {literal(_THROUGH_NEXT_BRACKET)}, 0)"
+    return f"transform(array({pieces}), pieces -> transform(array({span}), span -> {written})[0])[0]"
+
+
+def member_as_written(text: str, spelled: str, key: str) -> str:
     """A top-level value as text: a string decoded, JSON null as null, and anything else as written.
 
-    ``document`` comes from ``json_object`` and ``texts`` from ``member_texts``.
+    ``spelled`` is the ``spelled_object`` of ``text``. Keys are compared after their escapes are decoded.
     """
-    written = f"""try_element_at({texts}, '"{key}"')"""
-    decoded = f"variant_get({document}, '$.{key}', 'string')"
-    return f"""IF({written} != 'null' AND NOT startswith({written}, '"'), {written}, {decoded})"""
+    nested = f"schema_of_variant(variant_get({spelled}, '$.{key}')) NOT IN ('STRING', 'BOOLEAN', 'VOID')"
+    return f"IF({nested}, {_nested_as_written(text, key)}, variant_get({spelled}, '$.{key}', 'string'))"

@@ -35,7 +35,7 @@ def read_lines(spark: SparkSession, path: str, text_column: str) -> DataFrame:
 def _record_field(field: StructField) -> str:
     if field.dataType == DoubleType():
         return f"{json_text.json_number('document', f'$.{field.name}')} AS {field.name}"
-    return f"{json_text.member_as_written('document', 'members', field.name)} AS {field.name}"
+    return f"{json_text.member_as_written('json_text', 'spelled', field.name)} AS {field.name}"
 
 
 def parse_record_lines(lines: DataFrame) -> SortedLines:
@@ -44,7 +44,7 @@ def parse_record_lines(lines: DataFrame) -> SortedLines:
     Coordinates must be JSON numbers. Everything else stays unvalidated text for cleaning to judge.
     """
     documents = with_parsed(lines, document=json_text.json_object("json_text"))
-    objects = with_parsed(documents.where("document IS NOT NULL"), members=json_text.member_texts("json_text"))
+    objects = with_parsed(documents.where("document IS NOT NULL"), spelled=json_text.spelled_object("json_text"))
     return SortedLines(
         accepted=objects.selectExpr("line_id", "file_name", *map(_record_field, RAW_RECORD)),
         rejected=documents.where("document IS NULL").drop("document"),

@@ -6,6 +6,7 @@ import random
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from fractions import Fraction
+from itertools import permutations
 
 import pytest
 
@@ -71,7 +72,7 @@ def test_weather_codes(spark):
 
 
 def half_away(value: Fraction, places: int) -> float:
-    return math.copysign(math.floor(abs(value) * 10**places + Fraction(1, 2)), value) / 10**places
+    return math.copysign(math.floor(abs(value) * 10**places + Fraction(1, 2)) / 10**places, value)
 
 
 def test_rounded_sums_and_means_are_exact(spark):
@@ -88,23 +89,39 @@ def test_rounded_sums_and_means_are_exact(spark):
         assert got == [half_away(total, 2), half_away(mean, 2), half_away(mean, 1)], groups[number]
 
 
-def test_rounded_mean_of_nothing_and_of_absurd_values(spark):
-    readings = frame(spark, "id int, x double", [(0, None), (1, 1e300), (1, 3e300)])
-    means = readings.groupBy("id").agg(*exprs(exact.rounded_mean("x", 2)))
-    assert dict(tuples(means)) == {0: None, 1: 2e300}
+def totals(spark, *groups):
+    readings = frame(spark, "id int, x double", [(number, x) for number, group in enumerate(groups) for x in group])
+    figures = readings.coalesce(1).groupBy("id").agg(*exprs(exact.rounded_sum("x", 2), exact.rounded_mean("x", 2)))
+    return [row[1:] for row in sorted(tuples(figures))]
+
+
+def test_sums_stay_exact_at_any_size_and_in_any_order(spark):
+    groups = [[1e13, *[0.1] * 100], *map(list, permutations([1e17, 0.1, -1e17])), [1e17, 3e17], [999999.999, 1e6]]
+    groups += [[0.005, tiny] for tiny in (1e-300, -1e-300, 5.551115123125783e-17, -5.551115123125783e-17)]
+    sums = [sum(Fraction(Decimal(repr(x))) for x in group) for group in groups]
+    expected = [(half_away(total, 2), half_away(total / len(group), 2)) for total, group in zip(sums, groups)]
+    assert totals(spark, *groups, [None]) == [*expected, (None, None)]
+
+
+@pytest.mark.parametrize("readings", [[1e300, 3e300], [9e17] * 200, [0.005, 2e-300, -1e-300]])
+def test_a_sum_that_cannot_be_exact_raises(spark, readings):
+    with pytest.raises(Exception, match="cannot be added exactly|NUMERIC_VALUE_OUT_OF_RANGE"):
+        totals(spark, readings)
 
 
 def test_percentage_rounds_halves_up(spark):
     check(spark, exact.percentage("1", "x"), {16: 6.3, 3: 33.3, 1: 100.0, 2000: 0.1, 2001: 0.0}, "bigint")
 
 
-def test_only_one_whole_object_is_a_json_object(spark):
+@pytest.mark.parametrize("read", [json_text.json_object, json_text.spelled_object])
+def test_only_one_whole_object_is_a_json_object(spark, read):
     valid = ["{}", ' \n{"a": [1, {"b": null}]}\t', '{"a":"]"}']
     # Corrupted bodies, made up for the test.
     invalid = [None, "", " ", "[]", "null", "7", '[{"a":1}]', '{"a":1', '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{}']
     invalid += ['{"a":1}]', '{"a":1},0] x', "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"\t"}', "<html>"]
+    invalid += ["{1:2}", "{12 :2}", *(f'{{"a":{number}}}' for number in ("1.", "-", "1e", "+1", ".5", "1 2", '1"b"'))]
     expected = {**dict.fromkeys(valid, True), **dict.fromkeys(invalid, False)}
-    check(spark, f"{json_text.json_object('x')} IS NOT NULL", expected)
+    check(spark, f"{read('x')} IS NOT NULL", expected)
 
 
 def test_quoting_numbers_leaves_strings_alone(spark):

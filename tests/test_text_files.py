@@ -3,6 +3,7 @@
 from pathlib import Path
 
 from skyledger.loading.appends import load_preview_lines
+from skyledger.loading.intake import screen_record_lines
 from skyledger.schemas import OBSERVATION_COLUMNS, PREVIEW_LINE, RECORD_LINE
 from skyledger.sources.previews import read_previews, write_previews
 from skyledger.sources.text_lines import parse_preview_lines, parse_record_lines, read_lines
@@ -30,6 +31,21 @@ def test_record_lines_keep_values_as_written(spark):
     assert_rows(rejected, [(number, "file", text) for number, text in enumerate(broken, 2)])
 
 
+def test_neither_depth_nor_escaped_keys_respell_a_value(spark):
+    deep = '[ {"a": ' * 150 + '1.0, "b": "]}"' + "}]" * 150
+    text = rf'{{"other": {deep}, "temperature\u005f2m": 1.50, "precipitation": {deep}, "city": [], "weathercode": 1e2}}'
+    accepted = parse_record_lines(lines(spark, RECORD_LINE, [text])).accepted
+    assert tuples(accepted, "temperature_2m", "precipitation", "city", "weathercode") == [("1.50", deep, "[]", "1e2")]
+
+
+def test_every_record_line_is_accepted_or_quarantined(spark, warehouse):
+    texts = ['{"city": "Ash"}', '{"city": "As', "", "{}", "[1]", '{"city": "As']
+    accepted = screen_record_lines(warehouse, lines(spark, RECORD_LINE, texts))
+    assert_rows(accepted.select("line_id", "city"), [(0, "Ash"), (3, None)])
+    quarantine = spark.table(f"{warehouse.namespace}.quarantined_record_lines")
+    assert_rows(quarantine, [(number, "file", texts[number]) for number in (1, 2, 4, 5)])
+
+
 def test_a_long_line_is_read_whole(spark):
     text = '{"notes": "' + 'a\\"' * 200_000 + '", "hops": [' + "[1]," * 100_000 + '2], "windspeed_10m": 3.10}'
     assert tuples(parse_record_lines(lines(spark, RECORD_LINE, [text])).accepted, "windspeed_10m") == [("3.10",)]
