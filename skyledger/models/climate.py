@@ -22,10 +22,6 @@ _FEATURES = {
     "rainy_share": "count_if(is_rainy_hour) / count(*)",
 }
 _SCALED = [f"scaled_{name}" for name in _FEATURES]
-_MOST_STEPS = 100
-
-# The search ends once no more than this share of the cities would still change cluster.
-_UNSETTLED_SHARE = 0.02
 
 Centre = Sequence[float]
 
@@ -63,21 +59,29 @@ def _filled_up(cities: DataFrame, centres: list[Centre], clusters: int) -> list[
     return centres
 
 
-def _improve(cities: DataFrame, assignment: str, clusters: int, unsettled: float) -> str:
+def _improve(cities: DataFrame, assignment: str, clusters: int, unsettled: float, most_steps: int) -> str:
     """Take Lloyd's steps from an assignment until at most ``unsettled`` cities are nearer to another cluster."""
     means, _ = _describe(cities, assignment, assignment)
-    for _ in range(_MOST_STEPS if means else 0):
+    if not means:
+        return assignment
+    for _ in range(most_steps):
         centres = _filled_up(cities, means, clusters)
         better = f"{_nearest(centres)}.id"
         better_means, moved = _describe(cities, better, assignment)
         if moved <= unsettled and len(means) == len(centres):
-            break
+            return assignment
         assignment, means = better, better_means
-    return assignment
+    raise RuntimeError(f"the clusters have not settled after {most_steps} step(s)")
+
 
+def climate_clusters(
+    hours: DataFrame, clusters: int = 5, unsettled_share: float = 0.02, most_steps: int = 1000
+) -> DataFrame:
+    """Each city that has all four climate features, with them and its ``cluster_id``.
 
-def climate_clusters(hours: DataFrame, clusters: int = 5) -> DataFrame:
-    """Each city that has all four climate features, with them and its ``cluster_id``."""
+    At most ``unsettled_share`` of the cities end up nearer to another cluster's mean than to their own; 0 asks
+    for a fixed point. If ``most_steps`` do not get there, this raises.
+    """
     features = hours.groupBy("city").agg(*exprs(*(f"{value} AS {name}" for name, value in _FEATURES.items()))).dropna()
     by_temperature = {"order": "avg_temp_c, city", "slice_by": "floor(avg_temp_c * 100)"}
     cities = materialize(with_preceding(features, "colder_cities", "sum", "1", key=[], **by_temperature))
@@ -86,5 +90,5 @@ def climate_clusters(hours: DataFrame, clusters: int = 5) -> DataFrame:
     spread = cities.selectExpr("count(*) AS cities", *moments).first()
     scaled = cities.selectExpr("*", *(f"{_standardised(name, *spread[name])} AS scaled_{name}" for name in _FEATURES))
     temperature_band = f"int(colder_cities * {clusters} div {max(spread.cities, 1)})"
-    assignment = _improve(scaled, temperature_band, clusters, _UNSETTLED_SHARE * spread.cities)
+    assignment = _improve(scaled, temperature_band, clusters, unsettled_share * spread.cities, most_steps)
     return scaled.selectExpr("city", *_FEATURES, f"{assignment} AS cluster_id")

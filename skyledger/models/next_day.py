@@ -23,9 +23,6 @@ _NEARLY_FULL_DAY = 18
 _EVENING_HOUR = 21
 _LARGEST_EVENING_C = 6
 
-# Bigger steps from one day to the next come from faulty readings rather than from weather.
-_LARGEST_CHANGE_C = 15
-
 # The hours of a day err together, so it takes days of them, not hours, to earn a correction.
 _PRIOR_HOURS = 10 * 24
 
@@ -65,11 +62,16 @@ def forecast_cases(hours: DataFrame) -> DataFrame:
     )
 
 
-def train(cases: DataFrame, before: date) -> LinearRegressionModel:
-    """Learn the corrections from the cases dated before ``before``."""
+def train(cases: DataFrame, before: date, trusted_change_c: float = 10) -> LinearRegressionModel:
+    """Learn the corrections from all cases dated before ``before`` whose outcome is known.
+
+    A step of more than ``trusted_change_c`` from one day to the next is more often a faulty reading than
+    weather. Its weight falls with its square, so it pulls on the fit no harder than a step of that size.
+    """
     change = "temperature_c - previous_day_c"
-    past = cases.where(f"CAST(timestamp AS date) < {literal(before)} AND abs({change}) <= {_LARGEST_CHANGE_C}")
-    return fit_correction(past, _FEATURES, change, _PRIOR_HOURS)
+    past = cases.where(f"CAST(timestamp AS date) < {literal(before)} AND temperature_c IS NOT NULL")
+    weight = f"pow({trusted_change_c}D / greatest(abs({change}), {trusted_change_c}D), 2)"
+    return fit_correction(past, _FEATURES, change, _PRIOR_HOURS, weight)
 
 
 def predict(cases: DataFrame, model: LinearRegressionModel) -> DataFrame:

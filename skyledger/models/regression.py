@@ -14,15 +14,15 @@ def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def fit_correction(
-    cases: DataFrame, features: Sequence[str], target: str, prior_weight: float
+    cases: DataFrame, features: Sequence[str], target: str, prior_weight: float, weight: str = "1D"
 ) -> LinearRegressionModel:
-    """Fit the expression ``target`` as a weighted sum of ``features``.
+    """Fit the expression ``target`` as a weighted sum of ``features``, each case counting ``weight`` times.
 
     Each coefficient is pulled toward zero as if by ``prior_weight`` cases in which its feature made no
     difference. Unlike ``regParam`` this pull fades as the data grows, and with no cases at all the
     correction is simply zero.
     """
-    observed = cases.selectExpr(*features, f"{target} AS label", "1D AS weight")
+    observed = cases.selectExpr(*features, f"{target} AS label", f"{weight} AS weight")
     prior = cases.sparkSession.range(len(features), numPartitions=1).selectExpr(
         *(f"double(id = {position})" for position in range(len(features))), "0D", f"double({prior_weight})"
     )

@@ -7,7 +7,7 @@ import pytest
 from skyledger.models import climate, daily_cycle, next_day, outlook, rain_chance
 from skyledger.plans import models, result_sql
 from skyledger.sources.datasets import read_observations
-from tests.support import assert_rows, at, data_dir, observation, observations, query, tuples
+from tests.support import assert_rows, at, data_dir, frame, observation, observations, query, tuples
 
 SCALES = pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 
@@ -188,3 +188,27 @@ def test_untrained_models_fall_back_to_plain_guesses(spark, tmp_path):
     cases, model_path = rain_chance.rain_cases(hours), str(tmp_path / "model")
     rain_chance.train(cases.where("false"), model_path)
     assert_rows(rain_chance.predict(cases, model_path), [("Ash", at(1), False, False, 0.5)])
+
+
+def test_clusters_settle_or_the_search_raises(spark):
+    draw = np.random.default_rng(3)
+    features = ("temperature_c", "relative_humidity_pct", "windspeed_kmh")
+    hours = observations(spark, (observation(0, f"City {n}", **dict(zip(features, draw.random(3)))) for n in range(40)))
+    with pytest.raises(RuntimeError, match="not settled"):
+        climate.climate_clusters(hours, most_steps=1)
+
+    cities = climate.climate_clusters(hours, unsettled_share=0).toPandas()
+    points, labels = (cities.iloc[:, 1:4] / cities.iloc[:, 1:4].std()).to_numpy(), cities.cluster_id.to_numpy()
+    means = [points[labels == label].mean(axis=0) for label in range(5)]
+    assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == labels).all()
+
+
+def test_a_large_change_counts_in_training_but_for_less(spark):
+    columns = "timestamp timestamp_ntz, temperature_c double, previous_day_c double"
+    columns += ", wobble double, evening double, fading_evening double"
+
+    def pull(change):
+        cases = frame(spark, columns, [(at(0), change, 0.0, 1.0, 0.0, 0.0)])
+        return next_day.train(cases, at(48).date()).coefficients[0]
+
+    assert 0 < pull(40.0) < pull(10.0)
