@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from skyledger.functions.clock import minute_number, plus_hours, utc_today
+from skyledger.functions.names import caseless
 from skyledger.functions.sql import exprs, literal
 from skyledger.operators.planning import DEFAULT_DAYS_BACK
 from skyledger.operators.rows import greatest_rows
@@ -122,12 +123,13 @@ def stale_cities(observations: DataFrame, as_of: date | None = None) -> DataFram
 
 def name_variants(observations: DataFrame) -> DataFrame:
     """Each name that is also stored in another case or Unicode form, beside the spelling with the most rows."""
-    alike = "PARTITION BY city COLLATE UNICODE_CI"
+    alike = "PARTITION BY folded"
     return (
         observations.groupBy("city")
         .agg(*exprs("count(*) AS row_count"))
+        .withColumn("folded", caseless("city"))
         .selectExpr(
-            "*",
+            "* EXCEPT (folded)",
             f"first(city) OVER ({alike} ORDER BY row_count DESC, city) AS commonest_spelling",
             f"count(*) OVER ({alike}) AS spellings",
         )

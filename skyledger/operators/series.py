@@ -143,14 +143,11 @@ def rain_events(hours: DataFrame, longest_step: int = 6) -> DataFrame:
 def peak_rolling_rainfall(hours: DataFrame, window_hours: Sequence[int] = (3, 24, 72)) -> DataFrame:
     """Each city's wettest stretch of each length in clock hours; the earliest on a tie.
 
-    A window is the difference of two running totals, so a long one costs no more than a short one.
+    Each window is added up from its own hours, so no reading outside it can change its sum.
     """
 
     def within(total: str, length: int) -> str:
-        now, before = (
-            f"{total} OVER ({_IN_TIME} RANGE BETWEEN UNBOUNDED PRECEDING AND {back} PRECEDING)" for back in (0, length)
-        )
-        return f"({now} - coalesce({before}, 0))"
+        return f"{total} OVER ({_IN_TIME} RANGE BETWEEN {length - 1} PRECEDING AND CURRENT ROW)"
 
     windows = [
         f"struct(rint({within('sum(precipitation)', length)} * 1e6) / 1e6 + 0D AS max_rain_mm, -hour AS earliness,"

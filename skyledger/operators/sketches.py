@@ -11,6 +11,9 @@ from skyledger.functions.sql import exprs
 # 2^14 registers take 8 KiB and count distinct values with a standard error of 0.8%.
 _REGISTER_BITS = 14
 
+# The sketches of all scan tasks are first merged into this many, so that no one task reads them all.
+_MERGE_GROUPS = 1024
+
 
 def _distinct_sketch(columns: str) -> str:
     # Hashing first lets several columns, and the empty text that the sketch would skip, count as a value.
@@ -65,9 +68,13 @@ def most_loaded_cities(observations: DataFrame, share: float = 0.01) -> DataFram
     quarters of it, a share that only a bounded number of cities can have.
     """
     cut = 0.75 * share
-    frequent = f"approx_top_k(city, {math.ceil(2 / share)}, {math.ceil(40 / share)})"
+    tracked = math.ceil(40 / share)
     return (
-        observations.agg(*exprs("count(*) AS total_rows", f"{frequent} AS frequent"))
+        observations.selectExpr("city", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
+        .groupBy("merge_group")
+        .agg(*exprs("count(*) AS rows", f"approx_top_k_accumulate(city, {tracked}) AS sketch"))
+        .agg(*exprs("sum(rows) AS total_rows", f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .selectExpr("total_rows", f"approx_top_k_estimate(sketch, {math.ceil(2 / share)}) AS frequent")
         .selectExpr("inline(frequent) AS (city, estimated_rows)", "total_rows")
         .where(f"estimated_rows >= {cut}D * total_rows")
     )

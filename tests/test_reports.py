@@ -96,3 +96,9 @@ def test_case_and_unicode_form_make_variants_but_accents_do_not(spark):
     names = [composed, composed, decomposed, composed.upper(), "Cafe"]
     variants = audits.name_variants(observations(spark, (observation(0, name) for name in names)))
     assert_rows(variants, [(name, names.count(name), composed, 3) for name in names[1:4]])
+
+
+def test_scripts_digits_and_invisible_characters_make_no_variants(spark):
+    names = ["さかい", "サカイ", "Oak1", "Oak\u0661", "Elm", "El\u200bm", "Straße", "STRASSE"]
+    variants = audits.name_variants(observations(spark, (observation(0, name) for name in names)))
+    assert_rows(variants, [("Straße", 1, "STRASSE", 2), ("STRASSE", 1, "STRASSE", 2)])

@@ -3,6 +3,8 @@
 import random
 from itertools import pairwise
 
+import pytest
+
 from skyledger.operators import series, summaries
 from tests.support import assert_rows, at, observation, observations, tuples
 
@@ -93,3 +95,9 @@ def test_a_spike_needs_both_adjacent_hours_and_a_step_is_none(spark):
     values = {0: 5.1, 1: 15.2, 2: 4.0, 3: 14.0, 4: 0.0, 5: 20.0, 6: 20.0, 8: 99.9, 9: 20.0, 10: 99.9, 11: None}
     spikes = series.temperature_spikes(hours_with(spark, "temperature_c", values))
     assert_rows(spikes.select("timestamp", "spike_c"), [(at(1), 10.1), (at(4), -14.0), (at(9), -79.9)])
+
+
+@pytest.mark.parametrize("earlier", [-1e11, -1e18])
+def test_rain_outside_a_window_does_not_change_it(spark, earlier):
+    hours = observations(spark, [observation(0, precipitation=earlier), observation(200, precipitation=0.3)])
+    assert set(tuples(series.peak_rolling_rainfall(hours), "max_rain_mm", "hours_present")) == {(0.3, 1)}
