@@ -39,23 +39,24 @@ def _collapse(ends: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @runs_on_executors
-def _collapse_chunks(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
-    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+def _collapse_chunks(batches: Iterator[pa.RecordBatch], seed: int, size: int | None) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(batches, size)):
         ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
         yield pa.record_batch(list(_collapse(ends, seed)), names=["node", "leader"])
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, last_chunk: int = 1_000_000) -> DataFrame:
     """Label each ``node`` of ``edges``, two bigint columns, with one member of its ``component``.
 
     Each task collapses its own bounded chunk of edges. A node that several chunks share links their
     leaders, and those links are the far smaller graph of the next pass. Leaders are drawn by a fresh
     hash in each pass, so even one long chain shrinks geometrically, and a hub yields only one row per chunk.
+    Once at most ``last_chunk`` edges are left, they are collapsed together.
     """
     edges = materialize(edges.toDF("a", "b"))
     passes: list[DataFrame] = []
-    while not edges.isEmpty():
-        collapse = partial(_collapse_chunks, seed=len(passes))
+    while edges.count() > last_chunk:
+        collapse = partial(_collapse_chunks, seed=len(passes), size=_BATCHES_PER_CHUNK)
         led = materialize(
             edges.repartitionByRange("a", "b")
             .mapInArrow(collapse, "node bigint, leader bigint")
@@ -64,7 +65,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         passes.append(led.select("node", "component").distinct())
         edges = led.where("leader != component").selectExpr("component AS a", "leader AS b")
 
-    labels = passes.pop() if passes else edges.toDF("node", "component")
+    finish = partial(_collapse_chunks, seed=len(passes), size=None)
+    labels = materialize(edges.coalesce(1).mapInArrow(finish, "node bigint, component bigint"))
     for earlier in reversed(passes):
         merged = salted_join(earlier, labels.toDF("component", "merged"), ["component"], "node", "left")
         labels = merged.selectExpr("node", "coalesce(merged, component) AS component")

@@ -10,6 +10,7 @@ to read.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -27,8 +28,8 @@ _GROUPS = ["grp_a", "grp_b"]
 _PATCHES = ["grp_a", "patch_a", "grp_b", "patch_b"]
 
 
-def bounding_circles(sites: DataFrame, *key: str) -> DataFrame:
-    """Per key: its number of ``sites``, one of them, their box, and a circle that holds them all."""
+def bounding_circles(sites: DataFrame, *key: str, also: Sequence[str] = ()) -> DataFrame:
+    """Per key: its number of ``sites``, one of them, their box, a circle around all, and the aggregates ``also``."""
     widest_parallel = "cos(radians(greatest(south, -north, 0)))"
     diagonal = f"{EARTH_RADIUS_KM} * radians(hypot(north - south, (east - west) * {widest_parallel}))"
     extent = exprs(
@@ -39,6 +40,7 @@ def bounding_circles(sites: DataFrame, *key: str) -> DataFrame:
         "max(latitude) AS north",
         "min(longitude) AS west",
         "max(longitude) AS east",
+        *also,
     )
     return (
         sites.groupBy(*key)

@@ -43,6 +43,11 @@ class Grid:
         x, y, z = (f"floor({axis} / {self._edge_km}D)" for axis in cartesian_km("latitude", "longitude"))
         return sites.selectExpr("*", f"({x} * {self._side} + {y}) * {self._side} + {z} AS cell")
 
+    def patch(self, level: int) -> str:
+        """The id of the part of its ``cell`` that a row is in, after the cell's edges were halved ``level`` times."""
+        corner = (f"floor({axis} / {self._edge_km}D * {2**level})" for axis in cartesian_km("latitude", "longitude"))
+        return f"xxhash64({level}, {', '.join(corner)})" if level > 0 else "cell"
+
     def near_cells(self, placed: DataFrame) -> DataFrame:
         """Each occupied ``cell`` with every occupied cell ``near`` enough to matter, itself included: 125 at most."""
         steps = range(-_REACH, _REACH + 1)

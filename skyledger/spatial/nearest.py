@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from skyledger.functions.geo import EARTH_RADIUS_KM, cartesian_km, great_circle_km
 from skyledger.functions.sql import exprs
 from skyledger.operators.rows import top_rows
+from skyledger.operators.skew import salted_join
 from skyledger.schemas import SITE_KEY
 from skyledger.scratch import materialize
 
 _POSITION = dict(zip("xyz", cartesian_km(*SITE_KEY)))
 _CUBE = ["edge_km", *(f"cube_{axis}" for axis in _POSITION)]
 _NEIGHBOUR = ["neighbour_latitude", "neighbour_longitude"]
+_HALF_ROUND_KM = math.pi * EARTH_RADIUS_KM
 
 # Steps of this size number each axis in 21 bits, so that three axes fit a bigint.
 _CURVE_STEP_KM = 0.007
@@ -22,6 +26,9 @@ _CURVE_STEP_KM = 0.007
 # Distances tie when they round to the same millimetre, so a search goes a little further than that.
 _MARGIN_KM = 1e-5
 
+# A search goes through a cube site by site only if it has no more than this many.
+_CROWD = 256
+
 
 def _z_order() -> str:
     """A site's place on a curve through space that finishes each cube before it enters the next."""
@@ -38,7 +45,7 @@ def _with_reach(sites: DataFrame, count: int) -> DataFrame:
         for side in ("lag", "lead")
         for steps in range(1, count + 1)
     )
-    reach = f"coalesce(array_sort(array({to_curve_neighbours}))[{count - 1}], {math.pi * EARTH_RADIUS_KM}D)"
+    reach = f"coalesce(array_sort(array({to_curve_neighbours}))[{count - 1}], {_HALF_ROUND_KM}D)"
     return (
         sites.selectExpr(*SITE_KEY, f"{_z_order()} AS place")
         .repartitionByRange("place", *SITE_KEY)
@@ -48,29 +55,89 @@ def _with_reach(sites: DataFrame, count: int) -> DataFrame:
     )
 
 
+def _in_cubes(sites: DataFrame, edges: list[float]) -> DataFrame:
+    """Each site in its cube of each of some sizes."""
+    sized = sites.selectExpr("*", f"explode(array({', '.join(f'{edge}D' for edge in edges or [1])})) AS edge_km")
+    return sized.selectExpr("*", *(f"floor({value} / edge_km) AS cube_{axis}" for axis, value in _POSITION.items()))
+
+
+def _edges(searches: DataFrame) -> list[float]:
+    return [edge for (edge,) in searches.select("edge_km").distinct().collect()]
+
+
+def _first_searches(sites: DataFrame, count: int) -> DataFrame:
+    """Each site with each occupied cube within its reach, and the number of ``sites`` there."""
+    searches = materialize(_with_reach(sites, count))
+    occupancy = _in_cubes(sites, _edges(searches)).groupBy(*_CUBE).agg(*exprs("count(*) AS sites"))
+    for axis, value in _POSITION.items():
+        first, last = (f"floor(({value} {sign} reach_km) / edge_km)" for sign in "-+")
+        searches = searches.selectExpr("*", f"explode(sequence({first}, {last})) AS cube_{axis}")
+    # The planner does not see that both sides were multiplied, and might broadcast one as small.
+    return materialize(occupancy.join(searches.hint("merge"), _CUBE))
+
+
+def _to_box(position: dict[str, str]) -> tuple[str, str]:
+    """The least and the greatest distance from a position to a site in a row's box, with a margin for rounding."""
+
+    def arc(gaps: Iterable[str]) -> str:
+        chord = f"sqrt({' + '.join(f'pow({gap}, 2)' for gap in gaps)})"
+        return f"({2 * EARTH_RADIUS_KM} * asin(least({chord} / {2 * EARTH_RADIUS_KM}, 1)))"
+
+    sides = [(f"min_{on} - {_MARGIN_KM} - {at}", f"{at} - max_{on} - {_MARGIN_KM}") for on, at in position.items()]
+    return arc(f"greatest({a}, {b}, 0)" for a, b in sides), arc(f"least({a}, {b})" for a, b in sides)
+
+
+def _descend(searches: DataFrame, sites: DataFrame, edges: list[float], count: int) -> DataFrame:
+    """Replace searches of crowded cubes by searches of those parts that may hold a nearest site.
+
+    The parts' sites lie in boxes. The far side of any box with enough sites shortens the reach.
+    """
+    boxes = (f"{bound}({value}) AS {bound}_{axis}" for axis, value in _POSITION.items() for bound in ("min", "max"))
+    parts = (
+        _in_cubes(sites, [edge / 4 for edge in edges])
+        .groupBy(*_CUBE)
+        .agg(*exprs("count(*) AS sites", *boxes))
+        .selectExpr(
+            f"* EXCEPT ({', '.join(_CUBE)})",
+            f"struct({', '.join(_CUBE)}) AS part",
+            "edge_km * 4 AS edge_km",
+            *(f"cube_{axis} div 4 AS cube_{axis}" for axis in _POSITION),
+        )
+        .join(searches.select(*_CUBE).distinct(), _CUBE, "left_semi")
+    )
+    # A box bounds distances poorly from across the globe, so it is also measured from the site's antipode.
+    near_side, far_side = _to_box(_POSITION)
+    from_antipode = _to_box({axis: f"({2 * EARTH_RADIUS_KM} - {value})" for axis, value in _POSITION.items()})
+    near_side = f"greatest({near_side}, {_HALF_ROUND_KM}D - {from_antipode[1]})"
+    far_side = f"least({far_side}, {_HALF_ROUND_KM}D - {from_antipode[0]})"
+    enough = f"min(IF(sites > {count}, {far_side}, NULL)) OVER (PARTITION BY latitude, longitude)"
+    return materialize(
+        salted_join(searches.drop("sites"), parts, _CUBE, "latitude, longitude")
+        .selectExpr("* EXCEPT (reach_km)", f"least(reach_km, {enough}) AS reach_km")
+        .where(f"{near_side} <= reach_km")
+        .select(*SITE_KEY, "reach_km", "part.*", "sites")
+    )
+
+
 def nearest_sites(observations: DataFrame, count: int = 3) -> DataFrame:
     """Each site's ``count`` nearest other sites, as stand-ins for when its own fetch fails.
 
     A site's neighbours along a Z-order curve bound how far away its true neighbours can be. It then
-    searches the few cubes of about that size around it. Sites in a crowd search tiny cubes, and only a
-    bounded number of sites can search any one cube, so the work grows linearly.
+    searches the few cubes of about that size around it. Sites in a crowd search tiny cubes, and a remote site
+    that meets a crowded cube descends to its nearest parts, so no join key has more than a few hundred sites.
     """
     names = observations.select(*SITE_KEY, "city").distinct()
     sites = materialize(names.groupBy(*SITE_KEY).agg(*exprs("min(city) AS city")))
-    searches = materialize(_with_reach(sites, count))
-    edges = [f"{edge}D" for (edge,) in searches.select("edge_km").distinct().collect()] or ["1D"]
+    levels = [_first_searches(sites, count)]
+    while edges := _edges(crowded := levels[-1].where(f"sites > {_CROWD}")):
+        levels.append(_descend(crowded, sites, edges, count))
+    searches = reduce(DataFrame.unionByName, levels).where(f"sites <= {_CROWD}")
 
-    for axis, value in _POSITION.items():
-        first, last = (f"floor(({value} {sign} reach_km) / edge_km)" for sign in "-+")
-        searches = searches.selectExpr("*", f"explode(sequence({first}, {last})) AS cube_{axis}")
-    others = (
-        sites.selectExpr("*", f"explode(array({', '.join(edges)})) AS edge_km")
-        .selectExpr("*", *(f"floor({value} / edge_km) AS cube_{axis}" for axis, value in _POSITION.items()))
-        .withColumnsRenamed({name: f"neighbour_{name}" for name in sites.columns})
-    )
-    # The planner does not see that both sides were multiplied, and might broadcast one as small.
+    # No search is left in a crowded cube, so the limit only keeps such cubes' sites out of the shuffle.
+    others = top_rows(_in_cubes(sites, _edges(searches)), _CUBE, "latitude, longitude", _CROWD, "place")
     candidates = (
-        others.join(searches.hint("merge"), _CUBE)
+        others.withColumnsRenamed({name: f"neighbour_{name}" for name in sites.columns})
+        .join(searches.hint("merge"), _CUBE)
         .where("latitude != neighbour_latitude OR longitude != neighbour_longitude")
         .selectExpr("*", f"{great_circle_km(*SITE_KEY, *_NEIGHBOUR)} AS distance_km")
         .where("distance_km <= reach_km")

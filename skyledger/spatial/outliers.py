@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.geo import great_circle_km
 from skyledger.functions.sql import exprs
+from skyledger.operators.skew import salted_join
 from skyledger.operators.versions import newest_site_readings
 from skyledger.schemas import SITE_KEY
 from skyledger.scratch import materialize
@@ -15,14 +16,17 @@ from skyledger.spatial.grid import Grid
 _FEWEST_NEIGHBOURS = 2
 _READING = [*SITE_KEY, "timestamp", "temperature_c"]
 _CELL_HOUR = ["cell", "timestamp"]
-_CELL_VALUE = [*_CELL_HOUR, "temperature_c"]
+_PATCH_HOUR = ["patch", "timestamp"]
 
+# A patch on the rim of a reading's circle is cut up while it has more sites than this, down to millimetres.
+_SMALL_PATCH = 24
+_FINEST_LEVEL = 24
 
-def _near_cells(grid: Grid, readings: DataFrame) -> DataFrame:
-    """Each ``cell`` with the cells ``near`` it, and a circle around the sites of each of those."""
-    circles = materialize(bounding_circles(readings, "cell"))
-    near_circles = circles.selectExpr("cell AS near", "mid_latitude", "mid_longitude", "radius")
-    return grid.near_cells(circles).join(near_circles, "near")
+# A patch's temperatures are summed up by evenly spaced quantiles, each off by at most this share in rank.
+_QUANTILES = 50
+_RANK_ERROR = 0.001
+
+_MARGIN = 1e-6
 
 
 def _uneven_surroundings(readings: DataFrame, near_cells: DataFrame, tolerance_c: float) -> DataFrame:
@@ -40,51 +44,74 @@ def _uneven_surroundings(readings: DataFrame, near_cells: DataFrame, tolerance_c
     )
 
 
-def _suspect_values(tally: DataFrame, surroundings: DataFrame, tolerance_c: float) -> DataFrame:
-    """The temperatures of each cell and hour that could be too far from their neighbours' median.
+def _patches(readings: DataFrame, grid: Grid, level: int, lookups: DataFrame) -> DataFrame:
+    """The patches of one level within each ``parent`` that is looked up: their circles and temperatures."""
+    placed = readings.selectExpr("*", f"{grid.patch(level - 1)} AS parent", f"{grid.patch(level)} AS patch")
+    parents = lookups.select("parent", "timestamp").distinct()
+    wanted = salted_join(placed, parents, parents.columns, "latitude, longitude", "left_semi") if level else placed
+    shares = ", ".join(f"{step / _QUANTILES}D" for step in range(_QUANTILES + 1))
+    quantiles = f"percentile_approx(temperature_c, array({shares}), {round(1 / _RANK_ERROR)}) AS quantiles"
+    return bounding_circles(wanted, "parent", *_PATCH_HOUR, also=[quantiles]).select(
+        "parent", *_PATCH_HOUR, "sites", "mid_latitude", "mid_longitude", "radius", "quantiles"
+    )
+
 
-    For that, half of a reading's neighbours must lie beyond the tolerance on one side. It has at
-    least the other readings of its own cell as neighbours, and at most those of the near cells. So
-    one wild reading in a crowd does not put the whole crowd under suspicion.
-    """
+def _look_into(lookups: DataFrame, patches: DataFrame, radius_km: float, tolerance_c: float) -> DataFrame:
+    """Each reading with each patch in reach: whether it is ``whole`` within, and how many may be colder or warmer."""
 
-    def count_up_to(limit: str, readings: str = "readings") -> str:
-        frame = f"ORDER BY temperature_c RANGE BETWEEN UNBOUNDED PRECEDING AND {limit}"
-        return f"sum({readings}) OVER (PARTITION BY cell, timestamp {frame})"
+    def at_most(condition: str) -> str:
+        beyond = f"size(filter(quantiles, other_c -> {condition}))"
+        return f"least(sites, ceil(sites * ({beyond} / {_QUANTILES} + sign({beyond}) * {2 * _RANK_ERROR})))"
 
-    colder = count_up_to(f"{tolerance_c}D PRECEDING")
-    warmer = f"{count_up_to('UNBOUNDED FOLLOWING')} - {count_up_to(f'{tolerance_c}D FOLLOWING')}"
-    certain = f"greatest({count_up_to('UNBOUNDED FOLLOWING', 'IF(own, readings, 0)')} - 1, {_FEWEST_NEIGHBOURS})"
+    to_middle = great_circle_km(*SITE_KEY, "mid_latitude", "mid_longitude")
     return (
-        surroundings.join(tally.withColumnRenamed("cell", "near"), ["near", "timestamp"])
-        .selectExpr(*_CELL_VALUE, "readings", "near = cell AS own")
-        .selectExpr("*", f"2 * greatest({colder}, {warmer}) >= {certain} AS suspect")
-        .where("own AND suspect")
-        .select(*_CELL_VALUE)
+        salted_join(lookups, patches, ["parent", "timestamp"], "latitude, longitude")
+        .where(f"{to_middle} - radius <= {radius_km + _MARGIN}")
+        .selectExpr(
+            *_READING,
+            "patch",
+            "sites",
+            f"{to_middle} + radius <= {radius_km - _MARGIN} AS whole",
+            f"{at_most(f'temperature_c - other_c > {tolerance_c - _MARGIN}')} AS colder",
+            f"{at_most(f'other_c - temperature_c > {tolerance_c - _MARGIN}')} AS warmer",
+        )
     )
 
 
-def _neighbour_values(
-    suspects: DataFrame, readings: DataFrame, tally: DataFrame, near_cells: DataFrame, radius_km: float
-) -> DataFrame:
-    """For each suspect reading, every temperature ``other_c`` among its neighbours and how many have it.
+def _still_suspect(surroundings: DataFrame) -> DataFrame:
+    """Keep the readings of which half the neighbours may lie beyond the tolerance on one side.
+
+    At worst, just the sites on that side are within reach in the patches on the rim.
+    """
 
-    A cell that lies wholly within the radius contributes its tally; only one on the rim is gone through
+    def lead(side: str) -> str:
+        return f"sum(IF(whole, 2 * {side} - sites, {side})) OVER (PARTITION BY {', '.join(_READING)})"
+
+    # The reading itself is among the sites, and is no neighbour.
+    suspect = f"greatest({lead('colder')}, {lead('warmer')}) + 1 >= 0 AS suspect"
+    return surroundings.selectExpr("*", suspect).where("suspect").drop("suspect")
+
+
+def _neighbour_values(surroundings: DataFrame, readings: DataFrame, patches: list[str], radius_km: float) -> DataFrame:
+    """For each reading, every temperature ``other_c`` among its neighbours and how many have it.
+
+    A patch that lies wholly within the radius contributes its tally; only one on the rim is gone through
     site by site.
     """
-    to_middle = great_circle_km(*SITE_KEY, "mid_latitude", "mid_longitude")
-    lookups = (
-        suspects.join(near_cells, "cell")
-        .where(f"{to_middle} - radius <= {radius_km}")
-        .selectExpr(*_READING, "near", f"{to_middle} + radius <= {radius_km} AS whole")
-    )
-    whole_cells = tally.selectExpr("cell", "timestamp", "true", "temperature_c", "readings", "0D", "0D")
-    single_sites = readings.selectExpr("cell", "timestamp", "false", "temperature_c", "1L", *SITE_KEY)
-    others = whole_cells.union(single_sites).toDF(
-        "near", "timestamp", "whole", "other_c", "readings", "other_latitude", "other_longitude"
+    needed = surroundings.select(*_PATCH_HOUR, "whole").distinct()
+    placed = readings.selectExpr("*", f"explode(array({', '.join(patches)})) AS patch")
+    others = (
+        salted_join(placed, needed, _PATCH_HOUR, "latitude, longitude")
+        .selectExpr(
+            *needed.columns,
+            "temperature_c AS other_c",
+            *(f"IF(whole, 0, {axis}) AS other_{axis}" for axis in SITE_KEY),
+        )
+        .groupBy(*needed.columns, "other_c", "other_latitude", "other_longitude")
+        .agg(*exprs("count(*) AS readings"))
     )
     return (
-        lookups.join(others, ["near", "timestamp", "whole"])
+        salted_join(surroundings, materialize(others), needed.columns, "latitude, longitude")
         .where(f"whole OR {great_circle_km(*SITE_KEY, 'other_latitude', 'other_longitude')} <= {radius_km}")
         .groupBy(*_READING, "other_c")
         # The reading has met itself once.
@@ -95,20 +122,27 @@ def _neighbour_values(
 def neighbour_temperature_check(observations: DataFrame, radius_km: float = 50, tolerance_c: float = 8) -> DataFrame:
     """Readings more than ``tolerance_c`` from the exact median of the other sites within ``radius_km``.
 
-    The range of temperatures around each grid cell clears nearly all readings, counts clear most of the
-    rest, and only what is left is compared with its neighbours.
+    The range of temperatures around each grid cell clears nearly all readings. For the rest, crowded patches on
+    the rim of the circle are cut up level by level, and each level's tighter counts clear more. Only readings that
+    stay suspect to the end get their median, and even they meet just the sites along their rim one by one.
     """
     grid = Grid(radius_km)
     everywhere = materialize(grid.with_cell(newest_site_readings(observations, "temperature_c")))
-    near_cells = materialize(_near_cells(grid, everywhere))
-    surroundings = materialize(_uneven_surroundings(everywhere, near_cells, tolerance_c))
-    involved = surroundings.selectExpr("near AS cell", "timestamp")
-    readings = materialize(everywhere.join(involved, _CELL_HOUR, "left_semi"))
+    uneven = materialize(_uneven_surroundings(everywhere, materialize(grid.near_cells(everywhere)), tolerance_c))
+    readings = materialize(everywhere.join(uneven.selectExpr("near AS cell", "timestamp"), _CELL_HOUR, "left_semi"))
+
+    lookups, settled = readings.join(uneven, _CELL_HOUR).selectExpr(*_READING, "near AS parent"), None
+    crowded_rim = f"NOT whole AND sites > {_SMALL_PATCH}"
+    for level in range(_FINEST_LEVEL + 1):
+        found = _look_into(lookups, materialize(_patches(readings, grid, level, lookups)), radius_km, tolerance_c)
+        surroundings = materialize(_still_suspect(found if settled is None else found.union(settled)))
+        lookups = surroundings.where(crowded_rim).selectExpr(*_READING, "patch AS parent")
+        if lookups.isEmpty():
+            break
+        settled = surroundings.where(f"NOT ({crowded_rim})")
 
-    tally = readings.groupBy(*_CELL_VALUE).agg(*exprs("count(*) AS readings"))
-    suspects = readings.join(_suspect_values(tally, surroundings, tolerance_c), _CELL_VALUE, "left_semi")
     return (
-        _neighbour_values(suspects, readings, tally, near_cells, radius_km)
+        _neighbour_values(surroundings, readings, [grid.patch(used) for used in range(level + 1)], radius_km)
         .groupBy(*_READING)
         .agg(*exprs("sum(neighbours) AS neighbours", "percentile(other_c, 0.5D, neighbours) AS neighbour_median_c"))
         .selectExpr("*", "round(temperature_c - neighbour_median_c, 6) AS deviation_c")
