@@ -6,19 +6,22 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from inspect import signature
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.loading import derived, maintenance
-from skyledger.loading.runs import NothingFetchedError, load_new_hours, new_run, run_once
+from skyledger.loading.runs import NothingFetchedError, new_run, run_once
+from skyledger.loading.updates import load_new_hours
 from skyledger.operators.planning import DEFAULT_CITIES, DEFAULT_DAYS_BACK
 from skyledger.operators.reports import standard_reports
 from skyledger.operators.versions import newest_versions
 from skyledger.plans import all_plans
 from skyledger.schemas import BATCHED_RECORD
-from skyledger.session import build_session
-from skyledger.sources.services import LiveServices
-from skyledger.sources.tables import DEFAULT_NAMESPACE, Warehouse
+from skyledger.session import build_session, setting, temporary_settings
+from skyledger.sources.services import LiveServices, configured_pace
+from skyledger.sources.tables import DEFAULT_NAMESPACE, OBSERVATIONS_TABLE, Warehouse
 from skyledger.streaming import records, runner
 
 log = logging.getLogger(__name__)
@@ -34,13 +37,47 @@ _RECORD_STREAMS = {
     "heat_alerts": records.heat_alerts,
 }
 
+_REQUIRED = object()
+
+# Options that a setting spark.skyledger.<name> stands in for: the name, its type, and what holds without either.
+_SETTINGS = {
+    "warehouse": ("warehouse", str, _REQUIRED),
+    "namespace": ("namespace", str, DEFAULT_NAMESPACE),
+    "table": ("table", str, OBSERVATIONS_TABLE),
+    "cities": ("cities", str, None),
+    "days": ("days", int, DEFAULT_DAYS_BACK),
+    "geocode_url": ("geocode.url", str, _REQUIRED),
+    "weather_url": ("weather.url", str, _REQUIRED),
+    "landing": ("landing", str, _REQUIRED),
+    "previews": ("previews", str, "previews"),
+}
+
+
+class _UsageError(ValueError):
+    """The options and settings together do not make a command."""
+
 
 def _session(options: Options) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(options.master)
 
 
+def _read_config(path: str | None) -> dict[str, str]:
+    lines = (line.strip() for line in Path(path).read_text(encoding="utf-8").splitlines()) if path else ()
+    pairs = (line.partition("=") for line in lines if line and not line.startswith("#"))
+    return {f"spark.skyledger.{name.strip()}": value.strip() for name, _, value in pairs}
+
+
+def _fill_from_settings(options: Options) -> None:
+    for option, (name, kind, default) in _SETTINGS.items():
+        if option in options and getattr(options, option) is None:
+            value = setting(_session(options), name)
+            if value is None and default is _REQUIRED:
+                raise _UsageError(f"give --{option.replace('_', '-')} or set spark.skyledger.{name}")
+            setattr(options, option, default if value is None else kind(value))
+
+
 def _warehouse(options: Options) -> Warehouse:
-    return Warehouse(_session(options), options.warehouse, options.namespace)
+    return Warehouse(_session(options), options.warehouse, options.namespace, options.table)
 
 
 def _deliver(rows: DataFrame, options: Options) -> None:
@@ -51,7 +88,8 @@ def _deliver(rows: DataFrame, options: Options) -> None:
 
 
 def _services(options: Options) -> LiveServices:
-    return LiveServices({"geocode": options.geocode_url, "weather": options.weather_url}, options.landing)
+    urls = {"geocode": options.geocode_url, "weather": options.weather_url}
+    return LiveServices(urls, options.landing, **configured_pace(_session(options)))
 
 
 def _run(options: Options) -> None:
@@ -63,6 +101,7 @@ def _run(options: Options) -> None:
         options.days,
         options.dry_run,
         preview_folder=options.previews,
+        log_folder=options.landing,
         run_id=options.run_id,
     )
     report.runs.show(truncate=False)
@@ -72,13 +111,20 @@ def _update(options: Options) -> None:
     """Like run, but geocode only unknown names and fetch only the hours that are not stored yet."""
     warehouse = _warehouse(options)
     run = new_run(warehouse.spark, options.cities, options.days, run_id=options.run_id)
-    load_new_hours(run, _services(options), warehouse).where("appended_rows > 0").show(truncate=40)
+    update = load_new_hours(run, _services(options), warehouse)
+    update.appended.groupBy("city").count().orderBy("city").show(truncate=40)
+    update.runs.show()
+    if update.runs.first().exit_code:
+        raise NothingFetchedError("every request that the update made has failed")
 
 
 def _stream(options: Options) -> None:
     """Keep a table current from the raw records that land in a folder."""
     warehouse = _warehouse(options)
-    job = _RECORD_STREAMS[options.name](warehouse, runner.read_inbox(warehouse.spark, options.inbox, BATCHED_RECORD))
+    define_job, bounds = _RECORD_STREAMS[options.name], {"horizon": options.horizon} if options.horizon else {}
+    if bounds and "horizon" not in signature(define_job).parameters:
+        raise _UsageError(f"{options.name} keeps no state by time, so it takes no --horizon")
+    job = define_job(warehouse, runner.read_inbox(warehouse.spark, options.inbox, BATCHED_RECORD), **bounds)
     log.info("keeping %s current", job.table.name)
     runner.start(job, options.checkpoint, options.every).awaitTermination()
 
@@ -104,6 +150,12 @@ def _compact(options: Options) -> None:
     log.info("rewrote %d date(s)", len(dates))
 
 
+def _retired(options: Options) -> None:
+    """List the folders that rewrites have retired, one to a line, for a retention job to clear."""
+    for folder in _warehouse(options).superseded_folders():
+        print(folder)
+
+
 def _plans(options: Options) -> None:
     """List the plans that can be run over a data folder."""
     print("\n".join(f"{name:32}{plan.__doc__.splitlines()[0]}" for name, plan in sorted(all_plans().items())))
@@ -116,13 +168,14 @@ def _plan(options: Options) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     stored, fetched, dated, shown = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    stored.add_argument("--warehouse", required=True, help="folder that holds the tables")
-    stored.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="their namespace (default: %(default)s)")
+    stored.add_argument("--warehouse", help="folder that holds the tables")
+    stored.add_argument("--namespace", help=f"their namespace (default: {DEFAULT_NAMESPACE})")
+    stored.add_argument("--table", help=f"the table of observations (default: {OBSERVATIONS_TABLE})")
     fetched.add_argument("--cities", help=f"names separated by commas (default: {','.join(DEFAULT_CITIES)})")
-    fetched.add_argument("--days", type=int, default=DEFAULT_DAYS_BACK, help="days to look back (default: %(default)s)")
-    fetched.add_argument("--geocode-url", required=True, help="address of the geocoder's search")
-    fetched.add_argument("--weather-url", required=True, help="address of the hourly weather service")
-    fetched.add_argument("--landing", required=True, help="folder in which every HTTP attempt is logged")
+    fetched.add_argument("--days", type=int, help=f"days to look back (default: {DEFAULT_DAYS_BACK})")
+    fetched.add_argument("--geocode-url", help="address of the geocoder's search")
+    fetched.add_argument("--weather-url", help="address of the hourly weather service")
+    fetched.add_argument("--landing", help="folder in which runs, their HTTP attempts and their reports are logged")
     fetched.add_argument("--run-id", type=int, help="id of an earlier run, to reuse the answers that it landed")
     dated.add_argument("--as-of", type=date.fromisoformat, help="the day to take for today (default: today in UTC)")
     shown.add_argument("--rows", type=int, default=20, help="rows to print (default: %(default)s)")
@@ -130,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="skyledger", description="Hourly weather on Spark.")
     parser.add_argument("--master", help="Spark master, such as local[*] (default: as Spark is configured)")
+    parser.add_argument("--config", help="file of name = value lines, each setting spark.skyledger.<name>")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(action: Callable[[Options], None], *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -139,18 +193,20 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command(_run, stored, fetched)
     run.add_argument("--dry-run", action="store_true", help="write a CSV preview and load nothing")
-    run.add_argument("--previews", default="previews", help="folder for previews (default: %(default)s)")
+    run.add_argument("--previews", help="folder for previews (default: previews)")
     command(_update, stored, fetched)
     stream = command(_stream, stored)
     stream.add_argument("name", choices=_RECORD_STREAMS, help="the table to keep")
     stream.add_argument("--inbox", required=True, help="folder in which Parquet files of raw records land")
     stream.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its progress")
     stream.add_argument("--every", help="interval such as '5 minutes' (default: stop once caught up)")
+    stream.add_argument("--horizon", help="forget state and ignore input older than, say, '70 days' (default: never)")
     report = command(_report, stored, dated, shown)
     report.add_argument("name", choices=standard_reports())
     report.add_argument("--latest", action="store_true", help="count each city-hour once, in its newest version")
     command(_publish, stored, dated)
     command(_compact, stored, dated)
+    command(_retired, stored)
     command(_plans)
     plan = command(_plan, shown)
     plan.add_argument("name", choices=all_plans(), metavar="name", help="a name that 'plans' lists")
@@ -158,13 +214,25 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _carry_out(options: Options) -> None:
+    if options.action is _plans:
+        _plans(options)
+        return
+    with temporary_settings(_session(options), _read_config(options.config)):
+        _fill_from_settings(options)
+        options.action(options)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Carry out a command. The exit code is 1 for a run that fetched nothing."""
-    options = _parser().parse_args(arguments)
+    """Carry out a command. The exit code is 1 for a run or update that needed hours and got none."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
     try:
-        options.action(options)
+        _carry_out(options)
+    except _UsageError as mistake:
+        parser.error(str(mistake))
     except NothingFetchedError as failure:
         log.error("%s", failure)
         return 1

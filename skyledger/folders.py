@@ -6,6 +6,7 @@ folder, and counts from the moment Spark marks that folder finished.
 
 from __future__ import annotations
 
+from itertools import count, takewhile
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -80,7 +81,21 @@ def next_edition(spark: SparkSession, root: str) -> int:
     return 1 + max(map(int, suffixes(spark, root, _EDITION)), default=0)
 
 
-def finished_editions(spark: SparkSession, root: str, after: int = 0) -> list[int]:
-    """The editions beyond ``after`` that were written to the end, oldest first."""
-    begun = sorted(map(int, suffixes(spark, root, _EDITION)))
-    return [number for number in begun if number > after and exists(spark, f"{edition_path(root, number)}/_SUCCESS")]
+def editions_after(spark: SparkSession, root: str, known: int) -> list[int]:
+    """The editions begun after ``known``, oldest first.
+
+    They are numbered without gaps, so the folder is listed only if ``known`` is none or has been cleared away.
+    """
+    if known and exists(spark, edition_path(root, known)):
+        return list(takewhile(lambda edition: exists(spark, edition_path(root, edition)), count(known + 1)))
+    return sorted(edition for edition in map(int, suffixes(spark, root, _EDITION)) if edition > known)
+
+
+def is_finished(spark: SparkSession, root: str, edition: int) -> bool:
+    """Whether an edition was written to the end."""
+    return exists(spark, f"{edition_path(root, edition)}/_SUCCESS")
+
+
+def finished_editions(spark: SparkSession, root: str) -> list[int]:
+    """All editions that were written to the end, oldest first."""
+    return [edition for edition in editions_after(spark, root, 0) if is_finished(spark, root, edition)]

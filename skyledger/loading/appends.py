@@ -7,21 +7,22 @@ from collections.abc import Callable
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from skyledger.functions.clock import utc_now
-from skyledger.functions.sql import exprs, literal, single_row
+from skyledger.functions.sql import exprs, literal
 from skyledger.operators.cleaning import conform, to_observations
 from skyledger.operators.planning import city_watermarks
 from skyledger.operators.quality import with_broken_rules
-from skyledger.operators.skew import surplus_rows
-from skyledger.schemas import HOUR_KEY, OBSERVATION_COLUMNS, schema_of
+from skyledger.operators.skew import salted_join, surplus_rows
+from skyledger.schemas import HOUR_KEY, OBSERVATION_COLUMNS, RAW_RECORD, schema_of
 from skyledger.scratch import materialize
 from skyledger.sources.tables import Table, Warehouse
 from skyledger.sources.text_lines import parse_preview_lines
 
 log = logging.getLogger(__name__)
 
-FINISHED_LOADS = "finished_loads"
+FINISHED_FETCHES = "finished_fetches"
 WATERMARKS = "city_watermarks"
 
 
@@ -60,30 +61,44 @@ def _midnight(day: date) -> str:
     return literal(datetime.combine(day, time()))
 
 
+def _within(day: date, column: str) -> str:
+    return f"{column} >= {_midnight(day)} AND {column} < {_midnight(day + timedelta(1))}"
+
+
 def load_backlog(
     warehouse: Warehouse, records: DataFrame, on_written: Callable[[int, int], None] | None = None
 ) -> list[date]:
     """Load raw records one date of ``fetched_at`` at a time, oldest first, and return the dates loaded.
 
-    A date is recorded once its rows are stored and is never loaded again, so hand in whole dates only.
-    Of a load that was stopped before it was recorded, just the rows that the table lacks are added.
-    ``on_written`` hears the number of each load and the number of loads, before that load is recorded.
+    Once its rows are stored, each fetch is recorded with its size and a checksum, and is not loaded again. A
+    fetch that comes late is loaded whatever its date. Of one that has grown, or whose load was stopped before it
+    was recorded, just the rows that the table lacks are added. ``on_written`` hears the number of each load and
+    the number of loads, before that load is recorded.
     """
     table = warehouse.observations()
-    finished = warehouse.table(FINISHED_LOADS, schema_of(load_date="date", finished_at="timestamp_ntz"))
-    pending = sorted(_dates_of(records, "fetched_at") - _dates_of(finished.read(), "load_date"))
+    content = exprs("count(*) AS records", f"sum(hash({', '.join(RAW_RECORD.names)})) AS checksum")
+    offered = records.groupBy("fetched_at").agg(*content)
+    finished = warehouse.table(FINISHED_FETCHES, StructType([*offered.schema, *schema_of(finished_at="timestamp_ntz")]))
+    fetches = materialize(offered.join(finished.read(), offered.columns, "left_anti"))
+    pending = sorted(_dates_of(fetches, "fetched_at"))
     if not pending:
         return []
     begun = _dates_of(table.read().where(f"ingested_at >= {_midnight(pending[0])}"), "ingested_at")
-    observations = to_observations(records, "fetched_at")
+    observations, clocks = to_observations(records, "fetched_at"), fetches.selectExpr("fetched_at AS ingested_at")
 
     for number, day in enumerate(pending, 1):
-        in_load = f"ingested_at >= {_midnight(day)} AND ingested_at < {_midnight(day + timedelta(1))}"
-        batch = observations.where(in_load)
-        table.append(surplus_rows(batch, table.read().where(in_load)) if day in begun else batch)
+        batch = observations.where(_within(day, "ingested_at"))
+        if day in begun:
+            batch, stored = (
+                salted_join(rows, clocks, ["ingested_at"], "city, timestamp", "left_semi")
+                for rows in (batch, table.read().where(_within(day, "ingested_at")))
+            )
+            batch = surplus_rows(batch, stored)
+        table.append(batch)
         if on_written:
             on_written(number, len(pending))
-        finished.append(single_row(warehouse.spark, finished.schema, day, utc_now()))
+        loaded = fetches.where(_within(day, "fetched_at"))
+        finished.append(loaded.selectExpr("*", f"{literal(utc_now())} AS finished_at"))
     return pending
 
 
@@ -96,6 +111,22 @@ def _highest(watermarks: DataFrame, others: DataFrame) -> DataFrame:
     return watermarks.union(others).groupBy("city").agg(*exprs("max(watermark) AS watermark"))
 
 
+def current_watermarks(warehouse: Warehouse, first_date: date | None) -> DataFrame:
+    """Each city's latest stored hour, exact wherever that is on or after ``first_date``.
+
+    Saved watermarks trail the table after a stop or another kind of load, so those dates are checked.
+    """
+    saved, stored = open_watermarks(warehouse).read(), warehouse.observations().read()
+    to_check = stored if saved.isEmpty() else stored.where(f"date >= {literal(first_date)}")
+    return materialize(_highest(saved, city_watermarks(to_check)))
+
+
+def append_and_advance(warehouse: Warehouse, hours: DataFrame, watermarks: DataFrame) -> None:
+    """Append ``hours``, and only then save ``watermarks`` moved past them."""
+    warehouse.observations().append(hours)
+    open_watermarks(warehouse).replace(_highest(watermarks, city_watermarks(hours)))
+
+
 def _decide_hours(batch: DataFrame, watermarks: DataFrame) -> DataFrame:
     """Each city-hour of ``batch`` as first loaded, with its ``copies`` and whether it is to be ``appended``.
 
@@ -138,17 +169,9 @@ def append_beyond_watermarks(warehouse: Warehouse, batch: DataFrame) -> DataFram
     Returns per city the old and new watermark, the rows appended and skipped, and the ``lost_hours``:
     skipped hours that the table does not have, and that this kind of load will never add.
     """
-    table = warehouse.observations()
-    watermarks = open_watermarks(warehouse)
     (first_date,) = batch.selectExpr("min(date)").first()
-    in_reach = f"date >= {literal(first_date)}"
-
-    # Saved watermarks trail the table after a stop, so they are checked against the dates that matter.
-    saved = watermarks.read()
-    to_check = table.read() if saved.isEmpty() else table.read().where(in_reach)
-    old = materialize(_highest(saved, city_watermarks(to_check)))
-
+    old = current_watermarks(warehouse, first_date)
     hours = materialize(_decide_hours(batch, old))
-    table.append(hours.where("appended"))
-    watermarks.replace(_highest(old, city_watermarks(hours.where("appended"))))
-    return _account_per_city(hours, table.snapshot(in_reach), old, watermarks.snapshot())
+    append_and_advance(warehouse, hours.where("appended"), old)
+    stored = warehouse.observations().snapshot(since=first_date or date.max)
+    return _account_per_city(hours, stored, old, open_watermarks(warehouse).snapshot())

@@ -3,25 +3,31 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime
+from datetime import date
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from skyledger.functions.sql import exprs, literal, one_of
+from skyledger.functions.sql import exprs, one_of
 from skyledger.operators.audits import location_history
 from skyledger.operators.reports import standard_reports
+from skyledger.operators.screening import screen
 from skyledger.operators.sketches import daily_city_sketches
 from skyledger.operators.skew import salted_join
 from skyledger.operators.summaries import daily_figures
-from skyledger.operators.versions import newest_versions, newest_versions_with_copies
-from skyledger.schemas import DAY_KEY, schema_of
+from skyledger.operators.versions import newest_versions, newest_versions_by_place, newest_versions_with_copies
+from skyledger.schemas import DAY_KEY, SITE_KEY
 from skyledger.scratch import materialize
 from skyledger.sources.tables import Table, Warehouse
+from skyledger.spatial.clusters import places
+from skyledger.spatial.outliers import neighbour_temperature_check
 
 LATEST_VIEW = "latest_observations"
 DAILY_ROLLUP = "daily_rollup"
-DAILY_ROLLUP_PROGRESS = "daily_rollup_progress"
+DAILY_ROLLUP_LOADS = "daily_rollup_loads"
+SCREENED = "screened_observations"
+PLACE_ENTRIES = "place_entries"
+PLACE_OBSERVATIONS = "place_observations"
 CITY_LOCATIONS = "city_locations"
 DAILY_CITY_SKETCHES = "daily_city_sketches"
 
@@ -56,35 +62,50 @@ def _rollup_rows(observations: DataFrame, refreshed: bool) -> DataFrame:
     return daily_figures(hours).selectExpr("*", f"{refreshed} AS refreshed")
 
 
-def refresh_daily_rollup(warehouse: Warehouse, snapshot: DataFrame, since: datetime | None = None) -> Table:
-    """Build the table of daily city figures, or recompute the city-days that newer loads have touched.
+def refresh_daily_rollup(warehouse: Warehouse, snapshot: DataFrame) -> Table:
+    """Build the table of daily city figures, or recompute the city-days that other loads have touched since.
 
-    Newer means ingested after the newest load applied so far. For a load that was stored late, with
-    an older clock than that, pass a ``since`` before it. Recomputed rows are marked ``refreshed``.
+    The table ``daily_rollup_loads`` records each ``ingested_at`` that was applied, the newest included, with its
+    rows on each date. Comparing with it takes only those two columns, and finds a load however late it was
+    stored, and also the rest of one that was seen half-stored. Recomputed rows are marked ``refreshed``.
     """
     from_scratch = _rollup_rows(snapshot, refreshed=False)
     rollup = warehouse.table(DAILY_ROLLUP, from_scratch.schema, "date")
-    progress = warehouse.table(DAILY_ROLLUP_PROGRESS, schema_of(applied_through="timestamp_ntz"))
-    newest_load = "max(ingested_at) AS applied_through"
-
-    last_run = progress.read().first()
-    if last_run is None:
+    loads = materialize(snapshot.groupBy("date", "ingested_at").agg(*exprs("count(*) AS row_count")))
+    applied = warehouse.table(DAILY_ROLLUP_LOADS, loads.schema)
+    if applied.read().isEmpty():
         rollup.replace(from_scratch)
-        progress.replace(snapshot.selectExpr(newest_load))
+        applied.replace(loads)
         return rollup
 
-    applied = last_run.applied_through or datetime.min
-    arrived = snapshot.where(f"ingested_at > {literal(min(applied, since or applied))}")
-    touched = materialize(arrived.groupBy(*DAY_KEY).agg(*exprs("max(ingested_at) AS ingested_at")))
-    if dates := rollup.partitions_of(touched):
-        days = touched.select(*DAY_KEY)
-        versions = salted_join(snapshot.where(one_of("date", dates)), days, DAY_KEY, "ingested_at", "left_semi")
+    new_loads = materialize(loads.join(applied.read(), loads.columns, "left_anti"))
+    if dates := rollup.partitions_of(new_loads):
+        on_dates = snapshot.where(one_of("date", dates))
+        arrived = salted_join(on_dates, new_loads, ["date", "ingested_at"], "city", "left_semi")
+        days = materialize(arrived.select(*DAY_KEY).distinct())
+        versions = salted_join(on_dates, days, DAY_KEY, "ingested_at", "left_semi")
         untouched = rollup.read_partitions(dates).join(days, DAY_KEY, "left_anti")
         rollup.replace(untouched.unionByName(_rollup_rows(versions, refreshed=True)))
-        progress.replace(touched.selectExpr(newest_load))
+        applied.replace(loads)
     return rollup
 
 
+def publish_screened(warehouse: Warehouse, snapshot: DataFrame) -> Table:
+    """Store each city-hour once with its faulty readings blanked and flagged, in place of the earlier edition.
+
+    The table has the stored columns, so every report can read it. It is sorted by date, so date filters skip files.
+    """
+    screened = screen(materialize(newest_versions(snapshot)), materialize(neighbour_temperature_check(snapshot)))
+    return warehouse.publish(SCREENED, screened.hint("rebalance", "date").sortWithinPartitions("date"))
+
+
+def rekey_by_place(warehouse: Warehouse, snapshot: DataFrame) -> Table:
+    """Store which place each name and site belongs to, and each place's hours as one series. Returns the series."""
+    entries = warehouse.publish(PLACE_ENTRIES, places(snapshot)).snapshot()
+    placed = salted_join(snapshot, entries, ["city", *SITE_KEY], "timestamp, ingested_at")
+    return warehouse.publish(PLACE_OBSERVATIONS, newest_versions_by_place(placed))
+
+
 def store_city_locations(warehouse: Warehouse, observations: DataFrame) -> Table:
     """Store the history of each city's location as a dimension table, in place of its earlier edition."""
     return warehouse.publish(CITY_LOCATIONS, location_history(observations))

@@ -10,6 +10,7 @@ from skyledger.operators.retries import payloads
 from skyledger.operators.rows import first_rows
 from skyledger.operators.skew import salted_join
 from skyledger.schemas import KNOWN_CITY, REQUEST_KEY
+from skyledger.scratch import materialize
 from skyledger.sources.services import Services
 from skyledger.sources.tables import Table, Warehouse
 
@@ -26,11 +27,16 @@ def import_known_cities(cache: Table, known_cities: DataFrame) -> None:
     cache.append(cache_entries(known_cities).join(cache.read(), "city_query", "left_anti"))
 
 
-def refresh_cache(cache: Table, runs: DataFrame, services: Services) -> None:
-    """Geocode the names of ``runs`` that the cache lacks, and keep each one's earliest answer."""
+def refresh_cache(cache: Table, runs: DataFrame, services: Services) -> DataFrame:
+    """Geocode the names of ``runs`` that the cache lacks, and keep each one's earliest answer.
+
+    Live services make one call for a name, however many runs list it. Returns the new entries with their requests.
+    """
     requests = city_requests(runs, "started_at AS cached_at")
     known = cache.read().select("city_query")
     misses = salted_join(requests, known, ["city_query"], "run_id, list_position", "left_anti")
     answers = payloads(services.attempts("geocode", geocode_parameters(misses)))
     found = resolve_places(misses.join(answers.hint("merge"), REQUEST_KEY), "city_query", "cached_at")
-    cache.append(first_rows(found, ["city_query"], "cached_at, run_id, list_position"))
+    added = materialize(first_rows(found, ["city_query"], "cached_at, run_id, list_position"))
+    cache.append(added)
+    return added

@@ -30,6 +30,7 @@ def fetch_and_land(warehouse: Warehouse, runs: DataFrame, services: Services) ->
     def attempts(endpoint: str, parameters: DataFrame) -> DataFrame:
         return services.attempts(endpoint, parameters).join(parameters, REQUEST_KEY, "left_semi")
 
+    services.note_runs(runs)
     requests = planning.city_requests(runs)
     geocode = attempts("geocode", planning.geocode_parameters(requests))
     weather = attempts("weather", planning.weather_parameters(requests, resolve_places(request_outcomes(geocode))))

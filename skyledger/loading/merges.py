@@ -31,14 +31,6 @@ def upsert_newer(table: Table, batch: DataFrame) -> DataFrame:
     return changes.select(*HOUR_KEY, "merge_action")
 
 
-def merge_newest(table: Table, batch: DataFrame) -> None:
-    """Keep the newest version of each city-hour among the stored rows and the batch.
-
-    Ties are settled by the rows' values, so batches may come in any order and any number of times.
-    """
-    table.revise(batch, lambda stored, arrived: newest_versions(stored.unionByName(arrived)))
-
-
 def _newest_loads(observations: DataFrame, name: str) -> DataFrame:
     return observations.groupBy(*DAY_KEY).agg(*exprs(f"max(ingested_at) AS {name}"))
 

@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger import folders
 from skyledger.functions.clock import utc_now
 from skyledger.functions.sql import single_row
-from skyledger.loading.appends import append_beyond_watermarks, open_watermarks
-from skyledger.loading.geocode_cache import open_cache, refresh_cache
-from skyledger.operators import planning
+from skyledger.loading import run_log
 from skyledger.operators.cleaning import to_observations
-from skyledger.operators.ingest import attach_answers, raw_records, stage_counts
-from skyledger.operators.retries import payloads
-from skyledger.operators.skew import salted_join
-from skyledger.schemas import PLACE_COLUMNS, REQUEST_KEY, RUN
+from skyledger.operators.ingest import city_report, stage_counts
+from skyledger.operators.responses import count_hours, parse_bodies, zip_hours
+from skyledger.schemas import RUN
 from skyledger.scratch import cached, materialize
 from skyledger.sources.previews import write_previews
 from skyledger.sources.services import Services, answer_runs
@@ -25,6 +26,8 @@ from skyledger.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
+Listener = Callable[[DataFrame], None]
+
 
 class NothingFetchedError(RuntimeError):
     """A run got no hours for any of its cities."""
@@ -41,8 +44,8 @@ class RunReport:
     table_rows: int | None = None
 
 
-def _account_for(answered: DataFrame) -> RunReport:
-    counts = materialize(stage_counts(answered))
+def _account_for(parsed: DataFrame) -> RunReport:
+    counts = materialize(stage_counts(count_hours(parsed)))
     totals = (f"coalesce(sum({name}), 0)" for name in ("exit_code", "fetched_rows", "transformed_rows"))
     report = RunReport(counts, *counts.selectExpr(*totals).first())
     log.info("fetched %d rows, of which %d survive cleaning", report.fetched_rows, report.transformed_rows)
@@ -51,58 +54,49 @@ def _account_for(answered: DataFrame) -> RunReport:
     return report
 
 
-def _observations(answered: DataFrame) -> DataFrame:
-    return to_observations(raw_records(answered, "started_at"), "started_at", keep=("run_id",))
+@contextmanager
+def _fetched(runs: DataFrame, services: Services, report_to: Listener | None) -> Iterator[tuple[RunReport, DataFrame]]:
+    """The account of some runs and their observations. Both come from one parse of each weather body."""
+    answers = answer_runs(runs, services)
+    with cached(parse_bodies(answers.requests).drop("body")) as parsed:
+        if report_to:
+            report_to(city_report(parsed, answers.geocodings))
+        yield _account_for(parsed), to_observations(zip_hours(parsed), "started_at", keep=("run_id",))
 
 
-def load_runs(runs: DataFrame, services: Services, warehouse: Warehouse) -> RunReport:
+def load_runs(
+    runs: DataFrame, services: Services, warehouse: Warehouse, report_to: Listener | None = None
+) -> RunReport:
     """Fetch, clean and append the hours of all runs that are not dry runs, together.
 
     A city or run that fails adds no rows and does not hold up the others. If there is nothing to
-    store, the warehouse is not touched.
+    store, the warehouse is not touched. ``report_to`` is handed the runs' report by city.
     """
-    with cached(answer_runs(runs.where("NOT dry_run"), services)) as answered:
-        report = _account_for(answered)
+    with _fetched(runs.where("NOT dry_run"), services, report_to) as (report, observations):
         if not report.transformed_rows:
             return report
         table = warehouse.observations()
-        table.append(_observations(answered))
+        table.append(observations)
     report = replace(report, table_rows=table.read().count())
     log.info("%s now holds %d rows", table.name, report.table_rows)
     return report
 
 
-def preview_runs(runs: DataFrame, services: Services, preview_folder: str) -> RunReport:
+def preview_runs(
+    runs: DataFrame, services: Services, preview_folder: str, report_to: Listener | None = None
+) -> RunReport:
     """Fetch and clean the hours of all dry runs, and write them as CSV previews instead of loading them.
 
-    A run without rows writes no preview, so an earlier one of the same run stays.
+    A repeated run replaces its earlier preview, even with nothing.
     """
-    with cached(answer_runs(runs.where("dry_run"), services)) as answered:
-        report = _account_for(answered)
-        if report.transformed_rows:
-            log.info("previews written to %s", write_previews(_observations(answered), preview_folder))
+    with _fetched(runs.where("dry_run"), services, report_to) as (report, observations):
+        may_replace = folders.exists(runs.sparkSession, preview_folder)
+        if report.transformed_rows or may_replace:
+            blank = report.runs.where("transformed_rows = 0") if may_replace else None
+            log.info("previews written to %s", write_previews(observations, preview_folder, blank=blank))
     return report
 
 
-def load_new_hours(runs: DataFrame, services: Services, warehouse: Warehouse) -> DataFrame:
-    """The thrifty form of ``load_runs``: geocode only unknown names, and fetch and append only hours not yet stored.
-
-    An hour that was stored while still a forecast is not revised this way. Returns what each city
-    gained, as ``append_beyond_watermarks`` tells it.
-    """
-    runs = runs.where("NOT dry_run")
-    cache = open_cache(warehouse)
-    refresh_cache(cache, runs, services)
-
-    requests = planning.city_requests(runs, "started_at")
-    known = salted_join(requests, cache.read(), ["city_query"], "run_id, list_position")
-    places = known.select(*REQUEST_KEY, *PLACE_COLUMNS)
-    needed = planning.narrow_requests(requests, cache.read(), open_watermarks(warehouse).read())
-    attempts = services.attempts("weather", planning.weather_parameters(needed.where("dates_to_fetch > 0"), places))
-    fetched = _observations(attach_answers(requests, places, payloads(attempts)))
-    return append_beyond_watermarks(warehouse, materialize(fetched))
-
-
 def new_run(
     spark: SparkSession,
     cities: str | None = None,
@@ -130,12 +124,17 @@ def run_once(
     dry_run: bool = False,
     *,
     preview_folder: str = "previews",
+    log_folder: str | None = None,
     started_at: datetime | None = None,
     run_id: int | None = None,
 ) -> RunReport:
-    """Load or preview one ``new_run``, and raise if none of its cities gave any hours."""
+    """Load or preview one ``new_run``, and raise if none of its cities gave any hours.
+
+    Either way it warns of skipped cities and missing readings, and adds its report to the log in ``log_folder``.
+    """
     run = new_run(warehouse.spark, cities, days_back, dry_run, started_at, run_id)
-    report = preview_runs(run, services, preview_folder) if dry_run else load_runs(run, services, warehouse)
+    tell = partial(run_log.deliver, folder=log_folder)
+    report = preview_runs(run, services, preview_folder, tell) if dry_run else load_runs(run, services, warehouse, tell)
     if report.failed_runs:
         raise NothingFetchedError("the run fetched no hours for any of its cities")
     return report

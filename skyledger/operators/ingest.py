@@ -7,12 +7,23 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from skyledger.functions.clock import minute_number
+from skyledger.functions.parsing import finite_decimal, local_time
 from skyledger.functions.sql import exprs
 from skyledger.operators.responses import flatten_hours, judge_payloads
+from skyledger.operators.rows import with_parsed
 from skyledger.operators.skew import salted_join, with_preceding
 from skyledger.schemas import RAW_RECORD, REQUEST_KEY
 from skyledger.scratch import materialize
 
+# The measures that cleaning may leave null, by the name of their count. It fills precipitation.
+NULL_COUNTS = {
+    "null_temperature": "temperature_2m",
+    "null_humidity": "relative_humidity_2m",
+    "null_windspeed": "windspeed_10m",
+    "null_weathercode": "weathercode",
+    "null_apparent_temperature": "apparent_temperature",
+}
+
 
 def attach_answers(requests: DataFrame, places: DataFrame, weather_payloads: DataFrame) -> DataFrame:
     """Give every request its place and weather ``body``, each null where that step failed.
@@ -36,8 +47,8 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, (batch.select(*RAW_RECORD.names) for batch in batches))
 
 
-def stage_counts(answered: DataFrame) -> DataFrame:
-    """Per run, the cities and rows that passed each stage and how the run ended.
+def stage_counts(judged: DataFrame) -> DataFrame:
+    """Per run, the cities and rows that passed each stage and how the run ended, from its requests' hour counts.
 
     A run that fetched nothing is ``aborted``; one that fetched only unreadable hours is ``empty``.
     """
@@ -53,8 +64,7 @@ def stage_counts(answered: DataFrame) -> DataFrame:
         "sum(valid_hours) AS transformed_rows",
     )
     return (
-        judge_payloads(answered)
-        .groupBy("run_id", "started_at", "dry_run")
+        judged.groupBy("run_id", "started_at", "dry_run")
         .agg(*counts)
         .selectExpr(
             "* EXCEPT (dry_run)",
@@ -65,6 +75,28 @@ def stage_counts(answered: DataFrame) -> DataFrame:
     )
 
 
+def city_report(parsed: DataFrame, geocode_outcomes: DataFrame) -> DataFrame:
+    """Per request: how it ended, its rows, those dropped for their time, and the readings missing in the others."""
+    outcome = """
+        CASE WHEN geocoded IS NULL THEN 'geocode_failed'
+             WHEN city IS NULL THEN 'not_resolved'
+             ELSE verdict END AS outcome"""
+    missing = (
+        f"bigint(size(filter(timed, (kept, i) -> kept AND {finite_decimal(f'get(hourly.{measure}, i)')} IS NULL)))"
+        f" AS {name}"
+        for name, measure in NULL_COUNTS.items()
+    )
+    timed = f"coalesce(transform(hourly.time, text -> {local_time('text')} IS NOT NULL), array())"
+    rows = "bigint(size(timed)) AS fetched_rows", "bigint(size(array_remove(timed, true))) AS dropped_rows"
+    geocoded = geocode_outcomes.where("outcome = 'ok'").selectExpr(*REQUEST_KEY, "true AS geocoded")
+    return (
+        with_parsed(parsed, timed=timed)
+        .selectExpr(*REQUEST_KEY, "city_query", "city", "verdict", *rows, *missing)
+        .join(geocoded, REQUEST_KEY, "left")
+        .selectExpr(*REQUEST_KEY, "city_query", "city", outcome, "fetched_rows", "dropped_rows", *NULL_COUNTS)
+    )
+
+
 def with_table_rows(counts: DataFrame) -> DataFrame:
     """Add the size of an initially empty table after each run, the runs loading in the order they started."""
     # Ranges rather than minutes make the slices, because a timetable starts many runs at the same moment.

@@ -12,13 +12,21 @@ from skyledger.operators.cleaning import clean, normalize_weather_code, parse_ti
 from skyledger.operators.rows import with_parsed
 from skyledger.schemas import MEASURES
 
+
+def broken_limits(temperature: str, humidity: str, precipitation: str, wind: str) -> dict[str, str]:
+    """For each of four readings, the condition under which it is physically impossible."""
+    return {
+        "temperature": f"NOT {is_possible_temperature(temperature)}",
+        "humidity": f"{humidity} NOT BETWEEN 0 AND 100",
+        "precipitation": f"{precipitation} < 0",
+        "wind": f"{wind} < 0",
+    }
+
+
 # When a raw record breaks each rule. A missing measure breaks none.
 RECORD_RULES = {
     "time": f"{local_time('timestamp')} IS NULL",
-    "temperature": f"NOT {is_possible_temperature(finite_decimal('temperature_2m'))}",
-    "humidity": f"{finite_decimal('relative_humidity_2m')} NOT BETWEEN 0 AND 100",
-    "precipitation": f"{finite_decimal('precipitation')} < 0",
-    "wind": f"{finite_decimal('windspeed_10m')} < 0",
+    **broken_limits(*map(finite_decimal, ("temperature_2m", "relative_humidity_2m", "precipitation", "windspeed_10m"))),
 }
 
 

@@ -13,15 +13,6 @@ from skyledger.operators.rows import with_parsed
 from skyledger.schemas import MEASURES, REQUEST_KEY
 
 
-def _hourly_arrays(valid_body: str, measures: Sequence[str] = ()) -> str:
-    """A struct of ``time`` and ``measures`` from a valid weather body.
-
-    Declaring the elements as text keeps one bad element from spoiling its whole array.
-    """
-    arrays = ", ".join(f"{name}: array<string>" for name in ("time", *measures))
-    return f"from_json({valid_body}, 'hourly struct<{arrays}>').hourly"
-
-
 def resolve_places(geocode_payloads: DataFrame, *request_columns: str) -> DataFrame:
     """Each request's first match, followed by ``request_columns``. Without name and coordinates there is no row."""
     country = f"IF(variant_get(match, '$.country') IS NULL, '{UNKNOWN}', variant_get(match, '$.country', 'string'))"
@@ -39,29 +30,46 @@ def resolve_places(geocode_payloads: DataFrame, *request_columns: str) -> DataFr
     )
 
 
-def judge_payloads(weather_payloads: DataFrame) -> DataFrame:
-    """Add a ``verdict`` on each weather body, and count its ``hours`` and those with a readable time."""
+def parse_bodies(weather_payloads: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Parse each ``body`` once, adding a ``verdict`` and ``hourly``: a struct of its ``time`` and ``measures`` arrays.
+
+    Elements are text, numbers as they were written, so one bad element does not spoil its array.
+    """
+    read = json_text.spelled_object if measures else json_text.json_object
+    arrays = (f"try_variant_get(document, '$.hourly.{key}', 'array<string>') AS {key}" for key in ("time", *measures))
     verdict = """
         CASE WHEN body IS NULL THEN 'no_payload'
              WHEN document IS NULL THEN 'malformed'
-             WHEN array_size(times) > 0 THEN 'ok'
+             WHEN array_size(hourly.time) > 0 THEN 'ok'
              WHEN schema_of_variant(variant_get(document, '$.hourly')) LIKE 'OBJECT%' THEN 'no_time'
              ELSE 'no_hourly' END"""
-    documents = with_parsed(weather_payloads, document=json_text.json_object("body"))
-    return with_parsed(documents, times=f"IF(document IS NULL, NULL, {_hourly_arrays('body')}.time)").selectExpr(
-        *weather_payloads.columns,
-        f"{verdict} AS verdict",
-        "bigint(coalesce(array_size(times), 0)) AS hours",
-        f"bigint(coalesce(array_size(filter(times, text -> {local_time('text')} IS NOT NULL)), 0)) AS valid_hours",
+    documents = with_parsed(weather_payloads, document=read("body"))
+    parsed = with_parsed(documents, hourly=f"struct({', '.join(arrays)})")
+    return parsed.selectExpr(*weather_payloads.columns, f"{verdict} AS verdict", "hourly")
+
+
+def count_hours(parsed: DataFrame) -> DataFrame:
+    """Replace ``hourly`` by its number of ``hours`` and of ``valid_hours``, those with a readable time."""
+    readable = f"filter(hourly.time, text -> {local_time('text')} IS NOT NULL)"
+    return parsed.selectExpr(
+        "* EXCEPT (hourly)",
+        "bigint(coalesce(array_size(hourly.time), 0)) AS hours",
+        f"bigint(coalesce(array_size({readable}), 0)) AS valid_hours",
     )
 
 
-def _zip_hours(rows: DataFrame, carried: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """One row per element of ``hourly.time``, with the measures at the same position."""
+def judge_payloads(weather_payloads: DataFrame) -> DataFrame:
+    """Add a ``verdict`` on each weather body, and count its ``hours`` and those with a readable time."""
+    return count_hours(parse_bodies(weather_payloads, measures=()))
+
+
+def zip_hours(parsed: DataFrame) -> DataFrame:
+    """Replace what ``parse_bodies`` read by one row per element of ``time``, with the measures at the same position."""
+    carried, (_, *measures) = parsed.drop("body", "verdict", "hourly").columns, parsed.schema["hourly"].dataType.names
     padded = ", ".join(f"coalesce(hourly.{measure}, array())" for measure in measures)
     hours = f"slice(arrays_zip(hourly.time, {padded}), 1, array_size(hourly.time))"
     return (
-        rows.selectExpr(*carried, f"posexplode({hours}) AS (hour_index, hour)")
+        parsed.selectExpr(*carried, f"posexplode({hours}) AS (hour_index, hour)")
         .select(*carried, "hour_index", "hour.*")
         .toDF(*carried, "hour_index", "timestamp", *measures)
     )
@@ -73,9 +81,7 @@ def flatten_hours(weather_payloads: DataFrame) -> DataFrame:
     The list of times decides the rows: a short or absent measure is padded with nulls, and surplus
     values are ignored. Other columns are copied to every hour.
     """
-    arrays = _hourly_arrays(json_text.with_quoted_numbers("body"), MEASURES)
-    parsed = with_parsed(weather_payloads, hourly=f"IF({json_text.json_object('body')} IS NULL, NULL, {arrays})")
-    return _zip_hours(parsed, weather_payloads.drop("body").columns, MEASURES)
+    return zip_hours(parse_bodies(weather_payloads))
 
 
 def with_header(weather_payloads: DataFrame, **readers: Callable[[str, str], str]) -> DataFrame:
@@ -88,7 +94,6 @@ def with_header(weather_payloads: DataFrame, **readers: Callable[[str, str], str
 def flatten_temperatures(valid_payloads: DataFrame) -> DataFrame:
     """Replace each ``body`` by its hours with a readable ``local_time``, each with ``temperature_c``."""
     measures = ["temperature_2m"]
-    parsed = with_parsed(valid_payloads, hourly=_hourly_arrays("body", measures))
-    hours = _zip_hours(parsed, valid_payloads.drop("body").columns, measures)
+    hours = zip_hours(parse_bodies(valid_payloads, measures))
     typed = with_parsed(hours, local_time=local_time("timestamp"), temperature_c=finite_decimal("temperature_2m"))
     return typed.where("local_time IS NOT NULL").drop("timestamp", *measures)

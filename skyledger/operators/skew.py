@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 _SALTS = 16
 _COPIES_PER_LOT = 10_000
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_COMBINERS = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "min": "least({}, {})"}
+_COMBINERS = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "min": "least({}, {})", "max": "greatest({}, {})"}
 
 
 def _fits_a_broadcast(rows: DataFrame) -> bool:
@@ -83,7 +83,7 @@ def with_previous(
 def with_preceding(
     rows: DataFrame, name: str, function: str, value: str, *, key: Sequence[str], order: str, slice_by: str
 ) -> DataFrame:
-    """Add a column ``name`` holding the ``sum`` or ``min`` of ``value`` over the key's earlier rows.
+    """Add a column ``name`` holding the ``sum``, ``min`` or ``max`` of ``value`` over the key's earlier rows.
 
     For a key's first row that is 0 or null.
     """

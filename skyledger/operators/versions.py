@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.sql import exprs
 from skyledger.operators.rows import greatest_rows
-from skyledger.schemas import HOUR_KEY, OBSERVATION_COLUMNS, SITE_KEY
+from skyledger.schemas import HOUR_KEY, OBSERVATION_COLUMNS, PLACE_COLUMNS, SITE_KEY
 
 _TIME_PARTS = ["date", "hour_of_day"]
 _TIE_BREAKERS = [name for name in OBSERVATION_COLUMNS if name not in (*HOUR_KEY, *_TIME_PARTS, "ingested_at")]
@@ -48,6 +48,20 @@ def newest_versions_with_copies(observations: DataFrame) -> DataFrame:
     )
 
 
+def newest_versions_by_place(observations: DataFrame) -> DataFrame:
+    """One row per ``place_id`` and hour with its ``copies``, under the name and site of the place's newest row."""
+    version = ", ".join(["ingested_at", *(name for name in OBSERVATION_COLUMNS if name != "ingested_at")])
+    current = f"max(struct(ingested_at, {', '.join(PLACE_COLUMNS)})) OVER (PARTITION BY place_id) AS current"
+    columns = (f"current.{name}" if name in PLACE_COLUMNS else name for name in OBSERVATION_COLUMNS)
+    return (
+        observations.groupBy("place_id", "timestamp")
+        .agg(*exprs(f"max(struct({version})) AS newest", "count(*) AS copies"))
+        .select("place_id", "newest.*", "copies")
+        .selectExpr("*", current)
+        .select("place_id", *columns, "copies")
+    )
+
+
 def newest_site_readings(observations: DataFrame, measure: str) -> DataFrame:
     """One measure per site and hour, whatever the site was called: its newest value, the highest on a tie."""
     key = [*SITE_KEY, "timestamp"]

@@ -18,7 +18,7 @@ from skyledger.sources.text_lines import parse_record_lines
 
 
 def _answered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return answer_runs(read_dataset(spark, data_dir, "fetch_runs"), RecordedServices(spark, data_dir))
+    return answer_runs(read_dataset(spark, data_dir, "fetch_runs"), RecordedServices(spark, data_dir)).requests
 
 
 def _weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

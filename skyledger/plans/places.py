@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.loading import derived
 from skyledger.sources.datasets import read_observations
-from skyledger.spatial import clusters, names, nearest, outliers
+from skyledger.sources.tables import Warehouse
+from skyledger.spatial import clusters, gridded, names, nearest, outliers
 
 
 def ambiguous_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +33,13 @@ def rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures more than 8 degrees from the median of the places within 50 km at the same hour."""
     return outliers.neighbour_temperature_check(read_observations(spark, data_dir))
+
+
+def rekey_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored hours by place instead of name: distant namesakes part, and respelled or moved cities join up."""
+    return derived.rekey_by_place(Warehouse.trial(spark), read_observations(spark, data_dir)).read()
+
+
+def daily_weather_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily temperature and rain on a quarter-degree grid, for maps and for locations that were never fetched."""
+    return gridded.daily_weather_grid(read_observations(spark, data_dir))

@@ -62,3 +62,8 @@ def stale_cities(spark: SparkSession, data_dir: str, as_of: date | None = REPORT
 def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored names that differ only in case or Unicode form, which the reports count as different cities."""
     return audits.name_variants(read_observations(spark, data_dir))
+
+
+def publish_screened_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table for the reports in which impossible, stuck, spiking and locally odd readings are blanked and flagged."""
+    return derived.publish_screened(Warehouse.trial(spark), read_observations(spark, data_dir)).read()

@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.loading import intake
+from skyledger.loading import geocode_cache, intake, run_log
 from skyledger.loading.runs import load_runs, preview_runs
+from skyledger.loading.updates import load_new_hours
 from skyledger.operators import ingest
 from skyledger.operators.cleaning import to_observations
+from skyledger.operators.responses import judge_payloads
 from skyledger.scratch import scratch_folder
-from skyledger.sources.datasets import read_dataset, read_raw_records
+from skyledger.session import setting
+from skyledger.sources.datasets import read_dataset, read_observations, read_raw_records
 from skyledger.sources.previews import read_previews, write_previews
-from skyledger.sources.services import LiveServices, RecordedServices, answer_runs, configured_urls
+from skyledger.sources.services import LiveServices, RecordedServices, answer_runs, configured_pace, configured_urls
 from skyledger.sources.tables import Warehouse
 
 
+def _stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    answers = answer_runs(read_dataset(spark, data_dir, "fetch_runs"), RecordedServices(spark, data_dir))
+    return ingest.stage_counts(judge_payloads(answers.requests))
+
+
 def run_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch, clean and append the hours of every real run, and return the table that this fills."""
     warehouse = Warehouse.trial(spark)
@@ -29,10 +39,28 @@ def run_dry_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_previews(spark, folder)
 
 
+def run_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play the real runs as scheduled updates of the stored table, and tell what each cached, fetched and appended."""
+    warehouse = Warehouse.trial(spark)
+    warehouse.observations().append(read_observations(spark, data_dir))
+    runs, known = (read_dataset(spark, data_dir, name) for name in ("fetch_runs", "known_cities"))
+    geocode_cache.import_known_cities(geocode_cache.open_cache(warehouse), known)
+    return load_new_hours(runs, RecordedServices(spark, data_dir), warehouse).runs
+
+
+def run_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load or preview every run, and return their log: how each city fared, its rows, and its missing readings."""
+    runs, services = read_dataset(spark, data_dir, "fetch_runs"), RecordedServices(spark, data_dir)
+    log_folder = scratch_folder(spark, "log")
+    deliver = partial(run_log.deliver, folder=log_folder)
+    load_runs(runs, services, Warehouse.trial(spark), deliver)
+    preview_runs(runs, services, scratch_folder(spark, "previews"), deliver)
+    return run_log.read_city_reports(spark, log_folder)
+
+
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every run, the cities and rows that passed each stage, how it ended, and the table's size after it."""
-    answered = answer_runs(read_dataset(spark, data_dir, "fetch_runs"), RecordedServices(spark, data_dir))
-    return ingest.with_table_rows(ingest.stage_counts(answered)).drop("started_at")
+    return ingest.with_table_rows(_stage_counts(spark, data_dir)).drop("started_at")
 
 
 def fetch_live_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,17 +68,19 @@ def fetch_live_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The services are called only if the session names them in ``spark.skyledger.geocode.url`` and
     ``spark.skyledger.weather.url``. Otherwise the folder's recorded attempts answer. ``source`` says which.
+    Live attempts land in the folder ``spark.skyledger.landing``, from which a stopped job carries on; without that
+    setting they last only as long as the application.
     """
     urls = configured_urls(spark)
-    services = LiveServices(urls, scratch_folder(spark, "landing")) if urls else RecordedServices(spark, data_dir)
+    landing = setting(spark, "landing") or scratch_folder(spark, "landing")
+    services = LiveServices(urls, landing, **configured_pace(spark)) if urls else RecordedServices(spark, data_dir)
     landed = intake.fetch_and_land(Warehouse.trial(spark), read_dataset(spark, data_dir, "fetch_runs"), services)
     return landed.read().selectExpr(f"'{'live' if urls else 'recorded'}' AS source", "*")
 
 
 def empty_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that write nothing, because they fetched no hours or none with a readable time."""
-    answered = answer_runs(read_dataset(spark, data_dir, "fetch_runs"), RecordedServices(spark, data_dir))
-    idle = ingest.stage_counts(answered).where("transformed_rows = 0")
+    idle = _stage_counts(spark, data_dir).where("transformed_rows = 0")
     return idle.select("run_id", "cities_requested", "fetched_rows", "outcome", "exit_code")
 
 

@@ -79,3 +79,8 @@ def runs_on_executors(function: Callable) -> Callable:
     """Have a function and the helpers in its module travel with the task, so executors need no installation."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
     return function
+
+
+def setting(spark: SparkSession, name: str) -> str | None:
+    """The value of the session setting ``spark.skyledger.<name>``, if it is set."""
+    return spark.conf.get(f"spark.skyledger.{name}", None)

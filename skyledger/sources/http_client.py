@@ -59,13 +59,12 @@ def attempt_once(url: str, transport: Transport) -> tuple[datetime, int | None,
 
 @runs_on_executors
 def attempt_all(batches: Iterator[pa.RecordBatch], transport: Transport, threads: int) -> Iterator[pa.RecordBatch]:
-    """Replace the ``url`` of every row by what an attempt at it met."""
+    """Add to every row what an attempt at its ``url`` met."""
     with ThreadPoolExecutor(threads) as pool:
         for batch in batches:
             for start in range(0, batch.num_rows, _ANSWERS_IN_MEMORY):
                 rows = batch.slice(start, _ANSWERS_IN_MEMORY)
                 answers = pool.map(lambda url: attempt_once(url, transport), rows["url"].to_pylist())
-                rows = rows.drop_columns("url")
                 for field, values in zip(_ANSWER_FIELDS, zip(*answers)):
                     rows = rows.append_column(field, pa.array(values, field.type))
                 yield rows

@@ -1,7 +1,8 @@
 """CSV previews of what dry runs would load, kept as ``<folder>/edition=N/run_id=R/*.csv``.
 
-A run's preview is the one in the newest finished edition that has the run. Writing a run again thus
-replaces its preview, and a write that stops half-way replaces nothing.
+A run's preview is the one in the newest finished edition that covers the run. Writing a run again thus
+replaces its preview, and a write that stops half-way replaces nothing. The runs that an edition covers without
+having rows for them are listed in ``<folder>/blank/edition=N``.
 """
 
 from __future__ import annotations
@@ -21,17 +22,37 @@ _LOSSLESS = {
 }
 
 
-def write_previews(observations: DataFrame, folder: str, per: str = "run_id") -> str:
-    """Write one preview for each value of the id column ``per``, and return the new edition's folder."""
-    edition = folders.edition_path(folder, folders.next_edition(observations.sparkSession, folder))
+def write_previews(observations: DataFrame, folder: str, per: str = "run_id", blank: DataFrame | None = None) -> str:
+    """Write one preview for each value of the id column ``per``, and return the new edition's folder.
+
+    The ids in ``blank`` get an empty preview.
+    """
+    spark = observations.sparkSession
+    number = folders.next_edition(spark, folder)
+    edition = folders.edition_path(folder, number)
+    folders.make(spark, edition)
+    if blank is not None:
+        blank.select(per).write.parquet(folders.edition_path(f"{folder}/blank", number))
     gathered = observations.select(per, *OBSERVATION_COLUMNS).hint("rebalance", per)
-    gathered.write.partitionBy(per).options(**_DIALECT, **_LOSSLESS, **folders.MARK_FINISHED).csv(edition)
+    gathered.write.partitionBy(per).options(**_DIALECT, **_LOSSLESS, **folders.MARK_FINISHED).csv(edition, "append")
     return edition
 
 
+def _newest_editions(spark: SparkSession, folder: str, numbers: list[int], per: str) -> DataFrame:
+    editions = [folders.edition_path(folder, number) for number in numbers]
+    covered = spark.createDataFrame([], schema_of(edition="int", **{per: "bigint"}))
+    if per in (files := spark.read.load(editions, "binaryFile", basePath=folder)).columns:
+        covered = files.select(*covered.columns)
+    if folders.exists(spark, f"{folder}/blank"):
+        blank = spark.read.schema(f"edition int, {per} bigint").parquet(f"{folder}/blank")
+        covered = covered.unionByName(blank.where(F.col("edition").isin(numbers)))
+    return covered.groupBy(per).agg(F.expr("max(edition) AS edition"))
+
+
 def read_previews(spark: SparkSession, folder: str, per: str = "run_id") -> DataFrame:
     """Every current preview, each row after the id ``per`` that it was written under."""
-    editions = [folders.edition_path(folder, number) for number in folders.finished_editions(spark, folder)]
+    numbers = folders.finished_editions(spark, folder)
+    editions = [folders.edition_path(folder, number) for number in numbers]
     from_folder_names = schema_of(edition="int", **{per: "bigint"})
     # Naming another null marker keeps "" an empty text, while an empty field is still read as null.
     rows = (
@@ -40,7 +61,5 @@ def read_previews(spark: SparkSession, folder: str, per: str = "run_id") -> Data
         .csv(editions)
     )
     if len(editions) > 1:
-        files = spark.read.load(editions, "binaryFile", basePath=folder)
-        newest = files.groupBy(per).agg(F.expr("max(edition) AS edition"))
-        rows = rows.join(newest, [per, "edition"], "left_semi")
+        rows = rows.join(_newest_editions(spark, folder, numbers, per), [per, "edition"], "left_semi")
     return rows.select(per, *OBSERVATION_COLUMNS)

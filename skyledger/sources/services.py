@@ -2,26 +2,35 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from skyledger import folders
 from skyledger.functions.sql import literal
 from skyledger.operators import planning, retries
 from skyledger.operators.ingest import attach_answers
 from skyledger.operators.responses import resolve_places
-from skyledger.schemas import ATTEMPT, REQUEST_KEY
-from skyledger.scratch import materialize
+from skyledger.operators.skew import salted_join
+from skyledger.schemas import ATTEMPT, REQUEST_KEY, RUN
+from skyledger.scratch import materialize, staged
+from skyledger.session import setting
 from skyledger.sources import http_client
 from skyledger.sources.datasets import dataset_path, read_dataset
 
 ENDPOINTS = ("geocode", "weather")
 
+# The fields of LiveServices that pace its calls, and their settings.
+PACE_SETTINGS = {"tasks": "fetch.tasks", "threads": "fetch.threads", "calls_per_task": "fetch.callsPerTask"}
+
+_ANSWER = "url string, received_at timestamp_ntz, http_status int, error_kind string, body string"
+
 
 class Services(Protocol):
     """Answers a table of requests with a log of attempts."""
@@ -29,6 +38,9 @@ class Services(Protocol):
     def attempts(self, endpoint: str, parameters: DataFrame) -> DataFrame:
         """A log that covers the requests in ``parameters``, which has one column per query parameter."""
 
+    def note_runs(self, runs: DataFrame) -> None:
+        """Keep the runs beside their attempts, so that the log can be replayed and audited later."""
+
 
 @dataclass(frozen=True)
 class RecordedServices:
@@ -45,50 +57,80 @@ class RecordedServices:
         """The whole log, which already holds whatever the requests met."""
         return self.log(endpoint)
 
+    def note_runs(self, runs: DataFrame) -> None:
+        """Nothing to do: a recording has its runs, and is never changed."""
+
 
 @dataclass(frozen=True)
 class LiveServices:
     """Calls the services from the executors and lands every attempt in the logs of a data folder.
 
-    All requests get their first attempt together, then the transient failures get their second, and
-    so on. No executor sits out a pause, and what has landed is never asked for again, not even after
-    a restart. At most ``tasks`` times ``threads`` calls are in flight.
+    All requests get their first attempt together, then the transient failures get their second, and so on, so
+    no executor sits out a pause. Requests for the same address share one call.
+
+    Calls go out in waves of ``tasks`` tasks, each making about ``calls_per_task`` calls on ``threads`` threads. A
+    wave lands before the next starts, and what has landed is never asked for again. So a lost executor repeats
+    one small task, and a stopped job one wave.
     """
 
     urls: Mapping[str, str]
     data_dir: str
     tasks: int = 4
     threads: int = 4
+    calls_per_task: int = 500
     transport: http_client.Transport = http_client.http_get
     sleep: Callable[[float], None] = time.sleep
 
     def attempts(self, endpoint: str, parameters: DataFrame) -> DataFrame:
         """Make the attempts that are still due, and return the landed log of the requests' runs."""
-        spark = parameters.sparkSession
         path = dataset_path(self.data_dir, f"{endpoint}_responses")
         requests = materialize(_with_url(parameters, self.urls[endpoint]))
         first_run, last_run = requests.selectExpr("min(run_id)", "max(run_id)").first()
-        send = partial(http_client.attempt_all, transport=self.transport, threads=self.threads)
 
         def landed() -> DataFrame:
-            log = spark.read.schema(ATTEMPT).parquet(*([path] if folders.exists(spark, path) else []))
+            log = _read_if_there(parameters.sparkSession, path, ATTEMPT)
             return log.where(f"run_id BETWEEN {literal(first_run)} AND {literal(last_run)}")
 
         for attempt in range(1, retries.MAX_ATTEMPTS + 1):
             settled = landed().where(f"attempt >= {attempt} OR {retries.ENDS_REQUEST}")
-            due = requests.join(settled, REQUEST_KEY, "left_anti")
-            if due.isEmpty():
+            due = requests.join(settled, REQUEST_KEY, "left_anti").selectExpr("*", f"{attempt} AS attempt")
+            waves = math.ceil(due.select("url").distinct().count() / (self.tasks * self.calls_per_task))
+            if not waves:
                 continue
             if pause := retries.pause_before(attempt):
                 self.sleep(pause)
-            calls = due.selectExpr(*REQUEST_KEY, f"{attempt} AS attempt", "url").repartition(self.tasks, *REQUEST_KEY)
-            calls.mapInArrow(send, ATTEMPT).write.parquet(path, mode="append")
+            # In order of their waves, so that each wave reads only its own stretch of the files.
+            numbered = due.selectExpr("*", f"pmod(xxhash64(url), {waves}) AS wave").orderBy("wave", *REQUEST_KEY)
+            with staged(numbered) as in_waves:
+                for wave in range(waves):
+                    self._land(in_waves.where(f"wave = {wave}"), path)
         return landed()
 
+    def _land(self, requests: DataFrame, path: str) -> None:
+        send = partial(http_client.attempt_all, transport=self.transport, threads=self.threads)
+        with staged(requests.select("url").distinct().repartition(self.tasks).mapInArrow(send, _ANSWER)) as answers:
+            answered = salted_join(requests, answers, ["url"], "run_id, list_position")
+            answered.select(*ATTEMPT.names).write.parquet(path, mode="append")
+
+    def note_runs(self, runs: DataFrame) -> None:
+        """Land the runs that have not landed before."""
+        path = dataset_path(self.data_dir, "fetch_runs")
+        new = runs.join(_read_if_there(runs.sparkSession, path, RUN), "run_id", "left_anti")
+        new.select(*RUN.names).write.parquet(path, mode="append")
+
+
+def _read_if_there(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*([path] if folders.exists(spark, path) else []))
+
+
+def configured_pace(spark: SparkSession) -> dict[str, int]:
+    """Arguments for ``LiveServices`` from those of the settings ``spark.skyledger.fetch.*`` that are set."""
+    return {field: int(value) for field, name in PACE_SETTINGS.items() if (value := setting(spark, name))}
+
 
 def configured_urls(spark: SparkSession) -> dict[str, str] | None:
     """The services' addresses from the settings ``spark.skyledger.<endpoint>.url``; None if neither is set."""
-    urls = {endpoint: spark.conf.get(f"spark.skyledger.{endpoint}.url", None) for endpoint in ENDPOINTS}
+    urls = {endpoint: setting(spark, f"{endpoint}.url") for endpoint in ENDPOINTS}
     if any(urls.values()) and not all(urls.values()):
         raise ValueError("set both spark.skyledger.geocode.url and spark.skyledger.weather.url, or neither")
     return urls if all(urls.values()) else None
@@ -106,12 +148,21 @@ def _with_url(parameters: DataFrame, base_url: str) -> DataFrame:
     return parameters.selectExpr(*REQUEST_KEY, f"concat({opening}, concat_ws('&', {pairs})) AS url")
 
 
-def answer_runs(runs: DataFrame, services: Services) -> DataFrame:
+class Answers(NamedTuple):
+    """One row per request with its place and weather ``body``, and how each request to the geocoder ended."""
+
+    requests: DataFrame
+    geocodings: DataFrame
+
+
+def answer_runs(runs: DataFrame, services: Services) -> Answers:
     """Geocode every name of ``runs`` and ask for the weather at the places found.
 
-    The result has one row per request, with its run's ``started_at`` and ``dry_run``.
+    Each request comes with its run's ``started_at`` and ``dry_run``.
     """
+    services.note_runs(runs)
     requests = planning.city_requests(runs, "started_at", "dry_run")
-    places = resolve_places(retries.payloads(services.attempts("geocode", planning.geocode_parameters(requests))))
+    geocodings = retries.request_outcomes(services.attempts("geocode", planning.geocode_parameters(requests)))
+    places = resolve_places(geocodings)
     weather = retries.payloads(services.attempts("weather", planning.weather_parameters(requests, places)))
-    return attach_answers(requests, places, weather)
+    return Answers(attach_answers(requests, places, weather), geocodings)

@@ -7,7 +7,7 @@ running query keeps its files. A table may have many readers but only one writer
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from hashlib import sha256
@@ -34,6 +34,17 @@ def _column_definition(field: StructField) -> str:
     return f"`{field.name}` {field.dataType.simpleString()}{comment}"
 
 
+def _superseded_folders(spark: SparkSession, root: str) -> list[str]:
+    """Each edition of a table without partitions, or of a partition, that a later finished edition has replaced."""
+    paths = [folders.edition_path(root, edition) for edition in (0, *folders.finished_editions(spark, root))]
+    entries = ((name, path) for path in paths for name in folders.suffixes(spark, path, ""))
+    partitions = [(name, f"{path}/{name}") for name, path in entries if "=" in name]
+    if partitions:
+        current = set(dict(partitions).values())
+        return [folder for _, folder in partitions if folder not in current]
+    return [path for path in paths[:-1] if folders.suffixes(spark, path, "part-")]
+
+
 @dataclass(frozen=True)
 class Table:
     """A table with a declared schema, optionally partitioned by a never-null date or bucket number."""
@@ -68,14 +79,16 @@ class Table:
         """The table's rows, with the columns in declared order."""
         return self.spark.table(self.name).select(*self.schema.names)
 
-    def snapshot(self, condition: str = "true") -> DataFrame:
-        """The rows that meet ``condition`` now, however the table is changed later."""
-        current = self.read().where(condition)
-        files = current.inputFiles()
-        if not files:
-            return current.where("false")
+    def snapshot(self, since: date | None = None) -> DataFrame:
+        """The rows there are now, however the table is changed later; optionally from one date's partition on.
+
+        Spark lists the partitions' folders at once and keeps that list of files.
+        """
+        locations = [folder for value, folder in self._locations().items() if not since or value >= since.isoformat()]
+        if not locations:
+            return self.read().where("false")
         reader = self.spark.read.schema(self.schema).option("basePath", self.root)
-        return reader.parquet(*map(folders.from_uri, files)).select(*self.schema.names).where(condition)
+        return reader.parquet(*locations).select(*self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> list[date | int]:
         """The partitions that ``rows`` fall in. The calendar, or the bucket count, bounds the list."""
@@ -96,29 +109,19 @@ class Table:
 
         They may be computed from the table itself.
         """
-        self._catch_up()
-        edition = folders.next_edition(self.spark, self.root)
+        edition = self._catch_up() + 1
         writer = self._arranged(rows).write.options(**folders.MARK_FINISHED)
         writer.parquet(folders.edition_path(self.root, edition), partitionBy=self.partition_by)
         self._switch_to([edition])
 
-    def revise(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``changes`` fall in as ``combine(stored rows, changes)``."""
-        with staged(changes) as new:
-            if not self.partition_by:
-                self.replace(combine(self.read(), new))
-            elif touched := self.partitions_of(new):
-                self.replace(combine(self.read_partitions(touched), new))
-
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
-        """Store ``changes`` in place of the rows with the same key. The key must determine the partition."""
-        self.revise(changes, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new))
+        """Store ``changes`` in place of the rows with the same key, by rewriting a small table whole."""
+        with staged(changes) as new:
+            self.replace(self.read().join(new, list(key), "left_anti").unionByName(new))
 
     def superseded_folders(self) -> list[str]:
         """Folders that rewrites have retired. A retention job may clear them once older queries have ended."""
-        history = self._folders_of([0, *folders.finished_editions(self.spark, self.root)])
-        current = set(dict(history).values())
-        return [folder for _, folder in history if folder not in current and folders.exists(self.spark, folder)]
+        return _superseded_folders(self.spark, self.root)
 
     @property
     def _identity(self) -> str:
@@ -127,11 +130,22 @@ class Table:
     def _properties(self) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
 
-    def _catch_up(self) -> None:
-        """Point the catalog at the finished editions that it does not know yet."""
-        if folders.next_edition(self.spark, self.root) > 1:
-            applied = int(self._properties().get(_APPLIED_EDITION, 0))
-            self._switch_to(folders.finished_editions(self.spark, self.root, after=applied))
+    def _locations(self) -> dict[str | None, str]:
+        """The folder that the catalog has for each partition value, or under None for a table without partitions."""
+        state = self.spark._jsparkSession.sessionState()
+        catalog, name = state.catalog(), state.sqlParser().parseTableIdentifier(self.name)
+        if not self.partition_by:
+            return {None: folders.from_uri(catalog.getTableMetadata(name).location().toString())}
+        listed = catalog.listPartitions(name, self.spark._jvm.scala.Option.empty()).toIndexedSeq()
+        found = (folders.from_uri(listed.apply(i).location().toString()).rstrip("/") for i in range(listed.size()))
+        return {folder.rpartition("=")[2]: folder for folder in found}
+
+    def _catch_up(self) -> int:
+        """Point the catalog at the finished editions that it does not know yet. Returns the last edition begun."""
+        applied = int(self._properties().get(_APPLIED_EDITION, 0))
+        begun = folders.editions_after(self.spark, self.root, applied)
+        self._switch_to([edition for edition in begun if folders.is_finished(self.spark, self.root, edition)])
+        return max(begun, default=applied)
 
     def _create(self) -> None:
         had_files = folders.exists(self.spark, self.base_folder)
@@ -193,6 +207,7 @@ class Warehouse:
     spark: SparkSession
     location: str
     namespace: str = DEFAULT_NAMESPACE
+    main_table: str = OBSERVATIONS_TABLE
 
     @classmethod
     def trial(cls, spark: SparkSession) -> Warehouse:
@@ -206,9 +221,15 @@ class Warehouse:
         table = Table(self.spark, f"`{self.namespace}`.`{name}`", f"{location}/{name}", schema, partition_by)
         return table.open(for_writing)
 
-    def observations(self, name: str = OBSERVATIONS_TABLE, for_writing: bool = True) -> Table:
-        """Open a table of hourly observations, partitioned by date."""
-        return self.table(name, OBSERVATION, "date", for_writing)
+    def observations(self, name: str | None = None, for_writing: bool = True) -> Table:
+        """Open a table of hourly observations, partitioned by date; by default the one that runs load."""
+        return self.table(name or self.main_table, OBSERVATION, "date", for_writing)
+
+    def superseded_folders(self) -> list[str]:
+        """What ``Table.superseded_folders`` lists, for every table in the folder."""
+        location = folders.absolute(self.spark, self.location)
+        roots = (f"{location}/{name}" for name in folders.suffixes(self.spark, location, ""))
+        return [folder for root in roots for folder in _superseded_folders(self.spark, root)]
 
     def publish(self, name: str, rows: DataFrame) -> Table:
         """Store ``rows`` as the whole content of a table, in place of what it held."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from skyledger.functions.names import caseless
 from skyledger.functions.sql import exprs
 from skyledger.operators.series import with_hour_number
 from skyledger.operators.skew import salted_join
@@ -47,6 +48,27 @@ def metro_areas(observations: DataFrame, radius_km: float = 20) -> DataFrame:
     )
 
 
+def places(observations: DataFrame, radius_km: float = 5) -> DataFrame:
+    """Each distinct name and site with its ``place_id``.
+
+    Short steps between entries whose names differ at most in case and Unicode form join them into one place.
+    """
+    grid = Grid(radius_km)
+    entries = observations.select("city", *SITE_KEY).distinct().withColumn("name", caseless("city"))
+    entries = materialize(grid.with_cell(entries))
+    nodes = entries.select("name", "cell").distinct()
+    nodes = materialize(nodes.selectExpr("*", "monotonically_increasing_id() AS grp"))
+    placed = materialize(salted_join(entries, nodes, ["name", "cell"], "latitude, longitude"))
+    candidates = (
+        salted_join(nodes.toDF("name", "cell", "grp_a"), materialize(grid.near_cells(nodes)), ["cell"], "name")
+        .join(nodes.toDF("name", "near", "grp_b"), ["name", "near"])
+        .where("grp_a < grp_b")
+    )
+    links = touching(materialize(placed.select("grp", *SITE_KEY).distinct()), candidates, radius_km)
+    labelled = salted_join(placed, connected_components(links).toDF("grp", "component"), ["grp"], "latitude", "left")
+    return labelled.selectExpr("city", *SITE_KEY, "coalesce(component, grp) AS place_id")
+
+
 def rain_systems(observations: DataFrame, radius_km: float = 30) -> DataFrame:
     """Rain followed through space and time: where and when each system began, its extent and its peak."""
     rain = with_hour_number(newest_site_readings(observations, "precipitation").where("precipitation > 0"))

@@ -8,11 +8,12 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.clock import start_of_week
 from skyledger.functions.sql import exprs
-from skyledger.loading.merges import merge_newest
 from skyledger.operators.cleaning import drop_invalid_timestamps, parse_timestamps, to_observations
 from skyledger.operators.series import DANGEROUS_HEAT_C
-from skyledger.schemas import DAY_KEY, HOUR_KEY, MEASURES
+from skyledger.operators.versions import newest_versions
+from skyledger.schemas import DAY_KEY, HOUR_KEY, MEASURES, OBSERVATION
 from skyledger.sources.tables import Warehouse
+from skyledger.streaming.keyed import KeyedTable
 from skyledger.streaming.sinks import StreamJob, append_to, revise_with, upsert_into
 from skyledger.streaming.state import first_arrivals, with_event_time
 
@@ -21,6 +22,7 @@ _CITY_BUCKET = f"int(pmod(xxhash64(city), {_CITY_BUCKETS})) AS bucket"
 
 # Sessions merge when they touch, so this is the longest pause that is still less than a day.
 _ALERT_GAP = "23 hours 59 minutes 59 seconds"
+_ALERT_KEY = ["city", "start_time"]
 
 
 def _observations(records: DataFrame) -> DataFrame:
@@ -36,11 +38,15 @@ def new_or_revised_records(warehouse: Warehouse, records: DataFrame, horizon: st
     return append_to(warehouse.table("record_versions", versions.schema, "week"), versions)
 
 
+def _newer_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The arrived rows that beat the stored ones. Their values settle ties, so batches may come in any order."""
+    return newest_versions(stored.unionByName(arrived)).exceptAll(stored.select(*OBSERVATION.names))
+
+
 def keyed_observations(warehouse: Warehouse, records: DataFrame) -> StreamJob:
     """Keep a table with the newest version of every city-hour. The table itself is the only state."""
-    table = warehouse.observations("keyed_observations")
-    merge = to_observations(records, "fetched_at").writeStream.foreachBatch(lambda batch, _: merge_newest(table, batch))
-    return StreamJob(merge, table)
+    table = KeyedTable.open(warehouse, "keyed_observations", OBSERVATION, HOUR_KEY, "date")
+    return revise_with(table, to_observations(records, "fetched_at"), HOUR_KEY, _newer_versions)
 
 
 def current_conditions(warehouse: Warehouse, records: DataFrame) -> StreamJob:
@@ -53,7 +59,7 @@ def current_conditions(warehouse: Warehouse, records: DataFrame) -> StreamJob:
         .agg(*exprs(f"max({reading}) AS latest", "count(*) AS records_seen"))
         .selectExpr("city", "latest.*", "records_seen", _CITY_BUCKET)
     )
-    return upsert_into(warehouse.table("current_conditions", board.schema, "bucket"), board, ["city"])
+    return upsert_into(KeyedTable.open(warehouse, "current_conditions", board.schema, ["city"], "bucket"), board)
 
 
 def daily_digest(warehouse: Warehouse, records: DataFrame, horizon: str | None = None) -> StreamJob:
@@ -73,7 +79,7 @@ def daily_digest(warehouse: Warehouse, records: DataFrame, horizon: str | None =
     end_of_day = "CAST(date_add(date, 1) AS timestamp_ntz)"
     days = with_event_time(_observations(records), end_of_day, horizon).groupBy(*DAY_KEY, "event_time")
     digest = days.agg(*figures).drop("event_time")
-    return upsert_into(warehouse.table("daily_digest", digest.schema, "week"), digest, DAY_KEY)
+    return upsert_into(KeyedTable.open(warehouse, "daily_digest", digest.schema, DAY_KEY, "week"), digest)
 
 
 def _overlay_hours(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -82,8 +88,8 @@ def _overlay_hours(stored: DataFrame, changes: DataFrame) -> DataFrame:
     changed = changes.groupBy(*window).agg(*exprs("map_from_entries(collect_list(struct(timestamp, rain))) AS changed"))
     overlaid = "map_zip_with(rain_by_hour, changed, (hour, old, new) -> coalesce(new, old))"
     return (
-        stored.join(changed, window, "full")
-        .selectExpr(*window, f"coalesce({overlaid}, rain_by_hour, changed) AS rain_by_hour")
+        changed.join(stored, window, "left")
+        .selectExpr(*window, f"coalesce({overlaid}, changed) AS rain_by_hour")
         .selectExpr(
             "*",
             "size(rain_by_hour) AS hours",
@@ -116,12 +122,13 @@ def sliding_rainfall(warehouse: Warehouse, records: DataFrame, horizon: str | No
         "city string, window_start timestamp_ntz, window_end timestamp_ntz, hours bigint, rainy_hours bigint,"
         " total_rain_mm double, rain_by_hour map<timestamp_ntz, double>, week date"
     )
-    return revise_with(warehouse.table("sliding_rainfall", schema, "week"), changes, _overlay_hours)
+    table = KeyedTable.open(warehouse, "sliding_rainfall", schema, ["city", "window_start"], "week")
+    return revise_with(table, changes, table.key, _overlay_hours)
 
 
 def _merge_alerts(stored: DataFrame, hours: DataFrame) -> DataFrame:
-    """Form the alerts of the cities in ``hours`` anew, from those hours and the ones their alerts hold."""
-    earlier_hours = stored.join(hours, "city", "left_semi").selectExpr("*", "explode(timestamps) AS timestamp")
+    """Form some cities' alerts anew with ``hours``. Returns those that changed, and those merged away as removed."""
+    earlier_hours = stored.selectExpr("*", "explode(timestamps) AS timestamp")
     merged = (
         earlier_hours.select(*hours.columns)
         .union(hours)
@@ -133,11 +140,13 @@ def _merge_alerts(stored: DataFrame, hours: DataFrame) -> DataFrame:
                 "size(collect_set(timestamp)) AS dangerous_hours",
                 "max(peak_apparent_c) AS peak_apparent_c",
                 "min(first_fetched_at) AS first_fetched_at",
-                "collect_set(timestamp) AS timestamps",
+                "sort_array(collect_set(timestamp)) AS timestamps",
             )
         )
+        .select(*stored.columns)
     )
-    return stored.join(hours, "city", "left_anti").unionByName(merged.drop("session_window"))
+    gone = stored.join(merged, _ALERT_KEY, "left_anti").selectExpr("*", "true AS removed")
+    return merged.exceptAll(stored).selectExpr("*", "false AS removed").unionByName(gone)
 
 
 def heat_alerts(warehouse: Warehouse, records: DataFrame, horizon: str | None = None) -> StreamJob:
@@ -156,4 +165,5 @@ def heat_alerts(warehouse: Warehouse, records: DataFrame, horizon: str | None =
         "city string, start_time timestamp_ntz, end_time timestamp_ntz, dangerous_hours bigint, peak_apparent_c double,"
         " first_fetched_at timestamp_ntz, timestamps array<timestamp_ntz>, bucket int"
     )
-    return revise_with(warehouse.table("heat_alerts", schema, "bucket"), hours, _merge_alerts)
+    table = KeyedTable.open(warehouse, "heat_alerts", schema, _ALERT_KEY, "bucket")
+    return revise_with(table, hours, ["city"], _merge_alerts)

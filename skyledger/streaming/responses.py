@@ -19,6 +19,7 @@ from skyledger.operators.cleaning import to_observations
 from skyledger.operators.responses import flatten_hours
 from skyledger.schemas import ATTEMPT_KEY, REQUEST_KEY
 from skyledger.sources.tables import Warehouse
+from skyledger.streaming.keyed import KeyedTable
 from skyledger.streaming.sinks import StreamJob, append_to, upsert_into
 from skyledger.streaming.state import first_arrivals, with_event_time
 
@@ -66,7 +67,7 @@ def matched_responses(
             f"{start_of_week('geocoded_at')} AS week",
         )
     )
-    return upsert_into(warehouse.table("matched_responses", pairs.schema, "week"), pairs, ATTEMPT_KEY)
+    return upsert_into(KeyedTable.open(warehouse, "matched_responses", pairs.schema, ATTEMPT_KEY, "week"), pairs)
 
 
 def fetch_health(warehouse: Warehouse, geocode: DataFrame, weather: DataFrame, horizon: str | None = None) -> StreamJob:
@@ -93,4 +94,5 @@ def fetch_health(warehouse: Warehouse, geocode: DataFrame, weather: DataFrame, h
             f"{start_of_week('hour_start')} AS week",
         )
     )
-    return upsert_into(warehouse.table("fetch_health", health.schema, "week"), health, ["endpoint", "hour_start"])
+    table = KeyedTable.open(warehouse, "fetch_health", health.schema, ["endpoint", "hour_start"], "week")
+    return upsert_into(table, health)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from skyledger.scratch import scratch_folder
 from skyledger.session import temporary_settings, unless_set
 from skyledger.sources.tables import Table, Warehouse
+from skyledger.streaming.keyed import KeyedTable
 from skyledger.streaming.sinks import StreamJob
 
 _STATE_SETTINGS = {
@@ -42,7 +43,7 @@ def start(job: StreamJob, checkpoint: str, every: str | None = None) -> Streamin
 
 def replay(
     define_job: Callable[..., StreamJob], warehouse: Warehouse, *inputs: DataFrame, arrival: str, pieces: int = 3
-) -> Table:
+) -> Table | KeyedTable:
     """Feed stored rows to a job, one stream per input, in pieces that arrive out of order. Returns its table.
 
     Rows with the same value of ``arrival`` land together. The job is stopped after each piece and

@@ -1,4 +1,4 @@
-"""Ways for a stream to reach a table, each of which stores a batch once even if it is delivered again."""
+"""Ways for a stream to reach a table, each of which counts a batch once even if it is delivered again."""
 
 from __future__ import annotations
 
@@ -6,34 +6,57 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.scratch import staged
 from skyledger.sources.tables import Table
+from skyledger.streaming.keyed import KeyedTable
+
+# A run sends about eight dates, so eight cores to each writer of a partition keeps a cluster busy.
+_CORES_PER_WRITER = 8
 
 
 class StreamJob(NamedTuple):
     """A stream that is ready to start, and the table that it keeps."""
 
     writer: DataStreamWriter
-    table: Table
+    table: Table | KeyedTable
 
 
 def append_to(table: Table, rows: DataFrame) -> StreamJob:
     """Append through Spark's file sink, whose log makes each batch appear whole and once.
 
-    The table then belongs to this stream: readers follow that log and would not see other writes.
+    The table then belongs to this stream: readers follow that log and would not see other writes. Its files
+    cannot be compacted afterwards, so each partition's rows are first gathered in a few tasks.
     """
-    writer = rows.to(table.schema.toNullable()).writeStream.format("parquet")
-    return StreamJob(writer.partitionBy(table.partition_by).option("path", table.base_folder), table)
+    writers = max(1, table.spark.sparkContext.defaultParallelism // _CORES_PER_WRITER)
+    typed = rows.to(table.schema.toNullable())
+    gathered = typed.repartition(table.partition_by, F.pmod(F.xxhash64(*typed.columns), F.lit(writers)))
+    writer = gathered.writeStream.format("parquet").partitionBy(table.partition_by)
+    return StreamJob(writer.option("path", table.base_folder), table)
+
+
+def _each_batch(table: KeyedTable, updates: DataFrame, store: Callable[[int, DataFrame], None]) -> StreamJob:
+    def handle(changes: DataFrame, batch: int) -> None:
+        table.claim(changes.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
+        store(batch, changes)
 
+    return StreamJob(updates.writeStream.outputMode("update").foreachBatch(handle), table)
 
-def upsert_into(table: Table, updates: DataFrame, key: Sequence[str]) -> StreamJob:
+
+def upsert_into(table: KeyedTable, updates: DataFrame) -> StreamJob:
     """Store the rows of an aggregation that each batch changed, in place of their earlier values."""
-    writer = updates.writeStream.outputMode("update")
-    return StreamJob(writer.foreachBatch(lambda changes, _: table.upsert(changes, key)), table)
+    return _each_batch(table, updates, table.write)
+
+
+def revise_with(
+    table: KeyedTable, updates: DataFrame, on: Sequence[str], combine: Callable[[DataFrame, DataFrame], DataFrame]
+) -> StreamJob:
+    """Store the changes ``combine(stored, batch)``, where ``stored`` are the rows that share ``on`` with the batch."""
 
+    def store(batch: int, changes: DataFrame) -> None:
+        with staged(changes) as new:
+            table.write(batch, combine(table.before(batch, new, on), new))
 
-def revise_with(table: Table, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> StreamJob:
-    """Work each batch's changed rows into the table with ``combine``, which must be safe to repeat."""
-    writer = updates.writeStream.outputMode("update")
-    return StreamJob(writer.foreachBatch(lambda changes, _: table.revise(changes, combine)), table)
+    return _each_batch(table, updates, store)

@@ -140,3 +140,21 @@ def executed_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain()
     return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def plan_metrics(rows: DataFrame, node_name: str, metric: str) -> list[int]:
+    """Run ``rows`` and give a metric of each physical node whose name has ``node_name`` in it."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    values, nodes = [], [execution.executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node_name in node.nodeName() and node.metrics().contains(metric):
+            values.append(node.metrics().apply(metric).value())
+    return values

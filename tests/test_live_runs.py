@@ -3,23 +3,29 @@
 import io
 import json
 import re
+from collections import Counter
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
 from skyledger import cli
-from skyledger.loading import geocode_cache
-from skyledger.loading.runs import NothingFetchedError, load_new_hours, new_run, run_once
+from skyledger.loading import geocode_cache, run_log
+from skyledger.loading.appends import open_watermarks
+from skyledger.loading.runs import NothingFetchedError, new_run, run_once
+from skyledger.loading.updates import load_new_hours
+from skyledger.plans import fetching
 from skyledger.plans import runs as run_plans
 from skyledger.schemas import KNOWN_CITY, RUN
 from skyledger.session import temporary_settings
 from skyledger.sources import http_client
 from skyledger.sources.previews import read_previews
 from skyledger.sources.services import LiveServices
-from tests.support import at, frame, tuples
+from tests.support import assert_rows, at, frame, tuples
 
 URLS = {"geocode": "https://geocoder.invalid/search", "weather": "https://weather.invalid/hourly?plan=free"}
 
@@ -120,21 +126,86 @@ def test_an_update_asks_only_for_what_is_new(spark, services, warehouse, calls):
     def update(hour):
         return load_new_hours(new_run(spark, "Ash,Ash", 5, started_at=at(hour)), services, warehouse)
 
-    assert tuples(update(5 * 24), "city", "appended_rows", "skipped_rows") == [("ASH", 2, 2)]
+    first = update(5 * 24)
+    assert_rows(first.runs.drop("run_id"), [(1, 0, 2, 0, 2, 0)])
+    assert_rows(first.appended.select("city", "timestamp"), [("ASH", at(0)), ("ASH", at(5 * 24 + 23))])
     made = calls.read_text()
-    assert tuples(update(5 * 24 + 1), "appended_rows") == [(0,)]
+    assert_rows(update(5 * 24 + 1).runs.drop("run_id"), [(0, 2, 0, 0, 0, 0)])
     assert calls.read_text() == made
 
-    assert tuples(update(7 * 24), "appended_rows", "new_watermark") == [(2, at(7 * 24 + 23))]
+    assert tuples(update(7 * 24).runs, "appended_rows") == [(2,)]
+    assert_rows(open_watermarks(warehouse).read(), [("ASH", at(7 * 24 + 23))])
+    assert warehouse.observations().read().count() == 4
     later_calls = calls.read_text().removeprefix(made).splitlines()
     assert later_calls and all("start_date=2024-01-07&end_date=2024-01-08" in call for call in later_calls)
 
 
+def test_a_name_listed_fifty_times_makes_one_call(spark, services, warehouse, calls):
+    runs = frame(spark, RUN, [(run_id, at(run_id), ",".join(["Ash"] * 10), 1, False) for run_id in range(5)])
+    added = geocode_cache.refresh_cache(geocode_cache.open_cache(warehouse), runs, services)
+    assert tuples(added, "run_id", "list_position", "city") == [(0, 0, "ASH")]
+    assert len(calls.read_text().splitlines()) == 1
+
+
+def test_a_stop_repeats_at_most_one_wave(spark, services, calls):
+    names = spark.range(24).selectExpr("1L AS run_id", "int(id) AS list_position", "concat('Town', id) AS name")
+    paced, answer = replace(services, tasks=1, threads=1, calls_per_task=6), services.transport
+
+    def stop_after_many(url, timeout):
+        if calls.exists() and len(calls.read_text().splitlines()) >= 20:
+            raise RuntimeError("power cut")
+        return answer(url, timeout)
+
+    with pytest.raises(Exception, match="power cut"):
+        replace(paced, transport=stop_after_many).attempts("geocode", names)
+    assert sorted(tuples(paced.attempts("geocode", names), "list_position")) == [(number,) for number in range(24)]
+    repeated = [[url] for url, times in Counter(calls.read_text().splitlines()).items() if times > 1]
+    assert frame(spark, "url string", repeated).selectExpr("pmod(xxhash64(url), 4) AS wave").distinct().count() <= 1
+
+
+def test_a_repeated_dry_run_without_rows_replaces_its_preview(spark, services, warehouse, tmp_path):
+    def timeless(url, timeout):
+        return 200, '{"results": [{"name": "Ash", "latitude": 1, "longitude": 2}], "hourly": {"time": ["soon"]}}'
+
+    preview = partial(run_once, warehouse=warehouse, cities="Ash", dry_run=True, preview_folder=str(tmp_path / "csv"))
+    for run_id in (7, 8):
+        preview(services, run_id=run_id)
+    again = preview(replace(services, data_dir=str(tmp_path / "anew"), transport=timeless), run_id=7)
+    assert tuples(again.runs, "outcome", "transformed_rows") == [("previewed", 0)]
+    assert tuples(read_previews(spark, str(tmp_path / "csv")), "run_id") == [(8,)] * 2
+
+
+def test_runs_start_from_a_configuration_and_say_what_they_missed(
+    spark, offline, warehouse, tmp_path, monkeypatch, caplog
+):
+    monkeypatch.setattr(cli, "LiveServices", built := Mock(wraps=offline))
+    landing = str(tmp_path / "landing")
+    settings = {"warehouse": warehouse.location, "namespace": warehouse.namespace, "table": "hours", "landing": landing}
+    settings |= {f"{name}.url": url for name, url in URLS.items()} | {"cities": "Ash,Refused", "fetch.tasks": 2}
+    (tmp_path / "config").write_text("# Nightly\n" + "".join(f"{name} = {value}\n" for name, value in settings.items()))
+    config = ["--config", str(tmp_path / "config")]
+
+    assert cli.main([*config, "run"]) == 0
+    assert built.call_args.kwargs == {"tasks": 2}
+    assert spark.table(f"{warehouse.namespace}.hours").count() == 2
+    for warning in ("'Refused' (geocode_failed)", "dropped 1 row", "2 of windspeed_10m"):
+        assert warning in caplog.text
+    assert tuples(fetching.skipped_cities(spark, landing), "city_query", "failed_stage") == [("Refused", "geocode")]
+
+    assert [cli.main([*config, command, "--cities", "Refused"]) for command in ("run", "update")] == [1, 1]
+    outcomes = tuples(run_log.read_city_reports(spark, landing), "outcome", "fetched_rows")
+    assert sorted(outcomes) == [("geocode_failed", 0), ("geocode_failed", 0), ("ok", 3)]
+    with pytest.raises(SystemExit):
+        cli.main(["run"])
+
+
 def test_configured_addresses_make_the_plan_fetch_live(spark, offline, tmp_path, monkeypatch):
     monkeypatch.setattr(run_plans, "LiveServices", offline)
     frame(spark, RUN, [(1, at(0), "Ash,Down", 0, False)]).write.parquet(str(tmp_path / "fetch_runs.parquet"))
-    with temporary_settings(spark, {f"spark.skyledger.{endpoint}.url": url for endpoint, url in URLS.items()}):
+    settings = {f"spark.skyledger.{endpoint}.url": url for endpoint, url in URLS.items()}
+    with temporary_settings(spark, {**settings, "spark.skyledger.landing": str(tmp_path / "kept")}):
         outcomes = run_plans.fetch_live_weather(spark, str(tmp_path))
+    assert (tmp_path / "kept" / "weather_responses.parquet").exists()
     assert sorted(tuples(outcomes, "source", "endpoint", "list_position", "attempts", "outcome")) == [
         ("live", "geocode", 0, 1, "ok"),
         ("live", "geocode", 1, 3, "exhausted"),

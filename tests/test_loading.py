@@ -43,6 +43,20 @@ def test_a_backlog_survives_a_stop_and_a_half_stored_load(spark, warehouse):
     assert stored_files(warehouse) == files
 
 
+@pytest.mark.parametrize("with_the_earlier_ones", [False, True])
+def test_a_late_batch_of_a_finished_date_is_stored_once(spark, warehouse, with_the_earlier_ones):
+    on_time = [record(0, fetched=10), record(1, fetched=30)]
+    late = [record(0, fetched=5), record(0, fetched=5), record(2, fetched=10, batch_id=2)]
+    appends.load_backlog(warehouse, records(spark, on_time))
+    backlog = records(spark, late + on_time * with_the_earlier_ones)
+
+    assert appends.load_backlog(warehouse, backlog) == [JANUARY[1]]
+    assert_rows(warehouse.observations().read(), to_observations(records(spark, on_time + late), "fetched_at"))
+    files = stored_files(warehouse)
+    assert appends.load_backlog(warehouse, backlog) == []
+    assert stored_files(warehouse) == files
+
+
 def test_every_record_is_loaded_or_quarantined_whole(spark, warehouse):
     impossible = record(1, temperature_2m="99.9", weathercode=" 3 ")
     quarantine = appends.load_checked_records(warehouse, records(spark, [record(0), impossible, impossible]))
@@ -128,8 +142,8 @@ def test_relabelling_touches_only_labels_of_missing_readings(spark, warehouse):
 
 
 def test_the_rollup_recomputes_touched_days_only(spark, warehouse):
-    def refresh(**options):
-        rollup = derived.refresh_daily_rollup(warehouse, observations(spark, rows), **options)
+    def refresh():
+        rollup = derived.refresh_daily_rollup(warehouse, observations(spark, rows))
         return sorted(tuples(rollup.read(), "city", "hours", "avg_temp_c", "refreshed"))
 
     rows = [observation(0, temperature_c=1.0), observation(1, temperature_c=3.0), observation(0, "Other")]
@@ -138,10 +152,13 @@ def test_the_rollup_recomputes_touched_days_only(spark, warehouse):
     assert refresh() == [("Ash", 2, 3.0, True), ("Other", 1, None, False)]
 
     files = stored_files(warehouse)
-    rows.append(observation(2, "Other", load=1001))
-    assert refresh()[1] == ("Other", 1, None, False)
+    refresh()
     assert stored_files(warehouse) == files
-    assert refresh(since=at(1000))[1] == ("Other", 2, None, True)
+
+    late, rest_of_an_applied_load = observation(2, "Other", load=1001), observation(3, "Other", load=1002)
+    for hours, row in enumerate([late, rest_of_an_applied_load], 2):
+        rows.append(row)
+        assert refresh()[1] == ("Other", hours, None, True)
 
 
 def test_publishing_again_replaces_the_reports(spark, warehouse):

@@ -5,10 +5,14 @@ from datetime import date
 
 import pytest
 
+from skyledger.loading import runs
 from skyledger.operators import reports
 from skyledger.operators.versions import newest_versions, newest_versions_with_copies
 from skyledger.plans import all_plans
 from skyledger.session import temporary_settings
+from skyledger.sources.datasets import read_dataset
+from skyledger.sources.services import RecordedServices
+from skyledger.sources.tables import Table
 from tests.support import data_dir, executed_plan, observation, observations
 
 
@@ -34,10 +38,26 @@ def test_cleaning_is_one_generated_stage(spark):
 
 def test_ingestion_moves_and_parses_each_body_once(spark):
     plan = plan_of(spark, "ingest_weather")
-    assert (plan.count("Exchange"), plan.count("from_json"), plan.count("parseJson")) == (3, 1, 2)
+    assert (plan.count("Exchange"), plan.count("from_json"), plan.count("parseJson")) == (3, 0, 2)
     assert "Broadcast" not in plan and "Python" not in plan
 
 
+def test_a_run_counts_and_loads_from_one_parse_of_each_body(spark, warehouse, monkeypatch):
+    plans, folder = [], data_dir("sf0.001")
+    monkeypatch.setattr(Table, "append", lambda _, rows: plans.append(executed_plan(rows)))
+    monkeypatch.setattr(runs, "materialize", lambda rows: plans.append(executed_plan(rows)) or rows)
+    runs.load_runs(read_dataset(spark, folder, "fetch_runs"), RecordedServices(spark, folder), warehouse)
+    assert len(plans) == 2
+    for plan in plans:
+        own_work, cache, _ = plan.partition("InMemoryRelation")
+        assert cache and not re.search("parseJson|from_json|body", own_work)
+
+
+def test_frequent_cities_are_merged_in_two_levels(spark):
+    exchanges = re.findall(r"Exchange (SinglePartition|hashpartitioning)", plan_of(spark, "approx_most_loaded_cities"))
+    assert exchanges == ["SinglePartition", "hashpartitioning"]
+
+
 def test_the_hottest_hours_need_no_full_sort(spark):
     assert "TakeOrderedAndProject" in plan_of(spark, "hottest_hours")
 

@@ -1,16 +1,31 @@
 """The spatial operators against comparing every site with every other."""
 
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
 
+from skyledger.loading import derived
 from skyledger.plans import places, result_sql
+from skyledger.scratch import materialize
 from skyledger.session import temporary_settings
-from skyledger.spatial import clusters
+from skyledger.spatial import clusters, nearest, outliers
 from skyledger.spatial.components import connected_components
 from skyledger.spatial.grid import Grid
-from tests.support import START, assert_rows, assert_tables, data_dir, frame, observation, observations, query, tuples
+from tests.support import (
+    START,
+    assert_rows,
+    assert_tables,
+    at,
+    data_dir,
+    frame,
+    observation,
+    observations,
+    plan_metrics,
+    query,
+    tuples,
+)
 
 
 def groups_of(nodes, links):
@@ -68,7 +83,8 @@ def awkward_folder(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "name", ["nearest_sites", "metro_areas", "ambiguous_city_names", "neighbour_temperature_check"]
+    "name",
+    ["nearest_sites", "metro_areas", "ambiguous_city_names", "neighbour_temperature_check", "daily_weather_grid"],
 )
 def test_awkward_sites_match_all_pairs(spark, awkward_folder, name):
     expected = query(awkward_folder, result_sql(name))
@@ -91,6 +107,76 @@ def test_nearest_sites_when_there_are_hardly_any(spark, tmp_path, size):
     assert places.nearest_sites(spark, str(tmp_path)).count() == size * (size - 1)
 
 
+def crowd_in_one_degree(spark, size, *more_sites):
+    draw = np.random.default_rng(size)
+    sites = np.vstack([draw.uniform(0, 1, (size, 2)) + (40, 10), *more_sites])
+    temperatures = draw.normal(20, 3, len(sites)).round(1)
+    rows = (
+        observation(0, latitude=latitude, longitude=longitude, temperature_c=temperature)
+        for (latitude, longitude), temperature in zip(sites.tolist(), temperatures.tolist())
+    )
+    return materialize(observations(spark, rows)), np.radians(sites), temperatures
+
+
+def distances_km(sites, number):
+    across = np.sin((sites - sites[number]) / 2) ** 2
+    return 2 * 6371 * np.arcsin(np.sqrt(across[:, 0] + np.cos(sites[:, 0]) * np.cos(sites[number, 0]) * across[:, 1]))
+
+
+def test_a_crowd_is_checked_exactly_with_work_in_step_with_its_size(spark, monkeypatch):
+    joined = []
+
+    def counting(rows):
+        joined[-1] += sum(plan_metrics(rows, "Join", "numOutputRows"))
+        return materialize(rows)
+
+    monkeypatch.setattr(outliers, "materialize", counting)
+    for size in (4000, 8000):
+        joined.append(0)
+        stored, sites, temperatures = crowd_in_one_degree(spark, size)
+        flagged = counting(outliers.neighbour_temperature_check(stored))
+    assert joined[1] < 2.6 * joined[0] and joined[1] < size**2 / 50
+
+    expected = []
+    for number, temperature in enumerate(temperatures):
+        around = temperatures[(distances_km(sites, number) <= 50) & (np.arange(size) != number)]
+        if abs(round(temperature - np.median(around), 6)) > 8:
+            expected.append((temperature, len(around), np.median(around)))
+    assert_rows(flagged.select("temperature_c", "neighbours", "neighbour_median_c"), expected)
+
+
+def test_a_remote_site_does_not_meet_a_whole_crowd(spark, monkeypatch):
+    stored, sites, _ = crowd_in_one_degree(spark, 8000, (-35.0, -150.0))
+    searches = []
+    monkeypatch.setattr(nearest, "materialize", lambda rows: searches.append(materialize(rows)) or searches[-1])
+    found = nearest.nearest_sites(stored).where("latitude < 0").orderBy("neighbour_rank")
+
+    assert [km for (km,) in tuples(found, "distance_km")] == pytest.approx(np.sort(distances_km(sites, -1))[1:4])
+    met = [size for level in searches[2:] for (size,) in tuples(level.where("latitude < 0 AND sites <= 256"), "sites")]
+    assert 3 <= sum(met) < 1000
+
+
+def test_places_follow_chains_of_one_name_and_part_namesakes(spark, warehouse):
+    chain = [("Caf\u00e9", 179.97, 1), ("CAFE\u0301", -179.99, 3), ("Caf\u00e9", -179.95, 2)]
+    apart = [("Caf\u00e9", -179.9, 4), ("Cafe", 179.97, 5)]
+    on_equator = partial(observation, latitude=0.0)
+    rows = [on_equator(0, name, load, longitude=x, temperature_c=float(load)) for name, x, load in chain + apart]
+    rows += [on_equator(1, "Caf\u00e9", 1, longitude=179.97, temperature_c=heat) for heat in (None, 7.0, 7.0)]
+    series = derived.rekey_by_place(warehouse, observations(spark, rows)).read()
+
+    assert_rows(
+        series.select("city", "longitude", "timestamp", "temperature_c", "copies"),
+        [
+            ("CAFE\u0301", -179.99, at(0), 3.0, 3),
+            ("CAFE\u0301", -179.99, at(1), 7.0, 3),
+            ("Caf\u00e9", -179.9, at(0), 4.0, 1),
+            ("Cafe", 179.97, at(0), 5.0, 1),
+        ],
+    )
+    entries = spark.table(f"{warehouse.namespace}.{derived.PLACE_ENTRIES}").groupBy("place_id").count()
+    assert sorted(tuples(entries.join(series, "place_id"), "count")) == [(1,), (1,), (3,), (3,)]
+
+
 def flooded_rain_systems(folder):
     cells = """
         SELECT timestamp, latitude, longitude,
@@ -121,7 +207,8 @@ def test_a_dry_table_has_no_systems_and_a_lone_cell_is_one(spark):
     assert_rows(lone, [(START, 10.0, 20.0, START, 1, 1, 2.0)])
 
 
-def test_components_of_a_graph_spread_over_many_tasks(spark):
+@pytest.mark.parametrize("last_chunk", [0, 1000, 10_000])
+def test_components_of_a_graph_spread_over_many_tasks(spark, last_chunk):
     draw = np.random.default_rng(6)
     path = draw.permutation(3000) - 1500
     edges = [*zip(path, path[1:]), *((5000, spoke) for spoke in range(5001, 7000)), (9000, 9000)]
@@ -132,7 +219,7 @@ def test_components_of_a_graph_spread_over_many_tasks(spark):
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
     }
     with temporary_settings(spark, few_edges_per_task):
-        labels = tuples(connected_components(frame(spark, "a bigint, b bigint", edges)))
+        labels = tuples(connected_components(frame(spark, "a bigint, b bigint", edges), last_chunk))
     assert len(labels) == len(np.unique(edges))
     assert groups_of(dict(labels), labels) == groups_of(np.unique(edges).tolist(), edges)
     assert len(set(dict(labels).values())) == len(groups_of(dict(labels), labels))

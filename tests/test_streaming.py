@@ -3,13 +3,14 @@
 import json
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger import cli
 from skyledger.schemas import ATTEMPT, BATCHED_RECORD
 from skyledger.sources.tables import Table
-from skyledger.streaming import records, responses
+from skyledger.streaming import keyed, records, responses
 from skyledger.streaming.runner import read_inbox, start
 from tests.support import assert_rows, at, attempt, frame, record, stored_files, tuples
 
@@ -41,14 +42,14 @@ def feeder(spark, warehouse, tmp_path):
 def test_a_batch_that_was_stored_but_not_committed_counts_once(feeder, monkeypatch):
     feed = feeder(records.daily_digest, BATCHED_RECORD)
     feed([record(0, temperature_2m="10")])
-    upsert = Table.upsert
+    append = Table.append
 
     def store_then_fail(*arguments):
-        upsert(*arguments)
+        append(*arguments)
         raise OSError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(Table, "upsert", store_then_fail)
+        patch.setattr(Table, "append", store_then_fail)
         feed([record(1, temperature_2m="20")])
     assert tuples(feed(), "row_count", "avg_temp_c") == [(2, 15.0)]
 
@@ -159,9 +160,84 @@ def test_a_horizon_ignores_only_attempts_beyond_it(feeder):
     assert_rows(health.select("hour_start", "attempts"), [(at(0), 1), (at(60), 1), (at(100), 1)])
 
 
+def rows_written(warehouse, action):
+    before = stored_files(warehouse)
+    action()
+    return sum(pq.read_metadata(path).num_rows for path in stored_files(warehouse) - before)
+
+
+@pytest.mark.parametrize(
+    ("job", "changed_rows"),
+    [
+        (records.keyed_observations, 1),
+        (records.current_conditions, 1),
+        (records.daily_digest, 1),
+        (records.sliding_rainfall, 4),
+        (records.heat_alerts, 1),
+    ],
+)
+def test_one_record_writes_only_the_rows_that_it_changes(warehouse, feeder, job, changed_rows):
+    hot = {"temperature_2m": "40", "apparent_temperature": "45"}
+    feed = feeder(job, BATCHED_RECORD)
+    feed([record(hour, f"City {city}", **hot) for city in range(60) for hour in range(0, 150, 30)])
+    assert rows_written(warehouse, lambda: feed([record(61, "City 7", **hot)])) == changed_rows
+
+
+def test_one_answer_writes_one_pair(warehouse, feeder):
+    feed = feeder(responses.matched_responses, ATTEMPT, ATTEMPT)
+    feed([attempt(position, body='{"results":[{}]}') for position in range(200)])
+    assert rows_written(warehouse, lambda: feed([], [attempt(7)])) == 1
+
+
+def test_a_record_that_changes_nothing_writes_nothing(warehouse, feeder):
+    feed = feeder(records.keyed_observations, BATCHED_RECORD)
+    feed([record(fetched=5)])
+    assert rows_written(warehouse, lambda: feed([record(fetched=5), record(fetched=4)])) == 0
+
+
+def test_a_merge_of_alerts_that_was_half_stored_loses_no_hour(feeder, monkeypatch):
+    feed = feeder(records.heat_alerts, BATCHED_RECORD)
+    feed([record(hour, apparent_temperature="41") for hour in (0, 40)])
+    append = Table.append
+
+    def store_only_the_removal(table, rows):
+        append(table, rows.where("removed"))
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Table, "append", store_only_the_removal)
+        feed([record(20, apparent_temperature="41")])
+    assert tuples(feed(), "start_time", "end_time", "dangerous_hours") == [(at(0), at(40), 3)]
+
+
+def test_compaction_drops_only_history_and_only_where_that_is_most(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed, "_BATCHES_PER_COMPACTION", 4)
+    columns = "name string, value int, part int"
+    table = keyed.KeyedTable.open(warehouse, "values", frame(spark, columns, []).schema, ["name"], "part")
+    batches = [
+        [("busy", 0, 1, False), ("gone", 0, 1, False), ("quiet", 0, 2, False)],
+        [("busy", 1, 1, False), ("gone", 0, 1, True)],
+        *([("busy", value, 1, False)] for value in (2, 3, 4)),
+    ]
+    for number, rows in enumerate(batches):
+        table.write(number, frame(spark, f"{columns}, removed boolean", rows))
+
+    assert_rows(table.read(), [("busy", 4, 1), ("quiet", 0, 2)])
+    assert_rows(table.log.read().select("name", "stream_batch"), [("busy", 3), ("busy", 4), ("quiet", 0)])
+    assert warehouse.superseded_folders() == [f"{table.log.base_folder}/part=1"]
+
+
 def test_a_stream_from_the_command_line(spark, warehouse, tmp_path):
-    frame(spark, BATCHED_RECORD, [record(), record()]).write.parquet(str(tmp_path / "inbox"))
-    folders = ["--inbox", str(tmp_path / "inbox"), "--checkpoint", str(tmp_path / "checkpoint")]
-    stored = ["--warehouse", warehouse.location, "--namespace", warehouse.namespace]
-    assert cli.main(["stream", "daily_digest", *folders, *stored]) == 0
+    def stream(name, checkpoint):
+        folders = ["--inbox", str(tmp_path / "inbox"), "--checkpoint", str(tmp_path / checkpoint)]
+        stored = ["--warehouse", warehouse.location, "--namespace", warehouse.namespace]
+        return cli.main(["stream", name, *folders, *stored, "--horizon", "10 days"])
+
+    for rows in ([record(24 * 30), record(24 * 30)], [record(0)]):
+        frame(spark, BATCHED_RECORD, rows).write.parquet(str(tmp_path / "inbox"), mode="append")
+        assert stream("daily_digest", "checkpoint") == 0
     assert tuples(spark.table(f"{warehouse.namespace}.daily_digest"), "row_count") == [(2,)]
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        stream("daily_digest", "other")
+    with pytest.raises(SystemExit):
+        stream("current_conditions", "third")

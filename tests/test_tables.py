@@ -9,7 +9,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from skyledger import folders, scratch
+from skyledger import cli, folders, scratch
 from skyledger.loading.appends import append_observations
 from skyledger.schemas import OBSERVATION, MissingColumnError
 from skyledger.sources.tables import Table
@@ -108,12 +108,28 @@ def test_a_snapshot_ignores_later_changes(spark, table):
     assert_rows(snapshot, rows)
 
 
-def test_rewrites_delete_nothing_but_list_what_is_retired(warehouse, table):
+def test_a_snapshot_passes_no_file_name_through_python(table, monkeypatch):
+    monkeypatch.setattr(type(table.read()), "inputFiles", None)
+    assert_rows(table.snapshot(since=date(2024, 1, 2)), THREE_DAYS[1:])
+    assert table.snapshot(since=date(2025, 1, 1)).isEmpty()
+
+
+def test_a_write_does_not_list_the_earlier_editions(spark, table, monkeypatch):
+    table.replace(warmer(table.read()))
+    monkeypatch.setattr(folders, "suffixes", listing := Mock(wraps=folders.suffixes))
+    table.replace(warmer(table.read()))
+    table.append(observations(spark, THREE_DAYS))
+    assert [call.args[1] for call in listing.call_args_list] == [f"{table.root}/edition=2"]
+
+
+def test_rewrites_delete_nothing_but_list_what_is_retired(warehouse, table, capsys):
     before = stored_files(warehouse)
     for _ in range(2):
         table.replace(warmer(table.read_partitions([date(2024, 1, 2)])))
     assert stored_files(warehouse) > before
     assert table.superseded_folders() == [f"{table.root}/edition={number}/date=2024-01-02" for number in (0, 1)]
+    assert cli.main(["retired", "--warehouse", warehouse.location]) == 0
+    assert capsys.readouterr().out.splitlines() == table.superseded_folders()
 
 
 def test_publishing_replaces_a_whole_table_even_with_nothing(spark, warehouse):
