@@ -4,6 +4,9 @@ Documents with equal shingle sets become one row. Rows of about one size with th
 and a large family is salted into blocks of bounded size. Two blocks are multiplied only if their families share
 a prefix column and have sizes that could link, so nearly all of the product is known to be below the threshold
 without being computed. No pair is in two tiles, and no link is in none.
+
+A huge group of near copies would still need every pair of its blocks. So its rows are *settled* first: shown to
+belong together at a cost in proportion to their number. Settled rows meet all other rows, but not each other.
 """
 
 from __future__ import annotations
@@ -82,31 +85,49 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(links.where("row != hub").select("hub", "row")).toDF("row", "component")
 
 
-def _connect(rows: DataFrame, threshold: Fraction, block_rows: int) -> DataFrame:
-    """The components, from a number of tiles in proportion to the rows even if most rows are near copies of one text.
+def _connected_crowds(crowded: DataFrame, threshold: Fraction) -> DataFrame:
+    """The rows that their family's first block links into its largest component, which they are ``settled`` in."""
+    components = _components(_multiply(crowded, threshold, first_parts_only=True))
+    rows = crowded.drop("settled").join(components.toDF("row", "settled"), "row")
+    sizes = rows.groupBy("family", "settled").count()
+    largest = sizes.groupBy("family").agg(F.max_by("settled", F.struct("count", "settled")).alias("settled"))
+    return materialize(salted_join(rows, materialize(largest), ["family", "settled"], "row", "left_semi"))
+
+
+def _cliques(crowds: DataFrame, threshold: Fraction) -> DataFrame:
+    """Of each crowd, rows that are all linked to each other.
 
-    First every block meets only the first block of each family, which links most of a large family. Its rows
-    in its largest component are then settled: they need not meet each other, but still meet all other rows.
+    A crowd's core is the columns that most of its rows have. Two rows overlap by at least the weights that they
+    have of it, less its whole weight, and a row stays if it makes up its own half of what a link needs.
     """
-    components = materialize(_components(_multiply(rows, threshold, first_parts_only=True)))
-    if rows.where("parts > 1").isEmpty():
-        return components
-    rows = rows.join(components, "row", "left")
-    largest = materialize(
-        rows.where("parts > 1 AND component IS NOT NULL")
-        .groupBy("family", "component")
-        .count()
-        .groupBy("family")
-        .agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    cells = crowds.selectExpr("settled", "row", "size", "copies", "inline(arrays_zip(columns, weights))")
+    holders = cells.groupBy("settled", "columns", "weights").agg(F.count("*").alias("holders"))
+    core = materialize(
+        salted_join(holders, materialize(crowds.groupBy("settled").count()), ["settled"], "columns")
+        .where("2 * holders > count")
+        .selectExpr("settled", "columns", "sum(weights) OVER (PARTITION BY settled) AS whole")
     )
-    regrouped = materialize(
-        salted_join(rows, largest, ["family"], "row", "left")
-        .withColumn("settled", F.expr("IF(component = largest, component, NULL)"))
-        .withColumn("family", _family("settled"))
-        .drop("parts", "part")
+    top, bottom = threshold.as_integer_ratio()
+    return materialize(
+        salted_join(cells, core, ["settled", "columns"], "row")
+        .groupBy("settled", "row", "size", "copies", "whole")
+        .agg(F.sum("weights").alias("held"))
+        .where(f"{top + bottom} * (2 * held - whole) >= {2 * top} * size")
     )
-    remaining = _multiply(_in_blocks(regrouped, block_rows), threshold).select("row", "hub")
-    return _components(remaining.union(components))
+
+
+def _links(sets: DataFrame, threshold: Fraction, block_rows: int, count_links: bool) -> DataFrame:
+    """For each linked ``row``, some ``hub`` rows that connect it and, if they are counted, its ``links`` in parts."""
+    rows = _in_blocks(sets.select("*", _family(), F.lit(None).cast("bigint").alias("settled")), block_rows)
+    if (crowded := rows.where("parts > 1")).isEmpty():
+        return _multiply(rows, threshold)
+
+    crowds = _connected_crowds(crowded, threshold)
+    settled = (_cliques(crowds, threshold) if count_links else crowds).select("row", "settled", "copies")
+    totals = materialize(settled.groupBy("settled").agg(F.sum("copies").alias("total")))
+    within = salted_join(settled, totals, ["settled"], "row").selectExpr("row", "settled", "total - copies")
+    regrouped = materialize(sets.join(settled.drop("copies"), "row", "left").select("*", _family("settled")))
+    return _multiply(_in_blocks(regrouped, block_rows), threshold).union(within)
 
 
 def _linked_sets(matrix: DataFrame, threshold: Fraction, block_rows: int, count_links: bool) -> DataFrame:
@@ -117,16 +138,12 @@ def _linked_sets(matrix: DataFrame, threshold: Fraction, block_rows: int, count_
         .groupBy("digest")
         .agg(F.min("row").alias("row"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *alike)
     )
-    rows = _in_blocks(sets.select("*", _family(), F.lit(None).cast("bigint").alias("settled")), block_rows)
+    links = _links(sets, threshold, block_rows, count_links)
     sets = sets.select("digest", "row", "doc_id", "copies")
     if count_links:
-        links = _multiply(rows, threshold)
-        components = _components(links)
         sets = sets.join(links.groupBy("row").agg(F.sum("links").alias("links")), "row", "left")
-    else:
-        components = _connect(rows, threshold, block_rows)
     return materialize(
-        sets.join(components, "row", "left")
+        sets.join(_components(links), "row", "left")
         .where("copies > 1 OR component IS NOT NULL")
         .withColumn("component", F.coalesce("component", "row"))
         .drop("row")
@@ -158,9 +175,9 @@ def similar_documents(
     shingle, and one without words links to nothing. A repeated row links to its repeats. A null ``doc_id`` links
     like any other, but names no component.
 
-    A task holds about ``block_bytes`` of text, or multiplies about ``block_rows`` rows by as many. Counting the
-    links within a huge group of near copies takes every pair of its blocks; with ``count_links=False`` there is
-    no ``n_links``, and the work on such a group is in proportion to its size.
+    A task holds about ``block_bytes`` of text, or multiplies about ``block_rows`` rows by as many. A huge group
+    costs work in proportion to its size if its texts are close to one original. If they are so loose that only some
+    pairs link, counting those takes every pair of blocks; ``count_links=False`` omits ``n_links`` and that work.
     """
     threshold = _threshold(similarity)
     matrix = materialize(shingle_matrix(docs, width, threshold, block_bytes))

@@ -66,9 +66,21 @@ def test_the_given_documents(spark):
     assert_rows(plans.near_duplicate_groups(spark, data_dir("sf0.001")), all_pairs(given_rows()))
 
 
-def test_one_huge_group_takes_tiles_in_step_with_its_size_and_one_document_stays(spark, monkeypatch):
+@pytest.fixture
+def counts(monkeypatch):
+    """The number of tiles in each product."""
     tiles, counts = jaccard._tiles, []
     monkeypatch.setattr(jaccard, "_tiles", lambda *given: counts.append(tiles(*given).count()) or tiles(*given))
+    return counts
+
+
+def test_the_links_of_a_huge_close_group_are_counted_without_multiplying_it_by_itself(spark, counts):
+    rows = rows_of([*near_copies(600, 2), *near_copies(8, 9)])
+    assert_rows(jaccard.similar_documents(documents(spark, rows), block_rows=10), all_pairs(rows))
+    assert sum(counts) < 200
+
+
+def test_one_huge_group_takes_tiles_in_step_with_its_size_and_one_document_stays(spark, counts):
     crowd = [{"doc_id": 1000 - number, "text": text} for number, text in enumerate(near_copies(600, 2))]
     rows = [*odd_rows(), *crowd, {"doc_id": None, "text": crowd[0]["text"]}]
     docs = documents(spark, rows, clashing=True)
