@@ -11,9 +11,6 @@ from pyspark.sql import SparkSession
 from skyledger.session import build_session
 from skyledger.sources.tables import Warehouse
 
-# Queries over a few rows end before the optimising compiler would pay off.
-_JAVA_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -25,7 +22,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": _JAVA_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
