@@ -6,14 +6,20 @@ set, and two fingerprints estimate the Jaccard similarity of the sets. No words
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from skyledger.llm.arrays import slices
-from skyledger.llm.columns import whole_text
+from skyledger.llm.arrays import SLICE_BYTES, slices, spans
+from skyledger.llm.columns import whole_text, with_fields
 
 SIGNATURE_SIZE = 128
 
@@ -21,24 +27,39 @@ SIGNATURE_SIZE = 128
 _HASH = np.dtype(">u4")
 
 
-def phrases(text: str) -> set[str]:
-    """The LZ78 dictionary of a text: each phrase is the shortest stretch ahead that is not yet a phrase."""
-    known, phrase = set(), ""
+def phrases(text: str, learned: Iterable[str] = ()) -> list[str]:
+    """The LZ78 parse of a text: each phrase is the shortest stretch ahead that is not yet in the dictionary."""
+    known, new, phrase = set(learned), [], ""
     for character in text:
         phrase += character
         if phrase not in known:
             known.add(phrase)
+            new.append(phrase)
             phrase = ""
-    return known
+    return new
+
+
+def _hashes(parse: list[str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, parse)), np.uint32, len(parse))
 
 
-def _signature(text: str, size: int) -> bytes:
-    known = phrases(text)
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, known)), np.uint32, len(known))
-    hashes.sort()
+def _smallest(hashes: np.ndarray, size: int) -> bytes:
+    hashes = np.sort(hashes)
     return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])[:size].astype(_HASH).tobytes()
 
 
+def _signatures(text: str, others: Iterable[str], size: int) -> dict[str, bytes]:
+    """The signatures of a text and of others, which take over its parse for as far as they start alike."""
+    parse = phrases(text)
+    hashes, ends = _hashes(parse), list(accumulate(map(len, parse), initial=0))
+    signatures = {text: _smallest(hashes, size)}
+    for other in others:
+        shared = bisect_left(ends, True, key=lambda end: not other.startswith(text[:end])) - 1
+        rest = phrases(other[ends[shared] :], parse[:shared])
+        signatures[other] = _smallest(np.append(hashes[:shared], _hashes(rest)), size)
+    return signatures
+
+
 def fingerprint(text: Column | str = "text", size: int = SIGNATURE_SIZE) -> Column:
     """The ``size`` smallest 32-bit hashes of a text's phrases, ascending, as bytes.
 
@@ -47,7 +68,8 @@ def fingerprint(text: Column | str = "text", size: int = SIGNATURE_SIZE) -> Colu
 
     @F.arrow_udf("binary")
     def signatures(texts: pa.Array) -> pa.Array:
-        return pa.array((_signature(one, size) for part in slices(texts) for one in part.tolist()), pa.binary())
+        parses = (phrases(one) for part in slices(texts) for one in part.tolist())
+        return pa.array((_smallest(_hashes(parse), size) for parse in parses), pa.binary())
 
     return signatures(whole_text(text))
 
@@ -79,3 +101,32 @@ def likeness(one: Column | str, other: Column | str, size: int = SIGNATURE_SIZE)
 def with_fingerprint(docs: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
     """Add the ``fingerprint`` of each row's ``text``, without a shuffle."""
     return docs.withColumn("fingerprint", fingerprint("text", size))
+
+
+def with_likeness(docs: DataFrame, *others: str, size: int = SIGNATURE_SIZE) -> DataFrame:
+    """Compare each row's ``text`` with its texts in the columns ``others``, such as revisions of it.
+
+    Adds ``fingerprint``, and for each other column ``<name>_fingerprint`` and the likeness ``near_<name>``. These
+    are what ``fingerprint`` and ``likeness`` give, but a text that nearby rows repeat is parsed once, and so is
+    the start that a revision shares with its text.
+    """
+    fields = [("fingerprint", pa.binary()), *((f"{name}_fingerprint", pa.binary()) for name in others)]
+    result = pa.struct([*fields, *((f"near_{name}", pa.float64()) for name in others)])
+
+    def compared(rows: list[tuple[str, ...]]) -> Iterator[tuple]:
+        own, signatures = {text for text, *_ in rows}, {}
+        for text, *rest in rows:
+            new = {other for other in rest if other not in own and other not in signatures}
+            if new or text not in signatures:
+                signatures |= _signatures(text, new, size)
+        for row in rows:
+            first, *rest = (signatures[text] for text in row)
+            yield first, *rest, *(_likeness(first, other, size) for other in rest)
+
+    @F.arrow_udf(from_arrow_type(result))
+    def compare(*columns: pa.Array) -> pa.Array:
+        parts = spans(sum(pc.binary_length(column).to_numpy() for column in columns), len(columns) * SLICE_BYTES)
+        rows = (list(zip(*(column[part].tolist() for column in columns))) for part in parts)
+        return pa.concat_arrays(pa.array(list(compared(some)), result) for some in rows)
+
+    return with_fields(docs, compare(*map(whole_text, ("text", *others))))

@@ -1,15 +1,17 @@
 """Lempel-Ziv fingerprints against the exact similarity of the phrase sets."""
 
+from itertools import product
+
 import pytest
 
-from skyledger.llm.fingerprints import fingerprint, likeness, phrases, with_fingerprint
+from skyledger.llm.fingerprints import fingerprint, likeness, phrases, with_fingerprint, with_likeness
 from tests.llm.corpora import documents, odd_rows, prose
-from tests.support import frame, tuples
+from tests.support import assert_rows, frame, tuples
 
 
 def test_each_phrase_is_the_shortest_that_is_new():
-    assert phrases("abababaé") == {"a", "b", "ab", "aba", "é"}
-    assert phrases("aaaa") == {"a", "aa"}
+    assert phrases("abababaé") == ["a", "b", "ab", "aba", "é"]
+    assert phrases("aaaa") == ["a", "aa"]
 
 
 def test_likeness_estimates_the_share_of_common_phrases(spark):
@@ -18,8 +20,8 @@ def test_likeness_estimates_the_share_of_common_phrases(spark):
     pairs += [(long, long), (long, "東京" * 500), ("abcabc", "abcd"), ("a", "")]
     compared = frame(spark, "a string, b string", pairs).select("*", likeness(fingerprint("a"), fingerprint("b")))
     for one, other, estimate in tuples(compared):
-        union = phrases(one) | phrases(other)
-        exact = len(phrases(one) & phrases(other)) / len(union)
+        union = {*phrases(one), *phrases(other)}
+        exact = len(set(phrases(one)) & set(phrases(other))) / len(union)
         assert estimate == pytest.approx(exact, abs=0.13 if len(union) > 128 and 0 < exact < 1 else 0)
 
 
@@ -31,3 +33,12 @@ def test_odd_rows(spark):
     assert set(tuples(marked.select(likeness("fingerprint", "fingerprint")))) == {(1.0,)}
     assert tuples(frame(spark, "a binary, b binary", [(None, b"")]).select(likeness("a", "b"))) == [(None,)]
     assert tuples(with_fingerprint(documents(spark, []))) == []
+
+
+def test_sharing_parses_between_texts_changes_no_result(spark):
+    long = prose(1, 300)
+    texts = [None, "", "aaa", "aaab", long, long[:700], long[:701] + "é" + long[701:], long + long, prose(2)]
+    rows = frame(spark, "text string, edit string", product(texts[::2], texts))
+    own, other = fingerprint("text"), fingerprint("edit")
+    plain = rows.withColumns({"fingerprint": own, "edit_fingerprint": other, "near_edit": likeness(own, other)})
+    assert_rows(with_likeness(rows, "edit"), plain)
