@@ -30,7 +30,7 @@ def absolute(spark: SparkSession, path: str) -> str:
 
 
 def from_uri(uri: str) -> str:
-    """A file as ``DataFrame.inputFiles`` names it, in the form that readers take."""
+    """A location as the catalog or ``DataFrame.inputFiles`` names it, in the form that readers take."""
     return unquote(uri)
 
 

@@ -73,6 +73,8 @@ def most_loaded_cities(observations: DataFrame, share: float = 0.01) -> DataFram
         observations.selectExpr("city", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
         .groupBy("merge_group")
         .agg(*exprs("count(*) AS rows", f"approx_top_k_accumulate(city, {tracked}) AS sketch"))
+        # Without a key, a task that has no sketch would send an empty one, which Spark cannot serialise.
+        .groupBy(*exprs("true AS everything"))
         .agg(*exprs("sum(rows) AS total_rows", f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
         .selectExpr("total_rows", f"approx_top_k_estimate(sketch, {math.ceil(2 / share)}) AS frequent")
         .selectExpr("inline(frequent) AS (city, estimated_rows)", "total_rows")

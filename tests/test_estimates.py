@@ -82,3 +82,7 @@ def test_a_single_row(spark):
     stored = observations(spark, [observation(0)])
     assert tuples(sketches.most_loaded_cities(stored)) == [("Ash", 1, 1)]
     assert tuples(sketches.duplicate_rate(stored).drop("date")) == [(1, 1, 0.0)]
+
+
+def test_an_empty_table_has_no_frequent_city(spark):
+    assert tuples(sketches.most_loaded_cities(observations(spark, []))) == []

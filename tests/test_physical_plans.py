@@ -54,8 +54,9 @@ def test_a_run_counts_and_loads_from_one_parse_of_each_body(spark, warehouse, mo
 
 
 def test_frequent_cities_are_merged_in_two_levels(spark):
-    exchanges = re.findall(r"Exchange (SinglePartition|hashpartitioning)", plan_of(spark, "approx_most_loaded_cities"))
-    assert exchanges == ["SinglePartition", "hashpartitioning"]
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        plan = plan_of(spark, "approx_most_loaded_cities")
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["0", "merge_group"]
 
 
 def test_the_hottest_hours_need_no_full_sort(spark):
