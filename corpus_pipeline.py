@@ -22,9 +22,12 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, null ones included, and those that no language has the better part of.
 
-    The languages are learned from the documents that have a ``lang``. The others get the predicted one.
+    The languages are learned from the documents that have a ``lang``. The others get the predicted one. If none
+    has a ``lang``, there is nothing to judge by, and every document with a letter stays.
     """
     model = language_id.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
 
     def identified(rows: DataFrame) -> DataFrame:
         known = language_id.with_language(rows, model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
