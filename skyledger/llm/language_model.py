@@ -273,16 +273,15 @@ def score_documents(
     words = store(relay(_number_words, of_kind(blocks, "words")))
     tokens = of_kind(blocks, "documents", "layout"), of_kind(words, "ranks")
     counted = relay(partial(_send_pairs, setup=setup), *tokens)
-    seated = pairs = store(relay(partial(_count_pairs, setup=setup), counted))
+    pairs = store(relay(partial(_count_pairs, setup=setup), counted))
+    counts, dishes = of_kind(words, "counts"), of_kind(pairs, "dishes")
 
-    totals, roots, model = None, {}, [of_kind(words, "counts"), of_kind(pairs, "dishes")]
-    for sweep in range(1 + burn_in + samples):
+    state = store(relay(partial(_reseat_root, setup=setup, sweep=0, before=None), counts, of_kind(pairs, "tallies")))
+    totals, roots, model = _root_totals(state), {}, [counts, dishes]
+    for sweep in range(1, 1 + burn_in + samples):
         step = {"setup": setup, "sweep": sweep, "before": totals}
-        if sweep:
-            reseat = partial(_reseat_contexts, **step)
-            seated = store(relay(reseat, of_kind(pairs, "dishes"), of_kind(state, "weights")))
-        reseat = partial(_reseat_root, **step)
-        state = store(relay(reseat, of_kind(words, "counts"), of_kind(seated, "tallies")))
+        seated = store(relay(partial(_reseat_contexts, **step), dishes, of_kind(state, "weights")))
+        state = store(relay(partial(_reseat_root, **step), counts, of_kind(seated, "tallies")))
         totals = _root_totals(state)
         if sweep > burn_in:
             roots[sweep] = totals

@@ -29,6 +29,11 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert sorted(tuples(pieces.where("piece = 0"), "doc_id"), key=repr) == sorted(tuples(docs, "doc_id"), key=repr)
 
 
+def test_a_corpus_without_languages_keeps_the_documents_with_a_letter(spark, tmp_path):
+    docs = documents(spark, [{"doc_id": number, "text": text} for number, text in enumerate(["word", "123", None])])
+    assert tuples(corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)), "doc_id") == [(0,)]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_folder(tmp_path, []))
     assert packed.isEmpty() and "sequence_id" in packed.columns
