@@ -5,8 +5,8 @@ floating-point sum would decide. Decimal sums settle that but are several times
 digits are cut into groups that are added as integers, and nearly every reading has only one such group:
 its thousandths.
 
-A result is exact or the query raises. It raises for a reading or a total of 10^18 or more, and if digits
-beyond the 18th decimal could tip the rounding either way. At most six places can be asked for.
+A result is exact or the query raises. It raises for a reading of 10^18 or more, for a total of 9 * 10^15 or more,
+and if digits beyond the 18th decimal could tip the rounding either way. At most two places can be asked for.
 """
 
 from __future__ import annotations
@@ -29,20 +29,31 @@ def _digit_sums(reading: str) -> str:
     parts["leaning"] = f"bigint(sign({reading} - double({digits})))"
     parts["longer"] = f"abs({parts['leaning']})"
     quick = dict.fromkeys(parts, "0L") | {"thousandths": f"coalesce(bigint(rint({reading} * 1000)), 0)"}
-    sums = (f"try_sum(IF({plain}, {quick[name]}, {part})) AS {name}" for name, part in parts.items())
+    add = dict.fromkeys(parts, "sum") | {"millions": "try_sum"}
+    sums = (f"{add[name]}(IF({plain}, {quick[name]}, {part})) AS {name}" for name, part in parts.items())
     return f"struct(count({reading}) AS readings, {', '.join(sums)})"
 
 
+def _floor_div(value: str, divisor: int) -> str:
+    return f"(({value} - pmod({value}, {divisor}L)) div {divisor}L)"
+
+
+def _thousandths_below(sign: str) -> str:
+    """The total, or with a minus sign its negative, rounded down to thousandths by carrying from the finest digits."""
+    fine = f"({sign}sums.fine + {_floor_div(f'{sign}quarters', 4 * 10**7)})"
+    return f"({sign}(sums.millions * {10**9}L + sums.thousandths) + {_floor_div(fine, 10**8)})"
+
+
 def _rounded_quotient(reading: str, divisor: str, places: int) -> str:
-    # The total is in quarters of the 18th decimal. A longer reading lies less than one such decimal from its
-    # digits, on the side that it leans to, so the true total rounds like something between the two ends.
-    groups = (f"sums.{name} * {4 * 10 ** (power + _LIMIT)}BD" for name, power in _GROUPS.items())
-    total, doubt = f"{' + '.join(groups)} + 2 * sums.leaning", "greatest(2 * sums.longer - 1, 0)"
-    step, half = (f"({divisor} * {quarters * 10 ** (_LIMIT - places)}BD)" for quarters in (4, 2))
-    away = f"(total + IF(total < 0, -{half}, {half}))"
-    rounded = f"double(({away} - {away} % {step}) / {step} / {10**places})"
-    checked = f"IF(abs(total) < {4 * 10 ** (2 * _LIMIT)}BD, {rounded}, {_CANNOT})"
-    ends = f"transform(array({total} - {doubt}, {total} + {doubt}), total -> {checked})"
+    # Every halfway point is a whole number of thousandths, so cutting the total toward zero loses nothing.
+    step, upward, downward = f"({divisor} * {10 ** (3 - places)}L)", _thousandths_below(""), _thousandths_below("-")
+    steps = f"IF({upward} >= 0, {upward} + {step} div 2, -({downward} + {step} div 2)) div {step}"
+    rounded = f"IF(abs(sums.millions) < {9 * 10**9}L, double(({steps}) * 1e-{places}BD), {_CANNOT})"
+
+    # A longer reading lies less than one 18th decimal from its digits, on the side that it leans to. So in quarters
+    # of that decimal, the true total rounds like something between two ends.
+    middle, doubt = "4 * sums.finest + 2 * sums.leaning", "greatest(2 * sums.longer - 1, 0)"
+    ends = f"transform(array({middle} - {doubt}, {middle} + {doubt}), quarters -> {rounded})"
     agreed = f"transform(array({ends}), ends -> IF(ends[0] = ends[1], ends[0], {_CANNOT}))[0]"
     return f"transform(array({_digit_sums(reading)}), sums -> IF(sums.readings > 0, {agreed}, NULL))[0]"
 

@@ -96,16 +96,17 @@ def totals(spark, *groups):
 
 
 def test_sums_stay_exact_at_any_size_and_in_any_order(spark):
-    groups = [[1e13, *[0.1] * 100], *map(list, permutations([1e17, 0.1, -1e17])), [1e17, 3e17], [999999.999, 1e6]]
+    groups = [[1e13, *[0.1] * 100], *map(list, permutations([1e17, 0.1, -1e17])), [1e15, 3e15], [999999.999, 1e6]]
     groups += [[0.005, tiny] for tiny in (1e-300, -1e-300, 5.551115123125783e-17, -5.551115123125783e-17)]
+    groups += [[-x for x in group] for group in groups]
     sums = [sum(Fraction(Decimal(repr(x))) for x in group) for group in groups]
     expected = [(half_away(total, 2), half_away(total / len(group), 2)) for total, group in zip(sums, groups)]
     assert totals(spark, *groups, [None]) == [*expected, (None, None)]
 
 
-@pytest.mark.parametrize("readings", [[1e300, 3e300], [9e17] * 200, [0.005, 2e-300, -1e-300]])
+@pytest.mark.parametrize("readings", [[1e300, 3e300], [1e17, 3e17], [9e17] * 200, [0.005, 2e-300, -1e-300]])
 def test_a_sum_that_cannot_be_exact_raises(spark, readings):
-    with pytest.raises(Exception, match="cannot be added exactly|NUMERIC_VALUE_OUT_OF_RANGE"):
+    with pytest.raises(Exception, match="cannot be added exactly"):
         totals(spark, readings)
 
 
