@@ -18,8 +18,8 @@ _GROUPS = {"millions": 6, "thousandths": -3, "fine": -11, "finest": -18}
 _LIMIT = 18
 
 
-def _digit_sums(reading: str) -> str:
-    """Aggregate: a struct with the sum of each group of digits, and what lies beyond the last one."""
+def _digit_sums(reading: str) -> dict[str, str]:
+    """Aggregates by name: the sum of each group of digits, and what lies beyond the last one."""
     plain = f"abs({reading}) < 1e6 AND rint({reading} * 1000) / 1000 = {reading} OR {reading} IS NULL"
     digits = f"coalesce(try_cast({reading} AS decimal({2 * _LIMIT}, {_LIMIT})), {_CANNOT})"
     parts = {
@@ -30,8 +30,8 @@ def _digit_sums(reading: str) -> str:
     parts["longer"] = f"abs({parts['leaning']})"
     quick = dict.fromkeys(parts, "0L") | {"thousandths": f"coalesce(bigint(rint({reading} * 1000)), 0)"}
     add = dict.fromkeys(parts, "sum") | {"millions": "try_sum"}
-    sums = (f"{add[name]}(IF({plain}, {quick[name]}, {part})) AS {name}" for name, part in parts.items())
-    return f"struct(count({reading}) AS readings, {', '.join(sums)})"
+    sums = {name: f"{add[name]}(IF({plain}, {quick[name]}, {part}))" for name, part in parts.items()}
+    return sums | {"readings": f"count({reading})", "only_thousandths": f"bool_and({plain})"}
 
 
 def _floor_div(value: str, divisor: int) -> str:
@@ -44,28 +44,40 @@ def _thousandths_below(sign: str) -> str:
     return f"({sign}(sums.millions * {10**9}L + sums.thousandths) + {_floor_div(fine, 10**8)})"
 
 
-def _rounded_quotient(reading: str, divisor: str, places: int) -> str:
-    # Every halfway point is a whole number of thousandths, so cutting the total toward zero loses nothing.
-    step, upward, downward = f"({divisor} * {10 ** (3 - places)}L)", _thousandths_below(""), _thousandths_below("-")
-    steps = f"IF({upward} >= 0, {upward} + {step} div 2, -({downward} + {step} div 2)) div {step}"
-    rounded = f"IF(abs(sums.millions) < {9 * 10**9}L, double(({steps}) * 1e-{places}BD), {_CANNOT})"
+def _rounded(total: str, negated: str, divisor: str, places: int) -> str:
+    """Every halfway point is a whole number of thousandths, so cutting the total toward zero loses nothing."""
+    step = f"({divisor} * {10 ** (3 - places)}L)"
+    steps = f"IF({total} >= 0, {total} + {step} div 2, -({negated} + {step} div 2)) div {step}"
+    return f"double(({steps}) * 1e-{places}BD)"
+
+
+def _rounded_quotient(reading: str, per_reading: bool, places: int) -> str:
+    sums = _digit_sums(reading)
+    rounded = _rounded(_thousandths_below(""), _thousandths_below("-"), "sums.readings" if per_reading else "1", places)
 
     # A longer reading lies less than one 18th decimal from its digits, on the side that it leans to. So in quarters
     # of that decimal, the true total rounds like something between two ends.
     middle, doubt = "4 * sums.finest + 2 * sums.leaning", "greatest(2 * sums.longer - 1, 0)"
-    ends = f"transform(array({middle} - {doubt}, {middle} + {doubt}), quarters -> {rounded})"
+    checked = f"IF(abs(sums.millions) < {9 * 10**9}L, {rounded}, {_CANNOT})"
+    ends = f"transform(array({middle} - {doubt}, {middle} + {doubt}), quarters -> {checked})"
     agreed = f"transform(array({ends}), ends -> IF(ends[0] = ends[1], ends[0], {_CANNOT}))[0]"
-    return f"transform(array({_digit_sums(reading)}), sums -> IF(sums.readings > 0, {agreed}, NULL))[0]"
+    fields = ", ".join(f"{total} AS {name}" for name, total in sums.items())
+    carried = f"transform(array(struct({fields})), sums -> {agreed})[0]"
+
+    # Carrying is slow, and changes nothing where the other groups are empty.
+    total = sums["thousandths"]
+    uncarried = _rounded(total, f"-{total}", sums["readings"] if per_reading else "1", places)
+    return f"CASE WHEN {sums['readings']} > 0 THEN IF({sums['only_thousandths']}, {uncarried}, {carried}) END"
 
 
 def rounded_sum(reading: str, places: int) -> str:
     """Aggregate: the exact sum of the readings' decimal values, rounded half away from zero."""
-    return _rounded_quotient(reading, "1", places)
+    return _rounded_quotient(reading, False, places)
 
 
 def rounded_mean(reading: str, places: int) -> str:
     """Aggregate: the exact mean of the readings' decimal values, rounded half away from zero."""
-    return _rounded_quotient(reading, "sums.readings", places)
+    return _rounded_quotient(reading, True, places)
 
 
 def percentage(part: str, whole: str) -> str:
