@@ -18,6 +18,8 @@ from skyledger.scratch import materialize, staged
 
 # An estimate within so many standard errors of the threshold is checked.
 _STANDARD_ERRORS = 6
+# Joins on a line are salted by where it occurs.
+_OCCURRENCE = "doc_id, version, number"
 
 
 def _split_lines() -> Column:
@@ -37,22 +39,53 @@ def _lines(docs: DataFrame, site: Column | str, min_chars: int) -> DataFrame:
 
 
 def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
-    """The line hashes that at least ``min_sites`` sites have."""
+    """The line hashes that at least ``min_sites`` sites have, each with the ``first_doc`` that has it."""
     doubt = math.ceil(min_sites * _STANDARD_ERRORS * 1.04 / math.sqrt(2**sketch_bits))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits))
-    likely = materialize(lines.groupBy("line").agg(estimate.alias("sites")).where(F.col("sites") >= min_sites - doubt))
+    spread = lines.groupBy("line").agg(estimate.alias("sites"), F.min("doc_id").alias("first_doc"))
+    likely = materialize(spread.where(F.col("sites") >= min_sites - doubt))
     certain = F.col("sites") > min_sites + doubt
     confirmed = (
-        salted_join(lines.select("line", "site").distinct(), likely.where(~certain), ["line"], "site", "left_semi")
-        .groupBy("line")
-        .agg(F.count("*").alias("sites"))
+        salted_join(lines, likely.where(~certain), ["line"], _OCCURRENCE)
+        .groupBy("line", "first_doc")
+        .agg(F.count_distinct("site").alias("sites"))
         .where(F.col("sites") >= min_sites)
     )
-    return materialize(likely.where(certain).unionByName(confirmed).select("line"))
+    return materialize(likely.where(certain).unionByName(confirmed).select("line", "first_doc"))
+
+
+def _cuts(lines: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """For each text with boilerplate, the ``numbers`` of those lines, and as ``firsts`` those it has first."""
+    first = F.when(F.col("doc_id").eqNullSafe(F.col("first_doc")), F.col("number"))
+    return (
+        salted_join(lines, boilerplate, ["line"], _OCCURRENCE)
+        .groupBy("doc_id", "version")
+        .agg(F.collect_set("number").alias("numbers"), F.collect_set(first).alias("firsts"))
+    )
+
+
+def _is_original(lines: Column, firsts: Column) -> Column:
+    """Whether the lines numbered ``firsts`` are more than half of the text."""
+    return 2 * F.aggregate(firsts, F.lit(0), lambda chars, number: chars + F.length(lines[number])) > F.length("text")
+
+
+def _without_lines(lines: Column, numbers: Column) -> Column:
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+    return F.struct(
+        F.coalesce(F.array_join(F.transform(staying, lambda number: lines[number]), "\n"), "text").alias("text"),
+        F.when(F.col("text") != "", F.size(lines)).otherwise(0).cast("bigint").alias("n_lines"),
+        F.coalesce(F.array_size(numbers), F.lit(0)).cast("bigint").alias("n_removed"),
+    )
 
 
 def without_boilerplate(
-    docs: DataFrame, site: Column | str = "source", *, min_sites: int = 10, min_chars: int = 10, sketch_bits: int = 12
+    docs: DataFrame,
+    site: Column | str = "source",
+    *,
+    min_sites: int = 10,
+    min_chars: int = 10,
+    sketch_bits: int = 12,
+    spare_originals: bool = False,
 ) -> DataFrame:
     """Cut from ``text`` every line that ``min_sites`` or more sites have, and add ``n_lines`` and ``n_removed``.
 
@@ -60,26 +93,22 @@ def without_boilerplate(
     ``min_chars``, such as blank lines and closing braces, recur by chance and always stay. So does a line
     that few sites have, however often they repeat it. A sketch has ``2 ** sketch_bits`` registers.
 
+    An article that is copied to many sites consists of such lines, and would vanish from the corpus. With
+    ``spare_originals``, a text keeps the lines that no smaller ``doc_id`` has, if they are more than half of it.
+    It still loses other boilerplate. A null id counts as the largest, and rows that tie are each spared.
+
     Every row comes back, with its other columns. A null text stays null, with no lines, and a text that
     is all boilerplate becomes empty. Null sites count as one site. Texts are shuffled at most once.
     """
-    doc_id, version, numbers = spare_name(), spare_name(), spare_name()
+    name = spare_name()
+    cut = F.col(name)
     with staged(_lines(docs, site, min_chars)) as lines:
-        boilerplate = _widespread(lines, min_sites, sketch_bits)
-        cuts = materialize(
-            salted_join(lines, boilerplate, ["line"], "doc_id, version, number", "left_semi")
-            .groupBy("doc_id", "version")
-            .agg(F.collect_set("number").alias("numbers"))
-        ).toDF(doc_id, version, numbers)
+        cuts = materialize(_cuts(lines, _widespread(lines, min_sites, sketch_bits))).select(F.struct("*").alias(name))
 
     def rewritten(lines: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-        return F.struct(
-            F.coalesce(F.array_join(F.transform(staying, lambda number: lines[number]), "\n"), "text").alias("text"),
-            F.when(F.col("text") != "", F.size(lines)).otherwise(0).cast("bigint").alias("n_lines"),
-            F.coalesce(F.array_size(numbers), F.lit(0)).cast("bigint").alias("n_removed"),
-        )
-
-    same_text = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(version))
-    cleaned = with_fields(docs.join(cuts, same_text, "left"), let(_split_lines(), rewritten))
-    return cleaned.drop(doc_id, version, numbers)
+        spared = F.lit(spare_originals) & _is_original(lines, cut["firsts"])
+        numbers = F.when(spared, F.array_except(cut["numbers"], cut["firsts"])).otherwise(cut["numbers"])
+        return let(numbers, lambda numbers: _without_lines(lines, numbers))
+
+    same_text = F.col("doc_id").eqNullSafe(cut["doc_id"]) & (F.xxhash64("text") == cut["version"])
+    return with_fields(docs.join(cuts, same_text, "left"), let(_split_lines(), rewritten)).drop(name)

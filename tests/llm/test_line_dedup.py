@@ -6,7 +6,7 @@ import pytest
 
 from skyledger.llm import plans
 from skyledger.llm.line_dedup import without_boilerplate
-from tests.llm.corpora import documents, given_rows, odd_rows
+from tests.llm.corpora import documents, given_rows, odd_rows, prose
 from tests.support import assert_rows, data_dir, tuples
 
 
@@ -40,6 +40,19 @@ def test_lines_at_the_threshold_are_decided_exactly_even_by_coarse_sketches(spar
     assert cleaned.columns == [*docs.columns, "n_removed"]
 
 
+@pytest.mark.parametrize("sketch_bits", [4, 12])
+def test_a_widely_copied_article_can_stay_in_its_first_copy_without_its_footer(spark, sketch_bits):
+    article, nameless, own, footer = prose(1), prose(2), prose(3), "\nAll rights are reserved."
+    texts = [(0, own + footer), (1, article + footer), (None, article), *[(n, article + footer) for n in (1, 2, 3)]]
+    texts += [*[(None, nameless)] * 3, (8, None), (9, "")]
+    rows = [{"doc_id": doc_id, "text": text, "source": str(site)} for site, (doc_id, text) in enumerate(texts)]
+    docs = documents(spark, rows, clashing=True)
+    cleaned = without_boilerplate(docs, min_sites=3, sketch_bits=sketch_bits, spare_originals=True)
+    expected = [(0, own, 1), (1, article, 1), (1, article, 1), (None, "", 5), (2, "", 6), (3, "", 6)]
+    expected += [*[(None, nameless, 0)] * 3, (8, None, 0), (9, "", 0)]
+    assert_rows(cleaned.select("doc_id", "text", "n_removed"), expected)
+
+
 def test_the_given_documents(spark):
     cleaned = plans.texts_without_boilerplate(spark, data_dir("sf0.01"))
     assert_rows(cleaned.drop("source"), stripped(given_rows("sf0.01"), 10))
