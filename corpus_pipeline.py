@@ -7,6 +7,8 @@ reads it back, so a lost executor costs at most part of one stage. An empty tabl
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +44,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that many sources share, recount ``n_chars``, and drop documents that have no word left."""
-    stripped = applied_aside(docs, ["doc_id", "text", "source"], line_dedup.without_boilerplate)
+    """Cut the lines that many sources share, recount ``n_chars``, and drop documents that have no word left.
+
+    An article that many sources carry stays in its first copy.
+    """
+    strip = partial(line_dedup.without_boilerplate, spare_originals=True)
+    stripped = applied_aside(docs, ["doc_id", "text", "source"], strip)
     return stripped.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
