@@ -29,6 +29,12 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert sorted(tuples(pieces.where("piece = 0"), "doc_id"), key=repr) == sorted(tuples(docs, "doc_id"), key=repr)
 
 
+def test_one_copy_of_an_article_is_packed_however_many_sources_carry_it(spark, tmp_path):
+    texts = [prose(1, 200)] * 3 + [prose(2, 200)] * 30
+    rows = [{"doc_id": doc_id, "text": text, "lang": "en", "source": str(doc_id)} for doc_id, text in enumerate(texts)]
+    assert sorted(tuples(corpus_pipeline.run(spark, write_folder(tmp_path, rows)), "doc_id")) == [(0,), (3,)]
+
+
 def test_a_corpus_without_languages_keeps_the_documents_with_a_letter(spark, tmp_path):
     docs = documents(spark, [{"doc_id": number, "text": text} for number, text in enumerate(["word", "123", None])])
     assert tuples(corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)), "doc_id") == [(0,)]
