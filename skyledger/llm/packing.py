@@ -1,6 +1,6 @@
 """Packing tokenized documents into training sequences of a fixed length, cutting only those that are too long.
 
-Pieces are dealt evenly into groups of a bounded size, and each group is packed by bin completion in one task.
+Pieces are dealt evenly into groups of a bounded size, and bin completion packs each in a task of its own.
 Every group has about the lengths of the whole corpus, so grouping costs little more than one sequence per group.
 """
 
@@ -95,7 +95,7 @@ def _pieces(
         for span in spans(counts + 1, SLICE_BYTES // 4):
             ids = spell_out(ids_by_word, codes, offsets[span.start : span.stop + 1])
             pieces = _cut(doc_ids[span], ids, end_id, capacity)
-            yield pieces.append_column("group", pa.array((turn + np.arange(len(pieces))) % groups))
+            yield pieces.append_column("group", pa.array((turn + np.arange(len(pieces))) % groups, pa.int32()))
             turn += len(pieces)
 
 
@@ -144,7 +144,8 @@ def pack_documents(
     cut = partial(_pieces, definition=definition, end_id=end_id, capacity=capacity, groups=groups)
     return (
         numbered(docs)
-        .mapInArrow(cut, f"{_PIECES}, group bigint")
+        .mapInArrow(cut, f"{_PIECES}, group int")
+        .repartitionById(groups, "group")
         .groupBy("group")
         .applyInArrow(
             lambda pieces: _pack_group(pieces, capacity, groups, steps_per_piece),

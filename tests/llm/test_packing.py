@@ -7,13 +7,14 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skyledger.llm import plans
 from skyledger.llm.bin_completion import best_fit, complete_bins, least_bins
 from skyledger.llm.packing import pack_documents
 from skyledger.llm.pretokens import vocabulary_file
-from tests.llm.corpora import documents, given_rows, odd_rows
+from tests.llm.corpora import documents, given_rows, odd_rows, rows_of
 from tests.support import assert_rows, data_dir, tuples
 
 
@@ -70,6 +71,13 @@ def test_every_token_is_placed_once_over_several_groups(spark):
     assert max(lengths) == 64 and len(lengths) <= sum(lengths) / 64 + 8
 
 
+def test_no_task_packs_more_than_one_group_however_few_shuffle_partitions_there_are(spark):
+    docs = documents(spark, rows_of(["a few words"] * 1000))
+    pieces = pack_documents(docs, vocabulary_file("byte_bpe_50k.json"), group_pieces=50)
+    per_task = [count for _, count in tuples(pieces.groupBy(F.spark_partition_id().alias("task")).count())]
+    assert sum(per_task) == 1000 and max(per_task) <= 50
+
+
 def test_the_plan_wastes_next_to_nothing(spark):
     pieces = plans.packed_sequences(spark, data_dir("sf0.001"))
     expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in expected_pieces(given_rows(), 2048)]
