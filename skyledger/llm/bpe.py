@@ -130,8 +130,8 @@ def encode(docs: DataFrame, ranks: Ranks, *, block_bytes: int = 32 << 20) -> Dat
     docs = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     shards = max(shard_count(docs, block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     words = from_blocks(docs, block_bytes, partial(_send_words, shards=shards))
-    ids = relay(partial(_encode_words, ranks=_broadcast(docs, ranks)), words)
-    return gather(_reassemble, "doc_id bigint, ids array<int>", ids)
+    ids = relay(partial(_encode_words, ranks=_broadcast(docs, ranks)), words, shards=shards)
+    return gather(_reassemble, "doc_id bigint, ids array<int>", ids, shards=shards)
 
 
 def with_decoded(encoded: DataFrame, ranks: Ranks) -> DataFrame:

@@ -152,6 +152,7 @@ def shingle_matrix(docs: DataFrame, width: int, threshold: Fraction, block_bytes
     - ``anchor``: the first row that has any of those columns, which similar rows tend to have in common.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("version"), whole_text().alias("text"))
-    send = partial(_send_shingles, width=width, shards=shard_count(docs, block_bytes))
-    columns = relay(_find_columns, from_blocks(docs, block_bytes, send))
-    return gather(partial(_build_rows, threshold=threshold), _SCHEMA, columns)
+    shards = shard_count(docs, block_bytes)
+    shingles = from_blocks(docs, block_bytes, partial(_send_shingles, width=width, shards=shards))
+    columns = relay(_find_columns, shingles, shards=shards)
+    return gather(partial(_build_rows, threshold=threshold), _SCHEMA, columns, shards=shards)

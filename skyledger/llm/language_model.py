@@ -11,7 +11,7 @@ reseat their dishes and send word shards the tallies; word shards reseat the roo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -54,6 +54,10 @@ class _Setup(NamedTuple):
         """The same draws for the same place, so that a retried task repeats itself."""
         return np.random.default_rng([self.seed, *place])
 
+    def relay(self, respond: Callable[[int, Inbox], Iterator[Parcel]], *parcels: DataFrame) -> DataFrame:
+        """One shuffle, sized for this corpus."""
+        return relay(respond, *parcels, shards=self.shards)
+
 
 class _Root(NamedTuple):
     """The totals of the root restaurant after one sweep."""
@@ -193,6 +197,25 @@ def _root_totals(state: DataFrame) -> _Root:
     return _Root(*(total or 0 for total in totals), float(mass or 0))
 
 
+def _sample_seatings(
+    words: DataFrame, pairs: DataFrame, setup: _Setup, burn_in: int, samples: int
+) -> tuple[dict[int, _Root], list[DataFrame]]:
+    """Run the Gibbs sweeps. Returns the root's totals for each sweep that is kept, and the parcels of the model."""
+    counts, dishes = of_kind(words, "counts"), of_kind(pairs, "dishes")
+    first_seating = partial(_reseat_root, setup=setup, sweep=0, before=None)
+    state = store(setup.relay(first_seating, counts, of_kind(pairs, "tallies")))
+    totals, roots, model = _root_totals(state), {}, [counts, dishes]
+    for sweep in range(1, 1 + burn_in + samples):
+        step = {"setup": setup, "sweep": sweep, "before": totals}
+        seated = store(setup.relay(partial(_reseat_contexts, **step), dishes, of_kind(state, "weights")))
+        state = store(setup.relay(partial(_reseat_root, **step), counts, of_kind(seated, "tallies")))
+        totals = _root_totals(state)
+        if sweep > burn_in:
+            roots[sweep] = totals
+            model += [of_kind(state, f"seating {sweep}"), of_kind(seated, "tables")]
+    return roots, model
+
+
 def _answer_blocks(shard: int, inbox: Inbox, kept: list[int]) -> Iterator[Parcel]:
     """Tell each block the counts and the sampled seatings of just the words and pairs that it has."""
     if inbox["ranks"]:
@@ -270,26 +293,16 @@ def score_documents(
     setup = _Setup(shard_count(docs, block_bytes), contexts, root, seed)
 
     blocks = store(from_blocks(docs, block_bytes, partial(_send_words, setup=setup)))
-    words = store(relay(_number_words, of_kind(blocks, "words")))
+    words = store(setup.relay(_number_words, of_kind(blocks, "words")))
     tokens = of_kind(blocks, "documents", "layout"), of_kind(words, "ranks")
-    counted = relay(partial(_send_pairs, setup=setup), *tokens)
-    pairs = store(relay(partial(_count_pairs, setup=setup), counted))
-    counts, dishes = of_kind(words, "counts"), of_kind(pairs, "dishes")
-
-    state = store(relay(partial(_reseat_root, setup=setup, sweep=0, before=None), counts, of_kind(pairs, "tallies")))
-    totals, roots, model = _root_totals(state), {}, [counts, dishes]
-    for sweep in range(1, 1 + burn_in + samples):
-        step = {"setup": setup, "sweep": sweep, "before": totals}
-        seated = store(relay(partial(_reseat_contexts, **step), dishes, of_kind(state, "weights")))
-        state = store(relay(partial(_reseat_root, **step), counts, of_kind(seated, "tallies")))
-        totals = _root_totals(state)
-        if sweep > burn_in:
-            roots[sweep] = totals
-            model += [of_kind(state, f"seating {sweep}"), of_kind(seated, "tables")]
+    counted = setup.relay(partial(_send_pairs, setup=setup), *tokens)
+    pairs = store(setup.relay(partial(_count_pairs, setup=setup), counted))
+    roots, model = _sample_seatings(words, pairs, setup, burn_in, samples)
 
     asked = returned(of_kind(words, "ranks")), returned(of_kind(pairs, "places"))
-    figures = store(relay(partial(_answer_blocks, kept=list(roots)), *asked, *model))
-    scores = gather(partial(_score_block, setup=setup, roots=list(roots.values())), _SCORES, figures, *tokens)
-    return scores.withColumns(
-        {"train_tokens": F.lit(totals.tokens).cast("bigint"), "perplexity": F.expr("pow(10, -score / n_tokens)")}
+    figures = store(setup.relay(partial(_answer_blocks, kept=list(roots)), *asked, *model))
+    score = partial(_score_block, setup=setup, roots=list(roots.values()))
+    train_tokens = F.lit(roots[burn_in + samples].tokens).cast("bigint")
+    return gather(score, _SCORES, figures, *tokens, shards=setup.shards).withColumns(
+        {"train_tokens": train_tokens, "perplexity": F.expr("pow(10, -score / n_tokens)")}
     )

@@ -30,6 +30,7 @@ _TYPES = (pa.string(), pa.int64(), pa.int64(), pa.binary())
 _HEADER = "<cq"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _PARCELS_PER_BATCH = 1000
+_SHARDS_PER_TASK = 4
 # A plane of at least so many bytes is worth an entropy code of its own.
 _OWN_CODE_BYTES = 512
 # Parcels are compressed already, and one may be megabytes, so Parquet must check its page size at every row.
@@ -119,8 +120,14 @@ def from_blocks(docs: DataFrame, block_bytes: int, send: Callable[[int, pa.Table
     return numbered(docs).mapInArrow(each_block, _SCHEMA)
 
 
-def gather(read: Callable[[int, Inbox], Iterable[pa.RecordBatch]], schema: str, *parcels: DataFrame) -> DataFrame:
-    """The rows that ``read(recipient, inbox)`` makes for each recipient. Each kind is sorted by sender."""
+def gather(
+    read: Callable[[int, Inbox], Iterable[pa.RecordBatch]], schema: str, *parcels: DataFrame, shards: int
+) -> DataFrame:
+    """The rows that ``read(recipient, inbox)`` makes for each recipient. Each kind is sorted by sender.
+
+    There are about ``shards`` recipients. If the session's shuffle partitions are too few for them, more are
+    used, so that a task, and what is lost with it, does not grow with the corpus.
+    """
 
     def each_recipient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = sorted(Parcel(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
@@ -131,12 +138,14 @@ def gather(read: Callable[[int, Inbox], Iterable[pa.RecordBatch]], schema: str,
         release_memory()
 
     everything = reduce(DataFrame.unionByName, parcels).select(*Parcel._fields)
+    if (tasks := shards // _SHARDS_PER_TASK) > int(everything.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        everything = everything.repartition(tasks, "recipient")
     return everything.groupBy("recipient").applyInArrow(each_recipient, schema)
 
 
-def relay(respond: Callable[[int, Inbox], Iterable[Parcel]], *parcels: DataFrame) -> DataFrame:
+def relay(respond: Callable[[int, Inbox], Iterable[Parcel]], *parcels: DataFrame, shards: int) -> DataFrame:
     """Like ``gather``, for a step whose results are parcels again."""
-    return gather(lambda recipient, inbox: _batches(respond(recipient, inbox)), _SCHEMA, *parcels)
+    return gather(lambda recipient, inbox: _batches(respond(recipient, inbox)), _SCHEMA, *parcels, shards=shards)
 
 
 def of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:

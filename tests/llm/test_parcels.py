@@ -1,9 +1,9 @@
-"""Packing arrays, and blocks that come out the same when a task is run again."""
+"""Packing arrays, sizing shuffles, and blocks that come out the same when a task is run again."""
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from skyledger.llm.parcels import Parcel, from_blocks, pack, unpack
+from skyledger.llm.parcels import Parcel, from_blocks, pack, relay, unpack
 from tests.llm.corpora import documents, given_rows
 from tests.support import tuples
 
@@ -17,6 +17,16 @@ def test_arrays_survive_packing_and_small_numbers_shrink():
     assert len(pack(small)) < 1.1 * len(small)
 
 
+def test_many_shards_get_more_tasks_than_the_session_has_shuffle_partitions(spark):
+    def send(address, block):
+        return (Parcel("greeting", address, shard, b"") for shard in range(100))
+
+    sent = from_blocks(documents(spark, [{"text": "one"}]).select("text"), 1000, send)
+    answers = relay(lambda shard, inbox: inbox["greeting"], sent, shards=100)
+    shards, tasks = zip(*tuples(answers.select("recipient", F.spark_partition_id())))
+    assert sorted(shards) == list(range(100)) and len(set(tasks)) > 20
+
+
 def test_blocks_do_not_depend_on_the_order_in_which_a_partition_arrives(spark):
     def send(address, block):
         yield Parcel("ids", address, 0, repr(block["doc_id"].to_pylist()).encode())
