@@ -98,7 +98,7 @@ def without_boilerplate(
     It still loses other boilerplate. A null id counts as the largest, and rows that tie are each spared.
 
     Every row comes back, with its other columns. A null text stays null, with no lines, and a text that
-    is all boilerplate becomes empty. Null sites count as one site. Texts are shuffled at most once.
+    is all boilerplate becomes empty. Null sites count as one site. Texts are shuffled once.
     """
     name = spare_name()
     cut = F.col(name)
@@ -111,4 +111,5 @@ def without_boilerplate(
         return let(numbers, lambda numbers: _without_lines(lines, numbers))
 
     same_text = F.col("doc_id").eqNullSafe(cut["doc_id"]) & (F.xxhash64("text") == cut["version"])
-    return with_fields(docs.join(cuts, same_text, "left"), let(_split_lines(), rewritten)).drop(name)
+    # The cuts grow with the corpus, so they are never broadcast.
+    return with_fields(docs.join(cuts.hint("merge"), same_text, "left"), let(_split_lines(), rewritten)).drop(name)

@@ -58,5 +58,11 @@ def test_the_given_documents(spark):
     assert_rows(cleaned.drop("source"), stripped(given_rows("sf0.01"), 10))
 
 
+def test_the_cuts_of_all_documents_are_not_broadcast(spark, capsys):
+    without_boilerplate(documents(spark, given_rows())).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_an_empty_table(spark):
     assert tuples(without_boilerplate(documents(spark, []))) == []
