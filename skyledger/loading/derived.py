@@ -12,6 +12,7 @@ from skyledger.functions.sql import exprs, one_of
 from skyledger.operators.audits import location_history
 from skyledger.operators.reports import standard_reports
 from skyledger.operators.screening import screen
+from skyledger.operators.sizing import split_into, task_count
 from skyledger.operators.sketches import daily_city_sketches
 from skyledger.operators.skew import salted_join
 from skyledger.operators.summaries import daily_figures
@@ -95,8 +96,9 @@ def publish_screened(warehouse: Warehouse, snapshot: DataFrame) -> Table:
 
     The table has the stored columns, so every report can read it. It is sorted by date, so date filters skip files.
     """
-    screened = screen(materialize(newest_versions(snapshot)), materialize(neighbour_temperature_check(snapshot)))
-    return warehouse.publish(SCREENED, screened.hint("rebalance", "date").sortWithinPartitions("date"))
+    with split_into(warehouse.spark, task_count(snapshot)):
+        screened = screen(materialize(newest_versions(snapshot)), materialize(neighbour_temperature_check(snapshot)))
+        return warehouse.publish(SCREENED, screened.sortWithinPartitions("date"))
 
 
 def rekey_by_place(warehouse: Warehouse, snapshot: DataFrame) -> Table:

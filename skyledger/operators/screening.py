@@ -8,31 +8,48 @@ from skyledger.functions.clock import plus_hours
 from skyledger.functions.labels import UNKNOWN
 from skyledger.operators.quality import broken_limits
 from skyledger.operators.series import stuck_temperature_runs, temperature_spikes
+from skyledger.operators.sizing import DATED_HOUR_KEY, gathered_by_date, in_groups, task_count
 from skyledger.operators.skew import salted_join
 from skyledger.schemas import HOUR_KEY, OBSERVATION_COLUMNS, SITE_KEY
+from skyledger.scratch import materialize
 
 _READING = [*SITE_KEY, "timestamp", "temperature_c"]
+_FAULT_BITS = {"stuck": 1, "spike": 2, "neighbour": 4}
+
+
+def _faults(hours: DataFrame, at_odds_with_neighbours: DataFrame) -> DataFrame:
+    """A row for each city-hour and each comparison with other readings that it fails, whose bit is ``fault``."""
+    measured = hours.where("temperature_c IS NOT NULL")
+    series = in_groups(measured.select(*HOUR_KEY, "temperature_c").dropna(subset=HOUR_KEY), ["city"], task_count(hours))
+    stuck = (
+        stuck_temperature_runs(series)
+        .selectExpr("city", "start_time", "explode(sequence(0, hours - 1)) AS step")
+        .selectExpr("city", f"{plus_hours('start_time', 'step')} AS timestamp", f"{_FAULT_BITS['stuck']} AS fault")
+    )
+    spikes = temperature_spikes(series).selectExpr(*HOUR_KEY, f"{_FAULT_BITS['spike']} AS fault")
+    at_odds = salted_join(measured, at_odds_with_neighbours.select(*_READING), _READING, "city", "left_semi")
+    faults = stuck.union(spikes).union(at_odds.selectExpr(*HOUR_KEY, f"{_FAULT_BITS['neighbour']} AS fault"))
+    return faults.selectExpr("*", "CAST(timestamp AS date) AS date")
+
+
+def _marked(hours_and_faults: DataFrame) -> DataFrame:
+    """The rows that are hours, each with the bits of all its ``faults``."""
+    faults = f"bit_or(fault) OVER (PARTITION BY {', '.join(DATED_HOUR_KEY)}) AS faults"
+    return hours_and_faults.selectExpr("*", faults).where("fault IS NULL")
 
 
 def screen(hours: DataFrame, at_odds_with_neighbours: DataFrame) -> DataFrame:
     """Each of ``hours``, one row per city-hour, with its ``flags`` and without the values that they are about.
 
-    All checks judge the values as they came. No row is dropped and nothing is estimated. ``hours`` is read three
-    times and should be cheap to read.
+    All checks judge the values as they came. No row is dropped and nothing is estimated. ``hours`` is read several
+    times and should be cheap to read. Whole rows are shuffled only to meet their faults and be gathered by date.
     """
-    stuck = (
-        stuck_temperature_runs(hours)
-        .selectExpr("city", "start_time", "explode(sequence(0, hours - 1)) AS step")
-        .selectExpr("city", f"{plus_hours('start_time', 'step')} AS timestamp", "true AS stuck")
-    )
-    spikes = temperature_spikes(hours).selectExpr(*HOUR_KEY, "true AS spike")
-    at_odds = at_odds_with_neighbours.selectExpr(*_READING, "true AS neighbour")
-    in_series = stuck.join(spikes, HOUR_KEY, "full")
-    marked = salted_join(hours, at_odds, _READING, "city", "left").join(in_series, HOUR_KEY, "left")
+    faults = materialize(_faults(hours, at_odds_with_neighbours))
+    marked = gathered_by_date(hours.unionByName(faults, allowMissingColumns=True), _marked)
 
     checks = broken_limits("temperature_c", "relative_humidity_pct", "precipitation", "windspeed_kmh")
-    checks |= {name: name for name in ("stuck", "spike", "neighbour")}
-    bad_temperature = f"{checks['temperature']} OR stuck OR spike OR neighbour"
+    checks |= {name: f"(faults & {bit}) > 0" for name, bit in _FAULT_BITS.items()}
+    bad_temperature = f"{checks['temperature']} OR faults > 0"
     replacements = {
         "temperature_c": (bad_temperature, "NULL"),
         "feels_like_delta": (bad_temperature, "NULL"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.sql import exprs
 from skyledger.operators.rows import greatest_rows
+from skyledger.operators.sizing import in_ranges
 from skyledger.schemas import HOUR_KEY, OBSERVATION_COLUMNS, PLACE_COLUMNS, SITE_KEY
 
 _TIME_PARTS = ["date", "hour_of_day"]
@@ -35,7 +36,7 @@ def newest_versions(observations: DataFrame, *columns: str) -> DataFrame:
     wanted = [*HOUR_KEY, *columns] if columns else OBSERVATION_COLUMNS
     # The date follows from the timestamp. As part of the key it lets date filters reach the scan.
     key = [*HOUR_KEY, "date"] if "date" in wanted else HOUR_KEY
-    return greatest_rows(observations, key, ["ingested_at", *tie_breakers(wanted)]).select(*wanted)
+    return greatest_rows(in_ranges(observations, HOUR_KEY), key, ["ingested_at", *tie_breakers(wanted)]).select(*wanted)
 
 
 def newest_versions_with_copies(observations: DataFrame) -> DataFrame:
