@@ -63,8 +63,14 @@ def newest_versions_by_place(observations: DataFrame) -> DataFrame:
     )
 
 
+def greatest_by_site(observations: DataFrame, time: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """For each site and ``time``, the row that is greatest in the columns ``by``."""
+    # Ranges of doubles would be shuffled again for the window, so they are ranges of the site's hash.
+    hashed, key = observations.selectExpr("*", "xxhash64(latitude, longitude) AS _site"), ["_site", *time]
+    return greatest_rows(in_ranges(hashed, key), [*key, *SITE_KEY], by).drop("_site")
+
+
 def newest_site_readings(observations: DataFrame, measure: str) -> DataFrame:
     """One measure per site and hour, whatever the site was called: its newest value, the highest on a tie."""
-    key = [*SITE_KEY, "timestamp"]
     measured = observations.where(f"{measure} IS NOT NULL")
-    return greatest_rows(measured, key, ["ingested_at", measure]).select(*key, measure)
+    return greatest_by_site(measured, ["timestamp"], ["ingested_at", measure]).select(*SITE_KEY, "timestamp", measure)

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from skyledger.functions.geo import EARTH_RADIUS_KM, great_circle_km
 from skyledger.functions.labels import is_possible_temperature
 from skyledger.functions.sql import exprs
-from skyledger.operators.rows import greatest_rows
-from skyledger.operators.versions import tie_breakers
+from skyledger.operators.versions import greatest_by_site, tie_breakers
 from skyledger.schemas import SITE_KEY
 
 _POINT = ["point_latitude", "point_longitude"]
@@ -48,7 +47,7 @@ def daily_weather_grid(observations: DataFrame, cell_degrees: float = 0.25, radi
     A site's day travels as one row, so the grid costs one shuffle of days, combined before it, and not of hours.
     """
     version = ["ingested_at", "city", *tie_breakers(["precipitation"])]
-    newest = greatest_rows(observations, [*SITE_KEY, "date", "hour_of_day"], version)
+    newest = greatest_by_site(observations, ["date", "hour_of_day"], version)
     by_hour = (
         f"max(IF(hour_of_day = {hour}, {measure}, NULL)) AS {name}_{hour}"
         for hour in _HOURS

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.geo import great_circle_km
 from skyledger.functions.sql import exprs
+from skyledger.operators.sizing import in_groups, split_into, task_count
 from skyledger.operators.skew import salted_join
 from skyledger.operators.versions import newest_site_readings
 from skyledger.schemas import SITE_KEY
@@ -18,6 +19,12 @@ _READING = [*SITE_KEY, "timestamp", "temperature_c"]
 _CELL_HOUR = ["cell", "timestamp"]
 _PATCH_HOUR = ["patch", "timestamp"]
 
+# A site with at most so many sites in the cells around it is compared with each of its neighbours.
+_FEW_SITES = 256
+
+# Such sites are worked on in tiles this wide, so that only readings near a tile's edge are sent twice.
+_TILE_KM = 1000
+
 # A patch on the rim of a reading's circle is cut up while it has more sites than this, down to millimetres.
 _SMALL_PATCH = 24
 _FINEST_LEVEL = 24
@@ -119,17 +126,18 @@ def _neighbour_values(surroundings: DataFrame, readings: DataFrame, patches: lis
     )
 
 
-def neighbour_temperature_check(observations: DataFrame, radius_km: float = 50, tolerance_c: float = 8) -> DataFrame:
-    """Readings more than ``tolerance_c`` from the exact median of the other sites within ``radius_km``.
+def _medians_in_crowds(everywhere: DataFrame, near_cells: DataFrame, grid: Grid, tolerance_c: float) -> DataFrame:
+    """The neighbours' number and median for each reading that may be at odds, in the cells of ``near_cells``.
 
     The range of temperatures around each grid cell clears nearly all readings. For the rest, crowded patches on
     the rim of the circle are cut up level by level, and each level's tighter counts clear more. Only readings that
     stay suspect to the end get their median, and even they meet just the sites along their rim one by one.
     """
-    grid = Grid(radius_km)
-    everywhere = materialize(grid.with_cell(newest_site_readings(observations, "temperature_c")))
-    uneven = materialize(_uneven_surroundings(everywhere, materialize(grid.near_cells(everywhere)), tolerance_c))
-    readings = materialize(everywhere.join(uneven.selectExpr("near AS cell", "timestamp"), _CELL_HOUR, "left_semi"))
+    radius_km = grid.radius_km
+    reached = materialize(near_cells.selectExpr("near AS cell").distinct())
+    in_reach = materialize(salted_join(everywhere, reached, ["cell"], "latitude, longitude", "left_semi"))
+    uneven = materialize(_uneven_surroundings(in_reach, near_cells, tolerance_c))
+    readings = materialize(in_reach.join(uneven.selectExpr("near AS cell", "timestamp"), _CELL_HOUR, "left_semi"))
 
     lookups, settled = readings.join(uneven, _CELL_HOUR).selectExpr(*_READING, "near AS parent"), None
     crowded_rim = f"NOT whole AND sites > {_SMALL_PATCH}"
@@ -145,6 +153,82 @@ def neighbour_temperature_check(observations: DataFrame, radius_km: float = 50,
         _neighbour_values(surroundings, readings, [grid.patch(used) for used in range(level + 1)], radius_km)
         .groupBy(*_READING)
         .agg(*exprs("sum(neighbours) AS neighbours", "percentile(other_c, 0.5D, neighbours) AS neighbour_median_c"))
-        .selectExpr("*", "round(temperature_c - neighbour_median_c, 6) AS deviation_c")
-        .where(f"neighbours >= {_FEWEST_NEIGHBOURS} AND abs(deviation_c) > {tolerance_c}")
     )
+
+
+def _near_cells(sites: DataFrame, grid: Grid) -> DataFrame:
+    """Each ``cell`` with the cells ``near`` it, and whether together they are ``crowded``."""
+    return (
+        grid.near_cells(sites)
+        .join(sites.groupBy("cell").count().toDF("near", "sites"), "near")
+        .selectExpr("cell", "near", f"sum(sites) OVER (PARTITION BY cell) > {_FEW_SITES} AS crowded")
+    )
+
+
+def _audiences(sites: DataFrame, near_cells: DataFrame, radius_km: float) -> DataFrame:
+    """For each site and ``tile``, the ``audience`` there that needs its readings: its neighbours and itself."""
+    tiled = Grid(_TILE_KM).with_cell(sites.join(near_cells, "cell").drop("cell")).withColumnRenamed("cell", "tile")
+    others = sites.selectExpr("cell AS near", *(f"{axis} AS other_{axis}" for axis in SITE_KEY))
+    return (
+        tiled.join(others, "near")
+        .where(f"{great_circle_km(*SITE_KEY, 'other_latitude', 'other_longitude')} <= {radius_km}")
+        .selectExpr("*", "count(*) OVER (PARTITION BY latitude, longitude) - 1 AS neighbours")
+        .where(f"neighbours >= {_FEWEST_NEIGHBOURS}")
+        .groupBy("other_latitude", "other_longitude", "tile")
+        .agg(*exprs("collect_list(struct(latitude, longitude)) AS audience"))
+        .toDF(*SITE_KEY, "tile", "audience")
+    )
+
+
+def _medians_among_few(everywhere: DataFrame, audiences: DataFrame, tasks: int) -> DataFrame:
+    """The neighbours' number and median for each reading of the sites that are in an audience.
+
+    A site's day is shuffled as one row per tile, and only there copied to its audience.
+    """
+    days = materialize(
+        everywhere.where("timestamp IS NOT NULL")
+        .groupBy(*exprs(*SITE_KEY, "CAST(timestamp AS date) AS date"))
+        .agg(*exprs("map_from_entries(sort_array(collect_list(struct(timestamp, temperature_c)))) AS readings"))
+    )
+    is_own = "site.latitude = latitude AND site.longitude = longitude"
+    readings = """
+        inline(transform(map_entries(own[0]), reading -> struct(
+            reading.key AS timestamp,
+            reading.value AS temperature_c,
+            sort_array(array_compact(transform(around, other -> try_element_at(other, reading.key)))) AS others)))"""
+    low, high = "get(others, int((size(others) - 1) div 2))", "get(others, int(size(others) div 2))"
+    median = f"IF({low} = {high}, {low}, {low} / 2 + {high} / 2)"
+    return (
+        in_groups(days.join(audiences, SITE_KEY), ["tile", "date"], tasks)
+        .selectExpr("* EXCEPT (audience)", "explode(audience) AS site")
+        .selectExpr("tile", "date", "site.*", "readings", f"{is_own} AS is_own")
+        .groupBy("tile", "date", *SITE_KEY)
+        .agg(
+            *exprs(
+                "collect_list(readings) FILTER (WHERE is_own) AS own",
+                "collect_list(readings) FILTER (WHERE NOT is_own) AS around",
+            )
+        )
+        .where(f"size(own) = 1 AND size(around) >= {_FEWEST_NEIGHBOURS}")
+        .selectExpr(*SITE_KEY, readings)
+        .selectExpr(*_READING, "bigint(size(others)) AS neighbours", f"{median} AS neighbour_median_c")
+    )
+
+
+def neighbour_temperature_check(observations: DataFrame, radius_km: float = 50, tolerance_c: float = 8) -> DataFrame:
+    """Readings more than ``tolerance_c`` from the exact median of the other sites within ``radius_km``.
+
+    A site with few others around it finds its neighbours once, for all hours. In a crowd that would make too many
+    pairs, so there readings are first cleared by what is known of whole patches.
+    """
+    grid, tasks = Grid(radius_km), task_count(observations)
+    with split_into(observations.sparkSession, tasks):
+        everywhere = materialize(newest_site_readings(observations, "temperature_c"))
+        sites = materialize(grid.with_cell(everywhere.select(*SITE_KEY).distinct()))
+        near_cells = materialize(_near_cells(sites, grid))
+        sparse, crowded = (near_cells.where(kind).drop("crowded") for kind in ("NOT crowded", "crowded"))
+        medians = _medians_among_few(everywhere, _audiences(sites, sparse, radius_km), tasks)
+        if not crowded.isEmpty():
+            medians = medians.unionByName(_medians_in_crowds(grid.with_cell(everywhere), crowded, grid, tolerance_c))
+    deviations = medians.selectExpr("*", "round(temperature_c - neighbour_median_c, 6) AS deviation_c")
+    return deviations.where(f"neighbours >= {_FEWEST_NEIGHBOURS} AND abs(deviation_c) > {tolerance_c}")

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrameWriter
 from skyledger.operators import sizing
 from skyledger.plans import all_plans, result_sql
 from skyledger.session import temporary_settings
+from skyledger.spatial import outliers
 from tests.awkward_data import write_awkward_folder
-from tests.support import assert_tables, data_dir, query
+from tests.support import assert_tables, at, data_dir, observation, observations, query
 
 
 def planned(rows):
@@ -66,3 +67,20 @@ def test_screening_shuffles_whole_rows_twice(run_as_large, awkward):
     rows, plans = run_as_large("publish_screened_observations", awkward)
     assert_tables(rows, query(awkward, result_sql("publish_screened_observations")))
     assert shuffles_of("weather_description", plans) == 2
+
+
+@pytest.mark.parametrize("crowd", [0, 300])
+def test_only_crowds_are_summed_up_in_patches(spark, run_as_large, tmp_path, crowd):
+    chain = [(0.11 * step - 1, 10.0) for step in range(20)]
+    sites = chain + [(0.0002 * step - 1, 10.1) for step in range(crowd)]
+    readings = [
+        observation(hour, latitude=latitude, longitude=longitude, temperature_c=(number * 7 + hour) % 23 * 0.9)
+        for number, (latitude, longitude) in enumerate(sites)
+        for hour in (0, 0.5, 1, 24)
+        if (number + at(hour).hour) % 5
+    ]
+    observations(spark, readings).write.parquet(str(tmp_path / "hourly_observations.parquet"))
+    rows, plans = run_as_large("neighbour_temperature_check", str(tmp_path))
+    assert rows.num_rows
+    assert_tables(rows, query(str(tmp_path), result_sql("neighbour_temperature_check")))
+    assert ("percentile_approx" in plans) == (crowd > outliers._FEW_SITES)
