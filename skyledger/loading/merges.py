@@ -4,30 +4,43 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.sql import exprs
+from skyledger.functions.sql import exprs, one_of
+from skyledger.operators.sizing import DATED_HOUR_KEY, gathered_by_date, split_into, task_count
 from skyledger.operators.skew import salted_join
-from skyledger.operators.versions import newest_versions
-from skyledger.schemas import DAY_KEY, HOUR_KEY
+from skyledger.operators.versions import tie_breakers
+from skyledger.schemas import DAY_KEY, HOUR_KEY, OBSERVATION_COLUMNS
 from skyledger.scratch import cached, materialize
 from skyledger.sources.tables import Table
 
 
+def _winners(versions: DataFrame) -> DataFrame:
+    """Each city-hour's newest row, the ``stored`` one on a tie. Any other has a ``merge_action``."""
+    order = ", ".join(f"{name} DESC" for name in ("ingested_at", "stored", *tie_breakers(OBSERVATION_COLUMNS)))
+    newest_first = f"PARTITION BY {', '.join(DATED_HOUR_KEY)} ORDER BY {order}"
+    return (
+        versions.selectExpr(
+            "*",
+            f"row_number() OVER ({newest_first}) AS place",
+            f"max(stored) OVER ({newest_first} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS known",
+        )
+        .where("place = 1")
+        .selectExpr(*OBSERVATION_COLUMNS, "IF(stored, NULL, IF(known, 'updated', 'inserted')) AS merge_action")
+    )
+
+
 def upsert_newer(table: Table, batch: DataFrame) -> DataFrame:
     """Merge enriched rows into a table that holds each city-hour once.
 
     The batch's newest version of a key is inserted if the key is new, and replaces the stored row if
     it was ingested strictly later. Returns the keys that changed, with their ``merge_action``.
     """
-    with cached(newest_versions(batch)) as offered:
-        stored = table.read_partitions(table.partitions_of(offered)).selectExpr(*HOUR_KEY, "ingested_at AS stored_at")
-        changes = materialize(
-            offered.join(stored, HOUR_KEY, "left")
-            .where("stored_at IS NULL OR ingested_at > stored_at")
-            .selectExpr("* EXCEPT (stored_at)", "IF(stored_at IS NULL, 'inserted', 'updated') AS merge_action")
-        )
+    offered = materialize(batch.select(*OBSERVATION_COLUMNS)).selectExpr("*", "false AS stored")
+    stored = table.read_partitions(table.partitions_of(offered)).selectExpr("*", "true AS stored")
+    merged = materialize(gathered_by_date(stored.unionByName(offered), _winners))
+    changes = merged.where("merge_action IS NOT NULL")
     if dates := table.partitions_of(changes):
-        kept = table.read_partitions(dates).join(changes, HOUR_KEY, "left_anti")
-        table.replace(kept.unionByName(changes.drop("merge_action")))
+        with split_into(table.spark, task_count(merged)):
+            table.replace(merged.where(one_of("date", dates)).drop("merge_action"), gathered=True)
     return changes.select(*HOUR_KEY, "merge_action")
 
 

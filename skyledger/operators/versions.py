@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.sql import exprs
 from skyledger.operators.rows import greatest_rows
-from skyledger.operators.sizing import in_ranges
+from skyledger.operators.sizing import DATED_HOUR_KEY, gathered_by_date, in_ranges
 from skyledger.schemas import HOUR_KEY, OBSERVATION_COLUMNS, PLACE_COLUMNS, SITE_KEY
 
 _TIME_PARTS = ["date", "hour_of_day"]
@@ -39,6 +39,13 @@ def newest_versions(observations: DataFrame, *columns: str) -> DataFrame:
     return greatest_rows(in_ranges(observations, HOUR_KEY), key, ["ingested_at", *tie_breakers(wanted)]).select(*wanted)
 
 
+def newest_versions_by_date(observations: DataFrame) -> DataFrame:
+    """One whole row per city-hour, gathered by date for writing."""
+    version = ["ingested_at", *tie_breakers(OBSERVATION_COLUMNS)]
+    whole_rows = observations.select(*OBSERVATION_COLUMNS)
+    return gathered_by_date(whole_rows, lambda rows: greatest_rows(rows, DATED_HOUR_KEY, version))
+
+
 def newest_versions_with_copies(observations: DataFrame) -> DataFrame:
     """One whole row per city-hour, with the number of rows stored for it in ``copies``."""
     version = ["ingested_at", *_TIE_BREAKERS]

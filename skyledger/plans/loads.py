@@ -7,9 +7,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.functions.sql import exprs, literal
+from skyledger.functions.sql import exprs, literal, one_of
 from skyledger.loading import appends, derived, maintenance, merges
-from skyledger.operators.versions import newest_versions
+from skyledger.operators.sizing import in_groups, task_count
+from skyledger.operators.versions import newest_versions_by_date
 from skyledger.plans.cleaning import transform_observations
 from skyledger.plans.reports import REPORT_DATE
 from skyledger.schemas import DAY_KEY, HOUR_KEY, OBSERVATION_COLUMNS
@@ -82,9 +83,16 @@ def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A keyed table after merging the raw records into it, with what the merge did to each row."""
-    table = _table_of(Warehouse.trial(spark), newest_versions(read_observations(spark, data_dir)))
+    table = Warehouse.trial(spark).observations()
+    table.append(newest_versions_by_date(read_observations(spark, data_dir)), gathered=True)
     changed = merges.upsert_newer(table, transform_observations(spark, data_dir))
-    merged = table.read().join(changed, HOUR_KEY, "left")
+    dates = table.partitions_of(changed.selectExpr("CAST(timestamp AS date) AS date"))
+    rewritten, untouched = table.read_partitions(dates), table.read().where(f"NOT ({one_of('date', dates)})")
+    tasks = task_count(rewritten)
+    # The changed keys are tiny on disk, but as many as the batch has, so they must not be broadcast.
+    actions = in_groups(changed, HOUR_KEY, tasks).hint("merge")
+    labelled = in_groups(rewritten, HOUR_KEY, tasks).join(actions, HOUR_KEY, "left")
+    merged = labelled.unionByName(untouched, allowMissingColumns=True)
     return merged.selectExpr(*OBSERVATION_COLUMNS, "coalesce(merge_action, 'kept') AS merge_action")
 
 

@@ -98,19 +98,22 @@ class Table:
         """The rows of some partitions; the others are neither listed nor read."""
         return self.read().where(one_of(self.partition_by, partitions))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without touching the stored files. A failed write raises."""
+    def append(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Add rows without touching the stored files. A failed write raises.
+
+        Rows that are already ``gathered`` by partition are written without another shuffle.
+        """
         self._catch_up()
-        self._arranged(rows).select(*self.spark.table(self.name).columns).write.insertInto(self.name)
+        self._arranged(rows, gathered).select(*self.spark.table(self.name).columns).write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, gathered: bool = False) -> None:
         """Make ``rows`` the whole content of their partitions, or of the table if it has none.
 
-        They may be computed from the table itself.
+        They may be computed from the table itself. ``gathered`` is as for ``append``.
         """
         edition = self._catch_up() + 1
-        writer = self._arranged(rows).write.options(**folders.MARK_FINISHED)
+        writer = self._arranged(rows, gathered).write.options(**folders.MARK_FINISHED)
         writer.parquet(folders.edition_path(self.root, edition), partitionBy=self.partition_by)
         self._switch_to([edition])
 
@@ -159,11 +162,11 @@ class Table:
         if had_files and self.partition_by:
             self._alter("RECOVER PARTITIONS")
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, gathered: bool) -> DataFrame:
         """Give rows the declared schema, and gather each partition into full files, splitting a large one."""
         require_columns(rows, self.schema.names)
         typed = rows.to(self.schema.toNullable())
-        return typed.hint("rebalance", self.partition_by) if self.partition_by else typed
+        return typed.hint("rebalance", self.partition_by) if self.partition_by and not gathered else typed
 
     def _folders_of(self, editions: Iterable[int]) -> list[tuple[str | None, str]]:
         """Each partition value in some editions with its folder, in the editions' order."""

@@ -84,3 +84,9 @@ def test_only_crowds_are_summed_up_in_patches(spark, run_as_large, tmp_path, cro
     assert rows.num_rows
     assert_tables(rows, query(str(tmp_path), result_sql("neighbour_temperature_check")))
     assert ("percentile_approx" in plans) == (crowd > outliers._FEW_SITES)
+
+
+def test_an_upsert_shuffles_whole_rows_once_each_to_fill_merge_and_label(run_as_large, awkward):
+    rows, plans = run_as_large("upsert_observations", awkward)
+    assert_tables(rows, query(awkward, result_sql("upsert_observations")))
+    assert shuffles_of("weather_description", plans) == 3
