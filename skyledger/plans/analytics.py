@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import series, summaries
-from skyledger.sources.datasets import read_hours, read_observations
+from skyledger.sources.datasets import read_hours, read_observations, read_series
 
 
 def missing_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,17 +15,17 @@ def missing_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interpolate_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """A regular hourly temperature series for each city, with holes of up to six hours bridged."""
-    return series.interpolate_temperature(read_hours(spark, data_dir, "temperature_c"))
+    return series.interpolate_temperature(read_series(spark, data_dir, "temperature_c"))
 
 
 def stuck_temperature_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of six hours or more in which a city's temperature does not move, a sign of a frozen feed."""
-    return series.stuck_temperature_runs(read_hours(spark, data_dir, "temperature_c"))
+    return series.stuck_temperature_runs(read_series(spark, data_dir, "temperature_c"))
 
 
 def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single hours whose temperature leaps more than 10 degrees and comes straight back, a sign of a bad reading."""
-    return series.temperature_spikes(read_hours(spark, data_dir, "temperature_c"))
+    return series.temperature_spikes(read_series(spark, data_dir, "temperature_c"))
 
 
 def heat_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +35,12 @@ def heat_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rainy hours grouped into events, with their depth, their peak and the pause before them."""
-    return series.rain_events(read_hours(spark, data_dir, "precipitation"))
+    return series.rain_events(read_series(spark, data_dir, "precipitation"))
 
 
 def peak_rolling_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's wettest 3, 24 and 72 hours."""
-    return series.peak_rolling_rainfall(read_hours(spark, data_dir, "precipitation"))
+    return series.peak_rolling_rainfall(read_series(spark, data_dir, "precipitation"))
 
 
 def daily_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

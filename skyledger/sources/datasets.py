@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
+from skyledger.operators.sizing import in_groups, task_count
 from skyledger.operators.versions import newest_versions
 
 DATASETS = {
@@ -42,6 +43,12 @@ def read_hours(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return newest_versions(read_observations(spark, data_dir), *columns)
 
 
+def read_series(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """What ``read_hours`` gives, for windows along whole cities: the more rows, the more tasks share them."""
+    observations = read_observations(spark, data_dir)
+    return in_groups(newest_versions(observations, *columns), ["city"], task_count(observations))
+
+
 def read_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetched city-hours that wait to be cleaned and loaded."""
     return read_dataset(spark, data_dir, "raw_records")

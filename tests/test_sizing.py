@@ -90,3 +90,28 @@ def test_an_upsert_shuffles_whole_rows_once_each_to_fill_merge_and_label(run_as_
     rows, plans = run_as_large("upsert_observations", awkward)
     assert_tables(rows, query(awkward, result_sql("upsert_observations")))
     assert shuffles_of("weather_description", plans) == 3
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stuck_temperature_runs",
+    ],
+)
+def test_versions_are_sorted_in_ranges_and_not_by_input_file(spark, run_as_large, name):
+    expected = all_plans()[name](spark, data_dir("sf0.001")).toArrow()
+    rows, plans = run_as_large(name, data_dir("sf0.001"))
+    assert_tables(rows, expected)
+    assert re.search(r"rangepartitioning\(city#.*, timestamp#.*, 7\)", plans)
+    assert "row_number(), 1, Partial" not in plans
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stuck_temperature_runs",
+    ],
+)
+def test_cities_are_shared_among_tasks_by_their_rows(run_as_large, name):
+    _, plans = run_as_large(name, data_dir("sf0.001"))
+    assert set(re.findall(r"hashpartitioning\(city#\d+, (\d+)\)", plans)) == {"7"}
