@@ -27,18 +27,19 @@ _LARGEST_EVENING_C = 6
 _PRIOR_HOURS = 10 * 24
 
 
-def forecast_cases(hours: DataFrame) -> DataFrame:
+def forecast_cases(hours: DataFrame, tasks: int = 0) -> DataFrame:
     """For each hour with a possible temperature, the case of the same hour on the next day.
 
     Its features use only dates before its own. Its ``temperature_c`` is null if that is not known yet.
+    ``tasks`` share the cities; by default Spark picks their number.
     """
     same_day = "OVER (PARTITION BY city, day)"
     same_hour = "PARTITION BY city, hour ORDER BY day RANGE BETWEEN"
     usual = f"avg(IF(full_day, swing, NULL)) OVER ({same_hour} {_USUAL_DAYS - 1} PRECEDING AND CURRENT ROW)"
     evening = f"coalesce(avg(IF(hour >= {_EVENING_HOUR}, wobble, NULL)) {same_day}, 0)"
+    by_city = hours.repartition(tasks, "city") if tasks else hours.repartition("city")
     return (
-        hours.where(is_possible_temperature("temperature_c"))
-        .repartition("city")
+        by_city.where(is_possible_temperature("temperature_c"))
         .selectExpr("*", "unix_date(CAST(timestamp AS date)) AS day", "hour(timestamp) AS hour")
         .selectExpr(
             "*",

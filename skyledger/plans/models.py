@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.sql import literal
 from skyledger.models import apparent_temperature, climate, daily_cycle, next_day, outlook, rain_chance
+from skyledger.operators.sizing import task_count
 from skyledger.scratch import materialize, scratch_folder
-from skyledger.sources.datasets import read_hours
+from skyledger.sources.datasets import read_hours, read_observations
 
 FIRST_TEST_DATE = date(2024, 1, 24)
 
@@ -60,7 +61,8 @@ def rain_next_hour(spark: SparkSession, data_dir: str, test_from: date = FIRST_T
 
 def next_day_temperature(spark: SparkSession, data_dir: str, test_from: date = FIRST_TEST_DATE) -> DataFrame:
     """Day-ahead temperature forecasts for the hours from ``test_from`` on, beside what happened."""
-    cases = next_day.forecast_cases(read_hours(spark, data_dir, "temperature_c"))
+    tasks = task_count(read_observations(spark, data_dir))
+    cases = next_day.forecast_cases(read_hours(spark, data_dir, "temperature_c"), tasks)
     known = materialize(cases.where("temperature_c IS NOT NULL"))
     held_out = known.where(f"CAST(timestamp AS date) >= {literal(test_from)}")
     return next_day.predict(held_out, next_day.train(known, before=test_from))
