@@ -22,9 +22,16 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Weather takes a few bytes a row in Parquet, so this is about a million rows for each core.
+_BATCH_BYTES_PER_CORE = 8 << 20
 
-def read_inbox(spark: SparkSession, folder: str, schema: StructType, bytes_per_batch: int = 64 << 30) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream with a declared schema and bounded batches."""
+
+def read_inbox(spark: SparkSession, folder: str, schema: StructType, bytes_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that land in ``folder``, as a stream with a declared schema and bounded batches.
+
+    A backlog is worked off in as many batches as it takes. By default their size follows the number of cores.
+    """
+    bytes_per_batch = bytes_per_batch or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
 
 
@@ -52,10 +59,13 @@ def replay(
     spark = warehouse.spark
     folder = scratch_folder(spark, "replay")
     inboxes = {f"{folder}/inbox-{number}": rows for number, rows in enumerate(inputs)}
+    # A batch takes whole files, so each is kept to about one core's share.
+    small_files = {"spark.sql.files.maxPartitionBytes": str(pieces * _BATCH_BYTES_PER_CORE)}
     job = None
     for piece in range(pieces):
         for inbox, rows in inboxes.items():
-            rows.where(f"pmod(xxhash64({arrival}), {pieces}) = {piece}").write.parquet(inbox, mode="append")
+            with temporary_settings(spark, small_files):
+                rows.where(f"pmod(xxhash64({arrival}), {pieces}) = {piece}").write.parquet(inbox, mode="append")
         job = job or define_job(warehouse, *(read_inbox(spark, inbox, rows.schema) for inbox, rows in inboxes.items()))
         start(job, f"{folder}/checkpoint").awaitTermination()
     spark.catalog.refreshTable(job.table.name)

@@ -6,16 +6,12 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.scratch import staged
 from skyledger.sources.tables import Table
 from skyledger.streaming.keyed import KeyedTable
 
-# A run sends about eight dates, so eight cores to each writer of a partition keeps a cluster busy.
-_CORES_PER_WRITER = 8
-
 
 class StreamJob(NamedTuple):
     """A stream that is ready to start, and the table that it keeps."""
@@ -24,15 +20,15 @@ class StreamJob(NamedTuple):
     table: Table | KeyedTable
 
 
-def append_to(table: Table, rows: DataFrame) -> StreamJob:
+def append_to(table: Table, rows: DataFrame, spread_by: Sequence[str] = ()) -> StreamJob:
     """Append through Spark's file sink, whose log makes each batch appear whole and once.
 
     The table then belongs to this stream: readers follow that log and would not see other writes. Its files
-    cannot be compacted afterwards, so each partition's rows are first gathered in a few tasks.
+    cannot be compacted afterwards, so the rows are first gathered in one task per core. They are dealt by
+    ``spread_by``, by default all columns, and not by partition, because most of a batch may fall in one.
     """
-    writers = max(1, table.spark.sparkContext.defaultParallelism // _CORES_PER_WRITER)
     typed = rows.to(table.schema.toNullable())
-    gathered = typed.repartition(table.partition_by, F.pmod(F.xxhash64(*typed.columns), F.lit(writers)))
+    gathered = typed.repartition(table.spark.sparkContext.defaultParallelism, *(spread_by or typed.columns))
     writer = gathered.writeStream.format("parquet").partitionBy(table.partition_by)
     return StreamJob(writer.option("path", table.base_folder), table)
 

@@ -2,6 +2,7 @@
 
 import io
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 
 import pytest
@@ -11,6 +12,7 @@ from skyledger.operators import sizing
 from skyledger.plans import all_plans, result_sql
 from skyledger.session import temporary_settings
 from skyledger.spatial import outliers
+from skyledger.streaming import runner
 from tests.awkward_data import write_awkward_folder
 from tests.support import assert_tables, at, data_dir, observation, observations, query
 
@@ -117,3 +119,25 @@ def test_versions_are_sorted_in_ranges_and_not_by_input_file(spark, run_as_large
 def test_cities_are_shared_among_tasks_by_their_rows(run_as_large, name):
     _, plans = run_as_large(name, data_dir("sf0.001"))
     assert set(re.findall(r"hashpartitioning\(city#\d+, (\d+)\)", plans)) == {"7"}
+
+
+def rows_by_writer(rows):
+    """How many of a stream's rows each task number wrote."""
+    writers = rows.selectExpr("regexp_extract(input_file_name(), 'part-([0-9]+)') AS writer")
+    return Counter(writers.toArrow()["writer"].to_pylist())
+
+
+def test_a_week_of_streamed_records_is_shared_among_all_cores(spark):
+    passed = all_plans()["stream_dedup_records"](spark, data_dir("sf0.001"))
+    written = rows_by_writer(passed.where("weekofyear(timestamp) = 4"))
+    assert len(written) == 4 and max(written.values()) < written.total() / 3
+
+
+def test_a_backlog_is_worked_off_whole_in_bounded_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "_BATCH_BYTES_PER_CORE", 1)
+    backlog, inbox, sizes = spark.range(30, numPartitions=3), str(tmp_path / "inbox"), []
+    backlog.write.parquet(inbox)
+    writer = runner.read_inbox(spark, inbox, backlog.schema).writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert sizes == [10, 10, 10]
