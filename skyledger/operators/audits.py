@@ -11,6 +11,7 @@ from skyledger.functions.names import caseless
 from skyledger.functions.sql import exprs, literal
 from skyledger.operators.planning import DEFAULT_DAYS_BACK
 from skyledger.operators.rows import greatest_rows
+from skyledger.operators.sizing import in_ranges
 from skyledger.operators.skew import with_preceding, with_previous
 from skyledger.operators.versions import tie_breakers
 from skyledger.schemas import HOUR_KEY
@@ -52,7 +53,8 @@ def load_overlap(observations: DataFrame) -> DataFrame:
 
 def reading_revisions(observations: DataFrame) -> DataFrame:
     """A change feed: one row for each measure of a city-hour that a load changed from the load before."""
-    versions = greatest_rows(observations, [*HOUR_KEY, "ingested_at"], tie_breakers(REVISABLE_MEASURES))
+    by_hour = in_ranges(observations, HOUR_KEY)
+    versions = greatest_rows(by_hour, [*HOUR_KEY, "ingested_at"], tie_breakers(REVISABLE_MEASURES))
     readings = versions.select(*HOUR_KEY, "ingested_at", *REVISABLE_MEASURES)
     version = f"struct(ingested_at, {', '.join(REVISABLE_MEASURES)})"
     pairs = ", ".join(f"'{name}', double(before.{name}), double({name})" for name in REVISABLE_MEASURES)
