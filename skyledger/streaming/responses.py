@@ -34,7 +34,9 @@ def landed_observations(
     """
     answers = weather.where("http_status = 200").select(*ATTEMPT_KEY, "received_at", "body")
     records = flatten_hours(first_arrivals(answers, ATTEMPT_KEY, "received_at", horizon).join(places, REQUEST_KEY))
-    return append_to(warehouse.observations("landed_observations"), to_observations(records, "received_at"))
+    # The hours of one answer compress well, so they stay together.
+    observations = to_observations(records, "received_at")
+    return append_to(warehouse.observations("landed_observations"), observations, spread_by=["city", "ingested_at"])
 
 
 def matched_responses(

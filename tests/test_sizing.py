@@ -144,3 +144,10 @@ def test_a_backlog_is_worked_off_whole_in_bounded_batches(spark, tmp_path, monke
     writer = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert sizes == [10, 10, 10]
+
+
+def test_a_date_of_landed_hours_is_shared_among_all_cores_in_whole_answers(spark):
+    landed = all_plans()["stream_load_responses"](spark, data_dir("sf0.01")).where("date = DATE'2024-01-29'")
+    assert len(rows_by_writer(landed)) == 4
+    files = landed.selectExpr("city", "ingested_at", "input_file_name() AS file").distinct()
+    assert files.groupBy("city", "ingested_at").count().where("count > 1").isEmpty()
