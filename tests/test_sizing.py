@@ -104,6 +104,7 @@ def test_an_upsert_shuffles_whole_rows_once_each_to_fill_merge_and_label(run_as_
         "most_comfortable_hours",
         "dominant_daily_condition",
         "impute_apparent_temperature",
+        "climate_clusters",
     ],
 )
 def test_versions_are_sorted_in_ranges_and_not_by_input_file(spark, run_as_large, name):
