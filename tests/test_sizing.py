@@ -107,6 +107,7 @@ def test_an_upsert_shuffles_whole_rows_once_each_to_fill_merge_and_label(run_as_
         "climate_clusters",
         "deduplicated_rainfall_ranking",
         "weekly_rainfall_ranks",
+        "wind_distribution",
     ],
 )
 def test_versions_are_sorted_in_ranges_and_not_by_input_file(spark, run_as_large, name):
