@@ -17,7 +17,7 @@ from skyledger.operators.sketches import daily_city_sketches
 from skyledger.operators.skew import salted_join
 from skyledger.operators.summaries import daily_figures
 from skyledger.operators.versions import newest_versions, newest_versions_by_place, newest_versions_with_copies
-from skyledger.schemas import DAY_KEY, SITE_KEY
+from skyledger.schemas import DAY_KEY
 from skyledger.scratch import materialize
 from skyledger.sources.tables import Table, Warehouse
 from skyledger.spatial.clusters import places
@@ -104,8 +104,8 @@ def publish_screened(warehouse: Warehouse, snapshot: DataFrame) -> Table:
 def rekey_by_place(warehouse: Warehouse, snapshot: DataFrame) -> Table:
     """Store which place each name and site belongs to, and each place's hours as one series. Returns the series."""
     entries = warehouse.publish(PLACE_ENTRIES, places(snapshot)).snapshot()
-    placed = salted_join(snapshot, entries, ["city", *SITE_KEY], "timestamp, ingested_at")
-    return warehouse.publish(PLACE_OBSERVATIONS, newest_versions_by_place(placed))
+    with split_into(warehouse.spark, task_count(snapshot)):
+        return warehouse.publish(PLACE_OBSERVATIONS, newest_versions_by_place(snapshot, entries))
 
 
 def store_city_locations(warehouse: Warehouse, observations: DataFrame) -> Table:

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.sql import exprs
 from skyledger.operators.rows import greatest_rows
-from skyledger.operators.sizing import DATED_HOUR_KEY, gathered_by_date, in_ranges
+from skyledger.operators.sizing import DATED_HOUR_KEY, gathered_by_date, in_ranges, range_count
+from skyledger.operators.skew import salted_join
 from skyledger.schemas import HOUR_KEY, OBSERVATION_COLUMNS, PLACE_COLUMNS, SITE_KEY
+from skyledger.scratch import materialize
 
 _TIME_PARTS = ["date", "hour_of_day"]
 _TIE_BREAKERS = [name for name in OBSERVATION_COLUMNS if name not in (*HOUR_KEY, *_TIME_PARTS, "ingested_at")]
@@ -56,16 +58,23 @@ def newest_versions_with_copies(observations: DataFrame) -> DataFrame:
     )
 
 
-def newest_versions_by_place(observations: DataFrame) -> DataFrame:
-    """One row per ``place_id`` and hour with its ``copies``, under the name and site of the place's newest row."""
+def newest_versions_by_place(observations: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row per ``place_id`` and hour with its ``copies``, under the name and site of the place's newest row.
+
+    ``entries`` give each name and site its ``place_id``.
+    """
+    entry = ["city", *SITE_KEY]
     version = ", ".join(["ingested_at", *(name for name in OBSERVATION_COLUMNS if name != "ingested_at")])
     current = f"max(struct(ingested_at, {', '.join(PLACE_COLUMNS)})) OVER (PARTITION BY place_id) AS current"
+    last_loads = observations.groupBy(*PLACE_COLUMNS).agg(*exprs("max(ingested_at) AS ingested_at"))
+    named = materialize(last_loads.join(entries, entry).selectExpr(*entry, "place_id", current).dropDuplicates(entry))
+    placed = salted_join(observations, named, entry, "date, ingested_at")
     columns = (f"current.{name}" if name in PLACE_COLUMNS else name for name in OBSERVATION_COLUMNS)
     return (
-        observations.groupBy("place_id", "timestamp")
-        .agg(*exprs(f"max(struct({version})) AS newest", "count(*) AS copies"))
-        .select("place_id", "newest.*", "copies")
-        .selectExpr("*", current)
+        in_ranges(placed, ["place_id", "timestamp"], range_count(observations, HOUR_KEY))
+        .groupBy("place_id", "timestamp")
+        .agg(*exprs(f"max(struct({version})) AS newest", "first(current) AS current", "count(*) AS copies"))
+        .select("place_id", "newest.*", "current", "copies")
         .select("place_id", *columns, "copies")
     )
 

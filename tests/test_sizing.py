@@ -157,3 +157,11 @@ def test_a_date_of_landed_hours_is_shared_among_all_cores_in_whole_answers(spark
     assert len(rows_by_writer(landed)) == 4
     files = landed.selectExpr("city", "ingested_at", "input_file_name() AS file").distinct()
     assert files.groupBy("city", "ingested_at").count().where("count > 1").isEmpty()
+
+
+def test_hours_are_named_after_their_place_before_they_are_dealt_in_ranges(spark, run_as_large, awkward):
+    expected = all_plans()["rekey_by_place"](spark, awkward).drop("place_id").toArrow()
+    rows, plans = run_as_large("rekey_by_place", awkward)
+    assert_tables(rows.drop_columns("place_id"), expected)
+    assert re.search(r"rangepartitioning\(place_id#.*, timestamp#.*, 7\)", plans)
+    assert shuffles_of("copies", plans) == 0
