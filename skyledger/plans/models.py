@@ -10,7 +10,7 @@ from skyledger.functions.sql import literal
 from skyledger.models import apparent_temperature, climate, daily_cycle, next_day, outlook, rain_chance
 from skyledger.operators.sizing import task_count
 from skyledger.scratch import materialize, scratch_folder
-from skyledger.sources.datasets import read_hours, read_observations
+from skyledger.sources.datasets import read_hours, read_observations, read_series
 
 FIRST_TEST_DATE = date(2024, 1, 24)
 
@@ -34,7 +34,7 @@ def unusual_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def condition_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of each condition in each city 1, 6 and 24 hours after its latest stored hour."""
-    return outlook.condition_outlook(read_hours(spark, data_dir, "weather_description"))
+    return outlook.condition_outlook(read_series(spark, data_dir, "weather_description"))
 
 
 def impute_apparent_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
