@@ -10,7 +10,8 @@ from skyledger.functions.clock import utc_today
 from skyledger.functions.labels import UNKNOWN
 from skyledger.functions.sql import literal
 from skyledger.operators.planning import DEFAULT_DAYS_BACK
-from skyledger.operators.versions import newest_versions
+from skyledger.operators.sizing import split_into, task_count
+from skyledger.operators.versions import newest_versions_by_date
 from skyledger.schemas import HOUR_KEY
 from skyledger.scratch import materialize
 from skyledger.sources.tables import Table
@@ -25,10 +26,11 @@ def is_settled(as_of: date | None = None) -> str:
 
 def compact_settled_dates(table: Table, as_of: date | None = None) -> list[date]:
     """Keep only the newest version of each city-hour on the settled dates. Returns the dates rewritten."""
-    copies = table.read().where(is_settled(as_of)).groupBy("date", *HOUR_KEY).count()
-    dates = sorted(table.partitions_of(copies.where("count > 1")))
+    settled = table.read().where(is_settled(as_of))
+    with split_into(table.spark, task_count(settled)):
+        dates = sorted(table.partitions_of(settled.groupBy("date", *HOUR_KEY).count().where("count > 1")))
     if dates:
-        table.replace(newest_versions(table.read_partitions(dates)))
+        table.replace(newest_versions_by_date(table.read_partitions(dates)), gathered=True)
     return dates
 
 

@@ -167,3 +167,9 @@ def test_hours_are_named_after_their_place_before_they_are_dealt_in_ranges(spark
     assert_tables(rows.drop_columns("place_id"), expected)
     assert re.search(r"rangepartitioning\(place_id#.*, timestamp#.*, 7\)", plans)
     assert shuffles_of("copies", plans) == 0
+
+
+def test_compaction_shuffles_whole_rows_once_each_to_fill_and_rewrite(run_as_large):
+    rows, plans = run_as_large("compact_observations", data_dir("sf0.01"))
+    assert_tables(rows, query(data_dir("sf0.01"), result_sql("compact_observations")))
+    assert shuffles_of("weather_description", plans) == 2
