@@ -30,7 +30,7 @@ def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heat_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's unbroken spells of dangerous heat."""
-    return series.heat_spells(read_hours(spark, data_dir, "apparent_temperature_c"))
+    return series.heat_spells(read_series(spark, data_dir, "apparent_temperature_c"))
 
 
 def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:

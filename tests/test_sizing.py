@@ -109,6 +109,7 @@ def test_an_upsert_shuffles_whole_rows_once_each_to_fill_merge_and_label(run_as_
         "weekly_rainfall_ranks",
         "wind_distribution",
         "condition_outlook",
+        "heat_spells",
     ],
 )
 def test_versions_are_sorted_in_ranges_and_not_by_input_file(spark, run_as_large, name):
@@ -125,6 +126,7 @@ def test_versions_are_sorted_in_ranges_and_not_by_input_file(spark, run_as_large
         "stuck_temperature_runs",
         "next_day_temperature",
         "condition_outlook",
+        "heat_spells",
     ],
 )
 def test_cities_are_shared_among_tasks_by_their_rows(run_as_large, name):
