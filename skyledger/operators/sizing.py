@@ -34,17 +34,20 @@ def task_count(rows: DataFrame) -> int:
     return max(cores, min(ceil(shares), _STREAMED_PARTITIONS), ceil(shares / _STRETCH))
 
 
+def flooded_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The values of ``key`` whose copies would overfill a task, as a sample shows. They are fewer than the tasks."""
+    share = min(1.0, _SAMPLED_PER_TASK / ROWS_PER_TASK)
+    copies = rows.select(*key).sample(share, seed=0).groupBy(*key).count()
+    return copies.where(f"count > {_STRETCH * ROWS_PER_TASK * share}").select(*key)
+
+
 def range_count(rows: DataFrame, key: Sequence[str]) -> int:
     """Like ``task_count``, but also 0 if a sample shows that the copies of one key would overfill a task.
 
     Such a flood is better thinned within each input partition, as Spark does when it is left to shuffle.
     """
     tasks = task_count(rows)
-    if not tasks:
-        return 0
-    share = min(1.0, _SAMPLED_PER_TASK / ROWS_PER_TASK)
-    copies = rows.select(*key).sample(share, seed=0).groupBy(*key).count()
-    return tasks if copies.where(f"count > {_STRETCH * ROWS_PER_TASK * share}").isEmpty() else 0
+    return tasks if tasks and flooded_keys(rows, key).isEmpty() else 0
 
 
 def in_ranges(rows: DataFrame, key: Sequence[str], tasks: int | None = None) -> DataFrame:
@@ -61,6 +64,17 @@ def in_groups(rows: DataFrame, key: Sequence[str], tasks: int) -> DataFrame:
     return rows.repartition(tasks, *key) if tasks else rows
 
 
+def distinct_in_lots(rows: DataFrame, tasks: int) -> DataFrame:
+    """Deal differing rows evenly to ``tasks`` tasks, and keep equal ones once per input partition. Nothing is sorted.
+
+    The lot is a hash, so a retried task deals its rows out the same way.
+    """
+    lots = rows.selectExpr("*", "xxhash64(*, spark_partition_id()) AS _lot")
+    dealt = in_groups(lots, ["_lot"], tasks).selectExpr("*", "struct(*) AS _values")
+    # Doubles are compared within the struct only, since a grouping column turns -0.0 into 0.0.
+    return dealt.dropDuplicates([name for name, kind in dealt.dtypes if kind != "double"]).select(*rows.columns)
+
+
 def gathered_by_date(rows: DataFrame, per_hour: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``per_hour``, which works within ``DATED_HOUR_KEY``, and gather each date's rows for writing.
 

@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.sql import exprs
 from skyledger.operators.rows import greatest_rows
-from skyledger.operators.sizing import DATED_HOUR_KEY, gathered_by_date, in_ranges, range_count
+from skyledger.operators.sizing import (
+    DATED_HOUR_KEY,
+    distinct_in_lots,
+    flooded_keys,
+    gathered_by_date,
+    in_ranges,
+    range_count,
+    task_count,
+)
 from skyledger.operators.skew import salted_join
 from skyledger.schemas import HOUR_KEY, OBSERVATION_COLUMNS, PLACE_COLUMNS, SITE_KEY
 from skyledger.scratch import materialize
@@ -33,12 +41,30 @@ def tie_breakers(columns: Sequence[str]) -> list[str]:
     return _TIE_BREAKERS[:depth]
 
 
+def _greatest_by_hour(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """What ``greatest_rows`` gives for a ``key`` within the city-hour, with a bounded number of rows in each sort.
+
+    An hour with more copies than a range can hold is shared among all tasks, each of which passes on its greatest.
+    """
+    tasks = task_count(rows)
+    floods = flooded_keys(rows, HOUR_KEY)
+    if not tasks or floods.isEmpty():
+        return greatest_rows(in_ranges(rows, HOUR_KEY, tasks), key, by)
+    floods = materialize(floods).hint("broadcast")
+    same_hour = [rows[name].eqNullSafe(floods[name]) for name in HOUR_KEY]
+    ordinary = in_ranges(rows.join(floods, same_hour, "anti"), HOUR_KEY, tasks)
+    flooded = distinct_in_lots(rows.join(floods, same_hour, "semi"), tasks)
+    return greatest_rows(ordinary, key, by).unionByName(greatest_rows(flooded, key, by))
+
+
 def newest_versions(observations: DataFrame, *columns: str) -> DataFrame:
     """One row per city-hour: its key and ``columns``, or by default all 19 columns."""
     wanted = [*HOUR_KEY, *columns] if columns else OBSERVATION_COLUMNS
     # The date follows from the timestamp. As part of the key it lets date filters reach the scan.
     key = [*HOUR_KEY, "date"] if "date" in wanted else HOUR_KEY
-    return greatest_rows(in_ranges(observations, HOUR_KEY), key, ["ingested_at", *tie_breakers(wanted)]).select(*wanted)
+    version = ["ingested_at", *tie_breakers(wanted)]
+    needed = observations.select(*dict.fromkeys([*wanted, *version]))
+    return _greatest_by_hour(needed, key, version).select(*wanted)
 
 
 def newest_versions_by_date(observations: DataFrame) -> DataFrame:

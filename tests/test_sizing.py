@@ -1,6 +1,7 @@
 """Large tables are cut into tasks by their rows and shuffled sparingly, and give the results that small ones do."""
 
 import io
+import math
 import re
 from collections import Counter
 from contextlib import redirect_stdout
@@ -9,12 +10,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from skyledger.operators import sizing
+from skyledger.operators.versions import newest_versions
 from skyledger.plans import all_plans, result_sql
 from skyledger.session import temporary_settings
 from skyledger.spatial import outliers
 from skyledger.streaming import runner
 from tests.awkward_data import write_awkward_folder
-from tests.support import assert_tables, at, data_dir, observation, observations, query
+from tests.support import assert_rows, assert_tables, at, data_dir, observation, observations, query, tuples
 
 
 def planned(rows):
@@ -175,3 +177,70 @@ def test_compaction_shuffles_whole_rows_once_each_to_fill_and_rewrite(run_as_lar
     rows, plans = run_as_large("compact_observations", data_dir("sf0.01"))
     assert_tables(rows, query(data_dir("sf0.01"), result_sql("compact_observations")))
     assert shuffles_of("weather_description", plans) == 2
+
+
+@pytest.mark.parametrize("city", ["Ash", None])
+def test_a_flooded_hour_keeps_its_newest_version_as_stored(spark, monkeypatch, city):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 50)
+    newest = observation(0, city, temperature_c=-0.0)
+    older = [observation(0, city, load, temperature_c=5.0, windspeed_kmh=3.0) for load in range(150)]
+    tied = [observation(0, city, temperature_c=degrees) for degrees in (None, -1.0)]
+    others = [observation(hour, name) for hour in range(1, 10) for name in ("Ash", None)]
+    kept = newest_versions(observations(spark, [*older, *[newest] * 150, *tied, *others]))
+    assert_rows(kept, [newest, *others])
+    assert [math.copysign(1, degrees) for (degrees,) in tuples(kept, "temperature_c") if degrees == 0] == [-1]
+    assert re.search(r"rangepartitioning\(city#.*, timestamp#.*, 7\)", planned(kept))
+
+
+def test_a_flood_is_dealt_evenly_and_rid_of_equal_rows_without_a_sort(spark):
+    flood = spark.range(8000, numPartitions=4).selectExpr("'Ash' AS city", "double(least(id, 2000)) AS temperature_c")
+    dealt = sizing.distinct_in_lots(flood, 8)
+    assert "Sort" not in planned(dealt)
+    held = Counter(tuples(dealt.selectExpr("spark_partition_id()")))
+    assert held.total() == 2003 and len(held) == 8 and max(held.values()) < 300
+
+
+@pytest.fixture(scope="module")
+def flooded(spark, tmp_path_factory):
+    """A data folder in which seven rows in ten are versions or copies of one city-hour."""
+
+    def reading(hour, city, load):
+        number = hour + 7 * city + 3 * load
+        return observation(
+            hour,
+            f"Town {city}",
+            1000 + load,
+            temperature_c=number % 17 + 2.5 * city,
+            apparent_temperature_c=number % 19 + 2.5 * city if number % 11 else None,
+            relative_humidity_pct=40.0 + number % 50,
+            precipitation=number % 4 / 10,
+            windspeed_kmh=number % 31 * 1.5,
+        )
+
+    ordinary = [reading(hour, city, load) for hour in range(0, 250, 10) for city in range(6) for load in range(2)]
+    flood = [reading(100, 0, min(load, 300)) for load in range(700)]
+    folder = tmp_path_factory.mktemp("flooded")
+    observations(spark, ordinary + flood).write.parquet(str(folder / "hourly_observations.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "country_month_rollup",
+        "most_comfortable_hours",
+        "dominant_daily_condition",
+        "impute_apparent_temperature",
+        "climate_clusters",
+        "deduplicated_rainfall_ranking",
+        "weekly_rainfall_ranks",
+        "wind_distribution",
+    ],
+)
+def test_a_flooded_hour_is_shared_out_and_the_others_stay_in_ranges(spark, run_as_large, flooded, name):
+    expected = all_plans()[name](spark, flooded).toArrow()
+    rows, plans = run_as_large(name, flooded)
+    assert rows.num_rows
+    assert_tables(rows, expected)
+    assert re.search(r"rangepartitioning\(city#.*, timestamp#.*, 7\)", plans)
+    assert re.search(r"hashpartitioning\(_lot#\w+, 7\)", plans)
