@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import series, summaries
-from skyledger.sources.datasets import read_hours, read_observations, read_series
+from skyledger.sources.datasets import read_hours, read_observations, read_series, sized_by_observations
 
 
 def missing_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,36 +13,43 @@ def missing_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.missing_hour_gaps(read_observations(spark, data_dir))
 
 
+@sized_by_observations
 def interpolate_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """A regular hourly temperature series for each city, with holes of up to six hours bridged."""
     return series.interpolate_temperature(read_series(spark, data_dir, "temperature_c"))
 
 
+@sized_by_observations
 def stuck_temperature_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of six hours or more in which a city's temperature does not move, a sign of a frozen feed."""
     return series.stuck_temperature_runs(read_series(spark, data_dir, "temperature_c"))
 
 
+@sized_by_observations
 def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single hours whose temperature leaps more than 10 degrees and comes straight back, a sign of a bad reading."""
     return series.temperature_spikes(read_series(spark, data_dir, "temperature_c"))
 
 
+@sized_by_observations
 def heat_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's unbroken spells of dangerous heat."""
     return series.heat_spells(read_series(spark, data_dir, "apparent_temperature_c"))
 
 
+@sized_by_observations
 def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rainy hours grouped into events, with their depth, their peak and the pause before them."""
     return series.rain_events(read_series(spark, data_dir, "precipitation"))
 
 
+@sized_by_observations
 def peak_rolling_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's wettest 3, 24 and 72 hours."""
     return series.peak_rolling_rainfall(read_series(spark, data_dir, "precipitation"))
 
 
+@sized_by_observations
 def daily_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's day compared with its own preceding week."""
     return series.daily_temperature_anomalies(read_hours(spark, data_dir, "date", "temperature_c"))
@@ -58,12 +65,14 @@ def weekly_rainfall_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.weekly_rainfall_ranks(read_hours(spark, data_dir, "date", "precipitation"))
 
 
+@sized_by_observations
 def hottest_hours_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's 20 hottest distinct hours, so that neither one city nor its re-runs fill the list."""
     shown = ("temperature_c", "apparent_temperature_c", "relative_humidity_pct", "heat_index_category")
     return summaries.hottest_hours_per_city(read_hours(spark, data_dir, *shown))
 
 
+@sized_by_observations
 def most_comfortable_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's three best hours of the day for scheduling: those most often comfortable and dry."""
     hours = read_hours(spark, data_dir, "hour_of_day", "apparent_temperature_c", "is_rainy_hour")
@@ -76,6 +85,7 @@ def dominant_daily_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.dominant_daily_condition(hours)
 
 
+@sized_by_observations
 def country_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather by country and month, with subtotals and a grand total."""
     hours = read_hours(spark, data_dir, "date", "country", "temperature_c", "apparent_temperature_c", "is_rainy_hour")

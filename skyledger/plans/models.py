@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.sql import literal
 from skyledger.models import apparent_temperature, climate, daily_cycle, next_day, outlook, rain_chance
-from skyledger.operators.sizing import task_count
+from skyledger.operators.sizing import split_into, task_count
 from skyledger.scratch import materialize, scratch_folder
-from skyledger.sources.datasets import read_hours, read_observations, read_series
+from skyledger.sources.datasets import (
+    read_hours,
+    read_observations,
+    read_series,
+    sized_by_observations,
+    split_by_observations,
+)
 
 FIRST_TEST_DATE = date(2024, 1, 24)
 
@@ -22,16 +28,19 @@ def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.climate_clusters(read_hours(spark, data_dir, *_WEATHER))
 
 
+@sized_by_observations
 def diurnal_cycle_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily temperature curve: how strong the swing is and when it peaks."""
     return daily_cycle.diurnal_cycle_fit(read_hours(spark, data_dir, "temperature_c"))
 
 
+@sized_by_observations
 def unusual_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """City-days ranked by how far they strayed from the city's usual daily course, with the main cause."""
     return daily_cycle.unusual_weather_days(read_hours(spark, data_dir, *_WEATHER))
 
 
+@sized_by_observations
 def condition_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of each condition in each city 1, 6 and 24 hours after its latest stored hour."""
     return outlook.condition_outlook(read_series(spark, data_dir, "weather_description"))
@@ -49,6 +58,7 @@ def impute_apparent_temperature(spark: SparkSession, data_dir: str) -> DataFrame
     return estimates.select("city", "timestamp", "row_role", "apparent_temperature_c", "predicted_c")
 
 
+@sized_by_observations
 def rain_next_hour(spark: SparkSession, data_dir: str, test_from: date = FIRST_TEST_DATE) -> DataFrame:
     """The chance of rain in each hour from ``test_from`` on, as a model of the earlier hours saw it an hour before."""
     hours = read_hours(spark, data_dir, "precipitation", "is_rainy_hour", "wmo_weather_code", "relative_humidity_pct")
@@ -63,6 +73,7 @@ def next_day_temperature(spark: SparkSession, data_dir: str, test_from: date = F
     """Day-ahead temperature forecasts for the hours from ``test_from`` on, beside what happened."""
     tasks = task_count(read_observations(spark, data_dir))
     cases = next_day.forecast_cases(read_hours(spark, data_dir, "temperature_c"), tasks)
-    known = materialize(cases.where("temperature_c IS NOT NULL"))
+    with split_into(spark, tasks):
+        known = materialize(cases.where("temperature_c IS NOT NULL"))
     held_out = known.where(f"CAST(timestamp AS date) >= {literal(test_from)}")
     return next_day.predict(held_out, next_day.train(known, before=test_from))

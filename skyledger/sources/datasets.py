@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import AbstractContextManager
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
-from skyledger.operators.sizing import in_groups, task_count
+from skyledger.operators.sizing import in_groups, split_into, task_count
 from skyledger.operators.versions import newest_versions
+from skyledger.scratch import materialize
+
+Job = Callable[..., DataFrame]
 
 DATASETS = {
     "fetch_runs": schemas.RUN,
@@ -49,6 +56,27 @@ def read_series(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return in_groups(newest_versions(observations, *columns), ["city"], task_count(observations))
 
 
+def split_by_observations(spark: SparkSession, data_dir: str) -> AbstractContextManager[None]:
+    """Have the scans and shuffles that run in a ``with`` block take their number of tasks from the stored rows."""
+    return split_into(spark, task_count(read_observations(spark, data_dir)))
+
+
+def sized_by_observations(job: Job) -> Job:
+    """Like ``split_by_observations``, for a whole job.
+
+    Spark sizes scans and shuffles only as they run, so on a large table the result is computed into a scratch table.
+    """
+
+    @wraps(job)
+    def sized(spark: SparkSession, data_dir: str, *args: object, **options: object) -> DataFrame:
+        tasks = task_count(read_observations(spark, data_dir))
+        with split_into(spark, tasks):
+            rows = job(spark, data_dir, *args, **options)
+            return materialize(rows) if tasks else rows
+
+    return sized
+
+
 def read_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetched city-hours that wait to be cleaned and loaded."""
     return read_dataset(spark, data_dir, "raw_records")

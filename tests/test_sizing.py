@@ -9,7 +9,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from skyledger.operators import sizing
+from skyledger.operators import sizing, versions
 from skyledger.operators.versions import newest_versions
 from skyledger.plans import all_plans, result_sql
 from skyledger.session import temporary_settings
@@ -244,3 +244,61 @@ def test_a_flooded_hour_is_shared_out_and_the_others_stay_in_ranges(spark, run_a
     assert_tables(rows, expected)
     assert re.search(r"rangepartitioning\(city#.*, timestamp#.*, 7\)", plans)
     assert re.search(r"hashpartitioning\(_lot#\w+, 7\)", plans)
+
+
+@pytest.fixture(scope="module")
+def many_files(spark, tmp_path_factory):
+    """A data folder with two loads of 56 hours in six cities, stored in 28 files."""
+
+    def reading(hour, city, load):
+        number = hour + 7 * city + 3 * load
+        return observation(
+            hour,
+            f"Town {city}",
+            1000 + load,
+            temperature_c=number // 8 % 5 + 2.5 * city + (0 if number % 23 else 20),
+            apparent_temperature_c=number % 19 + 6.5 * city if number % 11 else None,
+            relative_humidity_pct=40.0 + number % 50,
+            precipitation=number % 4 / 10,
+            windspeed_kmh=number % 31 * 1.5,
+        )
+
+    rows = [reading(hour, city, load) for hour in range(540, 596) for city in range(6) for load in range(2)]
+    folder = tmp_path_factory.mktemp("many_files")
+    writer = observations(spark, rows).coalesce(1).write.option("maxRecordsPerFile", 24)
+    writer.parquet(str(folder / "hourly_observations.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "interpolate_temperature",
+        "stuck_temperature_runs",
+        "temperature_spikes",
+        "heat_spells",
+        "rain_events",
+        "peak_rolling_rainfall",
+        "daily_temperature_anomalies",
+        "hottest_hours_per_city",
+        "country_month_rollup",
+        "diurnal_cycle_fit",
+        "unusual_weather_days",
+        "condition_outlook",
+        "rain_next_hour",
+        "next_day_temperature",
+        "most_comfortable_hours",
+    ],
+)
+def test_scans_and_later_shuffles_are_cut_by_rows_too(spark, run_as_large, monkeypatch, many_files, name):
+    def in_ranges_from_small_splits(rows, *args):
+        fits = f"monotonically_increasing_id() % {2**33} < {1.25 * sizing.ROWS_PER_TASK}"
+        return sizing.in_ranges(rows.where(f"assert_true({fits}, 'a task scans too many rows') IS NULL"), *args)
+
+    expected = all_plans()[name](spark, many_files).toArrow()
+    settings = spark.conf.getAll
+    monkeypatch.setattr(versions, "in_ranges", in_ranges_from_small_splits)
+    rows, plans = run_as_large(name, many_files)
+    assert_tables(rows, expected)
+    assert set(re.findall(r"(?:hash|range)partitioning\(.*, (\d+)\), [A-Z]", plans)) == {"7"}
+    assert spark.conf.getAll == settings
