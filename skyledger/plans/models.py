@@ -51,7 +51,8 @@ def impute_apparent_temperature(spark: SparkSession, data_dir: str) -> DataFrame
     hours = read_hours(
         spark, data_dir, "temperature_c", "apparent_temperature_c", "relative_humidity_pct", "windspeed_kmh"
     )
-    usable = materialize(apparent_temperature.usable_hours(hours))
+    with split_by_observations(spark, data_dir):
+        usable = materialize(apparent_temperature.usable_hours(hours))
     model_path = scratch_folder(spark, "apparent-temperature-model")
     apparent_temperature.train(usable, model_path)
     estimates = apparent_temperature.predict(usable.where("row_role != 'train'"), model_path)
