@@ -290,6 +290,7 @@ def many_files(spark, tmp_path_factory):
         "most_comfortable_hours",
         "dominant_daily_condition",
         "impute_apparent_temperature",
+        "climate_clusters",
     ],
 )
 def test_scans_and_later_shuffles_are_cut_by_rows_too(spark, run_as_large, monkeypatch, many_files, name):
