stream_upsert_observations: merge each batch in one shuffle

Symptom: Keeping the keyed table current shuffled 803 MB for 14 MB of raw records.
Evidence: Each batch shuffled whole rows to look up stored hours, pick versions, subtract unchanged rows and gather dates. Counting and sampling ran the lookup again, and rows scattered by hour compressed badly.
Fix: Look stored rows up once, by city-day, and let the stored row win a tie. One shuffle into date ranges then picks the changes and feeds the write. The table's view also shuffles by city-day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1667 -> 1048 s, shuffle 9.64 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.52 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 12546 -> 5034 s, shuffle 106.73 -> 30.72 GB, spill 2.30 -> 0.00 GB, read 25.04 -> 14.52 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 1208 -> 403 MB; with hot keys, at 1 GB of input CPU 1576 -> 1024 s, shuffle 8.62 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.66 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -34,11 +34,14 @@ def task_count(rows: DataFrame) -> int:
     return max(cores, min(ceil(shares), _STREAMED_PARTITIONS), ceil(shares / _STRETCH))
 
 
-def flooded_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The values of ``key`` whose copies would overfill a task, as a sample shows. They are fewer than the tasks."""
+def flooded_keys(rows: DataFrame, key: Sequence[str], strict: bool = False) -> DataFrame:
+    """The values of ``key`` whose copies would overfill a task, as a sample shows. They are fewer than the tasks.
+
+    With ``strict`` a quarter of a task is already too much, and they may be a few for each task.
+    """
     share = min(1.0, _SAMPLED_PER_TASK / ROWS_PER_TASK)
     copies = rows.select(*key).sample(share, seed=0).groupBy(*key).count()
-    return copies.where(f"count > {_STRETCH * ROWS_PER_TASK * share}").select(*key)
+    return copies.where(f"count > {(1 / _STRETCH if strict else _STRETCH) * ROWS_PER_TASK * share}").select(*key)
 
 
 def range_count(rows: DataFrame, key: Sequence[str]) -> int:
@@ -59,6 +62,11 @@ def in_ranges(rows: DataFrame, key: Sequence[str], tasks: int | None = None) ->
     return rows.repartitionByRange(tasks, *key) if tasks else rows
 
 
+def in_date_ranges(rows: DataFrame, tasks: int) -> DataFrame:
+    """Ranges of ``DATED_HOUR_KEY`` however few the rows, so that each date is in few tasks and thus in few files."""
+    return in_ranges(rows, DATED_HOUR_KEY, tasks) if tasks else rows.repartitionByRange(*DATED_HOUR_KEY)
+
+
 def in_groups(rows: DataFrame, key: Sequence[str], tasks: int) -> DataFrame:
     """Deal whole groups of ``key``, each of a bounded size, to the number of tasks that ``task_count`` gave."""
     return rows.repartition(tasks, *key) if tasks else rows

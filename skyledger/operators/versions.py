@@ -17,6 +17,7 @@ from skyledger.operators.sizing import (
     distinct_in_lots,
     flooded_keys,
     gathered_by_date,
+    in_date_ranges,
     in_ranges,
     range_count,
     task_count,
@@ -41,30 +42,43 @@ def tie_breakers(columns: Sequence[str]) -> list[str]:
     return _TIE_BREAKERS[:depth]
 
 
-def _greatest_by_hour(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
+def _greatest_by_hour(rows: DataFrame, key: Sequence[str], by: Sequence[str], by_date: bool = False) -> DataFrame:
     """What ``greatest_rows`` gives for a ``key`` within the city-hour, with a bounded number of rows in each sort.
 
     An hour with more copies than a range can hold is shared among all tasks, each of which passes on its greatest.
     """
     tasks = task_count(rows)
-    floods = flooded_keys(rows, HOUR_KEY)
+    # Rows for writing are whole, so a hot hour on top of a full range would take much memory.
+    floods = flooded_keys(rows, HOUR_KEY, strict=by_date)
+
+    def ranged(some: DataFrame) -> DataFrame:
+        return in_date_ranges(some, tasks) if by_date else in_ranges(some, HOUR_KEY, tasks)
+
     if not tasks or floods.isEmpty():
-        return greatest_rows(in_ranges(rows, HOUR_KEY, tasks), key, by)
+        return greatest_rows(ranged(rows), key, by)
     floods = materialize(floods).hint("broadcast")
     same_hour = [rows[name].eqNullSafe(floods[name]) for name in HOUR_KEY]
-    ordinary = in_ranges(rows.join(floods, same_hour, "anti"), HOUR_KEY, tasks)
+    ordinary = ranged(rows.join(floods, same_hour, "anti"))
     flooded = distinct_in_lots(rows.join(floods, same_hour, "semi"), tasks)
     return greatest_rows(ordinary, key, by).unionByName(greatest_rows(flooded, key, by))
 
 
-def newest_versions(observations: DataFrame, *columns: str) -> DataFrame:
-    """One row per city-hour: its key and ``columns``, or by default all 19 columns."""
+def newest_versions(
+    observations: DataFrame, *columns: str, then_by: Sequence[str] = (), by_date: bool = False
+) -> DataFrame:
+    """One row per city-hour: its key and ``columns``, or by default all 19 columns.
+
+    The columns ``then_by`` follow, and decide between rows that are otherwise equal. With ``by_date``, the shuffle
+    that brings the versions together also gathers them by date for writing.
+    """
     wanted = [*HOUR_KEY, *columns] if columns else OBSERVATION_COLUMNS
     # The date follows from the timestamp. As part of the key it lets date filters reach the scan.
     key = [*HOUR_KEY, "date"] if "date" in wanted else HOUR_KEY
-    version = ["ingested_at", *tie_breakers(wanted)]
-    needed = observations.select(*dict.fromkeys([*wanted, *version]))
-    return _greatest_by_hour(needed, key, version).select(*wanted)
+    if by_date:
+        key = DATED_HOUR_KEY
+    version = ["ingested_at", *tie_breakers(wanted), *then_by]
+    needed = observations.select(*dict.fromkeys([*wanted, *key, *version]))
+    return _greatest_by_hour(needed, key, version, by_date).select(*wanted, *then_by)
 
 
 def newest_versions_by_date(observations: DataFrame) -> DataFrame:

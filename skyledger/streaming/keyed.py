@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from skyledger import folders
 from skyledger.functions.sql import exprs
 from skyledger.operators.rows import greatest_rows
+from skyledger.operators.sizing import in_groups, task_count
 from skyledger.schemas import schema_of
 from skyledger.sources.tables import Table, Warehouse
 
@@ -23,25 +24,37 @@ _BATCHES_PER_COMPACTION = 100
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A view ``name`` over a ``log`` of changes. The ``key`` is never null and determines the log's partition."""
+    """A view ``name`` over a ``log`` of changes. The ``key`` is never null and determines the log's partition.
+
+    The log is shuffled by the key, or by ``shuffle_by``: columns that follow from the key and keep a bounded number
+    of similar rows together, so that they compress well.
+    """
 
     name: str
     log: Table
     key: Sequence[str]
+    shuffle_by: Sequence[str] = ()
 
     @classmethod
     def open(
-        cls, warehouse: Warehouse, name: str, schema: StructType, key: Sequence[str], partition_by: str
+        cls,
+        warehouse: Warehouse,
+        name: str,
+        schema: StructType,
+        key: Sequence[str],
+        partition_by: str,
+        shuffle_by: Sequence[str] = (),
     ) -> KeyedTable:
         """Create the log ``<name>_changes`` and the view, unless they exist."""
         marks = schema_of(stream_batch="bigint", removed="boolean")
         log = warehouse.table(f"{name}_changes", StructType([*schema, *marks]), partition_by)
-        table = cls(f"`{warehouse.namespace}`.`{name}`", log, key)
+        table = cls(f"`{warehouse.namespace}`.`{name}`", log, key, shuffle_by)
         # With the partition among the window's keys, a reader's filter on it reaches the scan.
         age = f"row_number() OVER (PARTITION BY {', '.join([*key, partition_by])} ORDER BY stream_batch DESC)"
+        history = f"(SELECT /*+ REPARTITION({', '.join(shuffle_by)}) */ * FROM {log.name})" if shuffle_by else log.name
         warehouse.spark.sql(
             f"CREATE VIEW IF NOT EXISTS {table.name} AS SELECT {', '.join(schema.names)}"
-            f" FROM (SELECT *, {age} AS age FROM {log.name}) WHERE age = 1 AND NOT removed"
+            f" FROM (SELECT *, {age} AS age FROM {history}) WHERE age = 1 AND NOT removed"
         )
         return table
 
@@ -63,16 +76,27 @@ class KeyedTable:
             raise ValueError(f"{self.name} is kept by a stream with another checkpoint")
 
     def before(self, batch: int, changes: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The rows as they were before ``batch`` that agree with one of ``changes`` on some key columns."""
+        """The rows as they were before ``batch`` that agree with one of ``changes`` on columns that the key fixes."""
         history = self.log.read_partitions(self.log.partitions_of(changes))
-        return self._newest(history.join(changes, list(on), "left_semi"), batch).drop("stream_batch", "removed")
+        if self.shuffle_by:
+            # Tasks merged by their compressed bytes would hold too many such rows, so the join's number is fixed.
+            tasks = task_count(history) or self.spark.sparkContext.defaultParallelism
+            changes = in_groups(changes.select(*on).distinct(), on, tasks)
+        return self._newest(history.join(changes, list(on), "left_semi"), batch, on).drop("stream_batch", "removed")
+
+    def write(self, batch: int, changes: DataFrame, gathered: bool = False) -> None:
+        """Store a batch's changed rows; one with ``removed`` true deletes its key. Safe to repeat.
 
-    def write(self, batch: int, changes: DataFrame) -> None:
-        """Store a batch's changed rows; one with ``removed`` true deletes its key. Safe to repeat."""
+        ``gathered`` is as for ``Table.append``.
+        """
         if batch and not batch % _BATCHES_PER_COMPACTION:
             self.compact(batch)
         unmarked = [] if "removed" in changes.columns else ["false AS removed"]
-        self.log.append(changes.selectExpr("*", f"{batch}L AS stream_batch", *unmarked))
+        marked = changes.selectExpr("*", f"{batch}L AS stream_batch", *unmarked)
+        if gathered:
+            self.log.append(marked, gathered)
+        else:
+            self.log.append(marked)
 
     def compact(self, batch: int) -> None:
         """Just before ``batch``, rewrite the lately written partitions that are half history or in many small files."""
@@ -89,6 +113,8 @@ class KeyedTable:
         if partitions := self.log.partitions_of(untidy):
             self.log.replace(self._newest(self.log.read_partitions(partitions), batch))
 
-    def _newest(self, history: DataFrame, batch: int) -> DataFrame:
+    def _newest(self, history: DataFrame, batch: int, joined_on: Sequence[str] = ()) -> DataFrame:
         """Rows of ``batch`` itself are what a failed try left behind, and are ignored."""
-        return greatest_rows(history.where(f"stream_batch < {batch}"), self.key, ["stream_batch"]).where("NOT removed")
+        # With a join's columns among its keys, the window needs no shuffle after that join's.
+        key = list(dict.fromkeys([*joined_on, *self.key]))
+        return greatest_rows(history.where(f"stream_batch < {batch}"), key, ["stream_batch"]).where("NOT removed")

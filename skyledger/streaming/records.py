@@ -40,13 +40,17 @@ def new_or_revised_records(warehouse: Warehouse, records: DataFrame, horizon: st
 
 def _newer_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The arrived rows that beat the stored ones. Their values settle ties, so batches may come in any order."""
-    return newest_versions(stored.unionByName(arrived)).exceptAll(stored.select(*OBSERVATION.names))
+    versions = stored.selectExpr("*", "true AS stored").unionByName(arrived.selectExpr("*", "false AS stored"))
+    newer = newest_versions(versions, then_by=["stored"], by_date=True).where("NOT stored").drop("stored")
+    # -0.0 ties with 0.0, so it is stored as 0.0 whichever comes first.
+    return newer.withColumns({name: newer[name] + 0.0 for name, kind in newer.dtypes if kind == "double"})
 
 
 def keyed_observations(warehouse: Warehouse, records: DataFrame) -> StreamJob:
     """Keep a table with the newest version of every city-hour. The table itself is the only state."""
-    table = KeyedTable.open(warehouse, "keyed_observations", OBSERVATION, HOUR_KEY, "date")
-    return revise_with(table, to_observations(records, "fetched_at"), HOUR_KEY, _newer_versions)
+    table = KeyedTable.open(warehouse, "keyed_observations", OBSERVATION, HOUR_KEY, "date", shuffle_by=DAY_KEY)
+    # Fetches cover whole days, and a city-day's rows compress far better together than scattered by hour.
+    return revise_with(table, to_observations(records, "fetched_at"), DAY_KEY, _newer_versions, ranged=True)
 
 
 def current_conditions(warehouse: Warehouse, records: DataFrame) -> StreamJob:

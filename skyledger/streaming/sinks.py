@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -47,12 +48,21 @@ def upsert_into(table: KeyedTable, updates: DataFrame) -> StreamJob:
 
 
 def revise_with(
-    table: KeyedTable, updates: DataFrame, on: Sequence[str], combine: Callable[[DataFrame, DataFrame], DataFrame]
+    table: KeyedTable,
+    updates: DataFrame,
+    on: Sequence[str],
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    ranged: bool = False,
 ) -> StreamJob:
-    """Store the changes ``combine(stored, batch)``, where ``stored`` are the rows that share ``on`` with the batch."""
+    """Store the changes ``combine(stored, batch)``, where ``stored`` are the rows that share ``on`` with the batch.
+
+    A ``ranged`` combination cuts its rows into ranges of the table's partitions. It counts and samples them for
+    that, so ``stored`` is looked up once and staged. Its changes are written without another shuffle.
+    """
+    kept = staged if ranged else nullcontext
 
     def store(batch: int, changes: DataFrame) -> None:
-        with staged(changes) as new:
-            table.write(batch, combine(table.before(batch, new, on), new))
+        with staged(changes) as new, kept(table.before(batch, new, on)) as stored:
+            table.write(batch, combine(stored, new), gathered=ranged)
 
     return _each_batch(table, updates, store)

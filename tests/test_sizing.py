@@ -67,6 +67,32 @@ def test_a_flood_of_one_key_is_left_to_be_thinned_first(spark, monkeypatch):
     assert (sizing.range_count(rows, ["id"]), sizing.range_count(rows, ["flooded"])) == (10, 0)
 
 
+def test_a_stream_looks_up_by_day_and_merges_and_writes_in_one_shuffle(run_as_large, awkward):
+    rows, plans = run_as_large("stream_upsert_observations", awkward)
+    assert_tables(rows, query(awkward, result_sql("stream_upsert_observations")))
+    whole_rows = re.findall(r"\) Exchange\nInput .*weather_description.*\nArguments: (\w+)\((.*?)\)", plans)
+    assert Counter((kind, *re.findall(r"(\w+)#", key)) for kind, key in whole_rows) == {
+        ("hashpartitioning", "city", "date"): 4,
+        ("rangepartitioning", "date", "city", "timestamp"): 3,
+    }
+
+
+@pytest.mark.parametrize("rows_per_task", [50, 5000])
+def test_versions_by_date_are_the_same_even_in_a_flood(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", rows_per_task)
+    newest = [observation(hour) for hour in range(100)]
+    rows = observations(spark, [*newest, *(observation(7, load=load) for load in range(300))])
+    assert_rows(newest_versions(rows, by_date=True), newest)
+
+
+def test_an_hour_that_fills_one_task_is_kept_out_of_the_date_ranges(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 50)
+    ranged, cut = [], sizing.in_date_ranges
+    monkeypatch.setattr(versions, "in_date_ranges", lambda rows, tasks: ranged.append(rows.count()) or cut(rows, tasks))
+    rows = observations(spark, [*map(observation, range(200)), *(observation(999, load=load) for load in range(50))])
+    assert (newest_versions(rows, by_date=True).count(), ranged) == (201, [200])
+
+
 def test_screening_shuffles_whole_rows_twice(run_as_large, awkward):
     rows, plans = run_as_large("publish_screened_observations", awkward)
     assert_tables(rows, query(awkward, result_sql("publish_screened_observations")))

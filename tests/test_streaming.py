@@ -67,6 +67,22 @@ def test_an_older_fetch_never_overwrites_a_newer_one(feeder):
     assert tuples(feed([record(fetched=4, temperature_2m="9")]), "temperature_c", "ingested_at") == [(None, at(5))]
 
 
+def test_values_settle_a_tie_between_batches_and_other_hours_stay(feeder):
+    feed = feeder(records.keyed_observations, BATCHED_RECORD)
+    feed([record(hour, temperature_2m="5") for hour in range(4)])
+    table = feed([record(0, temperature_2m="6"), record(1, temperature_2m="4"), record(2)] * 2)
+    assert_rows(table.select("timestamp", "temperature_c"), [(at(0), 6.0), (at(1), 5.0), (at(2), 5.0), (at(3), 5.0)])
+
+
+def test_odd_records_give_one_row_for_each_city_hour(feeder):
+    feed = feeder(records.keyed_observations, BATCHED_RECORD)
+    assert feed([record(timestamp="soon"), record(timestamp=None)]).isEmpty()
+    feed([record(city=None, fetched=4), record(city="", fetched_at=None), record(temperature_2m="-0.0")] * 2)
+    table = feed([record(city=None, fetched=5), record(city="", fetched=3), record(fetched_at=None)])
+    assert_rows(table.select("city", "ingested_at"), [(None, at(5)), ("", at(3)), ("Ash", at(1000))])
+    assert tuples(table.where("city = 'Ash'").selectExpr("string(temperature_c)")) == [("0.0",)]
+
+
 def test_the_board_shows_the_latest_hour_with_a_temperature(feeder):
     feed = feeder(records.current_conditions, BATCHED_RECORD)
     feed([record(5, temperature_2m="1"), record(6)])
