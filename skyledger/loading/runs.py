@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,8 +45,29 @@ class RunReport:
     table_rows: int | None = None
 
 
-def _account_for(parsed: DataFrame) -> RunReport:
-    counts = materialize(stage_counts(count_hours(parsed)))
+class Fetch(NamedTuple):
+    """What some runs got: the ``counts`` of each run, and each request with its weather body ``parsed``."""
+
+    counts: DataFrame
+    parsed: DataFrame
+
+
+@contextmanager
+def fetch_together(runs: DataFrame, services: Services, report_to: Listener | None = None) -> Iterator[Fetch]:
+    """Fetch real and dry runs alike, reading each service's answers once, and hand ``report_to`` their report by city.
+
+    Within the ``with`` block, ``load_runs`` and ``preview_runs`` take the fetch in place of the services.
+    """
+    answers = answer_runs(runs, services)
+    # Only the report needs the geocoder's answers a second time.
+    kept = cached if report_to else nullcontext
+    with kept(answers.geocodings) as geocodings, cached(parse_bodies(answers.requests).drop("body")) as parsed:
+        if report_to:
+            report_to(city_report(parsed, geocodings))
+        yield Fetch(materialize(stage_counts(count_hours(parsed), "dry_run")), parsed)
+
+
+def _account_for(counts: DataFrame) -> RunReport:
     totals = (f"coalesce(sum({name}), 0)" for name in ("exit_code", "fetched_rows", "transformed_rows"))
     report = RunReport(counts, *counts.selectExpr(*totals).first())
     log.info("fetched %d rows, of which %d survive cleaning", report.fetched_rows, report.transformed_rows)
@@ -55,41 +77,44 @@ def _account_for(parsed: DataFrame) -> RunReport:
 
 
 @contextmanager
-def _fetched(runs: DataFrame, services: Services, report_to: Listener | None) -> Iterator[tuple[RunReport, DataFrame]]:
-    """The account of some runs and their observations. Both come from one parse of each weather body."""
-    answers = answer_runs(runs, services)
-    with cached(parse_bodies(answers.requests).drop("body")) as parsed:
-        if report_to:
-            report_to(city_report(parsed, answers.geocodings))
-        yield _account_for(parsed), to_observations(zip_hours(parsed), "started_at", keep=("run_id",))
+def _fetched(
+    runs: DataFrame, which: str, services: Services | Fetch, report_to: Listener | None
+) -> Iterator[tuple[RunReport, DataFrame]]:
+    """The account of the real or the dry runs and their observations. Both come from one parse of each weather body."""
+    shared = isinstance(services, Fetch)
+    if shared and report_to:
+        raise ValueError("a shared fetch reports to the listener given to fetch_together")
+    with nullcontext(services) if shared else fetch_together(runs.where(which), services, report_to) as fetch:
+        report = _account_for(fetch.counts.where(which).drop("dry_run"))
+        yield report, to_observations(zip_hours(fetch.parsed.where(which)), "started_at", keep=("run_id",))
 
 
 def load_runs(
-    runs: DataFrame, services: Services, warehouse: Warehouse, report_to: Listener | None = None
+    runs: DataFrame, services: Services | Fetch, warehouse: Warehouse, report_to: Listener | None = None
 ) -> RunReport:
     """Fetch, clean and append the hours of all runs that are not dry runs, together.
 
     A city or run that fails adds no rows and does not hold up the others. If there is nothing to
     store, the warehouse is not touched. ``report_to`` is handed the runs' report by city.
     """
-    with _fetched(runs.where("NOT dry_run"), services, report_to) as (report, observations):
+    with _fetched(runs, "NOT dry_run", services, report_to) as (report, observations):
         if not report.transformed_rows:
             return report
         table = warehouse.observations()
         table.append(observations)
-    report = replace(report, table_rows=table.read().count())
+    report = replace(report, table_rows=table.row_count())
     log.info("%s now holds %d rows", table.name, report.table_rows)
     return report
 
 
 def preview_runs(
-    runs: DataFrame, services: Services, preview_folder: str, report_to: Listener | None = None
+    runs: DataFrame, services: Services | Fetch, preview_folder: str, report_to: Listener | None = None
 ) -> RunReport:
     """Fetch and clean the hours of all dry runs, and write them as CSV previews instead of loading them.
 
     A repeated run replaces its earlier preview, even with nothing.
     """
-    with _fetched(runs.where("dry_run"), services, report_to) as (report, observations):
+    with _fetched(runs, "dry_run", services, report_to) as (report, observations):
         may_replace = folders.exists(runs.sparkSession, preview_folder)
         if report.transformed_rows or may_replace:
             blank = report.runs.where("transformed_rows = 0") if may_replace else None

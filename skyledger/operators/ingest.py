@@ -47,10 +47,11 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, (batch.select(*RAW_RECORD.names) for batch in batches))
 
 
-def stage_counts(judged: DataFrame) -> DataFrame:
+def stage_counts(judged: DataFrame, *run_columns: str) -> DataFrame:
     """Per run, the cities and rows that passed each stage and how the run ended, from its requests' hour counts.
 
     A run that fetched nothing is ``aborted``; one that fetched only unreadable hours is ``empty``.
+    ``run_columns`` follow the counts.
     """
     outcome = """
         CASE WHEN fetched_rows = 0 THEN 'aborted'
@@ -71,6 +72,7 @@ def stage_counts(judged: DataFrame) -> DataFrame:
             "IF(dry_run, 0, transformed_rows) AS loaded_rows",
             f"{outcome} AS outcome",
             "IF(fetched_rows = 0, 1, 0) AS exit_code",
+            *run_columns,
         )
     )
 

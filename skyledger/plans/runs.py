@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.loading import geocode_cache, intake, run_log
-from skyledger.loading.runs import load_runs, preview_runs
+from skyledger.loading.runs import fetch_together, load_runs, preview_runs
 from skyledger.loading.updates import load_new_hours
 from skyledger.operators import ingest
 from skyledger.operators.cleaning import to_observations
@@ -53,8 +53,9 @@ def run_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
     runs, services = read_dataset(spark, data_dir, "fetch_runs"), RecordedServices(spark, data_dir)
     log_folder = scratch_folder(spark, "log")
     deliver = partial(run_log.deliver, folder=log_folder)
-    load_runs(runs, services, Warehouse.trial(spark), deliver)
-    preview_runs(runs, services, scratch_folder(spark, "previews"), deliver)
+    with fetch_together(runs, services, deliver) as fetch:
+        load_runs(runs, fetch, Warehouse.trial(spark))
+        preview_runs(runs, fetch, scratch_folder(spark, "previews"))
     return run_log.read_city_reports(spark, log_folder)
 
 

@@ -13,6 +13,7 @@ from datetime import date
 from hashlib import sha256
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
@@ -20,6 +21,7 @@ from skyledger import folders
 from skyledger.functions.sql import literal, one_of
 from skyledger.schemas import OBSERVATION, require_columns
 from skyledger.scratch import scratch_folder, staged
+from skyledger.session import temporary_settings
 
 DEFAULT_NAMESPACE = "weather"
 OBSERVATIONS_TABLE = "hourly_observations"
@@ -27,6 +29,9 @@ OBSERVATIONS_TABLE = "hourly_observations"
 _IDENTITY = "skyledger.identity"
 _APPLIED_EDITION = "skyledger.edition"
 
+# Only Spark's newer Parquet reader can count from footers, and only for files that are read by path.
+_COUNT_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 
 def _column_definition(field: StructField) -> str:
     description = field.metadata.get("comment")
@@ -90,6 +95,17 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.root)
         return reader.parquet(*locations).select(*self.schema.names)
 
+    def row_count(self) -> int:
+        """The number of rows, added up from the footers of the files that ``snapshot`` lists."""
+        try:
+            with temporary_settings(self.spark, _COUNT_FROM_FOOTERS):
+                return self.snapshot().count()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # The catalog takes a partition whose folder was cleared away to be empty.
+            return self.read().count()
+
     def partitions_of(self, rows: DataFrame) -> list[date | int]:
         """The partitions that ``rows`` fall in. The calendar, or the bucket count, bounds the list."""
         return [value for (value,) in rows.select(self.partition_by).distinct().collect()]

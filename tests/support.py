@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import io
 import os
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -18,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
+from skyledger.session import temporary_settings
 from skyledger.sources.datasets import DATASETS
 from skyledger.sources.tables import Warehouse
 
@@ -158,3 +160,27 @@ def plan_metrics(rows: DataFrame, node_name: str, metric: str) -> list[int]:
         if node_name in node.nodeName() and node.metrics().contains(metric):
             values.append(node.metrics().apply(metric).value())
     return values
+
+
+def file_scans(spark: SparkSession, action: Callable[[], object]) -> list[tuple[str, int]]:
+    """The description and the number of rows of each file scan that gave any while ``action`` ran."""
+
+    def items(sequence) -> list:
+        return [sequence.apply(i) for i in range(sequence.size())]
+
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> set[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return {execution.executionId() for execution in items(store.executionsList())}
+
+    earlier, scans = executions(), []
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        action()
+    for execution in sorted(executions() - earlier):
+        values = {pair._1(): pair._2() for pair in items(store.executionMetrics(execution).toSeq())}
+        for node in items(store.planGraph(execution).allNodes()):
+            if re.match("FileScan|BatchScan", node.desc()):
+                (rows,) = (m.accumulatorId() for m in items(node.metrics()) if m.name() == "number of output rows")
+                scans.append((node.desc(), int(values.get(rows, "0").replace(",", ""))))
+    return [scan for scan in scans if scan[1]]

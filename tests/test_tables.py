@@ -13,7 +13,7 @@ from skyledger import cli, folders, scratch
 from skyledger.loading.appends import append_observations
 from skyledger.schemas import OBSERVATION, MissingColumnError
 from skyledger.sources.tables import Table
-from tests.support import assert_rows, observation, observations, stored_files, tuples
+from tests.support import assert_rows, file_scans, observation, observations, stored_files, tuples
 
 THREE_DAYS = [observation(hour, temperature_c=1.0) for hour in (0, 24, 48)]
 WRITE_ERRORS = (PySparkException, Py4JJavaError)
@@ -48,6 +48,18 @@ def test_appending_adds_files_and_an_empty_batch_adds_none(spark, warehouse, tab
     assert stored_files(warehouse) > before
 
 
+def test_rows_are_counted_from_the_footers_of_current_files(spark, warehouse, table):
+    assert warehouse.observations("empty").row_count() == 0
+    table.replace(observations(spark, [observation(24)] * 50))
+    assert table.row_count() == 52
+    assert [rows for _, rows in file_scans(spark, table.row_count)] == [3]
+
+
+def test_a_partition_without_its_folder_counts_as_empty(spark, table):
+    spark.sql(f"ALTER TABLE {table.name} PARTITION (date = '2024-01-02') SET LOCATION '{table.root}/absent'")
+    assert table.row_count() == 2
+
+
 def test_a_missing_column_is_refused(table):
     with pytest.raises(MissingColumnError, match="wind_category"):
         table.append(table.read().drop("wind_category"))
