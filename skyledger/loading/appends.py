@@ -121,10 +121,15 @@ def current_watermarks(warehouse: Warehouse, first_date: date | None) -> DataFra
     return materialize(_highest(saved, city_watermarks(to_check)))
 
 
-def append_and_advance(warehouse: Warehouse, hours: DataFrame, watermarks: DataFrame) -> None:
-    """Append ``hours``, and only then save ``watermarks`` moved past them."""
+def append_and_advance(
+    warehouse: Warehouse, hours: DataFrame, watermarks: DataFrame, latest: DataFrame | None = None
+) -> None:
+    """Append ``hours``, and only then save ``watermarks`` moved past them.
+
+    ``latest``, some of their keys that include each city's last, spares a second scan of ``hours``.
+    """
     warehouse.observations().append(hours)
-    open_watermarks(warehouse).replace(_highest(watermarks, city_watermarks(hours)))
+    open_watermarks(warehouse).replace(_highest(watermarks, city_watermarks(hours if latest is None else latest)))
 
 
 def _decide_hours(batch: DataFrame, watermarks: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from skyledger.functions.clock import minute_number, plus_hours
+from skyledger.functions.parsing import local_time
 from skyledger.functions.sql import exprs
 from skyledger.loading.appends import append_and_advance, current_watermarks
 from skyledger.loading.geocode_cache import open_cache, refresh_cache
@@ -22,6 +23,7 @@ from skyledger.sources.services import Services
 from skyledger.sources.tables import Warehouse
 
 _CITY_IN_RUN = ["city", "run_id"]
+_STORED_BEFORE_RUN = "greatest(watermark, reached)"
 _VALUES = [name for name in OBSERVATION_COLUMNS if name not in HOUR_KEY]
 
 
@@ -57,30 +59,43 @@ def _ask_for_new_dates(placed: DataFrame, services: Services) -> DataFrame:
     return placed.join(payloads(attempts).hint("merge"), REQUEST_KEY, "left")
 
 
-def _offered_hours(parsed: DataFrame) -> DataFrame:
-    keep = ("run_id", "start_date", "end_date", "watermark")
-    hours = to_observations(zip_hours(parsed.where("city IS NOT NULL")), "started_at", keep=keep)
-    return hours.where("date BETWEEN start_date AND end_date AND (watermark IS NULL OR timestamp > watermark)")
+def _is_wanted(time: str, watermark: str) -> str:
+    return f"CAST({time} AS date) BETWEEN start_date AND end_date AND ({watermark} IS NULL OR {time} > {watermark})"
 
 
-def _reached_before(placed: DataFrame, offered: DataFrame) -> DataFrame:
+def _parse_offers(answered: DataFrame) -> DataFrame:
+    """Each request with its body parsed, and the ``latest`` hour that it offers beyond the stored watermark.
+
+    A body decides nothing, and is not read, if its request has no place or the city is stored beyond its dates.
+    """
+    matters = "city IS NOT NULL AND (CAST(watermark AS date) > end_date) IS NOT TRUE"
+    parsed = parse_bodies(answered.selectExpr("* EXCEPT (body)", f"IF({matters}, body, NULL) AS body"))
+    offered = f"filter(transform(hourly.time, text -> {local_time('text')}), hour -> {_is_wanted('hour', 'watermark')})"
+    return parsed.selectExpr("* EXCEPT (body)", f"array_max({offered}) AS latest")
+
+
+def _offered_hours(parsed: DataFrame, requests: DataFrame) -> DataFrame:
+    """The hours that some ``requests`` offer beyond those stored before their run, as observations."""
+    # The parsed arrays are already partitioned by request, so a hash join neither moves nor sorts them.
+    bodies = parsed.select(*REQUEST_KEY, "hourly").join(requests.hint("shuffle_hash"), REQUEST_KEY)
+    keep = ("run_id", "start_date", "end_date", "watermark", "reached")
+    hours = to_observations(zip_hours(bodies), "started_at", keep=keep)
+    return hours.where(_is_wanted("timestamp", _STORED_BEFORE_RUN)).select("run_id", *OBSERVATION_COLUMNS)
+
+
+def _reached_before(parsed: DataFrame) -> DataFrame:
     """For each city of each run, the latest hour that earlier runs have ``reached``.
 
     The runs need not be played one by one: a watermark only ever moves to the latest hour on offer.
     """
-    asked = placed.where("city IS NOT NULL").selectExpr(*_CITY_IN_RUN, "started_at AS ingested_at")
-    latest = (
-        asked.unionByName(offered.select(*asked.columns, "timestamp"), allowMissingColumns=True)
-        .groupBy(*asked.columns)
-        .agg(*exprs("max(timestamp) AS latest"))
-    )
-    in_turn = {"key": ["city"], "order": "ingested_at, run_id", "slice_by": minute_number("ingested_at")}
+    latest = parsed.where("city IS NOT NULL").groupBy(*_CITY_IN_RUN, "started_at").agg(*exprs("max(latest) AS latest"))
+    in_turn = {"key": ["city"], "order": "started_at, run_id", "slice_by": minute_number("started_at")}
     return materialize(with_preceding(latest, "reached", "max", "latest", **in_turn).select(*_CITY_IN_RUN, "reached"))
 
 
 def _counts(requests: DataFrame, added: DataFrame, appended: DataFrame) -> DataFrame:
     status = f"""
-        CASE WHEN {_first_date_after('greatest(watermark, reached)')} > end_date THEN 'current_requests'
+        CASE WHEN {_first_date_after(_STORED_BEFORE_RUN)} > end_date THEN 'current_requests'
              WHEN city IS NOT NULL AND verdict = 'ok' THEN 'fetched_requests'
              ELSE 'failed_requests' END"""
     kinds = ("names_cached", "current_requests", "fetched_requests", "failed_requests", "appended_rows")
@@ -108,11 +123,11 @@ def load_new_hours(runs: DataFrame, services: Services, warehouse: Warehouse) ->
     watermarks = current_watermarks(warehouse, first_date)
     placed = _placed_requests(runs, cache.read(), added, watermarks)
 
-    with cached(parse_bodies(_ask_for_new_dates(placed, services)).drop("body")) as parsed:
-        offered = materialize(_offered_hours(parsed))
-        reached = _reached_before(placed, offered)
-        new = salted_join(offered, reached, _CITY_IN_RUN, "timestamp").where("reached IS NULL OR timestamp > reached")
-        appended = materialize(newest_versions(new, "run_id", *_VALUES))
-        append_and_advance(warehouse, appended, watermarks)
-        requests = salted_join(parsed.drop("hourly"), reached, _CITY_IN_RUN, "list_position", "left")
-        return Update(materialize(_counts(requests, added, appended)), appended.select(*OBSERVATION_COLUMNS))
+    with cached(_parse_offers(_ask_for_new_dates(placed, services))) as parsed:
+        reached = _reached_before(parsed)
+        requests = materialize(salted_join(parsed.drop("hourly"), reached, _CITY_IN_RUN, "list_position", "left"))
+        advancing = requests.where(_is_wanted("latest", _STORED_BEFORE_RUN))
+        new = materialize(_offered_hours(parsed, advancing))
+    appended = materialize(newest_versions(new, "run_id", *_VALUES))
+    append_and_advance(warehouse, appended, watermarks, latest=advancing.selectExpr("city", "latest AS timestamp"))
+    return Update(materialize(_counts(requests, added, appended)), appended.select(*OBSERVATION_COLUMNS))

@@ -1,13 +1,20 @@
 """Many scheduled updates carried out together, against playing them one by one."""
 
+import json
 from collections import Counter, defaultdict
 from datetime import datetime, time
 
 import pytest
 
+from skyledger.loading import geocode_cache, updates
+from skyledger.loading.appends import open_watermarks
 from skyledger.plans import result_sql, runs
+from skyledger.schemas import ATTEMPT, KNOWN_CITY, RUN
+from skyledger.scratch import materialize
+from skyledger.sources.datasets import dataset_path
+from skyledger.sources.services import RecordedServices
 from tests.awkward_data import write_awkward_folder
-from tests.support import assert_rows, data_dir, query
+from tests.support import assert_rows, at, attempt, data_dir, frame, observation, observations, query
 
 
 def played_in_turn(folder):
@@ -50,3 +57,66 @@ def played_in_turn(folder):
 def test_updates_together_equal_updates_in_turn(spark, tmp_path, awkward):
     folder = write_awkward_folder(tmp_path) if awkward else data_dir("sf0.01")
     assert_rows(runs.run_incremental_load(spark, folder), played_in_turn(folder))
+
+
+@pytest.fixture
+def update(spark, warehouse, tmp_path):
+    """Carries out runs for the known cities Ash and Oak, given the hours that each request is answered with."""
+    known = [(name, name, None, 1.0, 2.0, at(0)) for name in ("Ash", "Oak")]
+    geocode_cache.import_known_cities(geocode_cache.open_cache(warehouse), frame(spark, KNOWN_CITY, known))
+
+    def answer(run_id, position, hours):
+        # The bodies are made up for the tests.
+        times = [None if hour is None else f"{at(hour):%Y-%m-%dT%H:%M}" for hour in hours]
+        hourly = {"time": times, "temperature_2m": [10 * run_id + position] * len(times)}
+        return attempt(position, body=json.dumps({"hourly": hourly}), run_id=run_id)
+
+    def carry_out(listed, hours):
+        answers = [answer(*request, offered) for request, offered in hours.items()]
+        for name, attempts in (("geocode_responses", []), ("weather_responses", answers * 2)):
+            frame(spark, ATTEMPT, attempts).write.parquet(dataset_path(str(tmp_path), name))
+        return updates.load_new_hours(frame(spark, RUN, listed), RecordedServices(spark, str(tmp_path)), warehouse)
+
+    return carry_out
+
+
+def test_hours_that_an_earlier_run_brought_are_not_staged_again(update, monkeypatch):
+    tables = []
+    monkeypatch.setattr(updates, "materialize", lambda rows: tables.append(materialize(rows)) or tables[-1])
+    days = range(1, 6)
+    done = update([(day, at(24 * day), "Ash", 7, False) for day in days], {(day, 0): range(24 * day) for day in days})
+    assert done.appended.count() == 120
+    assert max(table.count() for table in tables) == 120
+
+
+def test_odd_runs_and_hours_leave_the_right_rows_and_watermarks(spark, warehouse, update):
+    warehouse.observations().append(observations(spark, [observation(25), observation(100, "Oak")]))
+    listed = [
+        (1, at(48), "Ash,Ash,Oak,Nowhere", 1, False),
+        *[(2, at(49), "Ash", 1, False)] * 2,
+        (3, at(50), "Ash", 1, False),
+        (4, at(51), "Ash", -2, False),
+        (5, None, "Ash", 1, False),
+        (None, at(52), "Ash", 1, False),
+    ]
+    hours = {(1, 0): [0, 25, 50, 26, None, 99], (1, 1): [26, 26], (1, 2): [50], (1, 3): [50], (2, 0): [49, 51]}
+    done = update(listed, hours | {(3, 0): [], (4, 0): [60], (5, 0): [61]})
+
+    assert_rows(
+        done.runs.drop("names_cached"),
+        [
+            (1, 1, 2, 1, 2, 0),
+            (2, 0, 2, 0, 1, 0),
+            (3, 0, 0, 1, 0, 1),
+            (4, 0, 1, 0, 0, 0),
+            (5, 0, 1, 0, 0, 0),
+            (None, 0, 0, 1, 0, 1),
+        ],
+    )
+    assert_rows(done.appended.select("timestamp", "temperature_c"), [(at(26), 11.0), (at(50), 10.0), (at(51), 20.0)])
+    assert_rows(open_watermarks(warehouse).read(), [("Ash", at(51)), ("Oak", at(100))])
+
+
+def test_no_runs_append_nothing(warehouse, update):
+    done = update([], {(1, 0): [0]})
+    assert done.runs.isEmpty() and warehouse.observations().read().isEmpty()
